@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from oddspend.functions.text import loose_name
+
 # The spellings of a verdict, in lower case.
 _YES = ("true", "1", "1.0")
 _NO = ("false", "0", "0.0")
@@ -118,6 +120,11 @@ def named_items(text: Column | str) -> Column:
     return _let(_members(text), strings)
 
 
+def objections(text: Column | str) -> Column:
+    """The different `loose_name`s of the products that a reply objects to. Null unless its verdict is 1."""
+    return F.when(verdict(text) == 1, F.array_distinct(F.transform(named_items(text), loose_name)))
+
+
 def violations(text: Column | str) -> Column:
     """The names of all the ways in which a reply breaks the schema that the judge was given."""
 

@@ -2,9 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,69 +11,46 @@ from pyspark.sql import functions as F
 from oddspend.functions.replies import write_reply
 from oddspend.functions.text import distinct_words
 from oddspend.functions.vectors import DIMENSIONS
-from oddspend.models.embedders import VECTOR
-from oddspend.models.word_vectors import common_words
+from oddspend.sources.schemas import VECTOR
 from oddspend.sources.scratch import checkpoint
 
-# Bounds the size of the judge, which is broadcast.
-_MAX_WORDS = 1 << 18
+# Words are hashed to this many features, so the judge has one size whatever the vocabulary.
+_WORD_FEATURES = 1 << 16
 
-
-def _fit(examples: DataFrame, width: int, penalty: float) -> LogisticRegressionModel:
-    """Ridge logistic regression. One blank example of each class keeps it defined when a class is absent."""
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
-    blanks = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("int"))
-    examples = examples.select("features", "ground_truth").union(blanks)
-    regression = LogisticRegression(
-        labelCol="ground_truth", regParam=penalty / examples.count(), standardization=False, maxIter=30, tol=1e-4
-    )
-    return regression.fit(examples)
-
-
-def _scores(predicted: DataFrame, columns: list[str]) -> DataFrame:
-    scored = predicted.select(*columns, F.nanvl(vector_to_array("probability")[1], F.lit(0.5)).alias("score"))
-    return scored.withColumn("model_prediction", (F.col("score") >= 0.5).cast("int"))
+# The weight of the ridge penalty against the summed loss of all examples.
+_PENALTY = 0.3
 
 
 @dataclass
 class LearnedJudge:
     """A judge that weighs which words occur in a list. It gives a verdict, but names no products."""
 
-    model: PipelineModel
+    model: LogisticRegressionModel
     version: str
     name: str = "learned-words"
 
-    @staticmethod
-    def _with_words(lists: DataFrame) -> DataFrame:
-        return lists.withColumn("words", distinct_words(F.concat_ws(" ", "products")))
-
     @classmethod
     def train(cls, cases: DataFrame, version: str) -> "LearnedJudge":
         """Learn from rows of `products` and `ground_truth`."""
-        examples = checkpoint(cls._with_words(cases).select("words", "ground_truth"))
-        vocabulary = common_words(examples, _MAX_WORDS)
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        regression = _fit(counter.transform(examples), len(vocabulary), penalty=0.3)
-        return cls(PipelineModel([counter, regression]), version)
+        return cls(_fit(_with_word_features(cases), _WORD_FEATURES), version)
+
+    @classmethod
+    def load(cls, folder: str, version: str) -> "LearnedJudge":
+        return cls(LogisticRegressionModel.load(f"{folder}/{version}"), version)
 
     def save(self, folder: str) -> None:
         """Store the judge under its version, which must be new to the folder."""
         self.model.save(f"{folder}/{self.version}")
 
-    @classmethod
-    def load(cls, folder: str, version: str) -> "LearnedJudge":
-        return cls(PipelineModel.load(f"{folder}/{version}"), version)
-
     def score(self, lists: DataFrame) -> DataFrame:
         """Add `score`, the belief that the list holds an improper purchase, and `model_prediction`."""
-        return _scores(self.model.transform(self._with_words(lists)), lists.columns)
+        return _scores(self.model.transform(_with_word_features(lists)), lists.columns)
 
     def answer(self, lists: DataFrame) -> DataFrame:
         reason = F.format_string("The words on this list give it a score of %.3f.", "score")
         response = write_reply(F.array().cast("array<string>"), F.col("model_prediction"), reason)
-        return self.score(lists).select(
-            *lists.columns, response.alias("response"), F.lit(None).cast("string").alias("error")
-        )
+        no_error = F.lit(None).cast("string")
+        return self.score(lists).select(*lists.columns, response.alias("response"), no_error.alias("error"))
 
 
 @dataclass
@@ -86,16 +62,41 @@ class LineClassifier:
     @classmethod
     def train(cls, lines: DataFrame, dimensions: int = DIMENSIONS) -> "LineClassifier":
         """Learn from lines with a usable vector and a `ground_truth`."""
-        examples = checkpoint(lines.select(array_to_vector(VECTOR).alias("features"), "ground_truth"))
-        return cls(_fit(examples, dimensions, penalty=0.3))
-
-    def save(self, folder: str) -> None:
-        self.model.save(folder)
+        return cls(_fit(_with_vector_features(lines), dimensions))
 
     @classmethod
     def load(cls, folder: str) -> "LineClassifier":
         return cls(LogisticRegressionModel.load(folder))
 
+    def save(self, folder: str) -> None:
+        """Store the classifier in a folder that does not exist yet."""
+        self.model.save(folder)
+
     def score(self, lines: DataFrame) -> DataFrame:
         """Add `score` and `model_prediction` to lines with a usable vector."""
-        return _scores(self.model.transform(lines.withColumn("features", array_to_vector(VECTOR))), lines.columns)
+        return _scores(self.model.transform(_with_vector_features(lines)), lines.columns)
+
+
+def _with_word_features(lists: DataFrame) -> DataFrame:
+    words = lists.withColumn("words", distinct_words(F.concat_ws(" ", "products")))
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES).transform(words)
+
+
+def _with_vector_features(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("features", array_to_vector(VECTOR))
+
+
+def _fit(labelled: DataFrame, width: int) -> LogisticRegressionModel:
+    """Ridge logistic regression. One blank example of each class keeps it defined when a class is absent."""
+    examples = checkpoint(labelled.select("features", "ground_truth"))
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
+    blanks = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("int"))
+    regression = LogisticRegression(
+        labelCol="ground_truth", regParam=_PENALTY / (examples.count() + 2), standardization=False, maxIter=30, tol=1e-4
+    )
+    return regression.fit(examples.union(blanks))
+
+
+def _scores(predicted: DataFrame, columns: list[str]) -> DataFrame:
+    scored = predicted.select(*columns, F.nanvl(vector_to_array("probability")[1], F.lit(0.5)).alias("score"))
+    return scored.withColumn("model_prediction", (F.col("score") >= 0.5).cast("int"))

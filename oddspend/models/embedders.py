@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import DIMENSIONS, is_usable
 from oddspend.models.calls import ModelLoader, call_model
-from oddspend.operators.grouped import to_column
-from oddspend.operators.incremental import ChangedKeys
+from oddspend.operators.arrays import scatter
+from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.ordering import latest
 from oddspend.operators.shards import salted_join
+from oddspend.sources.schemas import CALL_ORDER, TEXT, VECTOR
 from oddspend.sources.tables import Table
 
-TEXT = "embedding_input_string"
-VECTOR = "embedding_output"
-
 
 class Embedder(Protocol):
+    """Anything that turns texts into vectors of one length."""
+
     dimensions: int
 
     def embed(self, lines: DataFrame) -> DataFrame:
-        """The same rows with the vector of their text, or null where there is none."""
+        """The same stored rows with the vector of their text, or null where there is none."""
 
 
 @dataclass
@@ -37,10 +37,9 @@ class LoggedEmbedder:
     dimensions: int = DIMENSIONS
 
     def embed(self, lines: DataFrame) -> DataFrame:
-        calls = self.log.withColumnsRenamed({"input_text": TEXT, "embedding": VECTOR})
-        answers = ChangedKeys(lines, [TEXT]).affected(calls).where(is_usable(VECTOR, self.dimensions))
-        vectors = latest(answers.drop("error"), [TEXT], ["called_at", "call_id"]).select(TEXT, VECTOR)
-        return salted_join(lines, vectors, [TEXT], "left")
+        calls = self.log.select(F.col("input_text").alias(TEXT), F.col("embedding").alias(VECTOR), *CALL_ORDER)
+        answers = KeyFilter(lines, [TEXT]).possible_matches(calls).where(is_usable(VECTOR, self.dimensions))
+        return salted_join(lines, latest(answers, [TEXT], CALL_ORDER).select(TEXT, VECTOR), [TEXT], "left")
 
 
 @dataclass
@@ -59,16 +58,9 @@ class ModelEmbedder:
     tasks: int | None = None
 
     def embed(self, lines: DataFrame) -> DataFrame:
-        texts = lines.select(F.col(TEXT).alias("input_text"), F.lit(False).alias("known")).dropna()
-        if self.log.exists():
-            known = is_usable("embedding", self.dimensions).alias("known")
-            answered = self.log.read().select("input_text", known).where("known")
-            texts = texts.unionByName(ChangedKeys(texts, ["input_text"]).affected(answered))
         outcome = call_model("input_text", self.load_model, "array<double>", self.batch_size, self.concurrency)
         calls = (
-            texts.groupBy("input_text")
-            .agg(F.max("known").alias("known"))
-            .where(~F.col("known"))
+            self._open_texts(lines)
             .repartition(self.tasks or lines.sparkSession.sparkContext.defaultParallelism, "input_text")
             .withColumn("outcome", outcome)
             .select(
@@ -82,6 +74,14 @@ class ModelEmbedder:
         self.log.append(calls)
         return LoggedEmbedder(self.log.read(calls.schema), self.dimensions).embed(lines)
 
+    def _open_texts(self, lines: DataFrame) -> DataFrame:
+        texts = lines.select(F.col(TEXT).alias("input_text")).dropna()
+        if not self.log.exists():
+            return texts.distinct()
+        logged = KeyFilter(texts, ["input_text"]).possible_matches(self.log.read())
+        answered = logged.where(is_usable("embedding", self.dimensions)).select("input_text")
+        return texts.distinct().join(answered.distinct(), "input_text", "left_anti")
+
 
 @dataclass
 class HashingEmbedder:
@@ -92,7 +92,7 @@ class HashingEmbedder:
     def embed(self, lines: DataFrame) -> DataFrame:
         dimensions = self.dimensions
 
-        # Spark interprets its array functions; written with them, this is about ten times slower.
+        # Spark interprets its array functions element by element; Arrow's kernels take a batch at a time.
         @F.arrow_udf("array<double>")
         def hashed(texts: pa.Array) -> pa.Array:
             return hash_texts(texts, dimensions)
@@ -101,13 +101,15 @@ class HashingEmbedder:
 
 
 def hash_texts(texts: pa.Array, dimensions: int) -> pa.Array:
-    """The token-hashing vectors of a batch of texts. Each different token is digested once."""
-    pieces = pc.split_pattern_regex(pc.ascii_lower(texts), "[^a-z0-9]+")
+    """The token-hashing vectors of a batch of texts. Each different token is digested once.
+
+    The digest's first six hex digits give the place, and the parity of the seventh gives the sign.
+    """
+    pieces = pc.split_pattern_regex(pc.ascii_lower(texts.drop_null()), "[^a-z0-9]+")
     tokens = pc.dictionary_encode(pc.list_flatten(pieces))
     words = tokens.dictionary.to_pylist()
     digests = np.array([int(hashlib.md5(word.encode()).hexdigest()[:7], 16) for word in words], dtype=int)
     places, signs = (digests >> 4) % dimensions, (1.0 - 2 * (digests % 2)) * [bool(word) for word in words]
-    which = tokens.indices.to_numpy()
-    vectors = np.zeros((len(texts), dimensions))
+    which, vectors = tokens.indices.to_numpy(), np.zeros((len(pieces), dimensions))
     np.add.at(vectors, (pc.list_parent_indices(pieces).to_numpy(), places[which]), signs[which])
-    return to_column(vectors, np.asarray(texts.is_null()))
+    return scatter(vectors, np.asarray(texts.is_valid()), pa.list_(pa.float64()))

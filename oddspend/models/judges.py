@@ -1,6 +1,5 @@
 """Judges: they look at a vendor's product list and reply in JSON, naming the products that do not belong."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,19 +9,22 @@ from pyspark.sql import functions as F
 from oddspend.functions.prompts import JudgeSettings, chat_request, render_prompt
 from oddspend.functions.replies import write_reply
 from oddspend.models.calls import ModelLoader, call_model
-from oddspend.operators.ordering import latest
+from oddspend.operators.ordering import Pick, latest
 from oddspend.operators.shards import salted_join
+from oddspend.sources.schemas import CALL_ORDER
 
+# The version of the judge that jobs use unless they are given another.
 CURRENT_VERSION = "1"
-CALL_ORDER = ("called_at", "call_id")
 
 
 class Judge(Protocol):
+    """Anything that replies to product lists. Its name and version are saved with every reply."""
+
     name: str | None
     version: str
 
     def answer(self, lists: DataFrame) -> DataFrame:
-        """The same rows with the raw `response` to their `products`, or the `error` that prevented one."""
+        """The same stored rows with the raw `response` to their `products`, or the `error` that prevented one."""
 
 
 def successful_calls(log: DataFrame, version: str | None = None) -> DataFrame:
@@ -41,22 +43,26 @@ def vendor_replies(log: DataFrame, version: str = CURRENT_VERSION) -> DataFrame:
 class LoggedJudge:
     """Answers from a log of earlier calls, shaped like judge_replies, and adds the `call_id` it used.
 
-    A list is matched by `vendor` or `request_id`, and `pick` chooses among several calls. A failed call
-    is passed over, unless `replay_failures` makes it an answer like any other.
+    A list is matched by `vendor` or by its unique `request_id`, and `pick` chooses among several calls. A failed
+    call is passed over, unless `replay_failures` makes it an answer like any other.
     """
 
     log: DataFrame
     version: str = CURRENT_VERSION
     name: str | None = "reply-log"
     match_on: str = "vendor"
-    pick: Callable = latest
+    pick: Pick = latest
     replay_failures: bool = False
 
     def answer(self, lists: DataFrame) -> DataFrame:
         counts = (F.col("model_version") == self.version) & (F.isnull("error") | F.lit(self.replay_failures))
         calls = self.log.where(counts).select(self.match_on, *CALL_ORDER, "response", "error")
         answers = self.pick(calls, [self.match_on], CALL_ORDER).drop("called_at")
-        return salted_join(lists, answers, [self.match_on], "left").withColumns(
+        if self.match_on == "request_id":
+            answered = lists.join(answers, self.match_on, "left")
+        else:
+            answered = salted_join(lists, answers, [self.match_on], "left")
+        return answered.withColumns(
             {
                 "response": F.when(F.isnull("error"), F.col("response")),
                 "error": F.nvl2("call_id", "error", F.lit("no reply")),
@@ -95,7 +101,7 @@ class ChatJudge:
 
 @dataclass
 class SoleSupplierJudge:
-    """Needs no model: names the products that no other vendor supplies in `purchases`."""
+    """Needs no model: names the products that no other vendor supplies in `purchases`. An empty list fails."""
 
     purchases: DataFrame
     name: str = "sole-supplier"
@@ -104,22 +110,22 @@ class SoleSupplierJudge:
     def answer(self, lists: DataFrame) -> DataFrame:
         exclusive = (
             self.purchases.dropna(subset=["vendor_name", "psg_description"])
-            .groupBy("psg_description")
+            .groupBy(F.col("psg_description").alias("product"))
             .agg(F.min("vendor_name").alias("vendor"), F.max("vendor_name").alias("last_vendor"))
             .where(F.col("vendor") == F.col("last_vendor"))
-            .groupBy("vendor")
-            .agg(F.collect_list("psg_description").alias("_exclusive"))
         )
-        named = F.array_intersect("products", F.coalesce("_exclusive", F.array()))
-        found = F.size("_named") > 0
+        # Lists are checked item by item, because a vendor's exclusive products may be far more than one list.
+        keyed = lists.withColumn("_list", F.md5(F.to_json(F.struct("vendor", "products"))))
+        objections = (
+            keyed.select("_list", "vendor", F.explode("products").alias("product"))
+            .join(exclusive, ["vendor", "product"], "left_semi")
+            .groupBy("_list")
+            .agg(F.sort_array(F.collect_set("product")).alias("_named"))
+        )
+        found, has_products = F.isnotnull("_named"), F.array_size("products") > 0
         reason = F.when(found, "No other vendor supplies these.").otherwise("Others supply all of these too.")
-        has_products = F.array_size("products") > 0
-        return (
-            salted_join(lists, exclusive, ["vendor"], "left")
-            .withColumn("_named", named)
-            .select(
-                *lists.columns,
-                F.when(has_products, write_reply(F.col("_named"), found, reason)).alias("response"),
-                F.when(has_products, None).otherwise("no products to judge").alias("error"),
-            )
+        return keyed.join(objections, "_list", "left").select(
+            *lists.columns,
+            F.when(has_products, write_reply(F.coalesce("_named", F.array()), found, reason)).alias("response"),
+            F.when(has_products, None).otherwise("no products to judge").alias("error"),
         )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.text import distinct_words
 from oddspend.functions.vectors import DIMENSIONS, mean_vector
-from oddspend.models.embedders import TEXT, VECTOR
-from oddspend.operators.grouped import to_column, to_matrix
+from oddspend.operators.arrays import to_column, to_matrix
 from oddspend.operators.shards import salted_join
+from oddspend.sources.schemas import TEXT, VECTOR
 from oddspend.sources.scratch import checkpoint
 
 COMMON_WORDS = 768

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import fingerprint, mean_vector
+from oddspend.operators.arrays import to_column, to_matrix
 from oddspend.operators.detector import BY_VENDOR, Detector
-from oddspend.operators.grouped import to_column, to_matrix
 
 _SEED_VECTORS = 4096
 _MAX_PASSES = 100

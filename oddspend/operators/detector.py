@@ -1,7 +1,6 @@
 """The settings of the anomaly detector."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column
@@ -9,24 +8,10 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import DIMENSIONS, TOLERANCE, is_usable
 from oddspend.operators import pca
+from oddspend.sources.schemas import VECTOR
 
-
-class Model(NamedTuple):
-    """What is fitted to one group: its scaler and its leading principal components."""
-
-    means: np.ndarray
-    deviations: np.ndarray
-    variances: np.ndarray
-    components: np.ndarray
-
-    def project(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors' coordinates and reconstruction errors."""
-        return pca.project(pca.z_scores(vectors, self.means, self.deviations), self.components)
-
-
-MODEL_SCHEMA = (
-    "means array<double>, deviations array<double>, variances array<double>, components array<array<double>>"
-)
+# The columns that hold a `pca.Model`.
+MODEL_SCHEMA = "means array<double>, deviations array<double>, variances array<double>, components array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -37,7 +22,7 @@ class Detector:
     """
 
     group: str = "vendor_name"
-    vector: str = "embedding_output"
+    vector: str = VECTOR
     dimensions: int = DIMENSIONS
     components: int = 2
     percentile: float = 99.0
@@ -49,17 +34,33 @@ class Detector:
         if self.components < 1 or self.dimensions < 1:
             raise ValueError("components and dimensions must be positive")
 
+    @property
+    def level(self) -> float:
+        """The percentile as a share from 0 to 1."""
+        return self.percentile / 100
+
+    @property
+    def model_bytes(self) -> int:
+        """The size of one group's model."""
+        return 8 * (self.dimensions * (self.components + 2) + self.components)
+
+    @property
+    def fewest_vectors(self) -> int:
+        """The different vectors a group needs before any can stand out: k components rebuild k + 1 exactly."""
+        return self.components + 2
+
     def can_fit(self) -> Column:
         """Whether a line has a group and a usable vector."""
         return F.isnotnull(self.group) & is_usable(self.vector, self.dimensions)
 
-    def fit(self, moments: pca.Moments) -> Model:
-        return Model(moments.means, moments.deviations, *self.solver(moments.factor, self.components))
+    def fit(self, moments: pca.Moments) -> pca.Model:
+        """The model of a group with these moments."""
+        return pca.Model(moments.means, moments.deviations, *self.solver(moments.factor, self.components))
 
     def flag(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The errors and flags of a group that one task holds in full."""
         _, errors = self.fit(pca.moments_of(vectors)).project(vectors)
-        return errors, errors - pca.quantiles(errors, self.percentile / 100) > TOLERANCE
+        return errors, errors - pca.quantiles(errors, self.level) > TOLERANCE
 
 
 BY_VENDOR = Detector()

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.text import embedding_text
 from oddspend.functions.vectors import is_usable
-from oddspend.models.embedders import TEXT, VECTOR, Embedder
-from oddspend.operators.incremental import ChangedKeys
+from oddspend.models.embedders import Embedder
+from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.ordering import latest
-from oddspend.sources.schemas import require_columns
+from oddspend.sources.schemas import TEXT, VECTOR, require_columns
 from oddspend.sources.scratch import checkpoint
 
+# Compared as a struct, in which null equals null.
+_WORDING = ("vendor_name", "psg_description")
+
 
 def with_text(lines: DataFrame) -> DataFrame:
     """Add the text that stands for each line."""
@@ -25,7 +28,7 @@ def embed(lines: DataFrame, embedder: Embedder) -> DataFrame:
 
 
 def fill_missing_vectors(lines: DataFrame, embedder: Embedder) -> DataFrame:
-    """Ask the embedder only about lines without a usable vector.
+    """Ask the embedder only about lines without a usable vector. The others are not even shuffled.
 
     Adds `state`: 'kept', 'filled', 'missing' (the embedder has no answer) or 'no_text'.
     """
@@ -43,20 +46,26 @@ def final_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(lines: DataFrame, changes: DataFrame, embedder: Embedder) -> DataFrame:
-    """Embedded lines after their `final_changes`. A replaced line whose text is the same keeps its vector."""
-    ids = ChangedKeys(changes, ["line_id"])
-    affected = checkpoint(ids.affected(lines))
-    wording = F.struct("vendor_name", "psg_description")
-    before = affected.select("line_id", wording.alias("_wording"), VECTOR)
-    replaced = checkpoint(
-        with_text(changes.where(F.col("op") != "delete"))
-        .join(before, "line_id", "left")
-        .withColumn("_same", wording.eqNullSafe(F.col("_wording")))
-    )
-    reworded = embed(replaced.where(~F.col("_same")), embedder)
-    return (
-        ids.unaffected(lines)
-        .unionByName(affected.join(changes, "line_id", "left_anti"))
-        .unionByName(replaced.where("_same").select(lines.columns))
-        .unionByName(reworded.select(lines.columns))
+    """Stored embedded lines after their `final_changes`. Only new and reworded lines go to the embedder."""
+    ids, change = KeyFilter(changes, ["line_id"]), F.col("_change")
+    stored = ids.possible_matches(lines).withColumn("_wording", F.struct(*_WORDING))
+    changes = changes.withColumn("_wording", F.struct(*_WORDING))
+
+    reworded = changes.where(F.col("op") != "delete").join(stored, ["line_id", "_wording"], "left_anti")
+    embedded = embed(checkpoint(reworded), embedder)
+
+    replaced_columns = [column for column in lines.columns if column in changes.columns]
+    surviving = (
+        stored.join(changes.select("line_id", F.struct("*").alias("_change")), "line_id", "left")
+        .where(change.isNull() | ((change["op"] != "delete") & (change["_wording"] == F.col("_wording"))))
+        .withColumns({column: F.nvl2(change, change[column], column) for column in replaced_columns})
     )
+    changed = surviving.unionByName(embedded, allowMissingColumns=True).select(lines.columns)
+    return ids.certain_misses(lines).unionByName(changed)
+
+
+def touched_vendors(lines: DataFrame, changes: DataFrame) -> DataFrame:
+    """The vendors that gain, lose or alter a line through the `final_changes`."""
+    before = KeyFilter(changes, ["line_id"]).possible_matches(lines).join(changes, "line_id", "left_semi")
+    after = changes.where(F.col("op") != "delete")
+    return checkpoint(before.select("vendor_name").union(after.select("vendor_name")).distinct())

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import exceeds, fingerprint, is_usable
 from oddspend.operators import pca
 from oddspend.operators.detector import BY_VENDOR, MODEL_SCHEMA, Detector
-from oddspend.operators.grouped import to_matrix
-from oddspend.operators.scoring import ERROR, score
+from oddspend.operators.ordering import exact_quantiles
 from oddspend.operators.shards import Shards
-from oddspend.operators.vector_groups import VectorGroups
+from oddspend.operators.vector_groups import GroupModels, VectorGroups, annotate_with_models
+from oddspend.sources.schemas import ERROR
+from oddspend.sources.scratch import checkpoint
 
 
 def fit_models(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFrame:
@@ -25,10 +25,7 @@ def fit_models(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFrame:
 
 
 def coverage(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFrame:
-    """Per group, how many lines and different vectors it has, and whether any of them could be flagged.
-
-    k components rebuild any k + 1 vectors without error, so a group needs more to be 'scorable'.
-    """
+    """Per group: line_count, usable_lines, distinct_vectors, and a `coverage` that says if any could be flagged."""
     identity = F.when(is_usable(detector.vector, detector.dimensions), fingerprint(detector.vector))
     counts = (
         lines.where(F.isnotnull(detector.group))
@@ -45,22 +42,25 @@ def coverage(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFrame:
         "coverage",
         F.when(F.col("usable_lines") == 0, "no_vectors")
         .when(F.col("usable_lines") == 1, "single_line")
-        .when(F.col("distinct_vectors") <= detector.components + 1, "exact_fit")
+        .when(F.col("distinct_vectors") < detector.fewest_vectors, "exact_fit")
         .otherwise("scorable"),
     )
 
 
 def fit_alert_models(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFrame:
     """The model and `threshold` of every scorable group: all that `apply_models` needs."""
-    group = detector.group
-    thresholds = (
-        score(lines.withColumn("identity", fingerprint(detector.vector)), detector, ["identity"])
-        .where(F.col("status") == "scored")
-        .groupBy(group)
-        .agg(F.max("threshold").alias("threshold"), F.count_distinct("identity").alias("distinct_vectors"))
-        .where(F.col("distinct_vectors") > detector.components + 1)
-    )
-    return fit_models(lines, detector).join(thresholds, group)
+
+    def calibrate(vectors: np.ndarray) -> tuple:
+        model = detector.fit(pca.moments_of(vectors))
+        _, errors = model.project(vectors)
+        # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+        return *model, pca.quantiles(errors, detector.level), len({vector.tobytes() for vector in vectors + 0.0})
+
+    groups = VectorGroups(lines, detector)
+    models = groups.summarise_whole(calibrate, f"{MODEL_SCHEMA}, threshold double, distinct_vectors bigint")
+    if groups.any_oversized:
+        models = models.unionByName(_calibrate_oversized(groups))
+    return models.where(F.col("distinct_vectors") >= detector.fewest_vectors)
 
 
 def apply_models(
@@ -70,36 +70,36 @@ def apply_models(
     detector: Detector = BY_VENDOR,
     shards: Shards | None = None,
 ) -> DataFrame:
-    """Score each line against its group's model without refitting, so lines do not affect each other.
+    """Score each line against its group's saved model without refitting, so lines do not affect each other.
 
     Adds status ('scored', 'no_vector' or 'no_model'), reconstruction_error, threshold and is_anomaly.
-    Pass `shards` measured on the source table if the lines are costly to compute twice.
+    Pass the `shards` of the lines' source if the lines themselves are costly to compute twice.
     """
-    width, count = detector.dimensions, detector.components
-
-    @F.arrow_udf("double")
-    def error_of(ready: pa.Array, *columns: pa.Array) -> pa.Array:
-        vectors, means, deviations, components = (column.filter(ready) for column in columns)
-        scores = pca.z_scores(*(to_matrix(column, width) for column in (vectors, means, deviations)))
-        _, errors = pca.project(scores, to_matrix(components.flatten(), width).reshape(-1, count, width))
-        return pc.replace_with_mask(pa.nulls(len(ready), pa.float64()), ready, pa.array(errors))
-
-    parts = ["means", "deviations", "components"]
-    shards = shards or Shards(lines, [detector.group])
-    paired = shards.join(lines, models.select(detector.group, *parts, "threshold"), "left")
-    status = (
-        F.when(~is_usable(detector.vector, width), "no_vector")
-        .when(F.isnull("threshold"), "no_model")
-        .otherwise("scored")
-    )
-    ready = F.col("status") == "scored"
-    return (
-        paired.withColumn("status", status)
-        .select(
-            *keep,
-            "status",
-            error_of.asNondeterministic()(ready, detector.vector, *parts).alias(ERROR),
-            F.when(ready, F.col("threshold")).alias("threshold"),
-        )
-        .withColumn("is_anomaly", exceeds(F.col(ERROR), F.col("threshold")))
+
+    def compare(vectors: np.ndarray, model: pca.Model, thresholds: np.ndarray) -> tuple:
+        return model.project(vectors)[1], thresholds
+
+    measured = annotate_with_models(
+        lines.withColumn("has_vector", is_usable(detector.vector, detector.dimensions)),
+        GroupModels(models.select(detector.group, *pca.Model._fields, "threshold"), models.count(), detector),
+        shards or Shards(lines, [detector.group]),
+        [*keep, "has_vector"],
+        compare,
+        f"{ERROR} double, threshold double",
     )
+    status = F.when(~F.col("has_vector"), "no_vector").when(F.isnull(ERROR), "no_model").otherwise("scored")
+    is_anomaly = exceeds(F.col(ERROR), F.col("threshold"))
+    return measured.select(*keep, status.alias("status"), ERROR, "threshold", is_anomaly.alias("is_anomaly"))
+
+
+def _calibrate_oversized(groups: VectorGroups) -> DataFrame:
+    detector, group, models = groups.detector, groups.detector.group, checkpoint(groups.fit_oversized())
+
+    def errors_of(vectors: np.ndarray, model: pca.Model) -> tuple:
+        return model.project(vectors)[1:]
+
+    errors = groups.annotate_oversized([group], errors_of, f"{ERROR} double", models)
+    thresholds = exact_quantiles(errors, [group], ERROR, [detector.level])
+    thresholds = thresholds.select(group, F.col("quantiles")[0].alias("threshold"))
+    variety = coverage(groups.oversized_lines(), detector).select(group, "distinct_vectors")
+    return models.join(thresholds, group).join(variety, group)

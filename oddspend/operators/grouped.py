@@ -1,51 +1,44 @@
-"""Running NumPy on groups of rows, many groups to an Arrow batch.
+"""Handing keyed rows to Python tasks, many keys to an Arrow batch.
 
 Half of all vendors have ten lines or fewer. `applyInArrow` opens an Arrow stream for every group, which
 costs more than scoring such a vendor; here the groups of a sorted partition share their batches.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from oddspend.operators.shards import Shards
+from oddspend.session import can_broadcast
 
-def map_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
-    schema: StructType | str,
-    order: Sequence[str] = (),
-) -> DataFrame:
-    """Call `work(batch, edges)` on batches of whole groups; group i spans `edges[i]:edges[i + 1]`.
+Batches = Iterator[pa.RecordBatch]
 
-    Keys must not be null and every group must fit one task: see `Shards`.
-    """
+# Takes a batch of rows, some lookup entries, and each row's position among those entries (null if it has none).
+LookupWork = Callable[[pa.RecordBatch, pa.Table, pa.Array], pa.RecordBatch]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, keys):
-            yield work(batch, _edges(batch, keys))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+def gather(rows: DataFrame, key: str, *salt: Column | str) -> DataFrame:
+    """Shuffle the rows so that those with the same key and salt are adjacent."""
+    return rows.repartition(key, *salt).sortWithinPartitions(key)
 
 
-def _edges(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    is_edge = np.zeros(batch.num_rows + 1, dtype=bool)
-    is_edge[[0, -1]] = True
-    for key in keys:
-        is_edge[1:-1] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
-    return np.flatnonzero(is_edge)
+def group_edges(keys: pa.Array) -> np.ndarray:
+    """The bounds of the runs of equal, non-null keys: run i spans `edges[i]:edges[i + 1]`."""
+    changes = np.flatnonzero(pc.not_equal(keys[1:], keys[:-1])) + 1
+    return np.concatenate([[0], changes, [len(keys)]])
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew, holding back each one's last group because the next may continue it."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
+    """Cut the batches of `gather`ed rows anew, so that no group spans two. Every group must fit one task."""
     held = []
     for batch in filter(len, batches):
-        last_group = _edges(batch, keys)[-2]
-        if last_group or (held and any(held[-1][key][-1] != batch[key][0] for key in keys)):
+        last_group = group_edges(batch[key])[-2]
+        if last_group or (held and held[-1][key][-1] != batch[key][0]):
             yield pa.concat_batches([*held, batch.slice(0, last_group)])
             held = []
         held.append(batch.slice(last_group))
@@ -53,21 +46,37 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
         yield pa.concat_batches(held)
 
 
-def extended_schema(rows: DataFrame, keep: Sequence[str], added: str) -> StructType:
-    """The `keep` columns of the rows followed by the `added` ones (DDL)."""
-    return StructType([*rows.select(*keep).schema.toNullable(), *StructType.fromDDL(added)])
-
-
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """A column of usable vectors as a matrix with one row for each."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), dimensions)
-
+def map_with_lookup(
+    rows: DataFrame, lookup: DataFrame, lookup_bytes: int, shards: Shards, work: LookupWork, schema: StructType | str
+) -> DataFrame:
+    """Run `work` on batches of rows, with the entries that `lookup` has for their key, one per key at most.
 
-def to_column(values: np.ndarray, missing: np.ndarray | None = None) -> pa.Array:
-    """An array as a column with one entry per row, nested as deeply as it has axes."""
-    if values.ndim == 1:
-        return pa.array(values, mask=missing)
-    rows, width, *inner = values.shape
-    offsets = pa.array(np.arange(rows + 1) * width, pa.int32())
-    entries = to_column(values.reshape(rows * width, *inner))
-    return pa.ListArray.from_arrays(offsets, entries, mask=None if missing is None else pa.array(missing))
+    A join would copy a wide entry, such as a model, into every row on its way to Python. Instead a lookup of
+    few `lookup_bytes` is broadcast, and the rows stay where they are; a larger one is shuffled in with the rows.
+    """
+    (key,) = shards.keys
+
+    def match(batch: pa.RecordBatch, entries: pa.Table) -> pa.RecordBatch:
+        return work(batch, entries, pc.index_in(batch[key], entries[key]))
+
+    if can_broadcast(rows.sparkSession, lookup_bytes):
+        shared = rows.sparkSession.sparkContext.broadcast(lookup.toArrow().combine_chunks())
+        return rows.mapInArrow(lambda batches: (match(batch, shared.value) for batch in batches), schema)
+
+    columns = rows.columns
+
+    def separate(batches: Batches) -> Batches:
+        carried = []
+        for batch in batches:
+            entries = pa.concat_arrays([*carried, batch["_entry"].drop_null()])
+            carried = [entries[-1:]]
+            yield match(batch.filter(batch["_entry"].is_null()).select(columns), pa.Table.from_struct_array(entries))
+
+    packed = lookup.select(key, F.struct(*lookup.columns).alias("_entry"))
+    return (
+        shards.assign(rows)
+        .unionByName(shards.replicate(packed), allowMissingColumns=True)
+        .repartition(key, shards.name)
+        .sortWithinPartitions(key, F.isnull("_entry"))
+        .mapInArrow(separate, schema)
+    )

@@ -5,29 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At most this many 64-bit values (16 MB) are broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
+from oddspend.functions.metrics import total
+from oddspend.operators.shards import Shards
+from oddspend.session import can_broadcast
 
+# What a key takes up in a broadcast hash table, apart from any text in it.
+_BYTES_PER_KEY = 32
 
-class ChangedKeys:
-    """The keys of some changed rows, as a broadcast set of hashes if there are few enough of them.
 
-    The set only spares work: callers still join on the real keys, and with too many changes
-    every row of the table counts as affected.
+class KeyFilter:
+    """The keys of some stored rows, as a broadcast set of hashes if there are few enough of them.
+
+    The filter only spares work: callers still join on the real keys, and if there are too many rows to
+    broadcast, every row of the other table counts as a possible match.
     """
 
-    def __init__(self, changes: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._hash = F.xxhash64(*keys)
-        is_few = changes.count() <= MAX_BROADCAST_KEYS
-        self._hashes = F.broadcast(changes.select(self._hash.alias("_changed"))) if is_few else None
+        are_few = can_broadcast(rows.sparkSession, rows.count() * _BYTES_PER_KEY)
+        self._hashes = F.broadcast(rows.select(self._hash.alias("_wanted"))) if are_few else None
 
-    def affected(self, table: DataFrame) -> DataFrame:
-        """Some of the table's rows, among them all that have a changed key."""
+    def possible_matches(self, table: DataFrame) -> DataFrame:
+        """Some of the table's rows, among them all that have one of the keys."""
         return table if self._hashes is None else self._filter(table, "left_semi")
 
-    def unaffected(self, table: DataFrame) -> DataFrame:
+    def certain_misses(self, table: DataFrame) -> DataFrame:
         """All its other rows."""
         return table.limit(0) if self._hashes is None else self._filter(table, "left_anti")
 
     def _filter(self, table: DataFrame, how: str) -> DataFrame:
-        return table.join(self._hashes, self._hash == F.col("_changed"), how)
+        return table.join(self._hashes, self._hash == F.col("_wanted"), how)
+
+
+def split_by_key(table: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The table's rows whose key is among the stored, different `wanted` ones, and all its other rows."""
+    (size,) = wanted.agg(total(F.octet_length(key) + _BYTES_PER_KEY)).first()
+    if can_broadcast(table.sparkSession, size):
+        return table.join(F.broadcast(wanted), key, "left_semi"), table.join(F.broadcast(wanted), key, "left_anti")
+    shards = Shards(table, [key])
+    return shards.join(table, wanted, "left_semi"), shards.join(table, wanted, "left_anti")

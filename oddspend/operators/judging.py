@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddspend.functions.metrics import total
 from oddspend.functions.replies import read_reply
 from oddspend.models.judges import Judge
+from oddspend.operators.batching import pack_products
+from oddspend.operators.shards import salted_join
 from oddspend.sources.schemas import require_columns
 
 
 def vendor_lists(lines: DataFrame, group: str = "vendor_name") -> DataFrame:
     """Per vendor: line_count, its different `products` in order and, for scored lines, flagged_lines.
 
-    Repeats are removed under (vendor, product) first, so a vendor's task receives each product only once.
+    Repeats are removed under (vendor, product) first, so a vendor's task receives nothing but the list that
+    becomes its row. Where a catalogue may outgrow one row, use `flagged_vendor_batches`.
     """
     flag = F.col("is_anomaly") if "is_anomaly" in lines.columns else F.lit(False)
     return (
@@ -29,8 +33,12 @@ def vendor_lists(lines: DataFrame, group: str = "vendor_name") -> DataFrame:
 
 def flagged_vendor_lists(scored: DataFrame, group: str = "vendor_name") -> DataFrame:
     """The `vendor_lists` of vendors with a flagged line. The judge sees all their products, for context."""
-    require_columns(scored, f"`{group}` string, psg_description string, is_anomaly boolean", "judging")
-    return vendor_lists(scored, group).where(F.col("flagged_lines") > 0)
+    return vendor_lists(_lines_of_flagged_vendors(scored, group), group)
+
+
+def flagged_vendor_batches(scored: DataFrame, max_length: int, group: str = "vendor_name") -> DataFrame:
+    """The same products of a stored table in numbered batches that fit one prompt, so no list is held whole."""
+    return pack_products(_lines_of_flagged_vendors(scored, group), max_length, group).drop("text_length")
 
 
 def ask(lists: DataFrame, judge: Judge) -> DataFrame:
@@ -47,6 +55,19 @@ def with_verdicts(replies: DataFrame) -> DataFrame:
     )
 
 
+def combine_batch_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One verdict per vendor: 1 if any batch has it, 0 if all are cleared, and null while some are undecided."""
+    is_outlier = F.col("is_outlier")
+    undecided = F.count_if(is_outlier.isNull())
+    return verdicts.groupBy("vendor").agg(
+        F.count("*").alias("batches"),
+        undecided.alias("undecided_batches"),
+        total(F.array_size("products")).alias("product_count"),
+        total(F.array_size("outlier_item")).alias("named_count"),
+        F.when(F.max(is_outlier) == 1, 1).when(undecided == 0, 0).alias("is_outlier"),
+    )
+
+
 def upsert_verdicts(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge verdicts by vendor, adding the `action` taken and the `previous_verdict` that it replaced."""
     fields = F.struct(*(column for column in incoming.columns if column != "vendor"))
@@ -58,3 +79,12 @@ def upsert_verdicts(current: DataFrame, incoming: DataFrame) -> DataFrame:
         .withColumns({"now": F.coalesce(new, old), "previous_verdict": F.when(new.isNotNull(), old.is_outlier)})
         .select("vendor", action.alias("action"), "now.*", "previous_verdict")
     )
+
+
+def _lines_of_flagged_vendors(scored: DataFrame, group: str) -> DataFrame:
+    """A filter for lines that `score` has marked; a join for flags from any other detector."""
+    require_columns(scored, f"`{group}` string, psg_description string, is_anomaly boolean", "judging")
+    if "group_flagged" in scored.columns:
+        return scored.where("group_flagged")
+    lines = scored.select(group, "psg_description", "is_anomaly")
+    return salted_join(lines, lines.where("is_anomaly").select(group).distinct(), [group], "left_semi")

@@ -1,4 +1,4 @@
-"""Nearest neighbours among lines. Tasks compare blocks of vectors and emit only the winners."""
+"""Exact nearest neighbours among lines. Tasks compare blocks of vectors and emit only the winners."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -9,16 +9,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import TOLERANCE, fingerprint
+from oddspend.operators.arrays import extended_schema, to_matrix
 from oddspend.operators.detector import BY_VENDOR, Detector
-from oddspend.operators.grouped import extended_schema, map_groups, to_matrix
+from oddspend.operators.grouped import gather, group_edges, whole_groups
 from oddspend.operators.ordering import earliest
 from oddspend.operators.scoring import score
 from oddspend.operators.shards import Shards, salted_join
 from oddspend.operators.vector_groups import VectorGroups
-from oddspend.sources.scratch import checkpoint, scratch_table
+from oddspend.sources.scratch import checkpoint
 
-# The most distances that a task holds at once (32 MB).
-_BLOCK = 1 << 22
+# The most distances that a task holds at once (8 MB).
+_BLOCK = 1 << 20
+
+_NEIGHBOUR_SCHEMA = "neighbour_line_id bigint, neighbour_description string, distance double"
+
+
+def nearest_normal(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFrame:
+    """Each flagged line with the nearest unflagged line of its group. The search is exact.
+
+    Distances within noise of the least count as equal, and the smallest line_id wins.
+    """
+    groups = VectorGroups(lines, detector)
+    usable = lines.where(detector.can_fit()).select("line_id", detector.group, "psg_description", detector.vector)
+    result = _nearest_normal_in_tasks(groups.shards.whole(usable), detector)
+    if groups.any_oversized:
+        result = result.unionByName(_nearest_normal_in_tiles(groups.oversized_lines(), detector))
+    return result
 
 
 def squared_distance_blocks(probes: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
@@ -32,28 +48,30 @@ def squared_distance_blocks(probes: np.ndarray, candidates: np.ndarray) -> Itera
         yield slice(start, start + step), squared
 
 
-def shortlists(
+def shortlist(
     probes: np.ndarray,
     candidates: np.ndarray,
     ids: np.ndarray,
     count: int,
     barred: Callable[[slice], np.ndarray] | None = None,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per probe, the positions and exact distances of its `count` nearest candidates and of any near ties.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each probe's `count` nearest candidates and any near ties, by probe, then exact distance, then id.
 
-    They come by distance, then id. `barred` marks the candidates that a slice of the probes may not match.
+    Gives the positions of the probes, those of the candidates, and their distances. `barred` marks the
+    candidates that a slice of the probes may not match.
     """
-    place = min(count, len(candidates)) - 1
+    place, found = min(count, len(candidates)) - 1, []
     for span, squared in squared_distance_blocks(probes, candidates):
-        excluded = barred(span) if barred else np.zeros(squared.shape, dtype=bool)
+        excluded = barred(span) if barred else False
         squared[excluded] = np.inf
-        for probe, row, ruled_out in zip(probes[span], squared, excluded):
-            cutoff = np.partition(row, place)[place]
-            slack = 10 * TOLERANCE * (1 + probe @ probe + abs(cutoff))
-            near = np.flatnonzero(~(ruled_out | (row > cutoff + slack)))
-            distances = np.linalg.norm(candidates[near] - probe, axis=1)
-            order = np.lexsort((ids[near], distances))
-            yield near[order], distances[order]
+        cutoff = np.partition(squared, place, axis=1)[:, place] if place else squared.min(axis=1)
+        slack = 10 * TOLERANCE * (1 + np.einsum("nd,nd->n", probes[span], probes[span]) + np.abs(cutoff))
+        probe, candidate = np.nonzero(~(excluded | (squared > (cutoff + slack)[:, None])))
+        probe += span.start
+        found.append((probe, candidate, np.linalg.norm(candidates[candidate] - probes[probe], axis=1)))
+    probe, candidate, distance = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids[candidate], distance, probe))
+    return probe[order], candidate[order], distance[order]
 
 
 def search_tiles(
@@ -67,80 +85,71 @@ def search_tiles(
     by_probe = Shards(probes, keys, name="_probe_shard")
     by_candidate = Shards(candidates, keys, name="_candidate_shard")
     tile = [*keys, by_probe.name, by_candidate.name]
-    left = by_candidate.replicate(by_probe.assign(probes)).groupBy(*tile)
-    right = by_probe.replicate(by_candidate.assign(candidates)).groupBy(*tile)
+    left = by_candidate.replicate(by_probe.assign(probes))
+    right = by_probe.replicate(by_candidate.assign(candidates))
 
     def run(some_probes: pa.Table, some_candidates: pa.Table) -> pa.Table:
         return search(some_probes, some_candidates) if some_probes and some_candidates else pa.table({})
 
+    # Both sides stem from one table, whose columns Spark can tell apart only once they are named anew.
+    left, right = (side.toDF(*side.columns).groupBy(*tile) for side in (left, right))
     return left.cogroup(right).applyInArrow(run, schema)
 
 
-def nearest_normal(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFrame:
-    """Each flagged line with the nearest unflagged line of its group. The search is exact.
+def _nearest_normal_in_tasks(usable: DataFrame, detector: Detector) -> DataFrame:
+    """Score and search each group in the one task that holds it."""
+    own = ["line_id", detector.group, "psg_description"]
 
-    Distances within noise of the least count as equal, and the smallest line_id wins.
-    """
-    group, vector = detector.group, detector.vector
-    shards = VectorGroups(lines, detector).shards
-    usable = lines.where(detector.can_fit()).select("line_id", group, "psg_description", vector)
-    own = ["line_id", group, "psg_description"]
-
-    def whole_groups(batch: pa.RecordBatch, edges: np.ndarray) -> pa.RecordBatch:
-        vectors, ids = to_matrix(batch[vector], detector.dimensions), batch["line_id"].to_numpy()
-        neighbour, distance = np.full(len(ids), -1), np.zeros(len(ids))
-        for start, stop in pairwise(edges):
+    def search(batch: pa.RecordBatch) -> pa.RecordBatch:
+        vectors, ids = to_matrix(batch[detector.vector], detector.dimensions), batch["line_id"].to_numpy()
+        neighbours, distances = np.full(len(ids), -1), np.zeros(len(ids))
+        for start, stop in pairwise(group_edges(batch[detector.group])):
             _, flags = detector.flag(vectors[start:stop])
             odd, normal = start + np.flatnonzero(flags), start + np.flatnonzero(~flags)
-            for row, (near, distances) in zip(odd, _contenders(vectors[odd], vectors[normal], ids[normal])):
-                neighbour[row], distance[row] = normal[near[-1]], distances[-1]
-        rows = np.flatnonzero(neighbour >= 0)
-        return (
-            batch.select(own)
-            .take(rows)
-            .append_column("neighbour_line_id", batch["line_id"].take(neighbour[rows]))
-            .append_column("neighbour_description", batch["psg_description"].take(neighbour[rows]))
-            .append_column("distance", pa.array(distance[rows]))
-        )
-
-    schema = extended_schema(usable, own, _NEIGHBOUR_SCHEMA)
-    result = map_groups(shards.whole(usable), [group], whole_groups, schema)
-    if shards.needed:
-        result = result.unionByName(_nearest_normal_in_tiles(shards.oversized(usable), detector))
-    return result
-
-
-_NEIGHBOUR_SCHEMA = "neighbour_line_id bigint, neighbour_description string, distance double"
+            if len(odd):
+                probe, near, distance = _tied_for_nearest(vectors[odd], vectors[normal], ids[normal])
+                winners = np.lexsort((ids[normal][near], probe))[probe.searchsorted(np.arange(len(odd)))]
+                neighbours[odd], distances[odd] = normal[near[winners]], distance[winners]
+        rows = np.flatnonzero(neighbours >= 0)
+        return _with_neighbours(batch.select(own).take(rows), batch, neighbours[rows], distances[rows])
 
-
-def _contenders(probes: np.ndarray, candidates: np.ndarray, ids: np.ndarray):
-    """Per probe, the nearest candidate, then those that tie with it and have ever smaller ids."""
-    for near, distances in shortlists(probes, candidates, ids, 1):
-        contends = (distances <= distances[0] + TOLERANCE) & (ids[near] == np.minimum.accumulate(ids[near]))
-        yield near[contends], distances[contends]
+    rows, schema = gather(usable, detector.group), extended_schema(usable, own, _NEIGHBOUR_SCHEMA)
+    return rows.mapInArrow(lambda batches: map(search, whole_groups(batches, detector.group)), schema)
 
 
 def _nearest_normal_in_tiles(lines: DataFrame, detector: Detector) -> DataFrame:
     """Large groups repeat their vectors a lot, so each different vector is searched, or searched for, once."""
-    group, vector, width = detector.group, detector.vector, detector.dimensions
-    keys = [group, "identity"]
-    scored = score(lines, detector).select(*lines.columns, "is_anomaly", fingerprint(vector).alias("identity"))
-    scored = scratch_table(scored, "scored")
-    distinct = checkpoint(earliest(scored, keys, ["line_id"]))
-
-    def search(odd: pa.Table, normal: pa.Table) -> pa.Table:
-        ids = normal["line_id"].to_numpy()
-        near, distances = zip(*_contenders(to_matrix(odd[vector], width), to_matrix(normal[vector], width), ids))
-        found = normal.select(["line_id", "psg_description"]).take(np.concatenate(near))
-        probe = np.repeat(odd["line_id"].to_numpy(), [len(positions) for positions in near])
-        names = ["line_id", "neighbour_line_id", "neighbour_description", "distance"]
-        return pa.table([probe, *found.columns, np.concatenate(distances)], names)
-
-    probes, candidates = distinct.where("is_anomaly"), distinct.where(~F.col("is_anomaly"))
+    group, vector, keys = detector.group, detector.vector, [detector.group, "identity"]
+    scored = score(lines, detector, ["line_id", "psg_description", vector]).where(F.col("status") == "scored")
+    scored = scored.withColumn("identity", fingerprint(vector))
+    flagged = checkpoint(scored.where("is_anomaly").select("line_id", *keys, "psg_description", vector))
+    normal = scored.where(~F.col("is_anomaly")).select(flagged.columns)
+    probes, candidates = (checkpoint(earliest(side, keys, ["line_id"])) for side in (flagged, normal))
+
+    def search(odd: pa.Table, others: pa.Table) -> pa.Table:
+        matrices = (to_matrix(side[vector], detector.dimensions) for side in (odd, others))
+        probe, near, distance = _tied_for_nearest(*matrices, others["line_id"].to_numpy())
+        return _with_neighbours(odd.select(["line_id"]).take(probe), others, near, distance)
+
     contenders = search_tiles(probes, candidates, [group], search, f"line_id bigint, {_NEIGHBOUR_SCHEMA}")
     least = F.min("distance").over(Window.partitionBy("line_id"))
     tied = contenders.withColumn("least", least).where(F.col("distance") <= F.col("least") + TOLERANCE)
     winners = earliest(tied.drop("least"), ["line_id"], ["neighbour_line_id"])
     by_vector = probes.select("line_id", *keys).join(winners, "line_id").drop("line_id")
-    flagged = scored.where("is_anomaly").select("line_id", "psg_description", *keys)
-    return salted_join(flagged, by_vector, keys).drop("identity")
+    return salted_join(flagged.drop(vector), by_vector, keys).drop("identity")
+
+
+def _tied_for_nearest(probes: np.ndarray, candidates: np.ndarray, ids: np.ndarray) -> tuple:
+    """The part of the `shortlist` that is within noise of each probe's least distance."""
+    probe, near, distance = shortlist(probes, candidates, ids, 1)
+    tied = distance <= distance[probe.searchsorted(probe)] + TOLERANCE
+    return probe[tied], near[tied], distance[tied]
+
+
+def _with_neighbours(rows, candidates, positions: np.ndarray, distances: np.ndarray):
+    """Append the columns of `_NEIGHBOUR_SCHEMA` to a table or batch."""
+    return (
+        rows.append_column("neighbour_line_id", candidates["line_id"].take(positions))
+        .append_column("neighbour_description", candidates["psg_description"].take(positions))
+        .append_column("distance", pa.array(distances))
+    )

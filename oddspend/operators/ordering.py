@@ -1,38 +1,38 @@
 """Operations that depend on order, arranged so that no key has to be sorted by a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddspend.session import max_group_rows
+from oddspend.session import MAX_GROUP_ROWS, size_limit
 from oddspend.sources.scratch import checkpoint
 
 CHUNK = "_chunk"
 
+Order = Sequence[Column | str]
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+# `latest` or `earliest`.
+Pick = Callable[[DataFrame, Sequence[str], Order], DataFrame]
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Each key's last row in the given order. An aggregate, so a task shuffles one row per key."""
     return _pick(rows, keys, order, F.max_by)
 
 
-def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def earliest(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Each key's first row in the given order."""
     return _pick(rows, keys, order, F.min_by)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], choose) -> DataFrame:
-    values = F.struct(*(column for column in rows.columns if column not in keys))
-    return rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
-
-
 def ordered_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort the rows across the cluster and add a chunk number that rises along the order.
 
     A chunk fits one task. `order` must tell all rows apart. The result is checkpointed, because range
     boundaries are sampled and a second evaluation would draw others.
     """
-    limit = max_group_rows(rows.sparkSession)
+    limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return checkpoint(ordered.withColumn(CHUNK, F.expr(f"monotonically_increasing_id() div {limit}")))
 
@@ -56,7 +56,10 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str)
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Sequence[float]) -> DataFrame:
-    """Per key, the `count` of non-null values and their linearly interpolated `quantiles` (levels 0 to 1)."""
+    """Per key, the `count` of non-null values and their linearly interpolated `quantiles` (levels 0 to 1).
+
+    The same numbers as Spark's `percentile`, which would hold all of a key's different values in one task.
+    """
     counted = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
 
     def quantile(level: float) -> Column:
@@ -77,3 +80,8 @@ def mark_best(rows: DataFrame, merit: str, ties: Column) -> DataFrame:
     """Add `is_best` to a short list of settings: true for the one with the highest non-null merit."""
     place = F.row_number().over(Window.orderBy(F.desc_nulls_last(merit), ties))
     return rows.withColumn("is_best", (place == 1) & F.isnotnull(merit))
+
+
+def _pick(rows: DataFrame, keys: Sequence[str], order: Order, choose: Callable) -> DataFrame:
+    values = F.struct(*(column for column in rows.columns if column not in keys))
+    return rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_row")).select(*keys, "_row.*")

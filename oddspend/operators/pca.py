@@ -1,4 +1,4 @@
-"""The linear algebra that a task applies to one group of vectors, or to one shard of a group."""
+"""The linear algebra that a task applies to one group of vectors, or to its own part of a group."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -12,7 +12,7 @@ Solver = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 
 
 class Moments(NamedTuple):
-    """All that a fit needs to know about some vectors. The moments of shards merge without loss.
+    """All that a fit needs to know about some vectors. The moments of a group's parts merge without loss.
 
     The correlation matrix is held as a factor F with FᵀF equal to it, which for a group with fewer
     vectors than dimensions is much smaller than the matrix.
@@ -28,49 +28,64 @@ class Moments(NamedTuple):
         return self.factor.T @ self.factor
 
 
-def moments_of(vectors: np.ndarray) -> Moments:
-    # Measuring from the first vector makes the deviation of a constant dimension exactly 0.
-    offsets = vectors - vectors[0]
-    centre = offsets.mean(axis=0)
-    return _from_spread(len(vectors), vectors[0] + centre, (offsets - centre) / np.sqrt(len(vectors)))
+class Model(NamedTuple):
+    """A group's scaler and leading principal components. With a leading axis, one model for each vector."""
 
+    means: np.ndarray
+    deviations: np.ndarray
+    variances: np.ndarray
+    components: np.ndarray
 
-def merge_moments(parts: Sequence[Moments]) -> Moments:
-    """The moments of all the parts' vectors together: the spread within them plus that between them."""
-    size = sum(part.size for part in parts)
-    shares = np.array([part.size / size for part in parts])
-    offsets = np.array([part.means - parts[0].means for part in parts])
-    centre = shares @ offsets
-    within = [np.sqrt(share) * part.factor * part.deviations for share, part in zip(shares, parts)]
-    between = np.sqrt(shares)[:, None] * (offsets - centre)
-    return _from_spread(size, parts[0].means + centre, np.vstack([*within, between]))
+    def project(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors' coordinates, and the mean squared residuals of their z-scores.
 
+        `einsum` treats every row alike, which a BLAS product does not, so equal vectors get equal results.
+        """
+        scores = z_scores(vectors, self.means, self.deviations)
+        coordinates = np.einsum("...d,...kd->...k", scores, self.components)
+        scores -= np.einsum("...k,...kd->...d", coordinates, self.components)
+        return coordinates, snapped(np.einsum("nd,nd->n", scores, scores) / scores.shape[1])
 
-def _from_spread(size: int, means: np.ndarray, spread: np.ndarray) -> Moments:
-    """Moments from a factor of the covariance matrix, rescaled so that squaring cannot overflow."""
-    scale = np.abs(spread).max(axis=0)
-    spread = spread / _divisors(scale)
-    lengths = np.sqrt(np.einsum("nd,nd->d", spread, spread))
-    return Moments(size, means, scale * lengths, spread / _divisors(lengths))
+
+def moments_of(vectors: np.ndarray) -> Moments:
+    """The moments of one or more vectors."""
+    # Measuring from the first vector makes the deviation of a constant dimension exactly 0.
+    spread = vectors - vectors[0]
+    centre = spread.sum(axis=0) / len(vectors)
+    spread -= centre
+    spread *= len(vectors) ** -0.5
+    return _from_spread(len(vectors), vectors[0] + centre, spread)
+
+
+def merge_moments(left: Moments, right: Moments) -> Moments:
+    """The moments of both parts' vectors together: the spread within each plus that between them."""
+    size = left.size + right.size
+    left_share, right_share, gap = left.size / size, right.size / size, right.means - left.means
+    spread = np.vstack(
+        [
+            left.factor * (left.deviations * np.sqrt(left_share)),
+            right.factor * (right.deviations * np.sqrt(right_share)),
+            gap * np.sqrt(left_share * right_share),
+        ]
+    )
+    merged = _from_spread(size, left.means + gap * right_share, spread)
+    return compact(merged) if len(spread) > 2 * len(gap) else merged
 
 
 def compact(moments: Moments) -> Moments:
     """The same moments with a square factor, whose size no longer depends on the number of vectors."""
-    values, vectors = np.linalg.eigh(moments.correlations)
-    factor = np.sqrt(np.maximum(values, 0))[:, None] * vectors.T
-    return moments._replace(factor=factor * (moments.deviations > 0))
-
+    variances, axes = all_components(moments)
+    return moments._replace(factor=np.sqrt(variances)[:, None] * axes * (moments.deviations > 0))
 
-def _divisors(deviations: np.ndarray) -> np.ndarray:
-    return np.where(deviations > 0, deviations, 1.0)
 
-
-def _smaller_gram(factor: np.ndarray) -> np.ndarray:
-    return factor @ factor.T if len(factor) < factor.shape[1] else factor.T @ factor
+def all_components(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
+    """The variances along a full set of unit-length principal axes, largest first, and those axes as rows."""
+    values, vectors = np.linalg.eigh(moments.correlations)
+    return np.maximum(values[::-1], 0), vectors.T[::-1]
 
 
 def spectrum(moments: Moments) -> np.ndarray:
-    """The variances along all principal components, largest first."""
+    """The variances along the principal axes, largest first. Trailing zeros may be left out."""
     return np.maximum(np.linalg.eigvalsh(_smaller_gram(moments.factor))[::-1], 0)
 
 
@@ -104,24 +119,32 @@ def randomized_solver(factor: np.ndarray, count: int) -> tuple[np.ndarray, np.nd
 
 
 def z_scores(vectors: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+    """The vectors in deviations from the means. A constant dimension is divided by 1."""
     return (vectors - means) / _divisors(deviations)
 
 
-def project(scores: np.ndarray, components: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Coordinates and mean squared residuals of z-scores, under one model or under one model per row.
-
-    `einsum` treats every row alike, which a BLAS product does not, so equal vectors get equal results.
-    """
-    coordinates = np.einsum("...d,...kd->...k", scores, components)
-    residuals = scores - np.einsum("...k,...kd->...d", coordinates, components)
-    errors = np.einsum("nd,nd->n", residuals, residuals) / scores.shape[1]
-    return coordinates, snapped(errors)
-
-
 def quantiles(values: np.ndarray, levels: Sequence[float] | float) -> np.ndarray:
     """Linearly interpolated quantiles; as `np.quantile`, whose overhead dominates on small groups."""
     return np.interp(np.multiply(levels, len(values) - 1), np.arange(len(values)), np.sort(values))
 
 
 def snapped(values: np.ndarray) -> np.ndarray:
+    """The values with floating-point noise around zero set to zero."""
     return np.where(np.abs(values) < TOLERANCE, 0.0, values)
+
+
+def _from_spread(size: int, means: np.ndarray, spread: np.ndarray) -> Moments:
+    """Moments from a factor of the covariance matrix, which is rescaled in place so that squaring cannot overflow."""
+    scale = np.abs(spread).max(axis=0)
+    spread /= _divisors(scale)
+    lengths = np.sqrt(np.einsum("nd,nd->d", spread, spread))
+    spread /= _divisors(lengths)
+    return Moments(size, means, scale * lengths, spread)
+
+
+def _divisors(deviations: np.ndarray) -> np.ndarray:
+    return np.where(deviations > 0, deviations, 1.0)
+
+
+def _smaller_gram(factor: np.ndarray) -> np.ndarray:
+    return factor @ factor.T if len(factor) < factor.shape[1] else factor.T @ factor

@@ -8,44 +8,16 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import exceeds, snap
 from oddspend.operators import pca
-from oddspend.operators.detector import BY_VENDOR, Detector, Model
+from oddspend.operators.detector import BY_VENDOR, Detector
 from oddspend.operators.ordering import exact_quantiles
 from oddspend.operators.shards import salted_join
 from oddspend.operators.vector_groups import VectorGroups
+from oddspend.session import can_broadcast
+from oddspend.sources.schemas import ERROR
 from oddspend.sources.scratch import checkpoint, scratch_table
 
-ERROR = "reconstruction_error"
-
-
-def measure_errors(
-    lines: DataFrame, detector: Detector, keep: Sequence[str], levels: Sequence[float] = ()
-) -> DataFrame:
-    """The `keep` columns of every line that has a group, with `coordinates` and `reconstruction_error`.
-
-    Both are null for a line without a usable vector; a group's only line has zeros. If quantile `levels`
-    (0 to 1) are given, every line also gets its group's exact error `quantiles` and its `fitted_lines`.
-    """
-    groups = VectorGroups(lines, detector)
-    per_line = {"coordinates": (detector.components,), ERROR: ()}
-    per_group = {"quantiles": (len(levels),), "fitted_lines": ()} if levels else {}
-
-    def whole_group(vectors: np.ndarray) -> tuple:
-        coordinates, errors = detector.fit(pca.moments_of(vectors)).project(vectors)
-        return coordinates, errors, *((pca.quantiles(errors, levels), len(errors)) if levels else ())
-
-    def one_shard(vectors: np.ndarray, model: Model) -> tuple:
-        return model.project(vectors)
-
-    keep = list(dict.fromkeys([*keep, detector.group]))
-    result = groups.annotate_whole(keep, whole_group, per_line, per_group)
-    if groups.shards.needed:
-        oversized = groups.annotate_oversized(keep, one_shard, per_line)
-        if levels:
-            errors = scratch_table(oversized, "errors")
-            limits = exact_quantiles(errors, [detector.group], ERROR, levels)
-            oversized = groups.shards.join(errors, limits.withColumnRenamed("count", "fitted_lines"), "left")
-        result = result.unionByName(oversized)
-    return result.withColumn("fitted_lines", F.col("fitted_lines").cast("bigint")) if levels else result
+# A coordinate this close to the origin is too uncertain to decide which way an axis points.
+_ORIGIN = 1e-6
 
 
 def score(lines: DataFrame, detector: Detector = BY_VENDOR, keep: Sequence[str] | None = None) -> DataFrame:
@@ -62,8 +34,8 @@ def score(lines: DataFrame, detector: Detector = BY_VENDOR, keep: Sequence[str]
 
     The last three are on all lines of a group, which spares reports a join on a key as skewed as the vendor.
     """
-    keep = lines.columns if keep is None else keep
-    measured = measure_errors(lines, detector, keep, [detector.percentile / 100, 1.0])
+    keep = without_scores(lines, detector).columns if keep is None else keep
+    measured = measure_errors(lines, detector, keep, [detector.level, 1.0])
     threshold, worst = F.col("quantiles")[0], F.col("quantiles")[1]
     comparable = (F.col("fitted_lines") > 1) & F.lit(detector.dimensions > 1)
     status = F.when(F.isnull(ERROR), "bad_vector").when(comparable, "scored").otherwise("too_few")
@@ -79,27 +51,45 @@ def score(lines: DataFrame, detector: Detector = BY_VENDOR, keep: Sequence[str]
     )
 
 
-def score_columns(detector: Detector = BY_VENDOR) -> list[str]:
-    """The names of the columns that `score` adds."""
-    return ["status", "is_anomaly", ERROR, *_axes(detector), "threshold", "scored_lines", "group_flagged"]
+def without_scores(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFrame:
+    """The lines without the columns that `score` adds."""
+    return lines.drop("status", "is_anomaly", ERROR, *_axes(detector), "threshold", "scored_lines", "group_flagged")
 
 
-def _axes(detector: Detector) -> list[str]:
-    return [f"pca{number}" for number in range(1, detector.components + 1)]
+def measure_errors(
+    lines: DataFrame, detector: Detector, keep: Sequence[str], levels: Sequence[float] = ()
+) -> DataFrame:
+    """The `keep` columns of every line that has a group, with `coordinates` and `reconstruction_error`.
+
+    Both are null for a line without a usable vector; a group's only line has zeros. If quantile `levels`
+    (0 to 1) are given, every line also gets its group's exact error `quantiles` and its `fitted_lines`.
+    """
+    groups, keep = VectorGroups(lines, detector), list(dict.fromkeys([*keep, detector.group]))
+    per_line = f"coordinates array<double>, {ERROR} double"
+    per_group = "quantiles array<double>, fitted_lines bigint" if levels else ""
+
+    def measure(vectors: np.ndarray) -> tuple:
+        coordinates, errors = detector.fit(pca.moments_of(vectors)).project(vectors)
+        return (coordinates, errors, pca.quantiles(errors, levels), len(errors)) if levels else (coordinates, errors)
+
+    whole = groups.annotate_whole(keep, measure, per_line, per_group)
+    if not groups.any_oversized:
+        return whole
+    oversized = groups.annotate_oversized(keep, lambda vectors, model: model.project(vectors), per_line)
+    return whole.unionByName(_with_quantiles(oversized, groups, levels) if levels else oversized)
 
 
 def standardize(lines: DataFrame, keep: Sequence[str], detector: Detector = BY_VENDOR) -> DataFrame:
     """The usable lines with `z_scores` within their group, and the `squared_length` of those."""
-    groups = VectorGroups(lines, detector)
-    shapes = {"z_scores": (detector.dimensions,), "squared_length": ()}
+    groups, per_line = VectorGroups(lines, detector), "z_scores array<double>, squared_length double"
 
-    def scale(vectors: np.ndarray, scaler: Model | pca.Moments) -> tuple:
+    def scale(vectors: np.ndarray, scaler: pca.Model | pca.Moments) -> tuple:
         scores = pca.snapped(pca.z_scores(vectors, scaler.means, scaler.deviations))
         return scores, np.einsum("nd,nd->n", scores, scores)
 
-    result = groups.annotate_whole(keep, lambda vectors: scale(vectors, pca.moments_of(vectors)), shapes)
-    if groups.shards.needed:
-        result = result.unionByName(groups.annotate_oversized(keep, scale, shapes))
+    result = groups.annotate_whole(keep, lambda vectors: scale(vectors, pca.moments_of(vectors)), per_line)
+    if groups.any_oversized:
+        result = result.unionByName(groups.annotate_oversized(keep, scale, per_line))
     return result.where(F.isnotnull("squared_length"))
 
 
@@ -112,24 +102,25 @@ def anchored_coordinates(lines: DataFrame, detector: Detector = BY_VENDOR) -> Da
     placed = checkpoint(
         score(lines, detector, ["line_id"])
         .where(F.col("status") != "bad_vector")
-        .select("line_id", group, *(snap(F.col(axis), 1e-6).alias(axis) for axis in axes))
+        .select("line_id", group, *(snap(F.col(axis), _ORIGIN).alias(axis) for axis in axes))
     )
     anchors = placed.groupBy(group).agg(
         *(F.min_by(axis, F.when(F.col(axis) != 0, F.col("line_id"))).alias(f"{axis}_anchor") for axis in axes)
     )
-    turned = (F.when(F.col(f"{a}_anchor") < 0, 0 - F.col(a)).otherwise(F.col(a)).alias(a) for a in axes)
-    return salted_join(placed, anchors, [group]).select("line_id", group, *turned)
+    turned = {axis: F.when(F.col(f"{axis}_anchor") < 0, 0 - F.col(axis)).otherwise(F.col(axis)) for axis in axes}
+    return salted_join(placed, anchors, [group]).withColumns(turned).select(placed.columns)
 
 
 def trimmed_scores(lines: DataFrame, passes: int = 3, detector: Detector = BY_VENDOR) -> DataFrame:
     """Score repeatedly, each time without the lines flagged so far, so that strong anomalies mask no others.
 
-    Gives each scored line's `flagged_round` (null if never flagged) and its error in its last pass.
+    Gives the pass that flagged each scored line as `flagged_round` (null if none did), and the line's error
+    in its last pass. A group that fits one task goes through all its passes there, after a single shuffle.
     """
     groups, keep = VectorGroups(lines, detector), ["line_id", detector.group]
 
-    def whole_group(vectors: np.ndarray) -> tuple:
-        flagged_in, errors = np.zeros(len(vectors)), np.zeros(len(vectors))
+    def all_passes(vectors: np.ndarray) -> tuple:
+        flagged_in, errors = np.zeros(len(vectors), dtype=int), np.zeros(len(vectors))
         for number in range(1, passes + 1):
             remaining = np.flatnonzero(flagged_in == 0)
             errors[remaining], flags = detector.flag(vectors[remaining])
@@ -139,17 +130,31 @@ def trimmed_scores(lines: DataFrame, passes: int = 3, detector: Detector = BY_VE
         return flagged_in, errors, len(vectors)
 
     result = (
-        groups.annotate_whole(keep, whole_group, {"flagged_round": (), ERROR: (), "fitted_lines": ()})
-        .where(F.col("fitted_lines") > 1)
-        .select(*keep, F.nullifzero("flagged_round").cast("int").alias("flagged_round"), ERROR)
+        groups.annotate_whole(keep, all_passes, f"flagged_round int, {ERROR} double", "fitted_lines bigint")
+        .where(F.isnotnull(ERROR) & (F.col("fitted_lines") > 1))
+        .select(*keep, F.nullifzero("flagged_round").alias("flagged_round"), ERROR)
     )
-    if groups.shards.needed:
-        remaining = groups.shards.oversized(groups.lines)
-        for number in range(1, passes + 1):
-            scored = scratch_table(score(remaining, detector, [*keep, detector.vector]), "trimmed")
-            scored = scored.where(F.col("status") == "scored" if number == 1 else F.lit(True))
-            goes_on = F.col("group_flagged") & ~F.col("is_anomaly") & F.lit(number < passes)
-            flagged_in = F.when(F.col("is_anomaly"), number).alias("flagged_round")
-            settled = scored.where(~goes_on).select(*keep, flagged_in, F.zeroifnull(ERROR).alias(ERROR))
-            result, remaining = result.unionByName(settled), scored.where(goes_on)
+    remaining = groups.oversized_lines()
+    for number in range(1, passes + 1) if groups.any_oversized else ():
+        is_last = number == passes
+        scored = score(remaining, detector, keep if is_last else [*keep, detector.vector])
+        scored = scratch_table(scored.where(F.isnotnull(ERROR)) if number == 1 else scored, "trimmed")
+        goes_on = F.col("group_flagged") & ~F.col("is_anomaly") & F.lit(not is_last)
+        flagged_in = F.when(F.col("is_anomaly"), number).alias("flagged_round")
+        settled = scored.where(~goes_on).select(*keep, flagged_in, F.zeroifnull(ERROR).alias(ERROR))
+        result, remaining = result.unionByName(settled), scored.where(goes_on)
     return result
+
+
+def _with_quantiles(oversized: DataFrame, groups: VectorGroups, levels: Sequence[float]) -> DataFrame:
+    """Give the measured lines of oversized groups their `quantiles` and `fitted_lines`."""
+    group, errors = groups.detector.group, scratch_table(oversized, "errors")
+    limits = exact_quantiles(errors, [group], ERROR, levels).withColumnRenamed("count", "fitted_lines")
+    # A group's limits are smaller than its model, so the models' size bounds theirs.
+    if can_broadcast(errors.sparkSession, groups.shards.oversized_keys * groups.detector.model_bytes):
+        return errors.join(F.broadcast(checkpoint(limits)), group, "left")
+    return groups.shards.join(errors, limits, "left")
+
+
+def _axes(detector: Detector) -> list[str]:
+    return [f"pca{number}" for number in range(1, detector.components + 1)]

@@ -1,92 +1,108 @@
 """Cutting keys that hold too many rows into shards, so that no task gets more than its share."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.session import max_group_rows
+from oddspend.session import MAX_GROUP_ROWS, size_limit
 
 SHARD = "_shard"
 
-# Keys are counted by hash slot, so the list of crowded slots that is broadcast holds at most this many
-# pairs of integers (32 MB) at any data size. A small key that shares a crowded slot is cut up needlessly,
-# which changes no result.
-_SLOTS = 1 << 22
+# The list of oversized keys is broadcast, at 12 bytes a key, and is never longer than this.
+MAX_OVERSIZED_KEYS = 4_000_000
 
 # A key worth cutting at all is cut finely enough to keep several cores busy.
-_MIN_SHARDS = 16
+_MIN_SHARDS = 32
 
 
 class Shards:
-    """How many shards each key needs, measured by one pre-aggregated count over the key columns.
+    """Which keys of some rows are oversized, and into how many shards each has to be cut.
 
-    The methods take any rows with the same key columns. When no key is oversized they add no work.
+    That is measured on first use, by one pre-aggregated count over the key columns. The methods then take
+    those rows or any derived from them, and add no work to a plan if no key is oversized.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None, name: str = SHARD):
         self.keys, self.name = list(keys), name
-        max_rows = max_rows or max_group_rows(rows.sparkSession)
-        pieces = F.greatest(F.ceil(F.col("count") / max_rows), F.lit(_MIN_SHARDS)).cast("int")
-        crowded = (
-            rows.groupBy(self._slot().alias("_slot"))
-            .count()
-            .where(F.col("count") > max_rows)
-            .select("_slot", pieces.alias("_pieces"))
-            .toArrow()
-        )
-        self.needed: bool = crowded.num_rows > 0
-        self.most: int = pc.max(crowded["_pieces"]).as_py() or 1
-        self._crowded = F.broadcast(rows.sparkSession.createDataFrame(crowded)) if self.needed else None
+        self._rows = rows
+        self._max_rows = max_rows or size_limit(rows.sparkSession, MAX_GROUP_ROWS)
+
+    @property
+    def oversized_keys(self) -> int:
+        """How many keys have to be cut."""
+        return self._shard_counts.num_rows
 
     def whole(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that fit one task."""
-        if not self.needed:
+        if not self.oversized_keys:
             return rows
-        return rows.join(self._crowded, self._slot() == F.col("_slot"), "left_anti")
+        return self._join_counts(rows, "left_anti") if self._any_whole else rows.limit(0)
 
     def oversized(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        if not self.needed:
-            return rows.limit(0)
-        return rows.join(self._crowded, self._slot() == F.col("_slot"), "left_semi")
+        return self._join_counts(rows, "left_semi") if self.oversized_keys else rows.limit(0)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's shard number, which is 0 for keys that fit one task.
 
-        Shards go by position, so that even identical rows spread out. The local sort fixes the positions:
-        a task that is run again after its executor was lost sends every row to the same shard.
+        The salt is made of the row's ids and texts and of the partition it is in. So even identical rows spread
+        out, and a task that is run again after its executor was lost sends every row to the same shard.
         """
-        if not self.needed:
+        if not self.oversized_keys:
             return rows.withColumn(self.name, F.lit(0))
-        hashable = [column for column, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-        shard = F.pmod(F.hash(F.monotonically_increasing_id()), "_pieces")
-        ordered = self._with_pieces(rows).sortWithinPartitions(F.xxhash64(*hashable))
-        return ordered.withColumn(self.name, shard).drop("_pieces")
+        exact = [column for column, kind in rows.dtypes if kind in ("int", "bigint", "string")]
+        shard = F.pmod(F.hash(*exact, F.spark_partition_id()), "_shards")
+        return self._with_counts(rows).withColumn(self.name, shard).drop("_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every shard of its key."""
-        if not self.needed:
+        if not self.oversized_keys:
             return rows.withColumn(self.name, F.lit(0))
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-        return self._with_pieces(rows).withColumn(self.name, every_shard).drop("_pieces")
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+        return self._with_counts(rows).withColumn(self.name, every_shard).drop("_shards")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with a `lookup` that has few rows per key."""
-        if not self.needed:
-            joined = rows.join(lookup, self.keys, how)
-        else:
+        if self.oversized_keys:
             joined = self.assign(rows).join(self.replicate(lookup), [*self.keys, self.name], how)
+        else:
+            joined = rows.join(lookup, self.keys, how)
         added = [column for column in joined.columns if column not in (*rows.columns, self.name)]
         return joined.select(*rows.columns, *added)
 
-    def _slot(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(_SLOTS)).cast("int")
+    @cached_property
+    def _shard_counts(self) -> pa.Table:
+        """The hash of every oversized key and its number of shards. Keys that share a hash are cut alike.
 
-    def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        sized = rows.join(self._crowded, self._slot() == F.col("_slot"), "left")
-        return sized.drop("_slot").fillna({"_pieces": 1})
+        If there are too many to list, the size limit doubles until there are not. Of N rows, no key that is
+        left whole then has more than 2N / MAX_OVERSIZED_KEYS.
+        """
+        sizes, max_rows = self._rows.groupBy(F.xxhash64(*self.keys).alias("_key")).count(), self._max_rows
+        while True:
+            shards = F.greatest(F.ceil(F.col("count") / max_rows), F.lit(_MIN_SHARDS)).cast("int")
+            oversized = sizes.where(F.col("count") > max_rows).select("_key", shards.alias("_shards"))
+            listed = oversized.limit(MAX_OVERSIZED_KEYS + 1).toArrow()
+            if listed.num_rows <= MAX_OVERSIZED_KEYS:
+                return listed
+            max_rows *= 2
+
+    @cached_property
+    def _any_whole(self) -> bool:
+        """Settled from the key columns alone, which may spare a scan of all the others."""
+        return not self._join_counts(self._rows, "left_anti").isEmpty()
+
+    @cached_property
+    def _broadcast_counts(self) -> DataFrame:
+        return F.broadcast(self._rows.sparkSession.createDataFrame(self._shard_counts))
+
+    def _join_counts(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self._broadcast_counts, F.xxhash64(*self.keys) == F.col("_key"), how)
+
+    def _with_counts(self, rows: DataFrame) -> DataFrame:
+        return self._join_counts(rows, "left").drop("_key").fillna({"_shards": 1})
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import fingerprint
+from oddspend.operators.arrays import to_column, to_matrix
 from oddspend.operators.detector import BY_VENDOR, Detector
-from oddspend.operators.grouped import to_column, to_matrix
-from oddspend.operators.neighbours import search_tiles, shortlists, squared_distance_blocks
+from oddspend.operators.neighbours import search_tiles, shortlist, squared_distance_blocks
 from oddspend.sources.scratch import checkpoint
 
 # Bounds on what leaves the executors: the broadcast centres, their training sample, the calibration probes.
@@ -53,6 +53,8 @@ def similar_lines(
         indexed = checkpoint(candidates.withColumn("cell", _cells(centres, vector, 1)[0]))
         reach = _calibrate(sample, indexed, centres.value, matches, recall, detector)
 
+        print('REACH',reach,len(centres.value))
+
         def search(some_probes: pa.Table, some_lines: pa.Table) -> pa.Table:
             return _matches(some_probes, some_lines, matches, detector)
 
@@ -111,14 +113,14 @@ def _matches(probes: pa.Table, lines: pa.Table | pa.RecordBatch, count: int, det
     own, other = (np.asarray(pc.index_in(t[detector.group], groups).fill_null(-1)) for t in (probes, lines))
     vectors = (to_matrix(table[detector.vector], detector.dimensions) for table in (probes, lines))
     ids = np.asarray(lines["line_id"])
-    lists = shortlists(*vectors, ids, count, barred=lambda span: own[span, None] == other)
-    near, distances = zip(*((positions[:count].copy(), lengths[:count].copy()) for positions, lengths in lists))
-    rows = np.concatenate(near)
+    probe, near, distance = shortlist(*vectors, ids, count, barred=lambda span: own[span, None] == other)
+    best = np.arange(len(probe)) - probe.searchsorted(probe) < count
+    rows = near[best]
     return pa.table(
         {
-            "line_id": np.repeat(probes["line_id"].to_numpy(), [len(positions) for positions in near]),
+            "line_id": probes["line_id"].take(probe[best]),
             "match_line_id": ids[rows],
-            "distance": np.concatenate(distances),
+            "distance": distance[best],
             "cell": lines["cell"].take(rows),
         }
     )

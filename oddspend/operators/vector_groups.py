@@ -1,176 +1,157 @@
 """Per-group vector arithmetic for groups of any size.
 
-A group that fits one task is shuffled once and handled there in full. An oversized group is cut into
-shards: their moments are merged in a tree, and the model fitted from them goes back to every shard.
+A group that fits one task is shuffled once and handled there in full. An oversized group is never brought
+together: tasks measure the lines they hold, the merged moments give its model, and the model goes to the lines.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from oddspend.functions.vectors import DIMENSIONS, is_usable
 from oddspend.operators import pca
-from oddspend.operators.detector import MODEL_SCHEMA, Detector, Model
-from oddspend.operators.grouped import extended_schema, map_groups, to_column, to_matrix
-from oddspend.operators.shards import SHARD, Shards
-from oddspend.session import max_group_rows
+from oddspend.operators.arrays import arrow_schema, extended_schema, scatter, to_batches, to_matrix
+from oddspend.operators.detector import MODEL_SCHEMA, Detector
+from oddspend.operators.grouped import Batches, gather, group_edges, map_with_lookup, whole_groups
+from oddspend.operators.moments import Describe, aggregate_moments, groups_per_task, vectors_by_group
+from oddspend.operators.shards import Shards
+from oddspend.session import MAX_GROUP_ROWS, size_limit
 
-# New double columns by name, each with its shape in one row: () for a number, (n,) for an array.
-Shapes = Mapping[str, tuple[int, ...]]
+# From all the vectors of one group to one value, or one array of values, for each new column.
+GroupWork = Callable[[np.ndarray], Sequence]
+
+# From some vectors, a model for each, and the models' further columns, to an array for each new column.
+ModelWork = Callable[..., Sequence[np.ndarray]]
 
 _USABLE = "_usable"
-_MOMENTS_SCHEMA = "size bigint, means array<double>, deviations array<double>, factor array<array<double>>"
+
+
+class GroupModels(NamedTuple):
+    """At most `count` rows of a group key, the `MODEL_SCHEMA` columns, and any further numeric columns."""
+
+    rows: DataFrame
+    count: int
+    detector: Detector
 
 
 class VectorGroups:
-    """The lines that have a group, divided by whether their group fits one task."""
+    """The lines that have a group, divided by whether their group fits one task.
+
+    The lines are read more than once, so they should come from a table or a checkpoint.
+    """
 
     def __init__(self, lines: DataFrame, detector: Detector):
         self.detector = detector
         self.lines = lines.where(F.isnotnull(detector.group))
         # The limit is stated for 64 dimensions; wider vectors get the same memory, so fewer rows.
-        self._max_rows = max(1, max_group_rows(lines.sparkSession) * DIMENSIONS // max(detector.dimensions, DIMENSIONS))
-        self.shards = Shards(self.lines, [detector.group], self._max_rows)
+        max_rows = size_limit(lines.sparkSession, MAX_GROUP_ROWS) * DIMENSIONS // max(detector.dimensions, DIMENSIONS)
+        self.shards = Shards(self.lines, [detector.group], max(max_rows, 1))
+
+    @property
+    def any_oversized(self) -> bool:
+        return self.shards.oversized_keys > 0
+
+    def oversized_lines(self) -> DataFrame:
+        return self.shards.oversized(self.lines)
 
-    def summarise(self, describe: Callable[[pca.Moments], Sequence], schema: str) -> DataFrame:
+    def summarise(self, describe: Describe, schema: str) -> DataFrame:
         """One row per group with a usable vector: its key, then `describe(moments)` typed by `schema`."""
-        detector = self.detector
-        vectors = self.lines.where(detector.can_fit()).select(detector.group, detector.vector)
-        result = _reduce(self.shards.whole(vectors), [detector.group], _measure(detector), describe, schema)
-        if self.shards.needed:
-            result = result.unionByName(self._summarise_shards(self._sharded(vectors), describe, schema))
-        return result
-
-    def annotate_whole(
-        self,
-        keep: Sequence[str],
-        work: Callable[[np.ndarray], Sequence],
-        per_line: Shapes,
-        per_group: Shapes | None = None,
-    ) -> DataFrame:
-        """The lines of the groups that fit one task, with the values that `work(vectors)` gives.
+        result = self.summarise_whole(lambda vectors: describe(pca.moments_of(vectors)), schema)
+        return result.unionByName(self._summarise_oversized(describe, schema)) if self.any_oversized else result
 
-        `per_line` values go to the lines with a usable vector, `per_group` values to all lines of the group.
-        """
-        detector, shapes = self.detector, {**per_line, **(per_group or {})}
+    def summarise_whole(self, work: GroupWork, schema: str) -> DataFrame:
+        """As `summarise`, but only for the groups that fit one task, whose vectors `work` sees."""
+        detector, result = self.detector, extended_schema(self.lines, [self.detector.group], schema)
+        fields = arrow_schema(result)
 
-        def run(batch: pa.RecordBatch, edges: np.ndarray) -> pa.RecordBatch:
-            return _annotate(batch, edges, detector, keep, work, shapes, len(per_line))
+        def run(batches: Batches) -> Batches:
+            for batch in whole_groups(batches, detector.group):
+                rows = ((key, *work(vectors)) for key, vectors in vectors_by_group(batch, detector))
+                yield from to_batches(rows, fields)
 
-        rows = self.shards.whole(self._marked(keep))
-        return map_groups(rows, [detector.group], run, extended_schema(rows, keep, _ddl(shapes)))
+        return gather(self.shards.whole(self._usable_vectors()), detector.group).mapInArrow(run, result)
 
-    def annotate_oversized(
-        self, keep: Sequence[str], work: Callable[[np.ndarray, Model], Sequence], per_line: Shapes
-    ) -> DataFrame:
-        """The lines of the oversized groups, with the values that `work(vectors, model)` gives per shard.
+    def annotate_whole(self, keep: Sequence[str], work: GroupWork, per_line: str, per_group: str = "") -> DataFrame:
+        """The `keep` columns of the lines of groups that fit one task, and new columns (DDL) from `work`.
 
-        Fitting and applying the model read the same shuffle, so the lines cross the network once.
+        It returns the `per_line` columns, with a value for each vector, followed by the `per_group` values.
+        Lines without a usable vector get null for the former, but share in the latter.
         """
-        detector, keys = self.detector, [self.detector.group, SHARD]
-
-        def run(shard: pa.Table, models: pa.Table) -> pa.Table:
-            def with_model(vectors: np.ndarray) -> Sequence:
-                return work(vectors, Model(*(np.array(models[name][0].as_py()) for name in Model._fields)))
-
-            edges = np.array([0, shard.num_rows])
-            return _annotate(shard, edges, detector, keep, with_model, per_line, len(per_line))
-
-        sharded = self._sharded(self._marked(keep))
-        models = self.shards.replicate(self._summarise_shards(sharded, detector.fit, MODEL_SCHEMA))
-        pairs = sharded.groupBy(*keys).cogroup(models.groupBy(*keys))
-        return pairs.applyInArrow(run, extended_schema(sharded, keep, _ddl(per_line)))
-
-    def _marked(self, keep: Sequence[str]) -> DataFrame:
-        """Only the columns that are needed, since Spark cannot prune through a Python operator."""
-        group, vector = self.detector.group, self.detector.vector
-        usable = is_usable(vector, self.detector.dimensions).alias(_USABLE)
-        return self.lines.select(*dict.fromkeys([*keep, group, vector]), usable)
-
-    def _sharded(self, rows: DataFrame) -> DataFrame:
-        return self.shards.assign(self.shards.oversized(rows)).repartition(self.detector.group, SHARD)
-
-    def _summarise_shards(self, sharded: DataFrame, describe: Callable, schema: str) -> DataFrame:
-        detector, keys = self.detector, [self.detector.group, SHARD]
-        parts = _reduce(sharded, keys, _measure(detector), pca.compact, _MOMENTS_SCHEMA)
-        # Compact moments take the room of as many vectors as there are dimensions.
-        fan_in = max(8, self._max_rows // detector.dimensions)
-        remaining = self.shards.most
-        while remaining > fan_in:
-            coarser = parts.withColumn(SHARD, (F.col(SHARD) / fan_in).cast("int"))
-            parts = _reduce(coarser, keys, _merge(detector), pca.compact, _MOMENTS_SCHEMA)
-            remaining /= fan_in
-        return _reduce(parts, [detector.group], _merge(detector), describe, schema)
-
-
-def _measure(detector: Detector) -> Callable:
-    """From a batch of lines to the moments of its groups, as (first row of the group, moments)."""
-
-    def measure(batch: pa.RecordBatch, edges: np.ndarray):
-        for span, _, vectors in _usable_groups(batch, edges, detector):
-            yield span.start, pca.moments_of(vectors)
-
-    return measure
-
-
-def _merge(detector: Detector) -> Callable:
-    """As `_measure`, from a batch of compact moments."""
-    width = detector.dimensions
-
-    def merge(batch: pa.RecordBatch, edges: np.ndarray):
-        means, deviations = to_matrix(batch["means"], width), to_matrix(batch["deviations"], width)
-        factors = to_matrix(batch["factor"].flatten(), width).reshape(-1, width, width)
-        parts = list(map(pca.Moments, batch["size"].to_pylist(), means, deviations, factors))
-        for start, stop in pairwise(edges):
-            yield start, pca.merge_moments(parts[start:stop])
-
-    return merge
-
-
-def _reduce(rows: DataFrame, keys: list[str], gather: Callable, describe: Callable, schema: str) -> DataFrame:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batch: pa.RecordBatch, edges: np.ndarray) -> pa.RecordBatch:
-        described = {start: describe(moments) for start, moments in gather(batch, edges)}
-        result = batch.select(keys).take(pa.array(described, pa.int64()))
-        for position, field in enumerate(fields):
-            values = np.array([row[position] for row in described.values()])
-            column = to_column(values).cast(field.type) if described else pa.array([], field.type)
-            result = result.append_column(field, column)
-        return result
-
-    return map_groups(rows, keys, run, extended_schema(rows, keys, schema))
-
-
-def _usable_groups(batch: pa.RecordBatch | pa.Table, edges: np.ndarray, detector: Detector):
-    """For each group with a usable vector: the span of its rows, the usable rows, and their vectors."""
-    column, usable = batch[detector.vector], np.arange(batch.num_rows)
-    if _USABLE in batch.column_names:
-        column, usable = column.filter(batch[_USABLE]), np.flatnonzero(batch[_USABLE])
-    vectors = to_matrix(column, detector.dimensions)
-    for span, (start, stop) in zip(pairwise(edges.tolist()), pairwise(usable.searchsorted(edges).tolist())):
-        if stop > start:
-            yield slice(*span), usable[start:stop], vectors[start:stop]
-
-
-def _annotate(batch, edges, detector: Detector, keep, work: Callable, shapes: Shapes, per_line: int):
-    columns = [np.zeros((batch.num_rows, *shape)) for shape in shapes.values()]
-    missing = np.ones((len(shapes), batch.num_rows), dtype=bool)
-    for span, usable, vectors in _usable_groups(batch, edges, detector):
-        missing[:per_line, usable] = missing[per_line:, span] = False
-        for position, values in enumerate(work(vectors)):
-            columns[position][usable if position < per_line else span] = values
-    result = batch.select(keep)
-    for name, values, absent in zip(shapes, columns, missing):
-        result = result.append_column(name, to_column(values, absent))
-    return result
-
-
-def _ddl(shapes: Shapes) -> str:
-    return ", ".join(f"{name} {'array<double>' if shape else 'double'}" for name, shape in shapes.items())
+        detector, added = self.detector, f"{per_line}, {per_group}" if per_group else per_line
+        fields, line_fields = arrow_schema(added), arrow_schema(per_line).names
+
+        def annotate(batch: pa.RecordBatch) -> pa.RecordBatch:
+            edges, usable = group_edges(batch[detector.group]), np.asarray(batch[_USABLE])
+            vectors = to_matrix(batch[detector.vector].filter(usable), detector.dimensions)
+            cuts = np.flatnonzero(usable).searchsorted(edges)
+            results = [work(vectors[start:stop]) for start, stop in pairwise(cuts.tolist()) if stop > start]
+            group_of_line = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+            annotated = batch.select(keep)
+            for position, field in enumerate(fields):
+                values = [result[position] for result in results]
+                if field.name in line_fields:
+                    column = scatter(np.concatenate(values or [[]]), usable, field.type)
+                else:
+                    column = scatter(np.array(values), np.diff(cuts) > 0, field.type).take(group_of_line)
+                annotated = annotated.append_column(field, column)
+            return annotated
+
+        rows = gather(self.shards.whole(_marked(self.lines, keep, detector)), detector.group)
+        schema = extended_schema(rows, keep, added)
+        return rows.mapInArrow(lambda batches: map(annotate, whole_groups(batches, detector.group)), schema)
+
+    def fit_oversized(self) -> DataFrame:
+        """The key and model of each oversized group with a usable vector."""
+        return self._summarise_oversized(self.detector.fit, MODEL_SCHEMA)
+
+    def annotate_oversized(
+        self, keep: Sequence[str], work: ModelWork, per_line: str, models: DataFrame | None = None
+    ) -> DataFrame:
+        """`annotate_with_models` for the lines of the oversized groups, which are fitted unless `models` is given."""
+        fitted = GroupModels(models or self.fit_oversized(), self.shards.oversized_keys, self.detector)
+        return annotate_with_models(self.oversized_lines(), fitted, self.shards, keep, work, per_line)
+
+    def _usable_vectors(self) -> DataFrame:
+        return self.lines.where(self.detector.can_fit()).select(self.detector.group, self.detector.vector)
+
+    def _summarise_oversized(self, describe: Describe, schema: str) -> DataFrame:
+        vectors = self.shards.oversized(self._usable_vectors())
+        if self.shards.oversized_keys > groups_per_task(vectors.sparkSession, self.detector):
+            vectors = gather(self.shards.assign(vectors), self.detector.group, self.shards.name)
+        return aggregate_moments(vectors, self.detector, describe, schema)
+
+
+def annotate_with_models(
+    lines: DataFrame, models: GroupModels, shards: Shards, keep: Sequence[str], work: ModelWork, per_line: str
+) -> DataFrame:
+    """The lines' `keep` columns and the `per_line` columns (DDL) that `work` derives from their groups' models.
+
+    The new columns are null for a line that lacks a usable vector or a model.
+    """
+    detector, fields = models.detector, arrow_schema(per_line)
+    width, count = detector.dimensions, detector.components
+    shapes = {"means": [width], "deviations": [width], "variances": [count], "components": [count, width]}
+    further = [column for column in models.rows.columns if column not in (detector.group, *shapes)]
+
+    def annotate(batch: pa.RecordBatch, entries: pa.Table, positions: pa.Array) -> pa.RecordBatch:
+        ready = np.asarray(batch[_USABLE]) & np.asarray(positions.is_valid())
+        vectors, chosen = to_matrix(batch[detector.vector].filter(ready), width), entries.take(positions.filter(ready))
+        model = pca.Model(*(to_matrix(chosen[part], *shape) for part, shape in shapes.items()))
+        annotated = batch.select(keep)
+        for field, values in zip(fields, work(vectors, model, *(np.asarray(chosen[name]) for name in further))):
+            annotated = annotated.append_column(field, scatter(values, ready, field.type))
+        return annotated
+
+    size, schema = models.count * detector.model_bytes, extended_schema(lines, keep, per_line)
+    return map_with_lookup(_marked(lines, keep, detector), models.rows, size, shards, annotate, schema)
+
+
+def _marked(lines: DataFrame, keep: Sequence[str], detector: Detector) -> DataFrame:
+    """Only the columns that are needed, since Spark cannot prune through a Python operator."""
+    usable = is_usable(detector.vector, detector.dimensions).alias(_USABLE)
+    return lines.select(*dict.fromkeys([*keep, detector.group, detector.vector]), usable)

@@ -1,7 +1,9 @@
 """Batch jobs.
 
-`stages` runs the stages between named tables. In the other modules every public function is a job that takes
-a session and a data folder and returns a DataFrame. A job that saves tables takes their names too, and
-without them writes to a new place in the shared checkpoint folder. The `sql` folder states the results of
-many jobs independently, in DuckDB's SQL, for the tests to compare.
+`stages` runs the stages between saved tables. In the other modules every public function is a job: it takes a
+session and a data folder and returns a DataFrame. A job that saves tables takes their names too, and without
+them writes to a new place in the shared checkpoint folder.
+
+Unless a job says otherwise, texts are compared exactly, and of several calls or changes the latest counts.
+The `sql` folder states many jobs' results independently, in DuckDB's SQL, for the tests to compare.
 """

@@ -1,42 +1,51 @@
-"""Jobs that bring the saved tables up to date with corrections, redoing only what the corrections touch."""
+"""Jobs that bring the saved tables up to date with order_changes, redoing only what the changes touch.
+
+Only a line's latest change counts: a delete removes the line, and anything else inserts or replaces it. The target
+takes on all the changes at once or not at all, and applying them again leaves it as it is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.models.embedders import LoggedEmbedder
-from oddspend.operators.embedding import apply_changes, final_changes
-from oddspend.operators.incremental import ChangedKeys
-from oddspend.operators.scoring import ERROR, score, score_columns
-from oddspend.operators.shards import Shards
+from oddspend.models.embedders import Embedder, LoggedEmbedder
+from oddspend.operators.embedding import apply_changes, final_changes, touched_vendors
+from oddspend.operators.incremental import split_by_key
+from oddspend.operators.scoring import score, without_scores
 from oddspend.sources.dataset import load
+from oddspend.sources.schemas import ERROR
 from oddspend.sources.scratch import checkpoint
 from oddspend.sources.tables import output_table
 
 
-def merge_order_changes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge inserts, updates and deletes into the embedded table, which starts as embedded_orders."""
+def merge_order_changes(
+    spark: SparkSession, data_dir: str, target: str | None = None, embedder: Embedder | None = None
+) -> DataFrame:
+    """Merge the changes into the embedded table, embedding again only lines whose text is new.
+
+    A `target` that does not exist yet starts as a copy of embedded_orders.
+    """
     table = output_table(spark, target, "embedded")
-    table.create_if_absent(load(spark, data_dir, "embedded_orders"))
+    lines = table.read_or_create(lambda: load(spark, data_dir, "embedded_orders"))
     changes = final_changes(load(spark, data_dir, "order_changes"))
-    embedder = LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
-    return table.replace(apply_changes(table.read(), changes, embedder))
+    embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
+    return table.replace(apply_changes(lines, changes, embedder))
 
 
-def rescore_changed_vendors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the corrections to the scored table, refitting only vendors that gain, lose or change a line."""
+def rescore_changed_vendors(
+    spark: SparkSession, data_dir: str, target: str | None = None, embedder: Embedder | None = None
+) -> DataFrame:
+    """Merge the changes into the scored table, refitting only vendors that gain, lose or alter a line.
+
+    The outcome equals scoring the merged lines afresh, and `rescored` marks the lines of the refitted vendors.
+    A `target` that does not exist yet starts as the scores of embedded_orders.
+    """
     table = output_table(spark, target, "scored")
-    scored = table.read() if table.exists() else table.replace(score(load(spark, data_dir, "embedded_orders")))
-    scored = scored.drop("rescored")
+    scored = table.read_or_create(lambda: score(load(spark, data_dir, "embedded_orders"))).drop("rescored")
     changes = final_changes(load(spark, data_dir, "order_changes"))
-    embedder = LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
-
-    before = ChangedKeys(changes, ["line_id"]).affected(scored).join(changes, "line_id", "left_semi")
-    after = changes.where(F.col("op") != "delete")
-    touched = checkpoint(before.select("vendor_name").union(after.select("vendor_name")).distinct())
+    embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
 
-    shards = Shards(scored, ["vendor_name"])
-    kept = shards.join(scored, touched, "left_anti")
-    stale = shards.join(scored.drop(*score_columns()), touched, "left_semi")
-    refitted = score(checkpoint(apply_changes(stale, changes, embedder)))
+    stale, kept = split_by_key(scored, touched_vendors(scored, changes), "vendor_name")
+    refitted = score(checkpoint(apply_changes(without_scores(stale), changes, embedder)))
     current = kept.withColumn("rescored", F.lit(False)).unionByName(refitted.withColumn("rescored", F.lit(True)))
-    return table.replace(current).select("line_id", "vendor_name", "rescored", ERROR, "is_anomaly")
+    saved = table.replace(current.select(*scored.columns, "rescored"))
+    return saved.select("line_id", "vendor_name", "rescored", ERROR, "is_anomaly")

@@ -1,56 +1,83 @@
-"""Jobs that give purchase lines their vectors."""
+"""Jobs that give purchase lines their vectors.
+
+A line's text is its vendor name and description joined by an underscore; it has none if either is null.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.functions.text import embedding_text
 from oddspend.functions.vectors import is_usable
-from oddspend.models.embedders import TEXT, VECTOR, Embedder, HashingEmbedder, LoggedEmbedder
+from oddspend.models.embedders import Embedder, HashingEmbedder, LoggedEmbedder
 from oddspend.operators.embedding import fill_missing_vectors
 from oddspend.plans.stages import embed_table, prepare_embedding_table
-from oddspend.sources.dataset import load, table_path
-from oddspend.sources.scratch import scratch_path
-from oddspend.sources.tables import open_table, output_table
+from oddspend.sources.dataset import input_table, load
+from oddspend.sources.schemas import CALL_ORDER, TEXT, VECTOR
+from oddspend.sources.tables import output_table
 
 
-def embed_orders(
-    spark: SparkSession, data_dir: str, source: str | None = None, target: str | None = None
-) -> DataFrame:
-    """Save every purchase line with its text and the latest usable vector logged for that text."""
+def embed_orders(spark: SparkSession, data_dir: str, source: str | None = None, target: str | None = None) -> DataFrame:
+    """Save every purchase line with its text and the model's vector, ready for scoring.
+
+    The vector is the latest usable one that embedding_replies holds for the text, or null. Every input row
+    gives exactly one output row, with all its columns.
+    """
+    orders = input_table(spark, data_dir, "purchase_orders", source)
     embedder = LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
-    source, target = source or table_path(data_dir, "purchase_orders"), target or scratch_path(spark, "embedded")
-    return embed_table(spark, source, target, embedder)
+    return embed_table(orders, output_table(spark, target, "embedded"), embedder)
 
 
 def embed_orders_offline(
-    spark: SparkSession, data_dir: str, target: str | None = None, embedder: Embedder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    target: str | None = None,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
-    """Save every purchase line with the vector from a local embedder, by default the token-hashing one."""
-    source, target = table_path(data_dir, "purchase_orders"), target or scratch_path(spark, "embedded")
-    return embed_table(spark, source, target, embedder or HashingEmbedder()).select("line_id", TEXT, VECTOR)
+    """Save every purchase line with the vector from a local embedder, by default the token-hashing one.
+
+    The table keeps all input columns; the result shows each row's line_id, text and vector.
+    """
+    orders = input_table(spark, data_dir, "purchase_orders", source)
+    embedded = embed_table(orders, output_table(spark, target, "embedded"), embedder or HashingEmbedder())
+    return embedded.select("line_id", TEXT, VECTOR)
 
 
 def create_embedding_inputs(
     spark: SparkSession, data_dir: str, source: str | None = None, target: str | None = None
 ) -> DataFrame:
-    """Set up the table of texts to embed, then do so again as a retry would, which must change nothing."""
-    source, target = source or table_path(data_dir, "purchase_orders"), target or scratch_path(spark, "texts")
-    prepare_embedding_table(spark, source, target)
-    lines = prepare_embedding_table(spark, source, target)
-    return lines.select("line_id", "vendor_name", "psg_description", TEXT, VECTOR)
+    """Set up the table of texts to embed, with an empty vector column for `resume_embedding` to fill.
+
+    The set-up runs twice, as it would when a scheduler retries it: the second run finds the table and the
+    column in place and changes nothing.
+    """
+    orders, texts = input_table(spark, data_dir, "purchase_orders", source), output_table(spark, target, "texts")
+    prepare_embedding_table(orders, texts)
+    return prepare_embedding_table(orders, texts).select("line_id", "vendor_name", "psg_description", TEXT, VECTOR)
 
 
 def resume_embedding(
-    spark: SparkSession, data_dir: str, source: str | None = None, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    target: str | None = None,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
-    """Fill the missing and broken vectors of an embedded table, and only those. It may be its own target."""
-    lines = open_table(spark, source or table_path(data_dir, "embedded_orders")).read()
-    completed = fill_missing_vectors(lines, LoggedEmbedder(load(spark, data_dir, "embedding_replies")))
+    """Finish an embedding run by filling the missing and broken vectors, and only those.
+
+    Each line's `state` is 'kept', 'filled', 'missing' (the model has no answer) or 'no_text'. The source may be
+    its own target: it stays readable as it was until the completed table is whole.
+    """
+    lines = input_table(spark, data_dir, "embedded_orders", source).read()
+    completed = fill_missing_vectors(lines, embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies")))
     return output_table(spark, target, "embedded").replace(completed).select("line_id", "state", VECTOR)
 
 
 def pending_embedding_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The different texts that still lack a vector, with how many lines wait and how earlier calls went."""
+    """List the different texts that still lack a vector, so the model is paid per text rather than per line.
+
+    Each comes with the number of lines waiting for it, the calls made for it so far, and the last call's error.
+    """
     texts = (
         load(spark, data_dir, "purchase_orders")
         .dropna(subset=["vendor_name", "psg_description"])
@@ -64,7 +91,7 @@ def pending_embedding_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("attempts"),
             F.max("usable").alias("answered"),
-            F.max_by("error", F.struct("called_at", "call_id")).alias("last_error"),
+            F.max_by("error", F.struct(*CALL_ORDER)).alias("last_error"),
         )
     )
     return (

@@ -1,6 +1,7 @@
-"""Full runs from raw purchase lines to vendor verdicts, with each of the three kinds of model.
+"""Full runs from raw purchase lines to verdicts, with each of the three kinds of model.
 
-`output` is the folder or catalog schema for the run's tables. Give the `run_id` of a stopped run to finish it.
+`output` is the folder or catalog schema for the run's tables: embedded, scored, replies and verdicts. Give the
+`run_id` of a stopped run to finish it without redoing the stages that it completed.
 """
 
 from uuid import uuid4
@@ -10,67 +11,101 @@ from pyspark.sql import DataFrame, SparkSession
 from oddspend.models.embedders import Embedder, HashingEmbedder, LoggedEmbedder, ModelEmbedder
 from oddspend.models.hosted import Endpoint
 from oddspend.models.judges import CURRENT_VERSION, ChatJudge, Judge, LoggedJudge, SoleSupplierJudge
+from oddspend.operators.batching import MAX_LIST_LENGTH
 from oddspend.operators.detector import BY_VENDOR, Detector
 from oddspend.plans.stages import RunTables, run_stages
-from oddspend.sources.dataset import load, load_judge_settings, table_path
+from oddspend.sources.dataset import input_table, load, load_judge_settings
 from oddspend.sources.scratch import scratch_path
 from oddspend.sources.tables import name_under, open_table
 
-_VERDICT = ["vendor", "line_count", "flagged_lines", "products", "is_outlier", "reason", "outlier_item"]
+_VERDICT = ["products", "is_outlier", "reason", "outlier_item"]
 
 
 def detect_anomalies_end_to_end(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    output: str | None = None,
+    run_id: str | None = None,
+    embedder: Embedder | None = None,
+    judge: Judge | None = None,
 ) -> DataFrame:
-    """The verdict on every vendor with a flagged line, with both models answering from their call logs."""
-    embedder = LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
-    judge = LoggedJudge(load(spark, data_dir, "judge_replies"))
-    return _run(spark, data_dir, output, run_id, embedder, judge).select(*_VERDICT)
+    """Embed, score and judge the purchase lines, and save a verdict on every vendor with a flagged line.
+
+    By default both models answer from the logs of their calls. A vendor's row has its numbers of lines and of
+    flagged lines, its whole product list, and the verdict, which is null without a readable reply.
+    """
+    embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
+    verdicts = run_stages(
+        spark,
+        input_table(spark, data_dir, "purchase_orders", source).name,
+        RunTables.under(output or scratch_path(spark, "run")),
+        embedder,
+        judge or LoggedJudge(load(spark, data_dir, "judge_replies")),
+        run_id or uuid4().hex,
+        Detector(dimensions=embedder.dimensions),
+    )
+    return verdicts.select("vendor", "line_count", "flagged_lines", *_VERDICT)
 
 
 def detect_anomalies_offline(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    output: str | None = None,
+    run_id: str | None = None,
+    max_list_length: int = MAX_LIST_LENGTH,
 ) -> DataFrame:
-    """A full run without any model: token-hashing vectors and the sole-supplier rule."""
-    judge = SoleSupplierJudge(load(spark, data_dir, "purchase_orders"))
-    return _run(spark, data_dir, output, run_id, HashingEmbedder(), judge).select(*_VERDICT, "error")
+    """Run all stages without any model, using token-hashing vectors and the sole-supplier rule.
+
+    A flagged vendor has one row for each batch of its products; most have a single batch.
+    """
+    orders = input_table(spark, data_dir, "purchase_orders", source)
+    verdicts = run_stages(
+        spark,
+        orders.name,
+        RunTables.under(output or scratch_path(spark, "run")),
+        HashingEmbedder(),
+        SoleSupplierJudge(orders.read()),
+        run_id or uuid4().hex,
+        max_list_length=max_list_length,
+    )
+    return verdicts.select("vendor", "batch_no", *_VERDICT, "error")
 
 
 def detect_anomalies_live_models(
     spark: SparkSession,
     data_dir: str,
+    source: str | None = None,
     output: str | None = None,
     run_id: str | None = None,
     embedding_model: str = "embedding",
     dimensions: int = BY_VENDOR.dimensions,
     version: str = CURRENT_VERSION,
+    max_list_length: int = MAX_LIST_LENGTH,
     concurrency: int = 4,
     endpoint: Endpoint | None = None,
 ) -> DataFrame:
-    """A full run that calls hosted models from the executors, once per different text and once per vendor.
+    """Run all stages against hosted models, called from the executors.
 
-    The endpoint comes from the session's settings unless it is given. Calls to the embedding model are logged
-    beside the run's tables, so later runs into the same `output` pay only for new texts.
+    The embedding model gets each different text once, and the chat model each batch of a flagged vendor's
+    products. A failed call leaves its `error` in its own row. Calls to the embedding model are logged beside the
+    run's tables, so later runs into the same `output` pay only for new texts. The endpoint comes from the
+    session's settings unless it is given.
     """
     endpoint, output = endpoint or Endpoint.from_session(spark), output or scratch_path(spark, "run")
     settings = load_judge_settings(spark, data_dir)
     if version not in settings:
         raise ValueError(f"judge_models has no version {version!r}")
     log = open_table(spark, name_under(output, "embedding_calls"))
-    embedder = ModelEmbedder(endpoint.embedding_model(embedding_model), log, dimensions, concurrency=concurrency)
-    judge = ChatJudge(endpoint.chat_model(), settings[version], concurrency)
-    verdicts = _run(spark, data_dir, output, run_id, embedder, judge, Detector(dimensions=dimensions))
-    return verdicts.select(*_VERDICT, "error")
-
-
-def _run(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None,
-    run_id: str | None,
-    embedder: Embedder,
-    judge: Judge,
-    detector: Detector = BY_VENDOR,
-) -> DataFrame:
-    orders, tables = table_path(data_dir, "purchase_orders"), RunTables.under(output or scratch_path(spark, "run"))
-    return run_stages(spark, orders, tables, embedder, judge, run_id or uuid4().hex, detector)
+    verdicts = run_stages(
+        spark,
+        input_table(spark, data_dir, "purchase_orders", source).name,
+        RunTables.under(output),
+        ModelEmbedder(endpoint.embedding_model(embedding_model), log, dimensions, concurrency=concurrency),
+        ChatJudge(endpoint.chat_model(), settings[version], concurrency),
+        run_id or uuid4().hex,
+        Detector(dimensions=dimensions),
+        max_list_length,
+    )
+    return verdicts.select("vendor", "batch_no", *_VERDICT, "error")

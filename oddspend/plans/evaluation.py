@@ -1,4 +1,8 @@
-"""Jobs that measure judges against the hand-labelled vendors."""
+"""Jobs that measure judges against the hand-labelled vendors.
+
+A case counts if its label is 0 or 1, even if its vendor repeats, and 1 is the positive class. A metric is null
+where its denominator is 0.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -7,25 +11,21 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.metrics import CELLS, confusion, is_labelled, metric, metric_fractions, outcome
 from oddspend.functions.replies import verdict
-from oddspend.models.judges import (
-    CALL_ORDER,
-    CURRENT_VERSION,
-    Judge,
-    LoggedJudge,
-    successful_calls,
-    vendor_replies,
-)
+from oddspend.models.judges import CURRENT_VERSION, Judge, LoggedJudge, successful_calls, vendor_replies
 from oddspend.operators.judging import ask
 from oddspend.operators.ordering import latest, mark_best
 from oddspend.operators.scoring import score
-from oddspend.sources.dataset import load, table_path
-from oddspend.sources.schemas import require_columns
-from oddspend.sources.tables import open_table, output_table
+from oddspend.sources.dataset import input_table, load
+from oddspend.sources.schemas import CALL_ORDER, require_columns
+from oddspend.sources.tables import output_table
 
 
 def labelled_predictions(spark: SparkSession, data_dir: str, judge: Judge | None = None) -> DataFrame:
-    """Each labelled case beside the judge's prediction and answer, to inspect its mistakes."""
-    cases = open_table(spark, table_path(data_dir, "labelled_vendors")).read()
+    """Set the judge's prediction and answer beside each labelled case, to inspect its mistakes.
+
+    The `outcome` is 'tp', 'fp', 'tn' or 'fn', or else 'unlabelled' or 'unscored'.
+    """
+    cases = input_table(spark, data_dir, "labelled_vendors").read()
     require_columns(cases, "case_id bigint, ground_truth int", "the evaluation")
     return (
         ask(cases, judge or LoggedJudge(load(spark, data_dir, "judge_replies")))
@@ -42,7 +42,10 @@ def evaluate_judge(
     target: str | None = None,
     judge: Judge | None = None,
 ) -> DataFrame:
-    """Measure a judge, by default a logged version, as a binary classifier, and save the metrics."""
+    """Measure a judge as a binary classifier, and save the metrics with its name and version.
+
+    One row. Cases without a verdict are counted as `unscored` and take no part in the metrics.
+    """
     judge = judge or LoggedJudge(load(spark, data_dir, "judge_replies"), version)
     metrics = _confusion_matrix(labelled_predictions(spark, data_dir, judge)).withColumns(
         {
@@ -50,19 +53,20 @@ def evaluate_judge(
             "precision_score": metric("precision"),
             "recall_score": metric("recall"),
             "f1_score": metric("f1"),
+            "model_name": F.lit(judge.name).cast("string"),
             "model_version": F.lit(judge.version),
         }
     )
-    return output_table(spark, target, "metrics").replace(metrics).drop("model_version")
+    return output_table(spark, target, "metrics").replace(metrics).drop("model_name", "model_version")
 
 
 def compare_judge_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every configured version's results on the labelled set, and which has the best F1."""
-    cases, keys = _case_counts(spark, data_dir), ["vendor", "model_version"]
+    """Evaluate every version in judge_models on the labelled set, and mark the one with the best F1."""
+    keys = ["vendor", "model_version"]
     matrices = (
         latest(successful_calls(load(spark, data_dir, "judge_replies")).drop("request_id"), keys, CALL_ORDER)
         .select(*keys, verdict("response").alias("prediction"))
-        .join(cases, "vendor")
+        .join(_case_counts(spark, data_dir), "vendor")
         .groupBy("model_version")
         .agg(*confusion(F.col("ground_truth"), F.col("prediction"), F.col("cases")))
     )
@@ -84,10 +88,15 @@ def compare_judge_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detector alone, the judge alone and both together, on the labelled vendors that have lines."""
-    detector = score(load(spark, data_dir, "embedded_orders"), keep=[])
-    detector = detector.select(F.col("vendor_name").alias("vendor"), "group_flagged").distinct()
-    judge = vendor_replies(load(spark, data_dir, "judge_replies")).select("vendor", verdict("response").alias("verdict"))
+    """Compare the detector alone, the judge alone and both together, to show what the second stage adds.
+
+    One row per method, over the cases whose vendor has embedded lines. A missing verdict counts as 0.
+    """
+    lines = score(load(spark, data_dir, "embedded_orders"), keep=[])
+    flags = lines.select(F.col("vendor_name").alias("vendor"), "group_flagged").distinct()
+    replies = vendor_replies(load(spark, data_dir, "judge_replies"))
+    verdicts = replies.select("vendor", verdict("response").alias("verdict"))
+
     flagged, objected = F.col("group_flagged"), F.col("verdict").eqNullSafe(1)
     methods = (
         F.struct(F.lit(method).alias("method"), *confusion(F.col("ground_truth"), prediction, F.col("cases")))
@@ -95,8 +104,8 @@ def evaluate_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         _case_counts(spark, data_dir)
-        .join(detector, "vendor")
-        .join(judge, "vendor", "left")
+        .join(flags, "vendor")
+        .join(verdicts, "vendor", "left")
         .agg(F.array(*methods).alias("methods"))
         .select(F.inline("methods"))
         .withColumns({"precision_score": metric("precision"), "recall_score": metric("recall")})
@@ -104,7 +113,7 @@ def evaluate_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_metric_intervals(spark: SparkSession, data_dir: str, resamples: int = 2000) -> DataFrame:
-    """95% bootstrap intervals on the judge's metrics, to show whether the labelled set is large enough.
+    """Put 95% bootstrap intervals on the judge's metrics, to show whether the labelled set is large enough.
 
     The metrics depend on the cases only through the confusion matrix, so resampling the cases is the same as
     drawing its four counts from a multinomial. The cases are therefore counted once and never copied.

@@ -1,4 +1,8 @@
-"""Jobs that put product lists to a judge and keep its replies and verdicts."""
+"""Jobs that put product lists to a judge and keep its replies and verdicts.
+
+Replies are always saved as they came before they are parsed, so that no model is asked twice for one answer.
+Unless a job is given a judge, the answers come from the judge_replies log.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,21 +10,15 @@ from pyspark.sql import functions as F
 from oddspend.functions.product_lists import product_list
 from oddspend.functions.prompts import DEFAULT_TEMPLATE, render_prompt
 from oddspend.functions.replies import response_or_error, verdict
-from oddspend.models.judges import (
-    CALL_ORDER,
-    CURRENT_VERSION,
-    Judge,
-    LoggedJudge,
-    SoleSupplierJudge,
-    successful_calls,
-)
-from oddspend.operators.judging import ask, upsert_verdicts, vendor_lists, with_verdicts
+from oddspend.models.judges import CURRENT_VERSION, Judge, LoggedJudge, SoleSupplierJudge, successful_calls
+from oddspend.operators.batching import MAX_LIST_LENGTH, pack_products
+from oddspend.operators.judging import ask, combine_batch_verdicts, upsert_verdicts, vendor_lists, with_verdicts
 from oddspend.operators.ordering import earliest, latest
 from oddspend.plans.stages import answer_open_requests, judge_table, parse_table, score_table
-from oddspend.sources.dataset import load, load_judge_settings, table_path
-from oddspend.sources.schemas import SCHEMAS, require_columns
-from oddspend.sources.scratch import checkpoint, scratch_path
-from oddspend.sources.tables import open_table, output_table
+from oddspend.sources.dataset import input_table, load, load_judge_settings
+from oddspend.sources.schemas import CALL_ORDER, SCHEMAS, require_columns
+from oddspend.sources.scratch import checkpoint
+from oddspend.sources.tables import output_table
 
 
 def judge_product_lists(
@@ -30,19 +28,19 @@ def judge_product_lists(
     replies: str | None = None,
     judge: Judge | None = None,
 ) -> DataFrame:
-    """The judge's answer and prediction for every submitted list, by default from the log of its calls.
+    """Put every submitted list to the judge, and return its answer and prediction for each.
 
-    Prompts and raw replies are saved. A failure shows in its own row as 'Error: ...' without a prediction.
+    Prompts and raw replies are saved. A missing, failed or unreadable answer shows in its own row as
+    'Error: ...' without a prediction, and never stops the job.
     """
-    requests = open_table(spark, table_path(data_dir, "judge_requests")).read()
+    requests = input_table(spark, data_dir, "judge_requests").read()
     require_columns(requests, SCHEMAS["judge_requests"], "the judge")
     settings = load_judge_settings(spark, data_dir).get(version)
     name, template = (settings.model_name, settings.prompt_template) if settings else (None, DEFAULT_TEMPLATE)
     log = load(spark, data_dir, "judge_replies")
     judge = judge or LoggedJudge(log, version, name, match_on="request_id", replay_failures=True)
 
-    lists = requests.select("request_id", "vendor", product_list().alias("products"))
-    answered = ask(lists, judge).withColumn("prompt", render_prompt(template))
+    answered = ask(_request_lists(requests), judge).withColumn("prompt", render_prompt(template))
     return (
         output_table(spark, replies, "replies")
         .replace(answered)
@@ -58,21 +56,28 @@ def judge_flagged_vendors(
     replies: str | None = None,
     verdicts: str | None = None,
     version: str = CURRENT_VERSION,
+    judge: Judge | None = None,
 ) -> DataFrame:
-    """Save the judge's verdict on each flagged vendor of a scored table, by default that of embedded_orders."""
+    """Send the whole product list of every flagged vendor to the judge, and save the verdicts.
+
+    The flags are read from the `scored` table; without one, embedded_orders is scored and saved first.
+    `output_vendor` is null if the judge did not answer, and the verdict is null unless its answer can be read.
+    """
+    flags, raw = output_table(spark, scored, "scored"), output_table(spark, replies, "replies")
     if scored is None:
-        scored = scratch_path(spark, "scored")
-        score_table(spark, table_path(data_dir, "embedded_orders"), scored)
-    replies, verdicts = replies or scratch_path(spark, "replies"), verdicts or scratch_path(spark, "verdicts")
-    judge_table(spark, scored, replies, LoggedJudge(load(spark, data_dir, "judge_replies"), version))
-    saved = parse_table(spark, replies, verdicts)
+        score_table(input_table(spark, data_dir, "embedded_orders"), flags)
+    judge_table(flags, raw, judge or LoggedJudge(load(spark, data_dir, "judge_replies"), version))
+    saved = parse_table(raw, output_table(spark, verdicts, "verdicts"))
     return saved.select("vendor", "products", "output_vendor", "is_outlier", "reason", "outlier_item")
 
 
 def judge_vendors_offline(
     spark: SparkSession, data_dir: str, replies: str | None = None, judge: Judge | None = None
 ) -> DataFrame:
-    """Put every vendor to a local judge, by default the rule that objects to products nobody else supplies."""
+    """Put every vendor to a local judge, by default the rule that objects to products nobody else supplies.
+
+    Where the judge `failed`, as the rule does on an empty list, the response says why and there is no verdict.
+    """
     orders = load(spark, data_dir, "purchase_orders")
     lists = checkpoint(vendor_lists(orders).select("vendor", "products"))
     saved = output_table(spark, replies, "replies").replace(ask(lists, judge or SoleSupplierJudge(orders)))
@@ -86,11 +91,33 @@ def judge_vendors_offline(
     )
 
 
+def judge_vendors_in_batches(
+    spark: SparkSession,
+    data_dir: str,
+    replies: str | None = None,
+    max_list_length: int = MAX_LIST_LENGTH,
+    judge: Judge | None = None,
+) -> DataFrame:
+    """Judge catalogues of any size in prompt-sized batches, and combine the answers into one verdict per vendor.
+
+    One objection makes a vendor an outlier, while it takes an answer for every batch to clear it. The saved
+    replies name the products. The default judge is the sole-supplier rule.
+    """
+    orders = load(spark, data_dir, "purchase_orders")
+    batches = checkpoint(pack_products(orders, max_list_length))
+    saved = output_table(spark, replies, "replies").replace(ask(batches, judge or SoleSupplierJudge(orders)))
+    return combine_batch_verdicts(with_verdicts(saved))
+
+
 def resume_judging(
     spark: SparkSession, data_dir: str, replies: str | None = None, stopped_at: str = "2025-10-01T00:00:00Z"
 ) -> DataFrame:
-    """Replay a run that stopped and was restarted: which answers were kept, which came after, which are open."""
-    requests = load(spark, data_dir, "judge_requests").select("request_id", "vendor", product_list().alias("products"))
+    """Replay a judging run that stopped and was restarted, paying nothing for lists that have a saved answer.
+
+    Each run saves a request's earliest successful call of its own period. A request's `state` is 'kept' if the
+    first run answered it, 'resumed' if the restart did, and otherwise 'open'.
+    """
+    requests = _request_lists(load(spark, data_dir, "judge_requests"))
     log, table = load(spark, data_dir, "judge_replies"), output_table(spark, replies, "replies")
     before_stop = F.col("called_at") < F.lit(stopped_at).cast("timestamp")
     for state, calls in (("kept", log.where(before_stop)), ("resumed", log.where(~before_stop))):
@@ -107,7 +134,11 @@ def upsert_vendor_verdicts(
     old_version: str = CURRENT_VERSION,
     new_version: str = "2",
 ) -> DataFrame:
-    """Roll out a new judge version: its verdicts replace the old ones, but its failures replace nothing."""
+    """Roll out a new judge version: its verdicts replace the old ones, but its failures replace nothing.
+
+    A vendor's `action` is 'inserted', 'updated' or 'kept'. A `target` that does not exist yet is first filled
+    with the old version's verdicts.
+    """
     log, table = load(spark, data_dir, "judge_replies"), output_table(spark, target, "verdicts")
 
     def verdicts_of(version: str) -> DataFrame:
@@ -115,5 +146,9 @@ def upsert_vendor_verdicts(
         decided = calls.select("vendor", "model_version", *CALL_ORDER, "is_outlier").dropna()
         return latest(decided, ["vendor"], CALL_ORDER).drop("called_at")
 
-    table.create_if_absent(verdicts_of(old_version))
-    return table.replace(upsert_verdicts(table.read(), verdicts_of(new_version)))
+    current = table.read_or_create(lambda: verdicts_of(old_version))
+    return table.replace(upsert_verdicts(current, verdicts_of(new_version)))
+
+
+def _request_lists(requests: DataFrame) -> DataFrame:
+    return requests.select("request_id", "vendor", product_list().alias("products"))

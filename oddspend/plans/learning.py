@@ -1,4 +1,8 @@
-"""Jobs that train cheap local models. Each learns from what was known before `test_from` and is tested on the rest."""
+"""Jobs that train cheap local models.
+
+Each learns only from what was known before `test_from`, saves its model, and then predicts for every row with the
+model that it reads back. A row's `role` says whether it was used to 'train' or held out as a 'test'.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +10,11 @@ from pyspark.sql import functions as F
 from oddspend.functions.metrics import is_labelled
 from oddspend.functions.vectors import cosine, is_usable
 from oddspend.models.classifiers import LearnedJudge, LineClassifier
-from oddspend.models.embedders import TEXT, VECTOR
 from oddspend.models.word_vectors import WordVectorEmbedder
 from oddspend.operators.labels import line_labels
 from oddspend.operators.ordering import earliest
 from oddspend.sources.dataset import load
+from oddspend.sources.schemas import CALL_ORDER, TEXT, VECTOR
 from oddspend.sources.scratch import checkpoint, scratch_path
 from oddspend.sources.tables import output_table
 
@@ -20,9 +24,12 @@ TEST_FROM = "2025-10-01T00:00:00Z"
 def learn_vendor_judge(
     spark: SparkSession, data_dir: str, folder: str | None = None, version: str = "1", test_from: str = TEST_FROM
 ) -> DataFrame:
-    """Train and save a judge on the labelled product lists, then score every case with the saved judge."""
-    cases = load(spark, data_dir, "labelled_vendors")
-    cases = cases.withColumn("role", _role(is_labelled(), "labelled_at", test_from, "unlabelled"))
+    """Train a judge that costs nothing per call on the labelled product lists, and score every case with it.
+
+    The score, from 0 to 1, depends only on which words occur in a list.
+    """
+    role = _role(is_labelled(), "labelled_at", test_from, "unlabelled")
+    cases = load(spark, data_dir, "labelled_vendors").withColumn("role", role)
     folder = folder or scratch_path(spark, "learned-judge")
     LearnedJudge.train(cases.where(F.col("role") == "train"), version).save(folder)
     return LearnedJudge.load(folder, version).score(cases).select("case_id", "role", "score", "model_prediction")
@@ -31,7 +38,10 @@ def learn_vendor_judge(
 def learn_line_classifier(
     spark: SparkSession, data_dir: str, folder: str | None = None, test_from: str = TEST_FROM
 ) -> DataFrame:
-    """Train and save a classifier on the audited lines' vectors, then score every usable line with it."""
+    """Learn from audited lines to recognise improper purchases by their vectors, and score every usable line.
+
+    Unlike the detector, this also covers vendors with too few lines for a model of their own.
+    """
     lines = load(spark, data_dir, "embedded_orders").where(is_usable(VECTOR)).select("line_id", VECTOR)
     labels = line_labels(load(spark, data_dir, "line_audits"))
     role = _role(is_labelled(), "audited_at", test_from, "unlabelled")
@@ -44,19 +54,26 @@ def learn_line_classifier(
 def learn_text_embedder(
     spark: SparkSession, data_dir: str, target: str | None = None, test_from: str = TEST_FROM
 ) -> DataFrame:
-    """Learn and save a stand-in for the embedding model from its log, and compare the two on every text."""
+    """Learn a local stand-in for the embedding model from its log, for use when calls fail.
+
+    One row per different logged text, with the `predicted` vector and its `cosine` to the model's earliest answer
+    that is usable and not all zeros. A text without such an answer has the role 'unanswered'.
+    """
     has_direction = is_usable("embedding") & ((F.array_min("embedding") < 0) | (F.array_max("embedding") > 0))
     calls = load(spark, data_dir, "embedding_replies").select(
-        F.col("input_text").alias(TEXT), F.when(has_direction, F.col("embedding")).alias("answer"), "called_at", "call_id"
+        F.col("input_text").alias(TEXT), F.when(has_direction, F.col("embedding")).alias("answer"), *CALL_ORDER
     )
     role = _role(F.isnotnull("answer"), "called_at", test_from, "unanswered")
-    texts = earliest(calls, [TEXT], [F.isnull("answer"), "called_at", "call_id"])
+    texts = earliest(calls, [TEXT], [F.isnull("answer"), *CALL_ORDER])
     texts = checkpoint(texts.select(TEXT, "answer", role.alias("role")))
 
     trained = WordVectorEmbedder.train(texts.where(F.col("role") == "train").withColumnRenamed("answer", VECTOR))
     reloaded = WordVectorEmbedder(output_table(spark, target, "word-vectors").replace(trained.table))
     return reloaded.embed_distinct(texts).select(
-        F.col(TEXT).alias("input_text"), "role", F.col(VECTOR).alias("predicted"), cosine(VECTOR, "answer").alias("cosine")
+        F.col(TEXT).alias("input_text"),
+        "role",
+        F.col(VECTOR).alias("predicted"),
+        cosine(VECTOR, "answer").alias("cosine"),
     )
 
 

@@ -4,25 +4,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.functions.metrics import is_labelled, total
-from oddspend.functions.text import embedding_text
+from oddspend.functions.text import embedding_text, loose_name
 from oddspend.functions.times import utc_month
 from oddspend.functions.vectors import vector_problem
-from oddspend.models.embedders import VECTOR
 from oddspend.operators.group_models import coverage
 from oddspend.operators.shards import salted_join
-from oddspend.sources.dataset import load, table_path
-from oddspend.sources.schemas import require_columns
-from oddspend.sources.tables import open_table, output_table
+from oddspend.sources.dataset import input_table, load
+from oddspend.sources.schemas import VECTOR, require_columns
+from oddspend.sources.scratch import checkpoint
+from oddspend.sources.tables import output_table
 
 # HyperLogLog sketches of 2^14 registers have a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
 
 def quarantine_order_lines(
-    spark: SparkSession, data_dir: str, quarantine: str | None = None, clean: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    quarantine: str | None = None,
+    clean: str | None = None,
 ) -> DataFrame:
-    """Divide the embedded lines into a clean table and a quarantine table that says why each cannot be scored."""
-    lines = open_table(spark, table_path(data_dir, "embedded_orders")).read()
+    """Divide the embedded lines into a clean table and a quarantine table that says why each cannot be scored.
+
+    Returns the quarantined lines with the first `problem` that applies: 'no_vendor', 'no_vector',
+    'wrong_length', 'null_value' or 'not_finite'.
+    """
+    lines = input_table(spark, data_dir, "embedded_orders", source).read()
     require_columns(lines, f"line_id bigint, vendor_name string, {VECTOR} array<double>", "the quarantine")
     problem = F.when(F.isnull("vendor_name"), "no_vendor").otherwise(vector_problem(VECTOR))
     output_table(spark, clean, "clean").replace(lines.where(problem.isNull()))
@@ -32,7 +40,10 @@ def quarantine_order_lines(
 
 
 def validate_labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every problem of every labelled case: missing inputs, bad labels, repeated vendors and conflicts."""
+    """Check the labelled set before an evaluation: missing inputs, bad labels, repeated vendors and conflicts.
+
+    One row for each problem of each case; a sound case has none.
+    """
     cases, truth = load(spark, data_dir, "labelled_vendors"), F.col("ground_truth")
     repeats = (
         cases.groupBy("vendor")
@@ -53,7 +64,7 @@ def validate_labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls, exact distinct values and text lengths for every column of the raw table, in one scan."""
+    """Size up the raw table in one scan: rows, nulls, exact distinct values and text lengths for every column."""
     orders = load(spark, data_dir, "purchase_orders")
 
     def profile(name: str, kind: str) -> Column:
@@ -67,11 +78,15 @@ def profile_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(F.length(text)).alias("max_length"),
         )
 
-    return orders.agg(F.array(*(profile(*column) for column in orders.dtypes)).alias("all")).select(F.inline("all"))
+    profiles = F.array(*(profile(name, kind) for name, kind in orders.dtypes))
+    return orders.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def approx_workload_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated different vendors, products and texts by month of loading and in 'all', to budget model calls."""
+    """Estimate the different vendors, products and texts to embed, to budget model calls cheaply.
+
+    One row per UTC month of loading and one for 'all', which merges the months' sketches. Row counts are exact.
+    """
     values = {
         "vendor_count": F.col("vendor_name"),
         "product_count": F.col("psg_description"),
@@ -96,5 +111,25 @@ def approx_workload_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which vendors the detector is blind to, for having too few lines or too few different vectors."""
+    """Show which vendors the detector is blind to, for having too few lines or too few different vectors.
+
+    A vendor's `coverage` is 'no_vectors', 'single_line', 'exact_fit' (two components rebuild all its vectors)
+    or 'scorable'. Only the last kind can have a flagged line.
+    """
     return coverage(load(spark, data_dir, "embedded_orders"))
+
+
+def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stray spellings of vendor names, whose lines are scored apart from the vendor's real history.
+
+    Names that differ only in case or padding belong together, and the one with the most embedded lines, then
+    the first in order, is their `usual_name`. There is a row for every other spelling.
+    """
+    names = load(spark, data_dir, "embedded_orders").where(F.isnotnull("vendor_name"))
+    spellings = names.groupBy("vendor_name").agg(F.count("*").alias("line_count"))
+    spellings = checkpoint(spellings.withColumn("name", loose_name("vendor_name")))
+    usual = spellings.groupBy("name").agg(
+        F.min_by("vendor_name", F.struct(-F.col("line_count"), "vendor_name")).alias("usual_name"),
+        F.max("line_count").alias("usual_line_count"),
+    )
+    return salted_join(spellings, usual, ["name"]).where(F.col("vendor_name") != F.col("usual_name")).drop("name")

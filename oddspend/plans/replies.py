@@ -1,20 +1,25 @@
-"""Jobs that read and check the log of the judge's replies."""
+"""Jobs that read and check the log of the judge's replies. A call that is logged twice counts once."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddspend.functions.product_lists import product_list
-from oddspend.functions.replies import is_readable, named_items, read_reply, unfenced, verdict, violations
+from oddspend.functions.replies import is_readable, named_items, objections, read_reply, unfenced, verdict, violations
 from oddspend.functions.text import loose_name
-from oddspend.models.judges import CALL_ORDER, successful_calls, vendor_replies
+from oddspend.models.judges import successful_calls, vendor_replies
 from oddspend.operators.judging import with_verdicts
 from oddspend.operators.ordering import latest
 from oddspend.operators.shards import Shards
 from oddspend.sources.dataset import load
+from oddspend.sources.schemas import CALL_ORDER
 
 
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every call's answer as typed columns, with failed and unreadable calls kept in view."""
+    """Turn every call's raw answer into typed columns, keeping the answers that cannot be read in view.
+
+    The `status` is 'parsed' for exactly one strict JSON object, 'failed' for a call with an error, and otherwise
+    'unreadable'. Only parsed answers have is_outlier, reason and outliers.
+    """
     failed = F.isnotnull("error")
     status = F.when(failed, "failed").when(F.isnull("reply"), "unreadable").otherwise("parsed")
     return (
@@ -27,13 +32,19 @@ def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every breach of the reply schema in the answers of calls that did not fail."""
-    calls = successful_calls(_log(spark, data_dir))
-    return calls.select("call_id", F.explode(violations("response")).alias("violation"), "model_version").distinct()
+    """Check every answer against the schema that the judge was given, to see how each version strays from it.
+
+    One row per call and breach. Sound answers and failed calls have none.
+    """
+    violation = F.explode(violations("response")).alias("violation")
+    return successful_calls(_log(spark, data_dir)).select("call_id", violation, "model_version").distinct()
 
 
 def recover_fenced_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers that the model wrapped in a code fence, and the verdicts that can be rescued from them."""
+    """Rescue the answers that the model wrapped in a code fence, which would otherwise be lost as unreadable.
+
+    One row per fenced answer, with the text inside, whether that is readable, and its verdict.
+    """
     return (
         successful_calls(_log(spark, data_dir))
         .where(F.col("response").contains("```"))
@@ -45,7 +56,10 @@ def recover_fenced_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per product that a vendor's latest reply names; a vendor with none has item_no 0."""
+    """Flatten each vendor's latest reply to one row per product that it names.
+
+    Items are numbered from 1 in the judge's order. A vendor with none keeps a row, with item_no 0.
+    """
     return (
         with_verdicts(vendor_replies(_log(spark, data_dir)))
         .select("vendor", F.posexplode_outer("outlier_item").alias("item_no", "item"), "is_outlier")
@@ -54,27 +68,29 @@ def outlier_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ungrounded_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that the judge named although they were not on the list that it was shown."""
+    """Find products that the judge named although they were not on the list that it was shown.
+
+    A `near_match` differs from a listed product only in case or padding; the others were made up.
+    """
     calls = successful_calls(_log(spark, data_dir))
-    named = calls.select("call_id", F.explode(named_items("response")).alias("item"), "request_id", "model_version")
+    named = calls.select("call_id", "request_id", "model_version", named_items("response").alias("named"))
     lists = load(spark, data_dir, "judge_requests").select("request_id", product_list().alias("products"))
     return (
         Shards(calls, ["request_id"])
         .join(named, lists)
-        .where(~F.array_contains("products", F.col("item")))
+        .withColumn("item", F.explode(F.array_except("named", "products")))
         .withColumn("near_match", F.array_contains(F.transform("products", loose_name), loose_name("item")))
-        .drop("products")
+        .select("call_id", "item", "request_id", "model_version", "near_match")
         .distinct()
     )
 
 
 def most_named_outliers(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
-    """The products that the judge objects to at the most vendors."""
-    objections = F.when(verdict("response") == 1, named_items("response"))
+    """Rank the products that the judge objects to at the most vendors, ignoring case and padding."""
     order = [F.desc("vendor_count"), "item"]
     return (
         vendor_replies(_log(spark, data_dir))
-        .select(F.explode(F.array_distinct(F.transform(objections, loose_name))).alias("item"))
+        .select(F.explode(objections("response")).alias("item"))
         .where(F.col("item") != "")
         .groupBy("item")
         .agg(F.count("*").alias("vendor_count"))
@@ -85,9 +101,10 @@ def most_named_outliers(spark: SparkSession, data_dir: str, top: int = 50) -> Da
 
 
 def judge_version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each two versions of the judge, how many verdicts would flip if the second replaced the first.
+    """Measure, without labels, how many verdicts would flip if one version of the judge replaced another.
 
-    Requests are first counted by their pattern of verdicts, so versions are paired per pattern, not per request.
+    One row per two versions that both decided some request: `raised` counts flips from 0 to 1, `cleared` those
+    from 1 to 0. Requests are first counted by their pattern of verdicts, so versions are compared per pattern.
     """
     keys = ["request_id", "model_version"]
     patterns = (
@@ -112,7 +129,10 @@ def judge_version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def majority_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle by majority the lists that one version answered more than once. A tie clears the list."""
+    """Settle by majority the lists that one version answered more than once, and show where it wavers.
+
+    Only readable verdicts vote, and a tie clears the list.
+    """
     votes, positive = F.col("votes"), F.col("positive_votes")
     return (
         successful_calls(_log(spark, data_dir))

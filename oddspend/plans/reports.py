@@ -1,37 +1,47 @@
 """Reports on the detector's flags.
 
 Each reads the table named by `scored`, as `score_orders` saves it, or without one scores embedded_orders.
+Lines that could not be scored count as not flagged; lines without a vendor are in no report.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddspend.functions.metrics import total
-from oddspend.functions.replies import named_items, verdict
+from oddspend.functions.replies import objections
 from oddspend.functions.text import loose_name
 from oddspend.functions.times import utc_month
 from oddspend.models.judges import vendor_replies
-from oddspend.operators.scoring import ERROR, score
+from oddspend.operators.scoring import score
 from oddspend.operators.shards import Shards
 from oddspend.sources.dataset import load
+from oddspend.sources.schemas import ERROR
 from oddspend.sources.tables import open_table
 
 _MONEY = "decimal(24,2)"
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
-    """How many vendors and lines there are, and how many of them are flagged."""
-    return _scored(spark, data_dir, scored).agg(
-        F.count_distinct("vendor_name").alias("total_vendors"),
-        F.count_distinct(F.when(F.col("is_anomaly"), F.col("vendor_name"))).alias("flagged_vendors"),
-        F.count("*").alias("total_lines"),
-        F.count(ERROR).alias("scored_lines"),
-        F.count_if("is_anomaly").alias("flagged_lines"),
+    """Sum up a scoring run in one row: how many vendors and lines there are, and how many are flagged."""
+    return _vendor_counts(_scored(spark, data_dir, scored)).agg(
+        F.count("*").alias("total_vendors"),
+        F.count_if(F.col("flagged_lines") > 0).alias("flagged_vendors"),
+        total("line_count").alias("total_lines"),
+        total("scored_lines").alias("scored_lines"),
+        total("flagged_lines").alias("flagged_lines"),
     )
 
 
+def flagged_vendors(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
+    """List the vendors that will go to the judge, with their numbers of lines, scored lines and flagged lines."""
+    return _vendor_counts(_scored(spark, data_dir, scored).where("group_flagged"))
+
+
 def vendor_anomaly_report(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
-    """For every vendor: whether it is flagged, how many described purchases are, and which products."""
+    """Report for every vendor whether it is flagged, how many of its purchases are, and which products those are.
+
+    `outlier_rows` counts only flagged lines with a description, so it can be 0 for a flagged vendor.
+    """
     flagged_product = F.when(F.col("is_anomaly"), F.col("psg_description")).alias("product")
     return (
         _scored(spark, data_dir, scored, "psg_description")
@@ -47,7 +57,7 @@ def vendor_anomaly_report(spark: SparkSession, data_dir: str, scored: str | None
 
 
 def vendor_product_flags(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
-    """Every vendor's products, once for their flagged lines and once for their other lines."""
+    """List every vendor's products, marked as anomalous or not. One with lines of both kinds has two rows."""
     lines = _scored(spark, data_dir, scored, "psg_description")
     return lines.groupBy("vendor_name", "psg_description", "is_anomaly").agg(F.count("*").alias("line_count"))
 
@@ -70,13 +80,16 @@ def vendor_drilldown(spark: SparkSession, data_dir: str, vendor: str | None = No
 
 
 def flagged_vendor_lines(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
-    """The full purchase history of every vendor that has a flagged line, for auditors."""
+    """Extract the full purchase history of every vendor that has a flagged line, for auditors."""
     columns = ["line_id", "order_id", "vendor_name", "psg_description", "cost_centre", "amount", "ordered_at"]
     return _scored(spark, data_dir, scored, *columns).where("group_flagged").select(*columns, "is_anomaly")
 
 
 def vendor_review_queue(spark: SparkSession, data_dir: str, scored: str | None = None, length: int = 5) -> DataFrame:
-    """Each vendor's worst-fitting lines, even those that a tie kept under the threshold."""
+    """Queue each vendor's worst-fitting lines for a look, even those that a tie kept under the threshold.
+
+    Lines are ranked by their error to six decimals, then by line_id. Those that fit perfectly are left out.
+    """
     columns = ["line_id", "psg_description", "amount"]
     # Spark applies the rank limit before the shuffle too, so a task sends on only `length` lines per vendor.
     worst_first = Window.partitionBy("vendor_name").orderBy(F.round(ERROR, 6).desc(), "line_id")
@@ -89,7 +102,7 @@ def vendor_review_queue(spark: SparkSession, data_dir: str, scored: str | None =
 
 
 def monthly_flagged_spend(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
-    """How much spending is flagged, by month of ordering and cost centre."""
+    """Show how much spending is flagged, by UTC month of ordering and cost centre. Either may be 'unknown'."""
     return (
         _scored(spark, data_dir, scored, "ordered_at", "cost_centre", "amount")
         .withColumn("order_month", utc_month("ordered_at"))
@@ -105,11 +118,14 @@ def monthly_flagged_spend(spark: SparkSession, data_dir: str, scored: str | None
 
 
 def hybrid_line_findings(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
-    """The lines of flagged vendors that the detector flagged, the judge named, or both."""
-    objections = F.when(verdict("response") == 1, named_items("response"))
+    """Carry the judge's verdicts back to the lines of flagged vendors, to show where the two methods agree.
+
+    A line's `evidence` is 'detector' if it is flagged, 'judge' if the vendor's latest reply objects to its
+    product (ignoring case and padding), or 'both'. Lines with neither are left out.
+    """
     named = vendor_replies(load(spark, data_dir, "judge_replies")).select(
         F.col("vendor").alias("vendor_name"),
-        F.explode(F.array_distinct(F.transform(objections, loose_name))).alias("item"),
+        F.explode(objections("response")).alias("item"),
         F.lit(True).alias("is_named"),
     )
     item = loose_name("psg_description")
@@ -128,6 +144,15 @@ def hybrid_line_findings(spark: SparkSession, data_dir: str, scored: str | None
 
 
 def _scored(spark: SparkSession, data_dir: str, table: str | None, *columns: str) -> DataFrame:
+    """The scored lines, with at least their vendor, their scores and the given columns."""
     if table:
         return open_table(spark, table).read()
     return score(load(spark, data_dir, "embedded_orders"), keep=columns)
+
+
+def _vendor_counts(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("vendor_name").agg(
+        F.count("*").alias("line_count"),
+        F.count(ERROR).alias("scored_lines"),
+        F.count_if("is_anomaly").alias("flagged_lines"),
+    )

@@ -1,4 +1,4 @@
-"""Jobs that prepare what the judge is asked."""
+"""Jobs that prepare what the judge is asked. A vendor's product list is its different descriptions, in order."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.product_lists import list_source, product_list
 from oddspend.functions.prompts import JudgeSettings, chat_request, render_prompt
 from oddspend.models.judges import CURRENT_VERSION
-from oddspend.operators.batching import pack_products
+from oddspend.operators.batching import MAX_LIST_LENGTH, pack_products
 from oddspend.operators.judging import flagged_vendor_lists, vendor_lists
 from oddspend.operators.scoring import score
 from oddspend.sources.dataset import load, load_judge_settings
@@ -14,13 +14,16 @@ from oddspend.sources.tables import output_table
 
 
 def judge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flagged vendor with the full list of its different products."""
+    """Build the judge's input: every flagged vendor with all its products, whether those are flagged or not."""
     lists = flagged_vendor_lists(score(load(spark, data_dir, "embedded_orders"), keep=["psg_description"]))
     return lists.select("vendor", "products", F.size("products").cast("bigint").alias("product_count"))
 
 
 def judge_trial_batch(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
-    """The first flagged vendors by name with their lists: a repeatable trial of the judge before a full run."""
+    """Pick the first flagged vendors by name, with their lists: a repeatable trial of the judge before a full run.
+
+    The vendors are chosen first, so lists are built for them alone.
+    """
     lines = load(spark, data_dir, "embedded_orders")
     flagged = score(lines, keep=[]).where("is_anomaly").select("vendor_name").distinct()
     chosen = [row.vendor_name for row in flagged.orderBy("vendor_name").take(size)]
@@ -30,7 +33,10 @@ def judge_trial_batch(spark: SparkSession, data_dir: str, size: int = 100) -> Da
 
 
 def parse_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every submitted list as an array, whether it came as one or as text, or why it cannot be read."""
+    """Read every submitted list, whether it came as an array or as text, and mark those that cannot be read.
+
+    The `source` is 'array', 'text', 'missing' or 'unreadable'. Order and repeats are kept and nulls dropped.
+    """
     return (
         load(spark, data_dir, "judge_requests")
         .select("request_id", "vendor", list_source().alias("source"), product_list().alias("products"))
@@ -39,7 +45,7 @@ def parse_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prompt that each version of the judge would get for each readable list."""
+    """Fill each version's template with each readable list, to review prompts and their lengths before sending."""
     prompts = [
         F.struct(F.lit(version), render_prompt(settings.prompt_template))
         for version, settings in load_judge_settings(spark, data_dir).items()
@@ -52,7 +58,10 @@ def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_chat_requests(
     spark: SparkSession, data_dir: str, version: str = CURRENT_VERSION, target: str | None = None
 ) -> DataFrame:
-    """Save the body of the chat request for each readable list. An unknown version gives none."""
+    """Save the JSON body of the chat request for each readable list, as a batch endpoint would take them.
+
+    A body holds the model, one user message, the reply schema and the token cap. An unknown version gives none.
+    """
     versions = load_judge_settings(spark, data_dir)
     settings = versions.get(version, JudgeSettings(version, model_name=""))
     requests = (
@@ -69,10 +78,12 @@ def build_chat_requests(
     return output_table(spark, target, "chat-requests").replace(requests)
 
 
-def split_long_product_lists(spark: SparkSession, data_dir: str, max_length: int = 2000) -> DataFrame:
-    """Each vendor's products in batches that fit one prompt, so that the largest can be judged in full."""
-    orders = load(spark, data_dir, "purchase_orders")
-    return pack_products(orders.withColumnsRenamed({"vendor_name": "vendor", "psg_description": "product"}), max_length)
+def split_long_product_lists(spark: SparkSession, data_dir: str, max_list_length: int = MAX_LIST_LENGTH) -> DataFrame:
+    """Split each vendor's products into batches that fit one prompt, so that the largest can be judged in full.
+
+    Batches are filled in order and numbered from 1. A product longer than the limit stands alone, uncut.
+    """
+    return pack_products(load(spark, data_dir, "purchase_orders"), max_list_length)
 
 
 def _readable_lists(spark: SparkSession, data_dir: str) -> DataFrame:

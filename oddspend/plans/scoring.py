@@ -1,18 +1,25 @@
-"""Jobs that score and flag purchase lines."""
+"""Jobs that score and flag purchase lines.
+
+Within a group, normally the vendor, the usable vectors are z-scored and two principal components are fitted. A
+line's reconstruction error is the mean squared residual of its z-scores, and the line is flagged if that is above
+the group's linearly interpolated 99th percentile.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.models.embedders import VECTOR, LoggedEmbedder
+from oddspend.models.embedders import Embedder, LoggedEmbedder
 from oddspend.operators import pca
 from oddspend.operators.detector import BY_VENDOR, Detector
 from oddspend.operators.embedding import embed
 from oddspend.operators.group_models import apply_models, coverage, fit_alert_models
-from oddspend.operators.scoring import ERROR, anchored_coordinates, score, trimmed_scores
+from oddspend.operators.incremental import split_by_key
+from oddspend.operators.scoring import anchored_coordinates, score, trimmed_scores
 from oddspend.operators.shards import Shards
 from oddspend.plans.stages import score_table
-from oddspend.sources.dataset import load, table_path
-from oddspend.sources.scratch import checkpoint, scratch_path
+from oddspend.sources.dataset import input_table, load
+from oddspend.sources.schemas import ERROR, VECTOR
+from oddspend.sources.scratch import checkpoint
 from oddspend.sources.tables import output_table
 
 
@@ -23,50 +30,75 @@ def score_orders(
     target: str | None = None,
     group: str = BY_VENDOR.group,
     percentile: float = BY_VENDOR.percentile,
+    dimensions: int = BY_VENDOR.dimensions,
 ) -> DataFrame:
-    """Save every line with how badly its vendor's two components rebuild it, flagging the worst percent."""
-    source, target = source or table_path(data_dir, "embedded_orders"), target or scratch_path(spark, "scored")
-    scored = score_table(spark, source, target, Detector(group=group, percentile=percentile))
+    """Score every embedded line within its vendor, flag the worst percent, and save the scored table.
+
+    Lines without a vendor are left out. A line with a 'bad_vector', or the only good one of its vendor
+    ('too_few'), stays in the table with null numbers and no flag. The table keeps all input columns.
+    """
+    lines = input_table(spark, data_dir, "embedded_orders", source)
+    detector = Detector(group=group, percentile=percentile, dimensions=dimensions)
+    scored = score_table(lines, output_table(spark, target, "scored"), detector)
     return scored.select("line_id", group, "psg_description", "status", "is_anomaly", ERROR, "pca1", "pca2")
 
 
 def pca_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable line's place in its vendor's plane, with signs that stay the same from run to run."""
+    """Place every usable line in its vendor's two-component plane, for plots that do not flip between runs.
+
+    On each axis, the vendor's first line that lies off the origin is positive. A vendor's only line has nulls.
+    """
     return anchored_coordinates(load(spark, data_dir, "embedded_orders"))
 
 
 def score_by_cost_centre(spark: SparkSession, data_dir: str, percentile: float = 99.9) -> DataFrame:
-    """Score usable lines against their cost centre instead of their vendor: a few very large groups."""
+    """Score usable lines within their cost centre, to find purchases that are odd for whoever pays."""
     detector = Detector(group="cost_centre", percentile=percentile)
     scored = score(load(spark, data_dir, "embedded_orders"), detector, ["line_id"])
     return scored.where(F.col("status") != "bad_vector").select("line_id", "cost_centre", ERROR, "is_anomaly")
 
 
 def score_small_vendors_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the lines of vendors too small for a model of their own against one model that they share."""
+    """Score the usable lines of small vendors against one model and threshold that they all share.
+
+    A vendor is small if it has at most three different vectors, because its own model could then flag nothing.
+    """
     lines = load(spark, data_dir, "embedded_orders").select("line_id", "vendor_name", VECTOR)
-    small = coverage(lines).where(F.col("coverage") != "scorable").select("vendor_name")
-    pool = Shards(lines, ["vendor_name"]).join(lines.where(BY_VENDOR.can_fit()), small, "left_semi")
-    scored = score(checkpoint(pool.withColumn("pool", F.lit(0))), Detector(group="pool"), ["line_id", "vendor_name"])
+    small = checkpoint(coverage(lines).where(F.col("coverage") != "scorable").select("vendor_name"))
+    pool, _ = split_by_key(lines, small, "vendor_name")
+    pool = checkpoint(pool.where(BY_VENDOR.can_fit()).withColumn("pool", F.lit("small vendors")))
+    scored = score(pool, Detector(group="pool"), ["line_id", "vendor_name"])
     return scored.select("line_id", "vendor_name", ERROR, "is_anomaly")
 
 
-def score_new_orders(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
-    """Score new lines against the models and thresholds of the earlier lines, which are fitted if not saved yet."""
+def score_new_orders(
+    spark: SparkSession, data_dir: str, models: str | None = None, embedder: Embedder | None = None
+) -> DataFrame:
+    """Score each new purchase line against its vendor's saved model and threshold, without refitting.
+
+    If the `models` table does not exist yet, it is fitted to embedded_orders. A line that cannot be scored has
+    the status 'no_vector' or 'no_model', and no flag.
+    """
     table = output_table(spark, models, "models")
-    saved = table.read() if table.exists() else table.replace(fit_alert_models(load(spark, data_dir, "embedded_orders")))
+    saved = table.read_or_create(lambda: fit_alert_models(load(spark, data_dir, "embedded_orders")))
     orders = load(spark, data_dir, "purchase_orders").select("line_id", "vendor_name", "psg_description")
     orders = checkpoint(orders.distinct())
-    lines = embed(orders, LoggedEmbedder(load(spark, data_dir, "embedding_replies")))
+    lines = embed(orders, embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies")))
     return apply_models(lines, saved, ["line_id", "vendor_name"], shards=Shards(orders, ["vendor_name"]))
 
 
 def approx_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores from randomized components, which give up a little fit for speed on wide vectors."""
+    """Score and flag lines with randomized components, which give up a little fit for speed on wide vectors.
+
+    The random start is seeded, so a rerun gives the same flags. Only lines that can be scored are returned.
+    """
     scored = score(load(spark, data_dir, "embedded_orders"), Detector(solver=pca.randomized_solver), ["line_id"])
     return scored.where(F.isnotnull(ERROR)).select("line_id", "vendor_name", ERROR, "is_anomaly", "pca1", "pca2")
 
 
 def trimmed_refit_scores(spark: SparkSession, data_dir: str, passes: int = 3) -> DataFrame:
-    """Refit each vendor without its flagged lines, again and again, to uncover anomalies that they masked."""
+    """Refit each vendor without its flagged lines, again and again, to uncover anomalies that those masked.
+
+    Each scored line comes with the pass that flagged it, if any, and its error in the last pass that included it.
+    """
     return trimmed_scores(load(spark, data_dir, "embedded_orders"), passes)

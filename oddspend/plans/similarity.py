@@ -1,32 +1,38 @@
-"""Jobs that put a suspect purchase beside others like it."""
+"""Jobs that put a suspect purchase beside others like it. Distances are Euclidean, between stored vectors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.models.embedders import VECTOR
 from oddspend.operators.clustering import cluster
 from oddspend.operators.labels import line_labels
 from oddspend.operators.neighbours import nearest_normal
 from oddspend.operators.scoring import score
 from oddspend.operators.similar import similar_lines
 from oddspend.sources.dataset import load
+from oddspend.sources.schemas import VECTOR
 from oddspend.sources.scratch import checkpoint
 
 
 def nearest_normal_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each flag by the most similar unflagged purchase from the same vendor."""
+    """Explain each flag by showing the most similar unflagged purchase from the same vendor."""
     return nearest_normal(load(spark, data_dir, "embedded_orders"))
 
 
 def find_similar_purchases(spark: SparkSession, data_dir: str, matches: int = 5) -> DataFrame:
-    """For each purchase that auditors found improper, the most similar lines at other vendors."""
+    """For each purchase that auditors found improper, find the most similar lines at other vendors.
+
+    The search is approximate: nearly all matches are true nearest neighbours, and every distance is exact.
+    """
     lines = load(spark, data_dir, "embedded_orders")
     improper = line_labels(load(spark, data_dir, "line_audits")).where(F.col("ground_truth") == 1)
     return similar_lines(lines.join(improper, "line_id", "left_semi"), lines, matches)
 
 
 def cluster_flagged_purchases(spark: SparkSession, data_dir: str, themes: int = 8) -> DataFrame:
-    """Group the flagged purchases of all vendors into themes, so that like cases can be handled together."""
+    """Group the flagged purchases of all vendors into themes, so that like cases can be handled together.
+
+    Each line has its cluster's number and its distance to that cluster's mean. A rerun gives the same clusters.
+    """
     columns = ["line_id", "vendor_name", "psg_description", VECTOR]
     flagged = score(load(spark, data_dir, "embedded_orders"), keep=columns).where("is_anomaly")
     return cluster(checkpoint(flagged.select(*columns)), themes).drop(VECTOR)

@@ -1,4 +1,7 @@
-"""Jobs for choosing the detector's threshold and measuring how good its ranking is."""
+"""Jobs for choosing the detector's threshold and measuring how good its ranking is.
+
+Candidate percentiles are given per mille, and all of them are tried on a single fit of the models.
+"""
 
 from collections.abc import Sequence
 
@@ -10,19 +13,25 @@ from oddspend.functions.vectors import exceeds
 from oddspend.operators.detector import BY_VENDOR
 from oddspend.operators.labels import line_labels, roc_auc
 from oddspend.operators.ordering import mark_best
-from oddspend.operators.scoring import ERROR, measure_errors, score
+from oddspend.operators.scoring import measure_errors, score
 from oddspend.operators.shards import salted_join
 from oddspend.sources.dataset import load
+from oddspend.sources.schemas import ERROR
 from oddspend.sources.scratch import checkpoint
 
+# The numbers of scored lines from which a vendor counts as medium and as large.
+MEDIUM_VENDOR, LARGE_VENDOR = 20, 200
+
 
 def vendor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's exact threshold, with the spread of its errors and the number of lines above it."""
+    """Give each scored vendor's exact threshold, with the spread of its errors and the number of lines above it."""
     return (
         score(load(spark, data_dir, "embedded_orders"), keep=[])
         .where(F.isnotnull(ERROR))
-        .groupBy("vendor_name", "scored_lines", "threshold")
+        .groupBy("vendor_name")
         .agg(
+            F.count("*").alias("scored_lines"),
+            F.max("threshold").alias("threshold"),
             F.avg(ERROR).alias("mean_error"),
             F.max(ERROR).alias("max_error"),
             F.count_if("is_anomaly").alias("flagged_lines"),
@@ -31,10 +40,13 @@ def vendor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vendor_thresholds(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Each vendor's threshold from a sketch instead of a sort: off by at most one rank in `accuracy`."""
+    """Estimate each vendor's threshold from a sketch of bounded size, which spares large vendors a sort.
+
+    The estimate is off by at most one rank in `accuracy`. The count of lines above it is exact.
+    """
     errors = measure_errors(load(spark, data_dir, "embedded_orders"), BY_VENDOR, keep=[])
     errors = checkpoint(errors.select("vendor_name", ERROR).dropna())
-    estimate = F.percentile_approx(ERROR, BY_VENDOR.percentile / 100, accuracy)
+    estimate = F.percentile_approx(ERROR, BY_VENDOR.level, accuracy)
     thresholds = errors.groupBy("vendor_name").agg(estimate.alias("threshold"))
     return (
         salted_join(errors, thresholds, ["vendor_name"])
@@ -51,7 +63,7 @@ def approx_vendor_thresholds(spark: SparkSession, data_dir: str, accuracy: int =
 def threshold_sweep(
     spark: SparkSession, data_dir: str, per_milles: Sequence[int] = (900, 950, 990, 995, 999)
 ) -> DataFrame:
-    """How many lines, vendors and products each candidate percentile would send to the judge. Fits once."""
+    """Show how many lines, vendors and products each candidate percentile would send to the judge."""
     lines, flags = _flags_at(load(spark, data_dir, "embedded_orders"), ["psg_description"], per_milles)
     names = {per_mille: f"flagged_at_{per_mille}" for per_mille in per_milles}
 
@@ -77,7 +89,10 @@ def threshold_sweep(
 def tune_threshold(
     spark: SparkSession, data_dir: str, per_milles: Sequence[int] = (800, 900, 950, 990, 995, 999)
 ) -> DataFrame:
-    """How well each candidate percentile's flags match the auditors' labels, and which does best."""
+    """Choose the percentile whose flags best match the auditors' labels, by F1 and then by strictness.
+
+    Thresholds come from all of a vendor's lines; only lines with both a label and an error are counted.
+    """
     lines, flags = _flags_at(load(spark, data_dir, "embedded_orders"), ["line_id"], per_milles)
     settings = (
         F.struct(F.lit(per_mille).alias("per_mille"), *confusion(F.col("ground_truth"), flag))
@@ -94,17 +109,17 @@ def tune_threshold(
 
 
 def detector_auc_by_vendor_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the error ranks improper lines above proper ones, for small, medium and large vendors."""
+    """Measure how well the error ranks improper lines above proper ones, for small, medium and large vendors.
+
+    `roc_auc` is taken over the audited lines of all a band's vendors, with errors compared to six decimals.
+    """
     size = F.col("scored_lines")
+    band = F.when(size < MEDIUM_VENDOR, "small").when(size < LARGE_VENDOR, "medium").otherwise("large")
     cases = (
         score(load(spark, data_dir, "embedded_orders"), keep=["line_id"])
         .where(F.isnotnull(ERROR))
         .join(line_labels(load(spark, data_dir, "line_audits")), "line_id")
-        .select(
-            F.when(size < 20, "small").when(size < 200, "medium").otherwise("large").alias("size_band"),
-            F.round(ERROR, 6).alias(ERROR),
-            "ground_truth",
-        )
+        .select(band.alias("size_band"), F.round(ERROR, 6).alias(ERROR), "ground_truth")
     )
     return roc_auc(cases, ["size_band"], ERROR)
 

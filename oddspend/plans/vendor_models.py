@@ -1,7 +1,7 @@
-"""Jobs that fit and describe the models behind the scores."""
+"""Jobs that fit and describe the models behind the scores. Only lines with a usable vector take part."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oddspend.functions.times import utc_quarter
@@ -9,14 +9,19 @@ from oddspend.functions.vectors import TOLERANCE, distance, mean_vector, snap
 from oddspend.operators import pca
 from oddspend.operators.detector import BY_VENDOR, Detector
 from oddspend.operators.group_models import fit_models
+from oddspend.operators.moments import aggregate_moments
 from oddspend.operators.scoring import standardize
 from oddspend.operators.vector_groups import VectorGroups
 from oddspend.sources.dataset import load
+from oddspend.sources.schemas import VECTOR
 from oddspend.sources.tables import output_table
 
 
 def vendor_dimension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's scaler: the mean, population deviation and divisor of every embedding dimension."""
+    """Fit each vendor's scaler: the mean and population deviation of every embedding dimension.
+
+    One row per vendor and dimension. The `divisor` for z-scores is the deviation, or 1 where that is 0.
+    """
     scalers = _vendors(spark, data_dir).summarise(
         lambda moments: (moments.size, pca.snapped(moments.means), pca.snapped(moments.deviations)),
         "line_count bigint, means array<double>, deviations array<double>",
@@ -33,12 +38,15 @@ def vendor_dimension_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable line's vector as z-scores within its vendor, ready for any detector."""
+    """Turn every line's vector into z-scores within its vendor, ready for any detector. Constant dimensions give 0."""
     return standardize(load(spark, data_dir, "embedded_orders"), ["line_id", "vendor_name"])
 
 
 def vendor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's correlation matrix of the embedding dimensions, one row per dimension."""
+    """Compute the correlation matrix from which a vendor's components follow, as one row per dimension.
+
+    Vendors with a single line have none.
+    """
     matrices = _vendors(spark, data_dir).summarise(
         lambda moments: (moments.size, pca.snapped(moments.correlations)),
         "line_count bigint, matrix array<array<double>>",
@@ -51,10 +59,13 @@ def vendor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_vendor_models(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Save every vendor's scaler and two components, and report how much variance they explain."""
+    """Save the scaler and two components of every vendor with two lines or more, and report what they explain.
+
+    A component without variance is null in the report.
+    """
     models = output_table(spark, target, "models").replace(fit_models(load(spark, data_dir, "embedded_orders")))
     first, second = F.col("variances")[0], F.col("variances")[1]
-    return models.withColumn("varying_dims", _varying_dimensions()).select(
+    return models.withColumn("varying_dims", F.size(F.array_remove("deviations", 0.0))).select(
         "vendor_name",
         "line_count",
         "varying_dims",
@@ -67,7 +78,10 @@ def fit_vendor_models(spark: SparkSession, data_dir: str, target: str | None = N
 
 
 def choose_component_count(spark: SparkSession, data_dir: str, share: float = 0.9) -> DataFrame:
-    """How many components each vendor needs to keep `share` of its variance, beside what the default keeps."""
+    """Find how many components each vendor needs to keep `share` of its variance, to test the default of two.
+
+    Vendors whose vectors are all the same have no variance, and no row.
+    """
     default = BY_VENDOR.components
 
     def components_needed(moments: pca.Moments) -> tuple:
@@ -83,30 +97,42 @@ def choose_component_count(spark: SparkSession, data_dir: str, share: float = 0.
 
 
 def global_principal_components(spark: SparkSession, data_dir: str, count: int = 8) -> DataFrame:
-    """The leading directions of variation over all purchases: a baseline for the vendors' own models."""
-    lines = load(spark, data_dir, "embedded_orders").withColumn("everything", F.lit(0))
-    model = fit_models(lines, Detector(group="everything", components=count))
+    """Find the leading directions of variation over all purchases, as a baseline for the vendors' own models.
+
+    The result is exact, and takes one scan in which each task adds up a single matrix.
+    """
+
+    def leading(moments: pca.Moments) -> tuple:
+        variances, axes = pca.all_components(moments)
+        return np.count_nonzero(moments.deviations), pca.snapped(variances[:count]), axes[:count]
+
+    together = Detector(group="everything")
+    lines = load(spark, data_dir, "embedded_orders").withColumn(together.group, F.lit("all")).where(together.can_fit())
+    schema = "varying_dims int, variances array<double>, axes array<array<double>>"
     return (
-        model.withColumn("varying_dims", _varying_dimensions())
+        aggregate_moments(lines, together, leading, schema)
         .where(F.col("varying_dims") > 0)
-        .select("varying_dims", F.posexplode(F.arrays_zip("variances", "components")).alias("position", "axis"))
+        .select("varying_dims", F.posexplode(F.arrays_zip("variances", "axes")).alias("position", "component"))
         .select(
             (F.col("position") + 1).alias("component_no"),
-            F.col("axis.variances").alias("explained_variance"),
-            (F.col("axis.variances") / F.col("varying_dims")).alias("explained_share"),
-            F.col("axis.components").alias("loadings"),
+            F.col("component.variances").alias("explained_variance"),
+            (F.col("component.variances") / F.col("varying_dims")).alias("explained_share"),
+            F.col("component.axes").alias("loadings"),
         )
     )
 
 
 def vendor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each vendor's mean vector moves from quarter to quarter, to tell when its model is stale."""
+    """Measure how far each vendor's mean vector moves between UTC quarters, to tell when its model is stale.
+
+    The `shift` is the distance from the vendor's previous quarter with any lines, and null in its first.
+    """
     quarters = Window.partitionBy("vendor_name").orderBy("quarter_start")
     return (
         load(spark, data_dir, "embedded_orders")
         .where(BY_VENDOR.can_fit() & F.isnotnull("ordered_at"))
         .groupBy("vendor_name", utc_quarter("ordered_at").alias("quarter_start"))
-        .agg(F.count("*").alias("line_count"), mean_vector(BY_VENDOR.vector).alias("centre"))
+        .agg(F.count("*").alias("line_count"), mean_vector(VECTOR).alias("centre"))
         .select(
             "vendor_name",
             "quarter_start",
@@ -120,7 +146,3 @@ def vendor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _vendors(spark: SparkSession, data_dir: str) -> VectorGroups:
     return VectorGroups(load(spark, data_dir, "embedded_orders"), BY_VENDOR)
-
-
-def _varying_dimensions() -> Column:
-    return F.size(F.array_remove("deviations", 0.0))

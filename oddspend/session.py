@@ -5,7 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.oddspend.maxGroupRows"
+MAX_BROADCAST_BYTES = "spark.oddspend.maxBroadcastBytes"
+MAX_STREAM_BATCH_BYTES = "spark.oddspend.maxStreamBatchBytes"
 
+_DEFAULT_LIMITS = {
+    MAX_GROUP_ROWS: 65_536,  # 32 MB of 64-value vectors
+    MAX_BROADCAST_BYTES: 16 << 20,
+    MAX_STREAM_BATCH_BYTES: 64 << 30,
+}
+
+# None of these changes a result: the jobs are right on any session.
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -24,9 +33,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a task takes on. The default is 32 MB of 64-value vectors."""
-    limit = int(spark.conf.get(MAX_GROUP_ROWS, "65536"))
+def size_limit(spark: SparkSession, setting: str) -> int:
+    """The session's value for one of the three limits above, or its default."""
+    limit = int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
     if limit < 1:
-        raise ValueError(f"{MAX_GROUP_ROWS} must be positive, not {limit}")
+        raise ValueError(f"{setting} must be positive, not {limit}")
     return limit
+
+
+def can_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether every task may hold its own copy of something this large."""
+    return size_in_bytes <= size_limit(spark, MAX_BROADCAST_BYTES)

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddspend.functions.prompts import JudgeSettings
 from oddspend.sources.schemas import SCHEMAS
+from oddspend.sources.tables import Table, open_table
 
 MAX_JUDGE_VERSIONS = 1000
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def input_table(spark: SparkSession, data_dir: str, name: str, instead: str | None = None) -> Table:
+    """One input table with whatever columns it has, or the table that the caller names `instead`."""
+    return open_table(spark, instead or _path(data_dir, name))
 
 
 def load_judge_settings(spark: SparkSession, data_dir: str) -> dict[str, JudgeSettings]:
@@ -23,3 +25,7 @@ def load_judge_settings(spark: SparkSession, data_dir: str) -> dict[str, JudgeSe
     if len(rows) > MAX_JUDGE_VERSIONS:
         raise ValueError(f"judge_models holds more than {MAX_JUDGE_VERSIONS} versions")
     return {row.model_version: JudgeSettings(**row.asDict()) for row in rows}
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -3,6 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+# Columns that the stages add to purchase lines.
+TEXT = "embedding_input_string"
+VECTOR = "embedding_output"
+ERROR = "reconstruction_error"
+
+# The order of the calls in either model's log: the time, with the id breaking ties.
+CALL_ORDER = ("called_at", "call_id")
+
 _LINE = (
     "line_id bigint, order_id bigint, vendor_name string, psg_description string, "
     "cost_centre string, amount decimal(14,2), ordered_at timestamp"

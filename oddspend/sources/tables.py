@@ -7,7 +7,7 @@ table it is reading, a stopped job leaves the earlier table intact, and nothing
 
 import re
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,27 +18,26 @@ from pyspark.sql.types import StructType
 from oddspend.sources.scratch import scratch_path
 
 _RUN_ID = r"[A-Za-z0-9_.-]+"
-_WRITE_FOLDER = re.compile(rf"/(\d+)-(full|part)-[0-9a-f]{{8}}(?:-({_RUN_ID}))?$")
+_WRITE_FOLDER = re.compile(rf"(\d+)-(full|part)-[0-9a-f]{{8}}(?:-({_RUN_ID}))?")
 _RUN_ID_PROPERTY = "oddspend.run_id"
 
 
-@dataclass
 class Table(ABC):
     """A named table with one writer at a time."""
 
-    spark: SparkSession
-    name: str
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
 
     @abstractmethod
     def exists(self) -> bool:
         """Whether the table can be read."""
 
     @abstractmethod
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows. A caller that knows the schema saves the work of inferring it."""
+    def read(self) -> DataFrame:
+        """The current rows."""
 
     @abstractmethod
-    def stream(self, schema: str, **options: str) -> DataFrame:
+    def stream(self, schema: str, **options) -> DataFrame:
         """The rows as a stream, for a table that only ever grows."""
 
     @abstractmethod
@@ -56,10 +55,9 @@ class Table(ABC):
     @abstractmethod
     def _add_column(self, column: str, data_type: str) -> None: ...
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Create the table from the rows, unless it is there already."""
-        if not self.exists():
-            self.replace(rows)
+    def read_or_create(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The current rows. A table that does not exist yet is first created from `build()`."""
+        return self.read() if self.exists() else self.replace(build())
 
     def add_column_if_absent(self, column: str, data_type: str) -> None:
         """Add a column that is null in every row. No data is rewritten."""
@@ -69,9 +67,9 @@ class Table(ABC):
 
 class _Write(NamedTuple):
     number: int
+    folder: str
     replaces: bool
     run_id: str | None
-    path: str
 
 
 class FolderTable(Table):
@@ -81,19 +79,21 @@ class FolderTable(Table):
     is the last full write plus the appends after it. Plain Parquet written by others is read as it is.
     """
 
+    def __init__(self, spark: SparkSession, name: str):
+        super().__init__(spark, name.rstrip("/"))
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.name).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._written_schemas: dict[str, StructType] = {}
+
     def exists(self) -> bool:
         return bool(self._current_writes()) or self._is_plain_parquet()
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        paths = [write.path for write in self._current_writes()] or [self.name]
-        if schema is None:
-            newest = self.spark.read.parquet(paths[-1])
-            if len(paths) == 1:
-                return newest
-            schema = newest.schema
+    def read(self) -> DataFrame:
+        paths = [f"{self.name}/{write.folder}" for write in self._current_writes()] or [self.name]
+        schema = self._written_schemas.get(paths[-1]) or self.spark.read.parquet(paths[-1]).schema
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def stream(self, schema: str, **options: str) -> DataFrame:
+    def stream(self, schema: str, **options) -> DataFrame:
         parent, _, leaf = self.name.rpartition("/")
         # Spark streams from a single file only if it is named by a pattern.
         pattern = f"{self.name}/*" if self._current_writes() else f"{parent}/{{{leaf}}}"
@@ -118,25 +118,22 @@ class FolderTable(Table):
         number = writes[-1].number + 1 if writes else 1
         path = f"{self.name}/{number:08d}-{kind}-{uuid4().hex[:8]}" + (f"-{run_id}" if run_id else "")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        self._written_schemas[path] = rows.schema
         return path
 
     def _current_writes(self) -> list[_Write]:
-        writes = []
-        for marker in self._glob("/*/_SUCCESS"):
-            path = marker.getPath().getParent().toString()
-            if match := _WRITE_FOLDER.search(path):
-                writes.append(_Write(int(match[1]), match[2] == "full", match[3], path))
+        folders = (marker.getPath().getParent().getName() for marker in self._glob("/*/_SUCCESS"))
+        matches = filter(None, map(_WRITE_FOLDER.fullmatch, folders))
+        writes = sorted(_Write(int(match[1]), match[0], match[2] == "full", match[3]) for match in matches)
         start = max((write.number for write in writes if write.replaces), default=0)
-        return sorted((write for write in writes if write.number >= start), key=lambda write: write.path)
+        return [write for write in writes if write.number >= start]
 
     def _is_plain_parquet(self) -> bool:
         is_file = any(entry.isFile() for entry in self._glob(""))
-        return is_file or any(not _WRITE_FOLDER.search(e.getPath().toString()) for e in self._glob("/*"))
+        return is_file or not all(_WRITE_FOLDER.fullmatch(entry.getPath().getName()) for entry in self._glob("/*"))
 
     def _glob(self, suffix: str) -> list:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self.name + suffix)
-        files = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        return list(files.globStatus(pattern) or [])
+        return list(self._files.globStatus(self._path(self.name + suffix)) or [])
 
 
 class CatalogTable(Table):
@@ -148,11 +145,11 @@ class CatalogTable(Table):
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(schema.names if schema else "*")
+        return self.spark.table(self.name)
 
-    def stream(self, schema: str, **options: str) -> DataFrame:
+    def stream(self, schema: str, **options) -> DataFrame:
         return self.spark.readStream.options(**options).table(self.name).to(StructType.fromDDL(schema))
 
     def replace(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -182,15 +179,9 @@ class CatalogTable(Table):
         self.spark.sql(f"ALTER TABLE IDENTIFIER(:table) {action}", {"table": table, **names})
 
 
-def _checked(run_id: str | None) -> str | None:
-    if run_id is not None and not re.fullmatch(_RUN_ID, run_id):
-        raise ValueError(f"A run id holds only letters, digits, '_', '.' and '-', not {run_id!r}")
-    return run_id
-
-
 def open_table(spark: SparkSession, name: str) -> Table:
     """The folder or catalog table of that name. It need not exist yet."""
-    return FolderTable(spark, name.rstrip("/")) if "/" in name else CatalogTable(spark, name)
+    return FolderTable(spark, name) if "/" in name else CatalogTable(spark, name)
 
 
 def output_table(spark: SparkSession, name: str | None, label: str) -> Table:
@@ -201,3 +192,9 @@ def output_table(spark: SparkSession, name: str | None, label: str) -> Table:
 def name_under(place: str, table: str) -> str:
     """The name of a table in a folder or in a catalog schema."""
     return f"{place.rstrip('/')}/{table}" if "/" in place else f"{place}.{table}"
+
+
+def _checked(run_id: str | None) -> str | None:
+    if run_id is not None and not re.fullmatch(_RUN_ID, run_id):
+        raise ValueError(f"A run id holds only letters, digits, '_', '.' and '-', not {run_id!r}")
+    return run_id

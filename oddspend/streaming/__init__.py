@@ -1,6 +1,9 @@
 """Jobs that keep tables current as rows arrive.
 
 Each call takes in the files that have arrived since the last call with the same `output` folder, then returns
-the table. Schedule it as often as the table needs to be fresh. No job uses a watermark, because a row counts
-however late it comes; what Spark keeps as state is never larger than the result itself.
+the table. Schedule it as often as the table needs to be fresh. Neither the order of arrival, nor repeats, nor a
+stop at any point changes the outcome.
+
+A row counts however late it comes, so no job has a watermark. Spark's state therefore holds only what is kept
+per vendor; whatever grows with the lines or calls is looked up in the saved tables instead.
 """

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import snap
-from oddspend.models.embedders import TEXT, VECTOR, Embedder, LoggedEmbedder
+from oddspend.models.embedders import Embedder, LoggedEmbedder
 from oddspend.operators.detector import BY_VENDOR
 from oddspend.operators.embedding import embed
 from oddspend.operators.group_models import apply_models, fit_alert_models
-from oddspend.operators.incremental import ChangedKeys
+from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.ordering import earliest
-from oddspend.operators.scoring import ERROR
 from oddspend.operators.shards import Shards
 from oddspend.sources.dataset import load
+from oddspend.sources.schemas import ERROR, TEXT, VECTOR
 from oddspend.sources.scratch import checkpoint
 from oddspend.streaming.runner import KeyedTable, Stream, unseen_lines
 
@@ -20,7 +20,10 @@ from oddspend.streaming.runner import KeyedTable, Stream, unseen_lines
 def stream_embed_orders(
     spark: SparkSession, data_dir: str, output: str | None = None, embedder: Embedder | None = None
 ) -> DataFrame:
-    """Embed purchase lines as they arrive and append each to the embedded table exactly once."""
+    """Embed purchase lines as they arrive, and append each to the embedded table exactly once.
+
+    A line that is delivered again is dropped before it reaches the embedder. Lines without a vector stay.
+    """
     stream = Stream(spark, data_dir, output)
     embedded = stream.table("embedded")
     embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
@@ -35,16 +38,20 @@ def stream_embed_orders(
 def stream_anomaly_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, embedder: Embedder | None = None
 ) -> DataFrame:
-    """Raise one alert for each arriving line that its vendor's saved model finds anomalous."""
-    stream = Stream(spark, data_dir, output)
-    alerts, saved = stream.table("alerts"), stream.table("models")
+    """Raise one alert for each arriving line whose error is above its vendor's threshold.
+
+    The models are fitted to embedded_orders and saved before the first line is read, and then stay fixed.
+    Lines without a vector or a model raise nothing.
+    """
+    stream, columns = Stream(spark, data_dir, output), ["line_id", "vendor_name", "psg_description", "loaded_at"]
+    alerts = stream.table("alerts")
+    models = stream.table("models").read_or_create(lambda: fit_alert_models(load(spark, data_dir, "embedded_orders")))
     embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
-    models = saved.read() if saved.exists() else saved.replace(fit_alert_models(load(spark, data_dir, "embedded_orders")))
-    columns = ["line_id", "vendor_name", "psg_description", "loaded_at"]
 
     def handle(batch: DataFrame, _: int) -> None:
         lines = unseen_lines(batch, alerts)
-        scored = apply_models(embed(lines, embedder), models, columns, shards=Shards(lines, ["vendor_name"]))
+        needed = KeyFilter(lines, ["vendor_name"]).possible_matches(models)
+        scored = apply_models(embed(lines, embedder), needed, columns, shards=Shards(lines, ["vendor_name"]))
         alerts.append(scored.where("is_anomaly").select(*columns, ERROR, "threshold"))
 
     stream.run(stream.source("purchase_orders").select(*columns), handle, alerts)
@@ -52,7 +59,10 @@ def stream_anomaly_alerts(
 
 
 def stream_vendor_scalers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each vendor's means and deviations current as embedded lines arrive, without rereading any."""
+    """Keep each vendor's means and deviations current as embedded lines arrive, without rereading any.
+
+    The running moments are Spark's own aggregation state; the table gets the vendors that a batch changed.
+    """
     stream = Stream(spark, data_dir, output)
     scalers = KeyedTable(stream.table("scalers"), ["vendor_name"])
     moments = (
@@ -75,20 +85,25 @@ def stream_vendor_scalers(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_new_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a table of the products that a vendor never supplied in embedded_orders, each with its first line."""
-    stream, pair = Stream(spark, data_dir, output), ["vendor_name", "psg_description"]
-    new_products, known = KeyedTable(stream.table("new_products"), pair), stream.table("known_products")
-    known.create_if_absent(load(spark, data_dir, "embedded_orders").select(*pair).distinct())
-    history = known.read()
+    """Spot products that a vendor never supplied in embedded_orders, so that its list can be judged again.
+
+    Each comes with its earliest line, even if that arrives last, and with whether the vendor itself is new.
+    """
+    stream = Stream(spark, data_dir, output)
+    pair, arrival = ["vendor_name", "psg_description"], ["first_loaded_at", "first_line_id"]
+    new_products = KeyedTable(stream.table("new_products"), pair, earliest, arrival)
+    history = stream.table("known_products").read_or_create(
+        lambda: load(spark, data_dir, "embedded_orders").select(*pair).distinct()
+    )
     lines = stream.source("purchase_orders").dropna(subset=pair)
     lines = lines.select(*pair, F.col("line_id").alias("first_line_id"), F.col("loaded_at").alias("first_loaded_at"))
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(changed)
-        supplied = ChangedKeys(changed, ["vendor_name"]).affected(history)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        products = checkpoint(earliest(batch, pair, arrival))
+        supplied = KeyFilter(products, ["vendor_name"]).possible_matches(history)
         vendors = supplied.select("vendor_name", F.lit(False).alias("new_vendor")).distinct()
-        novel = Shards(changed, ["vendor_name"]).join(changed.join(supplied, pair, "left_anti"), vendors, "left")
+        novel = Shards(products, ["vendor_name"]).join(products.join(supplied, pair, "left_anti"), vendors, "left")
         new_products.upsert(novel.fillna({"new_vendor": True}), batch_id)
 
-    stream.run(earliest(lines, pair, ["first_loaded_at", "first_line_id"]), handle, new_products.table)
+    stream.run(lines, handle, new_products.table)
     return new_products.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.replies import verdict
 from oddspend.functions.times import MICROS_PER_SECOND, utc_day, whole_seconds
 from oddspend.models.judges import CURRENT_VERSION, successful_calls, vendor_replies
-from oddspend.operators.incremental import ChangedKeys
+from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.judging import with_verdicts
 from oddspend.operators.shards import salted_join
 from oddspend.sources.scratch import checkpoint
@@ -16,7 +16,10 @@ from oddspend.streaming.runner import KeyedTable, Stream, time_span
 def stream_latest_verdicts(
     spark: SparkSession, data_dir: str, output: str | None = None, version: str = CURRENT_VERSION
 ) -> DataFrame:
-    """Keep one current verdict per vendor. An older call that arrives late replaces nothing."""
+    """Parse the judge's answers as they arrive, and keep one current verdict per vendor.
+
+    It is that of the vendor's latest successful call, so an older call that arrives late replaces nothing.
+    """
     stream = Stream(spark, data_dir, output)
     verdicts = KeyedTable(stream.table("verdicts"), ["vendor"])
 
@@ -28,13 +31,13 @@ def stream_latest_verdicts(
 
 
 def stream_judge_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep daily counts of each version's calls, failures and verdicts.
+    """Watch each version of the judge by UTC day: its calls, failures, and answers with and without a verdict.
 
     Calls go into a narrow ledger, and the days that a batch touches are counted again from there. That way a
     call counts once however late it is delivered again.
     """
-    stream, keys = Stream(spark, data_dir, output), ["call_day", "model_version"]
-    ledger, days = stream.table("calls"), KeyedTable(stream.table("daily_counts"), keys)
+    stream = Stream(spark, data_dir, output)
+    ledger, days = stream.table("calls"), KeyedTable(stream.table("daily_counts"), ["call_day", "model_version"])
     calls = stream.source("judge_replies").select(
         "call_id",
         utc_day("called_at").alias("call_day"),
@@ -46,21 +49,8 @@ def stream_judge_health(spark: SparkSession, data_dir: str, output: str | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch.distinct())
         ledger.append(batch)
-        touched = F.col("call_day").isin(batch.agg(F.collect_set("call_day")).first()[0])
-        counts = (
-            ledger.read(batch.schema)
-            .where(touched)
-            .distinct()
-            .groupBy(*keys)
-            .agg(
-                F.count("*").alias("calls"),
-                F.count_if("has_failed").alias("failed"),
-                F.count_if(F.col("verdict") == 1).alias("positive"),
-                F.count_if(F.col("verdict") == 0).alias("negative"),
-                F.count_if(~F.col("has_failed") & F.isnull("verdict")).alias("no_verdict"),
-            )
-        )
-        days.upsert(counts.withColumn("failure_rate", F.col("failed") / F.col("calls")), batch_id)
+        (touched,) = batch.agg(F.collect_set("call_day")).first()
+        days.upsert(_daily_counts(ledger.read().where(F.col("call_day").isin(touched)).distinct()), batch_id)
 
     stream.run(calls, handle, days.table)
     return days.read()
@@ -69,8 +59,9 @@ def stream_judge_health(spark: SparkSession, data_dir: str, output: str | None =
 def stream_overdue_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, deadline_seconds: int = 900
 ) -> DataFrame:
-    """Keep the state of every submitted list: its first answer within the deadline, or overdue.
+    """Match submitted lists with the judge's answers, and find those left unanswered past the deadline.
 
+    Every request has a row, with its first successful call within the deadline or else marked `overdue`.
     Either side may come first and arbitrarily late, which a watermarked join would not allow. So both go into
     a ledger, and the requests that a batch touches are settled again from the stretch of time around it.
     """
@@ -83,8 +74,8 @@ def stream_overdue_requests(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch.distinct())
         ledger.append(batch)
-        nearby = ledger.read(batch.schema).where(time_span(batch, "at", 2 * deadline_seconds))
-        events = checkpoint(ChangedKeys(batch, ["request_id"]).affected(nearby))
+        nearby = ledger.read().where(time_span(batch, "at", 2 * deadline_seconds))
+        events = checkpoint(KeyFilter(batch, ["request_id"]).possible_matches(nearby))
         requests = events.where(F.isnull("call_id") & time_span(batch, "at", deadline_seconds))
         states.upsert(_request_states(requests, events.where(F.isnotnull("call_id")), deadline_seconds), batch_id)
 
@@ -92,6 +83,17 @@ def stream_overdue_requests(
     return states.read()
 
 
+def _daily_counts(calls: DataFrame) -> DataFrame:
+    counts = calls.groupBy("call_day", "model_version").agg(
+        F.count("*").alias("calls"),
+        F.count_if("has_failed").alias("failed"),
+        F.count_if(F.col("verdict") == 1).alias("positive"),
+        F.count_if(F.col("verdict") == 0).alias("negative"),
+        F.count_if(~F.col("has_failed") & F.isnull("verdict")).alias("no_verdict"),
+    )
+    return counts.withColumn("failure_rate", F.col("failed") / F.col("calls"))
+
+
 def _request_states(requests: DataFrame, answers: DataFrame, deadline_seconds: int) -> DataFrame:
     requests = requests.select("request_id", "vendor", F.col("at").alias("submitted_at"))
     wait = F.unix_micros("at") - F.unix_micros("submitted_at")

@@ -3,19 +3,19 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.operators.incremental import ChangedKeys
-from oddspend.operators.ordering import latest
-from oddspend.sources.dataset import table_path
+from oddspend.functions.times import MICROS_PER_SECOND
+from oddspend.operators.incremental import KeyFilter
+from oddspend.operators.ordering import Pick, latest
+from oddspend.session import MAX_STREAM_BATCH_BYTES, size_limit
+from oddspend.sources.dataset import input_table
 from oddspend.sources.schemas import SCHEMAS
 from oddspend.sources.scratch import checkpoint, scratch_path
-from oddspend.sources.tables import Table, name_under, open_table
+from oddspend.sources.tables import FolderTable, Table
 
-MAX_BYTES_PER_BATCH = "spark.oddspend.stream.maxBytesPerBatch"
-
-_COMPACT_EVERY = 50
+COMPACT_EVERY = 50
 
 
 class Stream:
@@ -25,15 +25,19 @@ class Stream:
         self.spark, self.data_dir, self.output = spark, data_dir, output or scratch_path(spark, "stream")
 
     def source(self, name: str) -> DataFrame:
-        """An input table as a stream. A backlog is taken in several batches."""
-        limit = self.spark.conf.get(MAX_BYTES_PER_BATCH, str(64 << 30))
-        return open_table(self.spark, table_path(self.data_dir, name)).stream(SCHEMAS[name], maxBytesPerTrigger=limit)
+        """An input table as a stream with its declared schema. A backlog is taken in several batches."""
+        limit = size_limit(self.spark, MAX_STREAM_BATCH_BYTES)
+        return input_table(self.spark, self.data_dir, name).stream(SCHEMAS[name], maxBytesPerTrigger=limit)
 
     def table(self, name: str) -> Table:
-        return open_table(self.spark, name_under(f"{self.output}/", name))
+        """One of the job's own tables."""
+        return FolderTable(self.spark, f"{self.output.rstrip('/')}/{name}")
 
     def run(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], target: Table) -> None:
-        """Hand every waiting batch to `handle`. Of an aggregation it gets the rows that the batch changed."""
+        """Hand every waiting batch to `handle`. Of an aggregation it gets the rows that the batch changed.
+
+        If nothing has ever arrived, it gets an empty batch, so that the `target` exists afterwards.
+        """
         (
             rows.writeStream.outputMode("update")
             .foreachBatch(handle)
@@ -48,25 +52,27 @@ class Stream:
 
 @dataclass
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key: the one that `pick` chooses by `order`, by default the newest.
 
-    An upsert appends only the rows that changed, and reading takes each key's newest. Now and then the
-    older rows are compacted away, so neither cost grows with the age of the stream.
+    An upsert appends only the rows that changed, and reading does the choosing. Now and then the rows that
+    lost are compacted away, so neither cost grows with the age of the stream.
     """
 
     table: Table
     keys: Sequence[str]
+    pick: Pick = latest
+    order: Sequence[str] = ("batch_id",)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         self.table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if batch_id > 0 and batch_id % _COMPACT_EVERY == 0:
-            self.table.replace(self._newest())
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            self.table.replace(self._current())
 
     def read(self) -> DataFrame:
-        return self._newest().drop("batch_id")
+        return self._current().drop("batch_id")
 
-    def _newest(self) -> DataFrame:
-        return latest(self.table.read(), self.keys, ["batch_id"])
+    def _current(self) -> DataFrame:
+        return self.pick(self.table.read(), self.keys, self.order)
 
 
 def unseen_lines(batch: DataFrame, target: Table) -> DataFrame:
@@ -77,14 +83,14 @@ def unseen_lines(batch: DataFrame, target: Table) -> DataFrame:
     lines = checkpoint(batch.distinct())
     if not target.exists():
         return lines
-    held = ChangedKeys(lines, ["line_id"]).affected(target.read().where(time_span(lines, "loaded_at")))
+    held = KeyFilter(lines, ["line_id"]).possible_matches(target.read().where(time_span(lines, "loaded_at")))
     return checkpoint(lines.join(held, "line_id", "left_anti"))
 
 
-def time_span(batch: DataFrame, column: str, margin_seconds: int = 0):
+def time_span(batch: DataFrame, column: str, margin_seconds: int = 0) -> Column:
     """A filter, which scans can push down, for the instants from the batch's first to its last."""
     first, last = batch.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
     if first is None:
         return F.lit(False)
-    margin = margin_seconds * 1_000_000
+    margin = margin_seconds * MICROS_PER_SECOND
     return F.col(column).between(F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin)))

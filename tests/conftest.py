@@ -4,16 +4,24 @@ from pathlib import Path
 
 import pytest
 
-from oddspend.session import MAX_GROUP_ROWS, build_session
+from oddspend.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
 from tests import awkward
 from tests.brute_force import Data
 
+# Limits low enough for small tables to take the routes that are meant for very large ones.
+LIMITS = {
+    "": {},
+    "sharded": {MAX_GROUP_ROWS: 40},
+    "unbroadcast": {MAX_GROUP_ROWS: 40, MAX_BROADCAST_BYTES: 1, "spark.sql.autoBroadcastJoinThreshold": -1},
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--data",
-        default="awkward,awkward:40,empty,sf0.01",
-        help="data for the job tests: 'awkward', 'empty' or folders of TEST_DATA_DIR; ':N' shards keys above N rows",
+        default="awkward:sharded,sf0.01",
+        help="comma-separated data for the job tests: 'awkward', 'empty' or a folder of TEST_DATA_DIR, "
+        "each optionally followed by ':sharded' or ':unbroadcast'",
     )
 
 
@@ -26,23 +34,28 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     """A session that makes mistakes show: a time zone far from UTC, and Arrow batches that cut groups apart."""
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1 "
+            "-XX:ReservedCodeCacheSize=256m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.log.level": "ERROR",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def dataset(spark, tmp_path_factory):
+    """Opens a data folder by name."""
+
     @cache
     def by_name(name: str) -> Data:
         if name in ("awkward", "empty"):
@@ -54,15 +67,31 @@ def dataset(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def shard_above(spark):
-    """Lower the size from which a key is cut into shards, for the length of one test."""
-    yield lambda rows: spark.conf.set(MAX_GROUP_ROWS, rows)
-    spark.conf.unset(MAX_GROUP_ROWS)
+def configure(spark):
+    """Changes settings of the session for the length of one test."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(params=LIMITS, ids=lambda name: name or "whole")
+def any_limits(request, configure):
+    """Runs a test once for each way of handling large groups."""
+    configure(LIMITS[request.param])
 
 
 @pytest.fixture
-def data(request, dataset, shard_above) -> Data:
-    name, _, limit = request.param.partition(":")
-    if limit:
-        shard_above(limit)
+def data(request, dataset, configure) -> Data:
+    name, _, limits = request.param.partition(":")
+    configure(LIMITS[limits])
     return dataset(name)

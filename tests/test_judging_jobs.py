@@ -89,7 +89,7 @@ def test_detect_anomalies_end_to_end(spark, data):
 
 def test_detect_anomalies_offline(spark, data, tmp_path):
     """Hashed vectors make components tie, and then any choice is right; so the flags are read from the run."""
-    verdicts = end_to_end.detect_anomalies_offline(spark, data.folder, str(tmp_path))
+    verdicts = end_to_end.detect_anomalies_offline(spark, data.folder, output=str(tmp_path))
     scored = rows_of(spark.read.parquet(f"{tmp_path}/scored/*"))
     assert len(scored) == sum(row["vendor_name"] is not None for row in data.purchase_orders)
     for lines in grouped((line for line in scored if line["status"] == "scored"), "vendor_name").values():
