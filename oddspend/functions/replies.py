@@ -5,6 +5,7 @@ Keys are top-level and case-sensitive, and of a repeated key the last counts.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ _KEY_OR_STRING = rf'("{_STRING_BODY}")(?=\s*:)|("){_STRING_BODY}(")'
 _WHITE_SPACE = " \t\r\n"
 _FENCED = r"(?is)\A```(?:json)?(.*)```\z"
 
+# A word that no reply can foresee.
+_SEAL = uuid4().hex
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once, however often the body mentions it."""
@@ -31,15 +35,16 @@ def _members(text: Column | str) -> Column:
     """The (key, value) pairs of a text that is exactly one strict JSON object, else null.
 
     String values are decoded and other values are JSON text. Spark stops reading at the end of the first
-    value, so the text is parsed inside a list, followed by its own digest: if the digest comes out as
-    the second and last element, nothing stood between the object and the end of the text.
+    value, so the text is parsed inside a list, followed by a seal: if the seal comes out as the second and
+    last element, nothing stood between the object and the end of the text.
     """
-    digest = F.md5(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"'), digest, F.lit('":0}]'))
+    # Parsing fails slowly, so texts that are plainly no object are not tried.
+    in_braces = F.btrim(text, F.lit(_WHITE_SPACE)).like("{%}")
+    sealed = F.when(in_braces, F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":0}}]')))
     return _let(
         F.from_json(sealed, "array<map<string,string>>", _STRICT),
         lambda objects: F.when(
-            (F.array_size(objects) == 2) & F.map_contains_key(F.get(objects, 1), digest),
+            (F.array_size(objects) == 2) & F.map_contains_key(F.get(objects, 1), _SEAL),
             F.map_entries(F.get(objects, 0)),
         ),
     )
@@ -56,14 +61,17 @@ def _has(members: Column, key: str) -> Column:
 
 
 def _get(members: Column, key: str) -> Column:
+    """The key's last value."""
     return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
 
 
 def _elements(value: Column) -> Column:
+    """The elements of the JSON text of an array."""
     return F.when(value.startswith("["), F.from_json(value, "array<string>"))
 
 
 def _number(shapes: Column, key: str) -> Column:
+    """The key's value if it is a JSON number, which a quoted one is not."""
     return _get(shapes, key).try_cast("double")
 
 

@@ -72,7 +72,7 @@ class ModelEmbedder:
             )
         )
         self.log.append(calls)
-        return LoggedEmbedder(self.log.read(calls.schema), self.dimensions).embed(lines)
+        return LoggedEmbedder(self.log.read(), self.dimensions).embed(lines)
 
     def _open_texts(self, lines: DataFrame) -> DataFrame:
         texts = lines.select(F.col(TEXT).alias("input_text")).dropna()

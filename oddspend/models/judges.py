@@ -1,5 +1,6 @@
 """Judges: they look at a vendor's product list and reply in JSON, naming the products that do not belong."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.prompts import JudgeSettings, chat_request, render_prompt
 from oddspend.functions.replies import write_reply
 from oddspend.models.calls import ModelLoader, call_model
-from oddspend.operators.ordering import Pick, latest
+from oddspend.operators.ordering import earliest, latest
 from oddspend.operators.shards import salted_join
 from oddspend.sources.schemas import CALL_ORDER
 
@@ -39,25 +40,38 @@ def vendor_replies(log: DataFrame, version: str = CURRENT_VERSION) -> DataFrame:
     return latest(calls.select("vendor", *CALL_ORDER, "response"), ["vendor"], CALL_ORDER)
 
 
+def latest_success(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's latest successful call or, if all failed, its latest failure."""
+    return latest(calls, keys, [F.isnull("error"), *CALL_ORDER])
+
+
+def first_success(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's earliest successful call or, if all failed, its earliest failure."""
+    return earliest(calls, keys, [F.isnotnull("error"), *CALL_ORDER])
+
+
+def latest_call(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's latest call, even if it failed."""
+    return latest(calls, keys, CALL_ORDER)
+
+
 @dataclass
 class LoggedJudge:
     """Answers from a log of earlier calls, shaped like judge_replies, and adds the `call_id` it used.
 
-    A list is matched by `vendor` or by its unique `request_id`, and `pick` chooses among several calls. A failed
-    call is passed over, unless `replay_failures` makes it an answer like any other.
+    A list is matched by `vendor` or by its unique `request_id`, and `choose` picks among several calls.
     """
 
     log: DataFrame
     version: str = CURRENT_VERSION
     name: str | None = "reply-log"
     match_on: str = "vendor"
-    pick: Pick = latest
-    replay_failures: bool = False
+    choose: Callable[[DataFrame, Sequence[str]], DataFrame] = latest_success
 
     def answer(self, lists: DataFrame) -> DataFrame:
-        counts = (F.col("model_version") == self.version) & (F.isnull("error") | F.lit(self.replay_failures))
-        calls = self.log.where(counts).select(self.match_on, *CALL_ORDER, "response", "error")
-        answers = self.pick(calls, [self.match_on], CALL_ORDER).drop("called_at")
+        calls = self.log.where(F.col("model_version") == self.version)
+        calls = calls.select(self.match_on, *CALL_ORDER, "response", "error")
+        answers = self.choose(calls, [self.match_on]).drop("called_at")
         if self.match_on == "request_id":
             answered = lists.join(answers, self.match_on, "left")
         else:

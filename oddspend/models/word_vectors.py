@@ -5,7 +5,6 @@ together by ridge regression. Every other word, typically a vendor's own name, g
 leave unexplained in its texts; such words stay in a table, so the vocabulary may be of any size.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,23 +16,18 @@ from pyspark.sql import functions as F
 from oddspend.functions.text import distinct_words
 from oddspend.functions.vectors import DIMENSIONS, mean_vector
 from oddspend.operators.arrays import to_column, to_matrix
+from oddspend.operators.grouped import Batches
 from oddspend.operators.shards import salted_join
 from oddspend.sources.schemas import TEXT, VECTOR
 from oddspend.sources.scratch import checkpoint
 
+# Bounds the regression's equations, and the part of the model that every task holds.
 COMMON_WORDS = 768
-_RIDGE = 0.1
-
-
-def _words() -> Column:
-    """A text's words and the empty word, whose vector is the regression's intercept."""
-    return F.array_append(distinct_words(TEXT), "")
 
+_RIDGE = 0.1
 
-def common_words(examples: DataFrame, size: int) -> list[str]:
-    """A vocabulary of at most `size`: the empty word, then the most frequent entries of the `words` arrays."""
-    counts = examples.select(F.explode("words").alias("word")).where(F.col("word") != "").groupBy("word").count()
-    return ["", *(row.word for row in counts.orderBy(F.desc("count"), "word").take(size - 1))]
+# Texts are added to the equations this many at a time, as each takes a row of COMMON_WORDS numbers.
+_TEXTS_AT_ONCE = 1024
 
 
 @dataclass
@@ -45,26 +39,12 @@ class WordVectorEmbedder:
 
     @classmethod
     def train(cls, answers: DataFrame, dimensions: int = DIMENSIONS) -> "WordVectorEmbedder":
-        """Learn from different texts, each with a usable vector that is not all zeros."""
-        examples = checkpoint(answers.select(_words().alias("words"), VECTOR))
-        common = pa.array(common_words(examples, COMMON_WORDS))
+        """Learn from stored, different texts, each with a usable vector that is not all zeros."""
+        examples = answers.select(_words().alias("words"), VECTOR)
+        common = _common_words(examples)
         weights = _regress(examples, common, dimensions)
-
-        def leftovers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                unexplained = _targets(batch, dimensions) - _presence(batch["words"], common) @ weights
-                words, rows = batch["words"].flatten(), pc.list_parent_indices(batch["words"]).to_numpy()
-                is_rare = ~np.asarray(pc.is_in(words, common))
-                rows = rows[is_rare]
-                shares = unexplained[rows] / np.bincount(rows)[rows, None]
-                yield pa.record_batch([words.filter(is_rare), to_column(shares)], ["word", "share"])
-
-        rare = (
-            examples.mapInArrow(leftovers, "word string, share array<double>")
-            .groupBy("word")
-            .agg(mean_vector("share", dimensions).alias("vector"), F.lit(False).alias("is_common"))
-        )
         fitted = answers.sparkSession.createDataFrame(pa.table({"word": common, "vector": to_column(weights)}))
+        rare = _fit_rare_words(examples, common, weights).withColumn("is_common", F.lit(False))
         return cls(rare.unionByName(fitted.coalesce(1).withColumn("is_common", F.lit(True))), dimensions)
 
     def embed(self, lines: DataFrame) -> DataFrame:
@@ -79,7 +59,7 @@ class WordVectorEmbedder:
 
         @F.arrow_udf("array<double>")
         def add_up(words: pa.Array, rare_vectors: pa.Array) -> pa.Array:
-            totals = _presence(words, common) @ weights
+            totals = _sum_of_common(words, common, weights)
             np.add.at(totals, pc.list_parent_indices(rare_vectors), to_matrix(rare_vectors.flatten(), width))
             # A text about which nothing is known still needs a direction.
             totals[~totals.any(axis=1)] = 1.0
@@ -88,47 +68,93 @@ class WordVectorEmbedder:
         common_words = F.broadcast(texts.sparkSession.createDataFrame(fitted.select(["word"])))
         mentions = texts.select(TEXT, F.explode(_words()).alias("word")).join(common_words, "word", "left_anti")
         rare = (
-            salted_join(mentions, self.table.select("word", "vector"), ["word"])
+            salted_join(checkpoint(mentions), self.table.select("word", "vector"), ["word"])
             .groupBy(TEXT)
             .agg(F.sort_array(F.collect_list("vector")).alias("_rare"))
         )
         return texts.join(rare, TEXT, "left").select(*texts.columns, add_up(_words(), "_rare").alias(VECTOR))
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _targets(batch: pa.RecordBatch, dimensions: int) -> np.ndarray:
-    """Each answer at the length that a sum of so many unrelated unit vectors would have."""
-    sizes = pc.list_value_length(batch["words"]).to_numpy()
-    return _unit(to_matrix(batch[VECTOR], dimensions)) * np.sqrt(sizes)[:, None]
+def _words() -> Column:
+    """A text's words and the empty word, whose vector is the regression's intercept."""
+    return F.array_append(distinct_words(TEXT), "")
 
 
-def _presence(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """A row per text, with a 1 for each word of the vocabulary that it holds."""
-    columns = pc.index_in(words.flatten(), vocabulary)
-    rows = pc.list_parent_indices(words).filter(columns.is_valid())
-    present = np.zeros((len(words), len(vocabulary)))
-    present[rows.to_numpy(), columns.drop_null().to_numpy()] = 1
-    return present
+def _common_words(examples: DataFrame) -> pa.Array:
+    """The empty word, then the most frequent others."""
+    counts = examples.select(F.explode("words").alias("word")).where(F.col("word") != "").groupBy("word").count()
+    return pa.array(["", *(row.word for row in counts.orderBy(F.desc("count"), "word").take(COMMON_WORDS - 1))])
 
 
-def _regress(examples: DataFrame, vocabulary: pa.Array, dimensions: int) -> np.ndarray:
-    """Solve the normal equations, which the tasks add up and whose size the vocabulary bounds."""
-    size = len(vocabulary)
+def _regress(examples: DataFrame, common: pa.Array, dimensions: int) -> np.ndarray:
+    """The common words' vectors, from normal equations that the tasks add up."""
+    size = len(common)
 
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def products(batches: Batches) -> Batches:
         sums = np.zeros((size, size + dimensions))
         for batch in batches:
-            weight = 1 / np.sqrt(pc.list_value_length(batch["words"]).to_numpy())[:, None]
-            present = _presence(batch["words"], vocabulary) * weight
-            sums += np.hstack([present.T @ present, present.T @ (_targets(batch, dimensions) * weight)])
+            for texts in pa.table(batch).to_batches(_TEXTS_AT_ONCE):
+                rows, columns = _occurrences(texts["words"], common)
+                present = np.zeros((len(texts), size))
+                present[rows, columns] = 1 / _expected_lengths(texts["words"])[rows]
+                sums[:, :size] += present.T @ present
+                sums[:, size:] += present.T @ _unit(to_matrix(texts[VECTOR], dimensions))
         cells = np.flatnonzero(sums)
         yield pa.record_batch([cells, sums.flat[cells]], ["cell", "value"])
 
-    added = examples.mapInArrow(products, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
-    sums = np.zeros((size, size + dimensions))
-    sums.flat[added[0].to_numpy()] = added[1].to_numpy()
-    return np.linalg.solve(sums[:, :size] + _RIDGE * np.eye(size), sums[:, size:])
+    # Solved in a task, where BLAS has one thread: its threaded solver can hang in a process that has forked.
+    def solve(cells: pa.Table) -> pa.Table:
+        sums = np.zeros((size, size + dimensions))
+        sums.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+        weights = np.linalg.solve(sums[:, :size] + _RIDGE * np.eye(size), sums[:, size:])
+        return pa.table({"weights": to_column(weights[None])})
+
+    solved = (
+        examples.mapInArrow(products, "cell bigint, value double")
+        .groupBy("cell")
+        .agg(F.sum("value").alias("value"))
+        .groupBy()
+        .applyInArrow(solve, "weights array<array<double>>")
+        .toArrow()
+    )
+    return to_matrix(solved["weights"], size, dimensions)[0] if solved.num_rows else np.zeros((size, dimensions))
+
+
+def _fit_rare_words(examples: DataFrame, common: pa.Array, weights: np.ndarray) -> DataFrame:
+    """Share out what the common words leave unexplained in each text among its other words, and average."""
+    dimensions = weights.shape[1]
+
+    def leftovers(batches: Batches) -> Batches:
+        for batch in batches:
+            targets = _unit(to_matrix(batch[VECTOR], dimensions)) * _expected_lengths(batch["words"])[:, None]
+            unexplained = targets - _sum_of_common(batch["words"], common, weights)
+            words = batch["words"].flatten()
+            is_rare = ~np.asarray(pc.is_in(words, common))
+            rows = pc.list_parent_indices(batch["words"]).to_numpy()[is_rare]
+            shares = unexplained[rows] / np.bincount(rows)[rows, None]
+            yield pa.record_batch([words.filter(is_rare), to_column(shares)], ["word", "share"])
+
+    shares = examples.mapInArrow(leftovers, "word string, share array<double>")
+    return shares.groupBy("word").agg(mean_vector("share", dimensions).alias("vector"))
+
+
+def _occurrences(words: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every occurrence of a common word, the position of its text and that of the word."""
+    columns = pc.index_in(words.flatten(), common)
+    return pc.list_parent_indices(words).filter(columns.is_valid()).to_numpy(), columns.drop_null().to_numpy()
+
+
+def _sum_of_common(words: pa.Array, common: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The sum of the vectors of each text's common words. Every text has at least the empty word."""
+    rows, columns = _occurrences(words, common)
+    return np.add.reduceat(weights[columns], rows.searchsorted(np.arange(len(words))))
+
+
+def _expected_lengths(words: pa.Array) -> np.ndarray:
+    """The length that a sum of as many unrelated unit vectors as a text has words would have."""
+    return np.sqrt(pc.list_value_length(words).to_numpy())
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

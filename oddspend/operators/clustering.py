@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from oddspend.functions.vectors import fingerprint, mean_vector
 from oddspend.operators.arrays import to_column, to_matrix
 from oddspend.operators.detector import BY_VENDOR, Detector
+from oddspend.operators.geometry import exact_distances, fit_centres
+
+# The different vectors from which the first centres are estimated.
+SEED_VECTORS = 4096
 
-_SEED_VECTORS = 4096
 _MAX_PASSES = 100
 
 # The clusters have settled once no more than this share of lines is nearer to another cluster's centre.
@@ -19,38 +22,26 @@ _UNSETTLED_SHARE = 0.005
 def cluster(lines: DataFrame, clusters: int, detector: Detector = BY_VENDOR) -> DataFrame:
     """Add `cluster_no` and the `distance` to the cluster's mean to stored lines with usable vectors.
 
-    Clusters are numbered from 1 by their smallest line_id. A bounded sample supplies the first centres;
-    every pass after that runs over all lines and shuffles one row per task and cluster.
+    Clusters are numbered from 1 by their smallest line_id, and there are fewer only if there are fewer
+    different vectors. Every pass runs over all lines and shuffles one row per task and cluster.
     """
-    vector, width = detector.vector, detector.dimensions
-    seeds = (
-        lines.groupBy(fingerprint(vector).alias("identity"))
-        .agg(F.first(vector).alias("vector"), F.count("*").alias("weight"))
-        .orderBy("identity")
-        .limit(max(_SEED_VECTORS, clusters))
-        .toArrow()
-    )
-    if not seeds.num_rows:
+    vector, centres = detector.vector, _first_centres(lines, clusters, detector)
+    if not len(centres):
         return lines.withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
-    centres = _first_centres(to_matrix(seeds["vector"], width), seeds["weight"].to_numpy(), clusters)
 
     for _ in range(_MAX_PASSES):
-        assigned = lines.withColumn("_before", _distances_to(centres, vector)).withColumn(
-            "_cluster", F.array_position("_before", F.array_min("_before")).cast("int")
-        )
-        found = sorted(
-            assigned.groupBy("_cluster")
-            .agg(F.min("line_id").alias("first_line"), mean_vector(vector, width).alias("mean"))
-            .collect()
-        )
-        if len(found) < len(centres):
-            farthest = assigned.orderBy(F.array_min("_before").desc(), "line_id").first()[vector]
-            centres[min(set(range(len(centres))) - {row["_cluster"] - 1 for row in found})] = farthest
+        nearest = F.array_position("_before", F.array_min("_before")).cast("int")
+        assigned = lines.withColumn("_before", _distances_to(centres, vector)).withColumn("_cluster", nearest)
+        summary = F.min("line_id").alias("first_line"), mean_vector(vector, detector.dimensions).alias("mean")
+        found = sorted(assigned.groupBy("_cluster").agg(*summary).collect())
+
+        if empty := set(range(len(centres))) - {row["_cluster"] - 1 for row in found}:
+            centres[min(empty)] = assigned.orderBy(F.array_min("_before").desc(), "line_id").first()[vector]
             continue
+
         centres = np.array([row["mean"] for row in found])
-        measured = assigned.withColumn("_after", _distances_to(centres, vector)).withColumn(
-            "distance", F.element_at("_after", F.col("_cluster"))
-        )
+        measured = assigned.withColumn("_after", _distances_to(centres, vector))
+        measured = measured.withColumn("distance", F.element_at("_after", F.col("_cluster")))
         unsettled = F.col("distance") - F.array_min("_after") > 1e-7
         if measured.agg(F.avg(unsettled.cast("int"))).first()[0] <= _UNSETTLED_SHARE:
             numbers = np.argsort(np.argsort([row["first_line"] for row in found])) + 1
@@ -59,30 +50,29 @@ def cluster(lines: DataFrame, clusters: int, detector: Detector = BY_VENDOR) ->
     raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes")
 
 
-def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.stack([np.linalg.norm(vectors - centre, axis=1) for centre in centres], axis=1)
+def _first_centres(lines: DataFrame, clusters: int, detector: Detector) -> np.ndarray:
+    """A starting point from a repeatable draw of vectors, polished there so that few full passes are needed."""
+
+    def estimate(drawn: pa.Table) -> pa.Table:
+        drawn = drawn.sort_by("line_id")
+        vectors = to_matrix(drawn["vector"], detector.dimensions)
+        centres, _ = fit_centres(vectors, drawn["weight"].to_numpy(), clusters, _MAX_PASSES)
+        return pa.table({"centre": to_column(centres)})
+
+    centres = (
+        lines.groupBy(fingerprint(detector.vector).alias("identity"))
+        .agg(F.min("line_id").alias("line_id"), F.first(detector.vector).alias("vector"), F.count("*").alias("weight"))
+        .orderBy("identity")
+        .limit(max(SEED_VECTORS, clusters))
+        .groupBy()
+        .applyInArrow(estimate, "centre array<double>")
+    )
+    return np.array([row.centre for row in centres.collect()])
 
 
 def _distances_to(centres: np.ndarray, vector: str) -> Column:
     @F.arrow_udf("array<double>")
     def distances(vectors: pa.Array) -> pa.Array:
-        return to_column(_distances(to_matrix(vectors, centres.shape[1]), centres))
+        return to_column(exact_distances(to_matrix(vectors, centres.shape[1]), centres))
 
     return distances(vector)
-
-
-def _first_centres(vectors: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """k-means++ on a sample of different vectors, polished there so that few full passes are needed."""
-    random = np.random.default_rng(0)
-    centres = vectors[[weights.argmax()]]
-    for _ in range(min(clusters, len(vectors)) - 1):
-        pull = weights * _distances(vectors, centres).min(axis=1) ** 2
-        centres = np.vstack([centres, vectors[(pull / random.exponential(size=len(pull))).argmax()]])
-    labels = None
-    for _ in range(_MAX_PASSES):
-        labels, previous = _distances(vectors, centres).argmin(axis=1), labels
-        if np.array_equal(labels, previous):
-            break
-        for label in np.unique(labels):
-            centres[label] = np.average(vectors[labels == label], axis=0, weights=weights[labels == label])
-    return centres

@@ -1,6 +1,7 @@
 """The settings of the anomaly detector."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column
@@ -49,6 +50,12 @@ class Detector:
         """The different vectors a group needs before any can stand out: k components rebuild k + 1 exactly."""
         return self.components + 2
 
+    def spelled_as(self, columns: Sequence[str]) -> "Detector":
+        """The same detector with its columns in the case that a table has them in. Arrow, unlike Spark, minds."""
+        names = {column.lower(): column for column in columns}
+        group, vector = (names.get(name.lower(), name) for name in (self.group, self.vector))
+        return replace(self, group=group, vector=vector)
+
     def can_fit(self) -> Column:
         """Whether a line has a group and a usable vector."""
         return F.isnotnull(self.group) & is_usable(self.vector, self.dimensions)

@@ -11,8 +11,8 @@ from oddspend.operators.ordering import latest
 from oddspend.sources.schemas import TEXT, VECTOR, require_columns
 from oddspend.sources.scratch import checkpoint
 
-# Compared as a struct, in which null equals null.
-_WORDING = ("vendor_name", "psg_description")
+# The columns from which a line's text is made.
+WORDING = ["vendor_name", "psg_description"]
 
 
 def with_text(lines: DataFrame) -> DataFrame:
@@ -48,8 +48,9 @@ def final_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(lines: DataFrame, changes: DataFrame, embedder: Embedder) -> DataFrame:
     """Stored embedded lines after their `final_changes`. Only new and reworded lines go to the embedder."""
     ids, change = KeyFilter(changes, ["line_id"]), F.col("_change")
-    stored = ids.possible_matches(lines).withColumn("_wording", F.struct(*_WORDING))
-    changes = changes.withColumn("_wording", F.struct(*_WORDING))
+    # Wordings are compared as structs, in which null equals null.
+    stored = ids.possible_matches(lines).withColumn("_wording", F.struct(*WORDING))
+    changes = changes.withColumn("_wording", F.struct(*WORDING))
 
     reworded = changes.where(F.col("op") != "delete").join(stored, ["line_id", "_wording"], "left_anti")
     embedded = embed(checkpoint(reworded), embedder)

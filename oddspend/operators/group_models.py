@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import exceeds, fingerprint, is_usable
+from oddspend.models.embedders import Embedder
 from oddspend.operators import pca
 from oddspend.operators.detector import BY_VENDOR, MODEL_SCHEMA, Detector
+from oddspend.operators.embedding import WORDING, embed
+from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.ordering import exact_quantiles
-from oddspend.operators.shards import Shards
+from oddspend.operators.shards import Shards, salted_join
 from oddspend.operators.vector_groups import GroupModels, VectorGroups, annotate_with_models
 from oddspend.sources.schemas import ERROR
 from oddspend.sources.scratch import checkpoint
@@ -92,6 +95,18 @@ def apply_models(
     return measured.select(*keep, status.alias("status"), ERROR, "threshold", is_anomaly.alias("is_anomaly"))
 
 
+def score_new_lines(lines: DataFrame, models: DataFrame, embedder: Embedder) -> DataFrame:
+    """`apply_models` by vendor, for stored lines that have no vector yet.
+
+    Each different wording is embedded and scored once, so no vector is ever attached to a line.
+    """
+    wordings = checkpoint(lines.select(WORDING).dropna().distinct())
+    needed = KeyFilter(wordings, ["vendor_name"]).possible_matches(models)
+    detector, shards = Detector(dimensions=embedder.dimensions), Shards(wordings, ["vendor_name"])
+    scored = apply_models(embed(wordings, embedder), needed, WORDING, detector, shards)
+    return salted_join(lines, scored, WORDING, "left").fillna({"status": "no_vector", "is_anomaly": False})
+
+
 def _calibrate_oversized(groups: VectorGroups) -> DataFrame:
     detector, group, models = groups.detector, groups.detector.group, checkpoint(groups.fit_oversized())
 

@@ -70,7 +70,8 @@ def map_with_lookup(
         for batch in batches:
             entries = pa.concat_arrays([*carried, batch["_entry"].drop_null()])
             carried = [entries[-1:]]
-            yield match(batch.filter(batch["_entry"].is_null()).select(columns), pa.Table.from_struct_array(entries))
+            if own_rows := batch.filter(batch["_entry"].is_null()).select(columns):
+                yield match(own_rows, pa.Table.from_struct_array(entries))
 
     packed = lookup.select(key, F.struct(*lookup.columns).alias("_entry"))
     return (

@@ -1,6 +1,6 @@
 """Exact nearest neighbours among lines. Tasks compare blocks of vectors and emit only the winners."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from oddspend.functions.vectors import TOLERANCE, fingerprint
 from oddspend.operators.arrays import extended_schema, to_matrix
 from oddspend.operators.detector import BY_VENDOR, Detector
+from oddspend.operators.geometry import shortlist
 from oddspend.operators.grouped import gather, group_edges, whole_groups
 from oddspend.operators.ordering import earliest
 from oddspend.operators.scoring import score
@@ -18,9 +19,6 @@ from oddspend.operators.shards import Shards, salted_join
 from oddspend.operators.vector_groups import VectorGroups
 from oddspend.sources.scratch import checkpoint
 
-# The most distances that a task holds at once (8 MB).
-_BLOCK = 1 << 20
-
 _NEIGHBOUR_SCHEMA = "neighbour_line_id bigint, neighbour_description string, distance double"
 
 
@@ -37,43 +35,6 @@ def nearest_normal(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFram
     return result
 
 
-def squared_distance_blocks(probes: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Squared distances to all candidates, for a few probes at a time. Fast, but not exact to the last bit."""
-    lengths, step = np.einsum("nd,nd->n", candidates, candidates), max(1, _BLOCK // len(candidates))
-    for start in range(0, len(probes), step):
-        block = probes[start : start + step]
-        squared = (-2 * block) @ candidates.T
-        squared += lengths
-        squared += np.einsum("nd,nd->n", block, block)[:, None]
-        yield slice(start, start + step), squared
-
-
-def shortlist(
-    probes: np.ndarray,
-    candidates: np.ndarray,
-    ids: np.ndarray,
-    count: int,
-    barred: Callable[[slice], np.ndarray] | None = None,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each probe's `count` nearest candidates and any near ties, by probe, then exact distance, then id.
-
-    Gives the positions of the probes, those of the candidates, and their distances. `barred` marks the
-    candidates that a slice of the probes may not match.
-    """
-    place, found = min(count, len(candidates)) - 1, []
-    for span, squared in squared_distance_blocks(probes, candidates):
-        excluded = barred(span) if barred else False
-        squared[excluded] = np.inf
-        cutoff = np.partition(squared, place, axis=1)[:, place] if place else squared.min(axis=1)
-        slack = 10 * TOLERANCE * (1 + np.einsum("nd,nd->n", probes[span], probes[span]) + np.abs(cutoff))
-        probe, candidate = np.nonzero(~(excluded | (squared > (cutoff + slack)[:, None])))
-        probe += span.start
-        found.append((probe, candidate, np.linalg.norm(candidates[candidate] - probes[probe], axis=1)))
-    probe, candidate, distance = map(np.concatenate, zip(*found))
-    order = np.lexsort((ids[candidate], distance, probe))
-    return probe[order], candidate[order], distance[order]
-
-
 def search_tiles(
     probes: DataFrame,
     candidates: DataFrame,

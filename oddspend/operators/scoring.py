@@ -35,6 +35,7 @@ def score(lines: DataFrame, detector: Detector = BY_VENDOR, keep: Sequence[str]
     The last three are on all lines of a group, which spares reports a join on a key as skewed as the vendor.
     """
     keep = without_scores(lines, detector).columns if keep is None else keep
+    detector = detector.spelled_as(keep)
     measured = measure_errors(lines, detector, keep, [detector.level, 1.0])
     threshold, worst = F.col("quantiles")[0], F.col("quantiles")[1]
     comparable = (F.col("fitted_lines") > 1) & F.lit(detector.dimensions > 1)

@@ -1,31 +1,31 @@
-"""Approximate nearest neighbours across groups, by an inverted index of k-means cells.
+"""Approximate nearest neighbours across groups.
 
-A probe is compared only with the lines in the cells nearest to it. How many cells that takes is measured
-on the data, against exact answers for a sample of the probes.
+A probe is compared only with the lines in the leaves of a `CellTree` that are nearest to it. How many leaves
+that takes is measured on the data, against exact answers for a few of the probes.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import fingerprint
-from oddspend.operators.arrays import to_column, to_matrix
+from oddspend.operators.arrays import to_matrix
+from oddspend.operators.cell_tree import CellTree
 from oddspend.operators.detector import BY_VENDOR, Detector
-from oddspend.operators.neighbours import search_tiles, shortlist, squared_distance_blocks
+from oddspend.operators.geometry import shortlist
+from oddspend.operators.grouped import Batches
+from oddspend.operators.neighbours import search_tiles
 from oddspend.sources.scratch import checkpoint
 
-# Bounds on what leaves the executors: the broadcast centres, their training sample, the calibration probes.
-_MAX_CELLS = 16_384
-_MAX_TRAINING_VECTORS = 131_072
-_CALIBRATION_PROBES = 300
+# The probes that go to every task to be answered exactly. All probes, these too, are then searched for.
+_TRIAL_PROBES = 300
+
+# The factor by which a search that falls short is widened.
+_WIDENING = 8
 
-_MATCH_SCHEMA = "line_id bigint, match_line_id bigint, distance double, cell int"
+_MATCH_SCHEMA = "line_id bigint, match_line_id bigint, distance double, cell bigint"
 
 
 def similar_lines(
@@ -34,94 +34,79 @@ def similar_lines(
     """For each probe line, its nearest lines in other groups: line_id, match_rank, match_line_id, distance.
 
     About `recall` of the matches are true nearest neighbours, and all distances are exact. A probe whose
-    cells hold too few lines looks further, so it gets fewer than `matches` only if no more exist.
+    leaves hold too few lines looks further, so it gets fewer than `matches` only if no more exist.
     """
-    group, vector = detector.group, detector.vector
-    probes = checkpoint(probes.where(detector.can_fit()).select("line_id", group, vector))
-    no_matches = probes.sparkSession.createDataFrame([], f"{_MATCH_SCHEMA}, match_rank int")
-    result = no_matches.limit(0)
-    sample = probes.orderBy(F.xxhash64("line_id")).limit(_CALIBRATION_PROBES).toArrow()
-
-    if sample.num_rows:
-        copies = Window.partitionBy(group, fingerprint(vector)).orderBy("line_id")
-        candidates = checkpoint(
-            lines.where(detector.can_fit())
-            .select("line_id", group, vector, F.row_number().over(copies).alias("copy"))
-            .where(F.col("copy") <= matches)
-        )
-        centres = lines.sparkSession.sparkContext.broadcast(_train_cells(candidates.where("copy = 1"), detector))
-        indexed = checkpoint(candidates.withColumn("cell", _cells(centres, vector, 1)[0]))
-        reach = _calibrate(sample, indexed, centres.value, matches, recall, detector)
-
-        print('REACH',reach,len(centres.value))
-
-        def search(some_probes: pa.Table, some_lines: pa.Table) -> pa.Table:
-            return _matches(some_probes, some_lines, matches, detector)
-
-        while True:
-            visits = probes.withColumn("cell", F.explode(_cells(centres, vector, reach)))
-            found = _ranked(search_tiles(visits, indexed, ["cell"], search, _MATCH_SCHEMA), matches)
-            if reach >= len(centres.value):
-                result = result.unionByName(found)
-                break
-            found = checkpoint(found.withColumn("found", F.count("*").over(Window.partitionBy("line_id"))))
-            complete = found.where(F.col("found") == matches).drop("found")
-            result = result.unionByName(complete)
-            probes, reach = checkpoint(probes.join(complete, "line_id", "left_anti")), reach * 8
-            if probes.isEmpty():
-                break
+
+    def search(some_probes: pa.Table, some_lines: pa.Table) -> pa.Table:
+        return _best_matches(some_probes, some_lines, matches, detector.dimensions)
+
+    probes = checkpoint(_searchable(probes, detector))
+    tree = CellTree(checkpoint(_without_spare_copies(_searchable(lines, detector), matches)), detector.dimensions)
+    reach = _needed_reach(probes, tree, search, matches, recall)
+    result = probes.sparkSession.createDataFrame([], f"{_MATCH_SCHEMA}, match_rank int").limit(0)
+    while not probes.isEmpty():
+        found = search_tiles(tree.nearest_leaves(probes, reach), tree.lines, ["cell"], search, _MATCH_SCHEMA)
+        is_done = (F.count("*").over(Window.partitionBy("line_id")) == matches) | F.lit(reach >= tree.cell_count)
+        done = checkpoint(_ranked(found, matches).withColumn("is_done", is_done).where("is_done").drop("is_done"))
+        result = result.unionByName(done)
+        if reach >= tree.cell_count:
+            break
+        probes, reach = checkpoint(probes.join(done, "line_id", "left_anti")), reach * _WIDENING
     return result.select("line_id", "match_rank", "match_line_id", "distance")
 
 
-def _nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    blocks = (squared for _, squared in squared_distance_blocks(vectors, centres))
-    if count == 1:
-        return np.concatenate([squared.argmin(axis=1, keepdims=True) for squared in blocks])
-    return np.concatenate([squared.argsort(axis=1, kind="stable")[:, :count].copy() for squared in blocks])
-
-
-def _cells(centres: Broadcast, vector: str, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors, centres.value.shape[1])
-        return to_column(_nearest_cells(matrix, centres.value, count).astype(np.int32))
-
-    return nearest_cells(vector)
-
-
-def _train_cells(distinct: DataFrame, detector: Detector) -> np.ndarray:
-    """Centres for about the square root of the number of vectors, from k-means on a repeatable sample."""
-    total = distinct.count()
-    cells = min(_MAX_CELLS, math.isqrt(total))
-    wanted = min(_MAX_TRAINING_VECTORS, 64 * cells)
-    draw = F.pmod(F.xxhash64("line_id"), F.lit(max(total, 1)))
-    drawn = distinct.where(draw < 2 * wanted).orderBy(draw, "line_id").limit(wanted).toArrow()
-    sample = to_matrix(drawn[detector.vector], detector.dimensions)
-    if not cells:
-        return np.zeros((1, detector.dimensions))
-    centres = sample[:cells].copy()
-    for _ in range(8):
-        labels = _nearest_cells(sample, centres, 1)[:, 0]
-        order = labels.argsort(kind="stable")
-        used, starts, sizes = np.unique(labels[order], return_index=True, return_counts=True)
-        centres[used] = np.add.reduceat(sample[order], starts) / sizes[:, None]
-    return centres
-
-
-def _matches(probes: pa.Table, lines: pa.Table | pa.RecordBatch, count: int, detector: Detector) -> pa.Table:
-    groups = pc.unique(probes[detector.group])
-    own, other = (np.asarray(pc.index_in(t[detector.group], groups).fill_null(-1)) for t in (probes, lines))
-    vectors = (to_matrix(table[detector.vector], detector.dimensions) for table in (probes, lines))
-    ids = np.asarray(lines["line_id"])
+def _searchable(lines: DataFrame, detector: Detector) -> DataFrame:
+    columns = F.col(detector.group).alias("group"), F.col(detector.vector).alias("vector")
+    return lines.where(detector.can_fit()).select("line_id", *columns)
+
+
+def _without_spare_copies(lines: DataFrame, matches: int) -> DataFrame:
+    """Leave out the copies of a vector that no probe could match, since smaller line_ids win ties.
+
+    A probe takes at most `matches` copies from one group, and is barred from only one group's copies.
+    """
+    lines = lines.withColumn("identity", fingerprint("vector"))
+    for keys, needed in ((["identity", "group"], matches), (["identity"], 2 * matches)):
+        copy = F.row_number().over(Window.partitionBy(*keys).orderBy("line_id"))
+        lines = lines.withColumn("copy", copy).where(F.col("copy") <= needed)
+    return lines.drop("identity", "copy")
+
+
+def _needed_reach(probes: DataFrame, tree: CellTree, search, matches: int, recall: float) -> int:
+    """How many leaves the trial probes must visit to find the wanted share of their true neighbours."""
+    trial = probes.orderBy(F.xxhash64("line_id")).limit(_TRIAL_PROBES).toArrow()
+    if not trial.num_rows:
+        return 1
+
+    def scan(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from search(trial, pa.table(batch)).to_batches()
+
+    truth = checkpoint(_ranked(tree.lines.mapInArrow(scan, _MATCH_SCHEMA), matches))
+    reach = _WIDENING**2
+    while True:
+        visits = tree.nearest_leaves(probes.sparkSession.createDataFrame(trial), reach)
+        places = truth.join(visits, ["line_id", "cell"], "left").fillna({"place": reach + 1})
+        (needed,) = places.agg(F.ceil(F.percentile("place", recall))).first()
+        if needed is None or needed <= reach:
+            # One leaf more allows for the trial probes having been lucky.
+            return (needed or 0) + 1
+        reach *= _WIDENING
+
+
+def _best_matches(probes: pa.Table, lines: pa.Table, count: int, dimensions: int) -> pa.Table:
+    """Each probe's `count` nearest lines of other groups, among those that one task holds."""
+    groups = pc.unique(probes["group"])
+    own, other = (np.asarray(pc.index_in(side["group"], groups).fill_null(-1)) for side in (probes, lines))
+    vectors, ids = (to_matrix(side["vector"], dimensions) for side in (probes, lines)), np.asarray(lines["line_id"])
     probe, near, distance = shortlist(*vectors, ids, count, barred=lambda span: own[span, None] == other)
     best = np.arange(len(probe)) - probe.searchsorted(probe) < count
-    rows = near[best]
     return pa.table(
         {
             "line_id": probes["line_id"].take(probe[best]),
-            "match_line_id": ids[rows],
+            "match_line_id": ids[near[best]],
             "distance": distance[best],
-            "cell": lines["cell"].take(rows),
+            "cell": lines["cell"].take(near[best]),
         }
     )
 
@@ -129,21 +114,3 @@ def _matches(probes: pa.Table, lines: pa.Table | pa.RecordBatch, count: int, det
 def _ranked(found: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("line_id").orderBy("distance", "match_line_id"))
     return found.withColumn("match_rank", rank).where(F.col("match_rank") <= count)
-
-
-def _calibrate(
-    sample: pa.Table, indexed: DataFrame, centres: np.ndarray, count: int, recall: float, detector: Detector
-) -> int:
-    """How many cells the sample's probes must visit to find the wanted share of their true neighbours."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _matches(sample, batch, count, detector).to_batches()
-
-    truth = _ranked(indexed.mapInArrow(scan, _MATCH_SCHEMA), count).toArrow()
-    if not truth.num_rows:
-        return 1
-    by_distance = _nearest_cells(to_matrix(sample[detector.vector], detector.dimensions), centres, len(centres))
-    probe = pc.index_in(truth["line_id"], sample["line_id"]).to_numpy()
-    places = by_distance.argsort(axis=1)[probe, truth["cell"].to_numpy()]
-    return int(np.quantile(places, recall, method="higher")) + 1

@@ -5,8 +5,8 @@ together: tasks measure the lines they hold, the merged moments give its model,
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,8 @@ ModelWork = Callable[..., Sequence[np.ndarray]]
 _USABLE = "_usable"
 
 
-class GroupModels(NamedTuple):
+@dataclass(frozen=True)
+class GroupModels:
     """At most `count` rows of a group key, the `MODEL_SCHEMA` columns, and any further numeric columns."""
 
     rows: DataFrame
@@ -140,10 +141,13 @@ def annotate_with_models(
 
     def annotate(batch: pa.RecordBatch, entries: pa.Table, positions: pa.Array) -> pa.RecordBatch:
         ready = np.asarray(batch[_USABLE]) & np.asarray(positions.is_valid())
-        vectors, chosen = to_matrix(batch[detector.vector].filter(ready), width), entries.take(positions.filter(ready))
-        model = pca.Model(*(to_matrix(chosen[part], *shape) for part, shape in shapes.items()))
+        vectors, chosen = to_matrix(batch[detector.vector].filter(ready), width), np.asarray(positions.filter(ready))
+        # Lines that all share one model need no copy of it each.
+        copies = chosen[:1] if (chosen == chosen[:1]).all() else chosen
+        model = pca.Model(*(to_matrix(entries[part], *shape)[copies] for part, shape in shapes.items()))
+        results = work(vectors, model, *(np.asarray(entries[name])[chosen] for name in further))
         annotated = batch.select(keep)
-        for field, values in zip(fields, work(vectors, model, *(np.asarray(chosen[name]) for name in further))):
+        for field, values in zip(fields, results):
             annotated = annotated.append_column(field, scatter(values, ready, field.type))
         return annotated
 

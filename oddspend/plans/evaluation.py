@@ -20,12 +20,14 @@ from oddspend.sources.schemas import CALL_ORDER, require_columns
 from oddspend.sources.tables import output_table
 
 
-def labelled_predictions(spark: SparkSession, data_dir: str, judge: Judge | None = None) -> DataFrame:
+def labelled_predictions(
+    spark: SparkSession, data_dir: str, source: str | None = None, judge: Judge | None = None
+) -> DataFrame:
     """Set the judge's prediction and answer beside each labelled case, to inspect its mistakes.
 
     The `outcome` is 'tp', 'fp', 'tn' or 'fn', or else 'unlabelled' or 'unscored'.
     """
-    cases = input_table(spark, data_dir, "labelled_vendors").read()
+    cases = input_table(spark, data_dir, "labelled_vendors", source).read()
     require_columns(cases, "case_id bigint, ground_truth int", "the evaluation")
     return (
         ask(cases, judge or LoggedJudge(load(spark, data_dir, "judge_replies")))
@@ -38,8 +40,9 @@ def labelled_predictions(spark: SparkSession, data_dir: str, judge: Judge | None
 def evaluate_judge(
     spark: SparkSession,
     data_dir: str,
-    version: str = CURRENT_VERSION,
+    source: str | None = None,
     target: str | None = None,
+    version: str = CURRENT_VERSION,
     judge: Judge | None = None,
 ) -> DataFrame:
     """Measure a judge as a binary classifier, and save the metrics with its name and version.
@@ -47,7 +50,7 @@ def evaluate_judge(
     One row. Cases without a verdict are counted as `unscored` and take no part in the metrics.
     """
     judge = judge or LoggedJudge(load(spark, data_dir, "judge_replies"), version)
-    metrics = _confusion_matrix(labelled_predictions(spark, data_dir, judge)).withColumns(
+    metrics = _confusion_matrix(labelled_predictions(spark, data_dir, source, judge)).withColumns(
         {
             "accuracy": metric("accuracy"),
             "precision_score": metric("precision"),

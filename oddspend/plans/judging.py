@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from oddspend.functions.product_lists import product_list
 from oddspend.functions.prompts import DEFAULT_TEMPLATE, render_prompt
 from oddspend.functions.replies import response_or_error, verdict
-from oddspend.models.judges import CURRENT_VERSION, Judge, LoggedJudge, SoleSupplierJudge, successful_calls
+from oddspend.models.judges import (
+    CURRENT_VERSION,
+    Judge,
+    LoggedJudge,
+    SoleSupplierJudge,
+    first_success,
+    latest_call,
+    successful_calls,
+)
 from oddspend.operators.batching import MAX_LIST_LENGTH, pack_products
 from oddspend.operators.judging import ask, combine_batch_verdicts, upsert_verdicts, vendor_lists, with_verdicts
-from oddspend.operators.ordering import earliest, latest
+from oddspend.operators.ordering import latest
 from oddspend.plans.stages import answer_open_requests, judge_table, parse_table, score_table
 from oddspend.sources.dataset import input_table, load, load_judge_settings
 from oddspend.sources.schemas import CALL_ORDER, SCHEMAS, require_columns
@@ -38,7 +46,7 @@ def judge_product_lists(
     settings = load_judge_settings(spark, data_dir).get(version)
     name, template = (settings.model_name, settings.prompt_template) if settings else (None, DEFAULT_TEMPLATE)
     log = load(spark, data_dir, "judge_replies")
-    judge = judge or LoggedJudge(log, version, name, match_on="request_id", replay_failures=True)
+    judge = judge or LoggedJudge(log, version, name, match_on="request_id", choose=latest_call)
 
     answered = ask(_request_lists(requests), judge).withColumn("prompt", render_prompt(template))
     return (
@@ -121,7 +129,7 @@ def resume_judging(
     log, table = load(spark, data_dir, "judge_replies"), output_table(spark, replies, "replies")
     before_stop = F.col("called_at") < F.lit(stopped_at).cast("timestamp")
     for state, calls in (("kept", log.where(before_stop)), ("resumed", log.where(~before_stop))):
-        judge = LoggedJudge(calls, match_on="request_id", pick=earliest)
+        judge = LoggedJudge(calls, match_on="request_id", choose=first_success)
         answer_open_requests(requests.withColumn("state", F.lit(state)), table, judge)
     answers = table.read().select("request_id", "state", "call_id", "response")
     return requests.drop("products").join(answers, "request_id", "left").fillna({"state": "open"})

@@ -23,9 +23,7 @@ def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = F.isnotnull("error")
     status = F.when(failed, "failed").when(F.isnull("reply"), "unreadable").otherwise("parsed")
     return (
-        _log(spark, data_dir)
-        .select("call_id", "vendor", "model_version", "response", "error")
-        .distinct()
+        _calls(_log(spark, data_dir), "vendor", "model_version", "error")
         .withColumn("reply", F.when(~failed, read_reply("response")))
         .select("call_id", "vendor", "model_version", status.alias("status"), "reply.*")
     )
@@ -36,8 +34,8 @@ def reply_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per call and breach. Sound answers and failed calls have none.
     """
-    violation = F.explode(violations("response")).alias("violation")
-    return successful_calls(_log(spark, data_dir)).select("call_id", violation, "model_version").distinct()
+    calls = _calls(successful_calls(_log(spark, data_dir)), "model_version")
+    return calls.select("call_id", F.explode(violations("response")).alias("violation"), "model_version")
 
 
 def recover_fenced_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,16 +70,15 @@ def ungrounded_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A `near_match` differs from a listed product only in case or padding; the others were made up.
     """
-    calls = successful_calls(_log(spark, data_dir))
-    named = calls.select("call_id", "request_id", "model_version", named_items("response").alias("named"))
+    log = successful_calls(_log(spark, data_dir))
+    named = _calls(log, "request_id", "model_version").withColumn("named", named_items("response")).drop("response")
     lists = load(spark, data_dir, "judge_requests").select("request_id", product_list().alias("products"))
     return (
-        Shards(calls, ["request_id"])
+        Shards(log, ["request_id"])
         .join(named, lists)
         .withColumn("item", F.explode(F.array_except("named", "products")))
         .withColumn("near_match", F.array_contains(F.transform("products", loose_name), loose_name("item")))
         .select("call_id", "item", "request_id", "model_version", "near_match")
-        .distinct()
     )
 
 
@@ -135,9 +132,8 @@ def majority_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     votes, positive = F.col("votes"), F.col("positive_votes")
     return (
-        successful_calls(_log(spark, data_dir))
-        .select("call_id", "request_id", "model_version", verdict("response").alias("verdict"))
-        .distinct()
+        _calls(successful_calls(_log(spark, data_dir)), "request_id", "model_version")
+        .withColumn("verdict", verdict("response"))
         .groupBy("request_id", "model_version")
         .agg(F.count("verdict").alias("votes"), F.sum("verdict").alias("positive_votes"))
         .where(votes > 1)
@@ -147,3 +143,8 @@ def majority_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "judge_replies")
+
+
+def _calls(log: DataFrame, *columns: str) -> DataFrame:
+    """Each call once, with its response and the given columns. Repeats go before the costly parsing."""
+    return log.select("call_id", "response", *columns).distinct()

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from oddspend.models.embedders import Embedder, LoggedEmbedder
 from oddspend.operators import pca
 from oddspend.operators.detector import BY_VENDOR, Detector
-from oddspend.operators.embedding import embed
-from oddspend.operators.group_models import apply_models, coverage, fit_alert_models
+from oddspend.operators.group_models import coverage, fit_alert_models, score_new_lines
 from oddspend.operators.incremental import split_by_key
 from oddspend.operators.scoring import anchored_coordinates, score, trimmed_scores
-from oddspend.operators.shards import Shards
 from oddspend.plans.stages import score_table
 from oddspend.sources.dataset import input_table, load
 from oddspend.sources.schemas import ERROR, VECTOR
@@ -82,9 +80,8 @@ def score_new_orders(
     table = output_table(spark, models, "models")
     saved = table.read_or_create(lambda: fit_alert_models(load(spark, data_dir, "embedded_orders")))
     orders = load(spark, data_dir, "purchase_orders").select("line_id", "vendor_name", "psg_description")
-    orders = checkpoint(orders.distinct())
-    lines = embed(orders, embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies")))
-    return apply_models(lines, saved, ["line_id", "vendor_name"], shards=Shards(orders, ["vendor_name"]))
+    embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
+    return score_new_lines(checkpoint(orders.distinct()), saved, embedder).drop("psg_description")
 
 
 def approx_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:

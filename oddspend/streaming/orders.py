@@ -7,7 +7,7 @@ from oddspend.functions.vectors import snap
 from oddspend.models.embedders import Embedder, LoggedEmbedder
 from oddspend.operators.detector import BY_VENDOR
 from oddspend.operators.embedding import embed
-from oddspend.operators.group_models import apply_models, fit_alert_models
+from oddspend.operators.group_models import fit_alert_models, score_new_lines
 from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.ordering import earliest
 from oddspend.operators.shards import Shards
@@ -49,9 +49,7 @@ def stream_anomaly_alerts(
     embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
 
     def handle(batch: DataFrame, _: int) -> None:
-        lines = unseen_lines(batch, alerts)
-        needed = KeyFilter(lines, ["vendor_name"]).possible_matches(models)
-        scored = apply_models(embed(lines, embedder), needed, columns, shards=Shards(lines, ["vendor_name"]))
+        scored = score_new_lines(unseen_lines(batch, alerts), models, embedder)
         alerts.append(scored.where("is_anomaly").select(*columns, ERROR, "threshold"))
 
     stream.run(stream.source("purchase_orders").select(*columns), handle, alerts)
