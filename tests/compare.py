@@ -1,15 +1,28 @@
-"""Comparing results as unordered rows."""
+"""Comparing results as unordered rows, and getting expected rows from DuckDB."""
 
 import math
 from datetime import datetime
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from oddspend.sources.schemas import SCHEMAS
+from oddspend.statements import statement
+
 
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def run_statement(job: str, folder: str) -> pa.Table:
+    """The result of a job's SQL statement over a data folder."""
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return database.sql(statement(job)).to_arrow_table()
+
+
 def assert_same(actual: DataFrame | list[dict], expected: list[dict]) -> None:
     """The same rows in any order, with floats equal up to noise. Expected rows may have further columns."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
@@ -17,7 +30,7 @@ def assert_same(actual: DataFrame | list[dict], expected: list[dict]) -> None:
     expected = [{column: row[column] for column in actual[0]} for row in expected]
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
         wrong = [column for column in got if not _close(got[column], wanted[column])]
-        assert not wrong, f"{wrong} differ:\n{str(got):.1500}\n{str(wanted):.1500}"
+        assert not wrong, f"{wrong} differ:\n{got!s:.1500}\n{wanted!s:.1500}"
 
 
 def _order(row: dict) -> tuple:

@@ -15,19 +15,27 @@ LIMITS = {
     "unbroadcast": {MAX_GROUP_ROWS: 40, MAX_BROADCAST_BYTES: 1, "spark.sql.autoBroadcastJoinThreshold": -1},
 }
 
+# With these limits some vendors are oversized and the others are not, so one run covers both routes.
+DEFAULT_DATA = "awkward:sharded"
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "also_on(*data): further data that a job test runs on by default")
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--data",
-        default="awkward:sharded,sf0.01",
         help="comma-separated data for the job tests: 'awkward', 'empty' or a folder of TEST_DATA_DIR, "
-        "each optionally followed by ':sharded' or ':unbroadcast'",
+        f"each optionally followed by ':sharded' or ':unbroadcast' (default: {DEFAULT_DATA})",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data" in metafunc.fixturenames:
-        metafunc.parametrize("data", metafunc.config.getoption("--data").split(","), indirect=True)
+        further = [name for mark in metafunc.definition.iter_markers("also_on") for name in mark.args]
+        chosen = metafunc.config.getoption("--data", None)
+        metafunc.parametrize("data", chosen.split(",") if chosen else [DEFAULT_DATA, *further], indirect=True)
 
 
 @pytest.fixture(scope="session")

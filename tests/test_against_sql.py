@@ -1,19 +1,13 @@
-import duckdb
+"""Every job that has a SQL statement gives the same rows as DuckDB does for it."""
+
 import pytest
 
 from oddspend.jobs import all_jobs
-from oddspend.sources.schemas import SCHEMAS
-from oddspend.statements import stated_jobs, statement
-from tests.compare import assert_same
-
-
-def run_statement(job: str, folder: str):
-    with duckdb.connect() as database:
-        for table in SCHEMAS:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return database.sql(statement(job)).to_arrow_table()
+from oddspend.statements import stated_jobs
+from tests.compare import assert_same, run_statement
 
 
+@pytest.mark.also_on("sf0.01")
 @pytest.mark.parametrize("job", stated_jobs())
 def test_job_matches_its_statement(spark, data, job):
     expected = run_statement(job, data.folder)

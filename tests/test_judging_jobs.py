@@ -1,14 +1,16 @@
+"""The judging and evaluation jobs against plain Python."""
+
 import json
 from collections import Counter
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from oddspend.plans import end_to_end, evaluation, judging, replies, requests
 from tests import brute_force as brute
 from tests.brute_force import grouped, products_of, ratio, read_reply
-from tests.compare import assert_same, rows_of
-from tests.test_against_sql import run_statement
+from tests.compare import assert_same, rows_of, run_statement
 
 
 def flagged_lists(scored):
@@ -32,6 +34,15 @@ def exclusive_products(orders):
     return {vendor: [product for product in products if suppliers[product] == 1] for vendor, products in lists.items()}
 
 
+def batches_of(products, max_length=2000):
+    batches = []
+    for product in products:
+        if not batches or len("\n".join([*batches[-1], product])) > max_length:
+            batches.append([])
+        batches[-1].append(product)
+    return batches
+
+
 def test_judge_candidates(spark, data):
     assert_same(requests.judge_candidates(spark, data.folder), flagged_lists(data.scored))
 
@@ -81,6 +92,16 @@ def test_judge_vendors_offline(spark, data):
     assert_same(rows, expected)
 
 
+def test_judge_vendors_in_batches(spark, data):
+    lines, expected = grouped(data.purchase_orders, "vendor_name"), []
+    for vendor, named in exclusive_products(data.purchase_orders).items():
+        if products := products_of(lines[vendor]):
+            counts = {"batches": len(batches_of(products)), "undecided_batches": 0, "product_count": len(products)}
+            expected.append({"vendor": vendor, "named_count": len(named), "is_outlier": int(bool(named))} | counts)
+    assert_same(judging.judge_vendors_in_batches(spark, data.folder), expected)
+
+
+@pytest.mark.also_on("empty", "sf0.01")
 def test_detect_anomalies_end_to_end(spark, data):
     lists = flagged_lists(brute.score(map(data.embedded, data.purchase_orders)))
     expected = [row | read_reply(data.responses.get(row["vendor"])) for row in lists]
@@ -95,11 +116,12 @@ def test_detect_anomalies_offline(spark, data, tmp_path):
     for lines in grouped((line for line in scored if line["status"] == "scored"), "vendor_name").values():
         best = brute.Fit(brute.matrix(lines)).errors.sum()
         assert sum(line["reconstruction_error"] for line in lines) == approx(best, abs=1e-6)
-    exclusive = exclusive_products(data.purchase_orders)
-    expected = [
-        row | {"is_outlier": int(bool(exclusive[row["vendor"]])), "outlier_item": exclusive[row["vendor"]], "error": None}
-        for row in flagged_lists(scored)
-    ]
+    exclusive, expected = exclusive_products(data.purchase_orders), []
+    for row in flagged_lists(scored):
+        for number, batch in enumerate(batches_of(row["products"]), 1):
+            named = sorted(set(batch).intersection(exclusive[row["vendor"]]))
+            verdict = {"is_outlier": int(bool(named)), "outlier_item": named, "error": None}
+            expected.append(row | {"batch_no": number, "products": batch} | verdict)
     assert_same(verdicts.drop("reason"), expected)
 
 
@@ -115,7 +137,8 @@ def test_recover_fenced_replies(spark, data):
 
 
 def test_evaluate_hybrid(spark, data):
-    cases = [case for case in data.labelled_vendors if case["ground_truth"] in (0, 1) and case["vendor"] in data.vendors]
+    labelled = (case for case in data.labelled_vendors if case["ground_truth"] in (0, 1))
+    cases = [case for case in labelled if case["vendor"] in data.vendors]
     flagged = set(data.flagged_vendors)
     objected = {vendor for vendor, response in data.responses.items() if read_reply(response)["is_outlier"]}
     expected = []

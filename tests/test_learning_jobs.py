@@ -1,3 +1,5 @@
+"""The learning jobs: their accuracy on held-out rows, and what must not influence them."""
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -26,6 +28,7 @@ def check_classifier(result, labels: dict, key: str):
         assert area is None or area >= floor
 
 
+@pytest.mark.also_on("sf0.1")
 def test_learn_vendor_judge(spark, data):
     labels = {
         case["case_id"]: (case["ground_truth"], case["labelled_at"]) if case["ground_truth"] in (0, 1) else None
@@ -34,6 +37,7 @@ def test_learn_vendor_judge(spark, data):
     check_classifier(learning.learn_vendor_judge(spark, data.folder), labels, "case_id")
 
 
+@pytest.mark.also_on("sf0.1")
 def test_learn_line_classifier(spark, data):
     audits = {line_id: (audit["ground_truth"], audit["audited_at"]) for line_id, audit in data.audits.items()}
     usable = [line["line_id"] for line in data.embedded_orders if brute.usable(line["embedding_output"])]
@@ -41,13 +45,15 @@ def test_learn_line_classifier(spark, data):
     check_classifier(learning.learn_line_classifier(spark, data.folder), labels, "line_id")
 
 
+@pytest.mark.also_on("sf0.01")
 def test_learn_text_embedder(spark, data):
     calls = brute.grouped(data.embedding_replies, "input_text")
     rows = rows_of(learning.learn_text_embedder(spark, data.folder))
     assert sorted(row["input_text"] for row in rows) == sorted(calls)
     for row in rows:
         assert brute.usable(row["predicted"]) and any(row["predicted"])
-        answers = [call for call in calls[row["input_text"]] if brute.usable(call["embedding"]) and any(call["embedding"])]
+        usable = (call for call in calls[row["input_text"]] if brute.usable(call["embedding"]))
+        answers = [call for call in usable if any(call["embedding"])]
         first = min(answers, key=lambda call: (call["called_at"], call["call_id"]), default=None)
         if first is None:
             assert (row["role"], row["cosine"]) == ("unanswered", None)
@@ -60,11 +66,6 @@ def test_learn_text_embedder(spark, data):
         assert np.mean([row["cosine"] for row in by_role["test"]]) >= 0.85
 
 
-@pytest.mark.parametrize("check", [test_learn_vendor_judge, test_learn_line_classifier])
-def test_held_out_accuracy_given_enough_labels(spark, dataset, check):
-    check(spark, dataset("sf0.1"))
-
-
 @pytest.mark.parametrize(
     "job, outputs",
     [

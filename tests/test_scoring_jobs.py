@@ -1,6 +1,9 @@
+"""The scoring, model and threshold jobs against plain NumPy."""
+
 import math
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from oddspend.plans import corrections, scoring, thresholds, vendor_models
@@ -19,6 +22,7 @@ def compared_fits(data):
     return {vendor: fit for vendor, fit in data.fits.items() if len(fit.errors) > 1}
 
 
+@pytest.mark.also_on("empty", "sf0.01")
 def test_score_orders(spark, data):
     assert_same(unsigned(rows_of(scoring.score_orders(spark, data.folder))), unsigned(data.scored))
 

@@ -1,4 +1,7 @@
+"""The similarity jobs against a search of all lines."""
+
 import numpy as np
+import pytest
 from pytest import approx
 
 from oddspend.plans import similarity
@@ -23,6 +26,7 @@ def test_nearest_normal_purchase(spark, data):
     assert_same(similarity.nearest_normal_purchase(spark, data.folder), expected)
 
 
+@pytest.mark.also_on("sf0.01")
 def test_find_similar_purchases(spark, data):
     lines = [line for lines in data.usable_by_vendor.values() for line in lines]
     vectors, vendors = matrix(lines), np.array([line["vendor_name"] for line in lines], dtype=object)
