@@ -49,7 +49,7 @@ def job_options(job: Callable, texts: dict[str, str]) -> dict:
     """Keyword arguments for a job. Numbers and lists are written as JSON, and all else is taken as text."""
     defaults = _defaults(job)
     if unknown := sorted(texts.keys() - defaults.keys()):
-        raise ValueError(f"{job.__name__} has no option {', '.join(unknown)}; it takes: {', '.join(defaults) or 'none'}")
+        raise ValueError(f"{job.__name__} has no option {unknown[0]}; it takes: {', '.join(defaults) or 'none'}")
     return {name: text if isinstance(defaults[name], str | None) else json.loads(text) for name, text in texts.items()}
 
 

@@ -63,10 +63,11 @@ def render_prompt(template: str, products: Column | str = "products") -> Column:
 
 def chat_request(settings: JudgeSettings, prompt: Column) -> Column:
     """The JSON body of a chat-completion call, on one line. Null without a prompt."""
-    body = F.struct(
-        F.lit(settings.model_name).alias("model"),
-        F.array(F.struct(F.lit("user").alias("role"), prompt.alias("content"))).alias("messages"),
-        F.parse_json(F.lit(settings.response_format)).alias("response_format"),
-        F.lit(settings.max_tokens).alias("max_tokens"),
-    )
-    return F.when(prompt.isNotNull(), F.to_json(body))
+    fixed = {
+        "model": settings.model_name,
+        "response_format": json.loads(settings.response_format),
+        "max_tokens": settings.max_tokens,
+    }
+    opening = json.dumps(fixed).removesuffix("}") + ', "messages": '
+    messages = F.to_json(F.array(F.struct(F.lit("user").alias("role"), prompt.alias("content"))))
+    return F.when(prompt.isNotNull(), F.concat(F.lit(opening), messages, F.lit("}")))

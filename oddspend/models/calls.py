@@ -19,7 +19,7 @@ def call_model(
 ) -> Column:
     """A struct of the model's `result` for each text, or the `error` that it raised on that text.
 
-    A batch that fails is tried again text by text, so a failure stays in its own row. Null texts are not sent.
+    A batch that fails is tried again in halves, so a failure stays in its own row. Null texts are not sent.
     """
     schema = StructType.fromDDL(f"result {result_type}, error string")
     outcome_type = to_arrow_type(schema)
@@ -33,7 +33,8 @@ def call_model(
         except Exception as failure:
             if len(texts) == 1:
                 return [{"error": f"{type(failure).__name__}: {failure}"}]
-            return [outcome for single in texts for outcome in attempt(model, [single])]
+        middle = len(texts) // 2
+        return attempt(model, texts[:middle]) + attempt(model, texts[middle:])
 
     @F.arrow_udf(schema)
     def call(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -15,7 +15,7 @@ from oddspend.sources.schemas import VECTOR
 from oddspend.sources.scratch import checkpoint
 
 # Words are hashed to this many features, so the judge has one size whatever the vocabulary.
-_WORD_FEATURES = 1 << 16
+_WORD_FEATURES = 1 << 14
 
 # The weight of the ridge penalty against the summed loss of all examples.
 _PENALTY = 0.3
@@ -92,7 +92,7 @@ def _fit(labelled: DataFrame, width: int) -> LogisticRegressionModel:
     blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
     blanks = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("int"))
     regression = LogisticRegression(
-        labelCol="ground_truth", regParam=_PENALTY / (examples.count() + 2), standardization=False, maxIter=30, tol=1e-4
+        labelCol="ground_truth", regParam=_PENALTY / (examples.count() + 2), standardization=False, maxIter=20, tol=1e-4
     )
     return regression.fit(examples.union(blanks))
 

@@ -61,7 +61,7 @@ class ModelEmbedder:
         outcome = call_model("input_text", self.load_model, "array<double>", self.batch_size, self.concurrency)
         calls = (
             self._open_texts(lines)
-            .repartition(self.tasks or lines.sparkSession.sparkContext.defaultParallelism, "input_text")
+            .repartition(self.tasks or lines.sparkSession.sparkContext.defaultParallelism)
             .withColumn("outcome", outcome)
             .select(
                 F.xxhash64("input_text", F.current_timestamp()).alias("call_id"),
@@ -92,7 +92,7 @@ class HashingEmbedder:
     def embed(self, lines: DataFrame) -> DataFrame:
         dimensions = self.dimensions
 
-        # Spark interprets its array functions element by element; Arrow's kernels take a batch at a time.
+        # Spark interprets its array functions element by element, which makes this about ten times slower in SQL.
         @F.arrow_udf("array<double>")
         def hashed(texts: pa.Array) -> pa.Array:
             return hash_texts(texts, dimensions)
@@ -109,7 +109,9 @@ def hash_texts(texts: pa.Array, dimensions: int) -> pa.Array:
     tokens = pc.dictionary_encode(pc.list_flatten(pieces))
     words = tokens.dictionary.to_pylist()
     digests = np.array([int(hashlib.md5(word.encode()).hexdigest()[:7], 16) for word in words], dtype=int)
-    places, signs = (digests >> 4) % dimensions, (1.0 - 2 * (digests % 2)) * [bool(word) for word in words]
-    which, vectors = tokens.indices.to_numpy(), np.zeros((len(pieces), dimensions))
+    places = (digests >> 4) % dimensions
+    signs = (1.0 - 2 * (digests % 2)) * [bool(word) for word in words]
+    which = tokens.indices.to_numpy()
+    vectors = np.zeros((len(pieces), dimensions))
     np.add.at(vectors, (pc.list_parent_indices(pieces).to_numpy(), places[which]), signs[which])
     return scatter(vectors, np.asarray(texts.is_valid()), pa.list_(pa.float64()))

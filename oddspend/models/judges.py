@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.prompts import JudgeSettings, chat_request, render_prompt
@@ -28,6 +28,11 @@ class Judge(Protocol):
         """The same stored rows with the raw `response` to their `products`, or the `error` that prevented one."""
 
 
+def signature(judge: Judge) -> dict[str, Column]:
+    """The columns that record which judge a row came from."""
+    return {"model_name": F.lit(judge.name).cast("string"), "model_version": F.lit(judge.version)}
+
+
 def successful_calls(log: DataFrame, version: str | None = None) -> DataFrame:
     """The calls in a judge_replies log that did not fail: those of one version, or of all."""
     calls = log.where(F.isnull("error")).drop("error")
@@ -136,7 +141,8 @@ class SoleSupplierJudge:
             .groupBy("_list")
             .agg(F.sort_array(F.collect_set("product")).alias("_named"))
         )
-        found, has_products = F.isnotnull("_named"), F.array_size("products") > 0
+        found = F.isnotnull("_named")
+        has_products = F.array_size("products") > 0
         reason = F.when(found, "No other vendor supplies these.").otherwise("Others supply all of these too.")
         return keyed.join(objections, "_list", "left").select(
             *lists.columns,

@@ -55,7 +55,8 @@ class WordVectorEmbedder:
         """As `embed`, for stored rows whose texts are all different and not null."""
         width = self.dimensions
         fitted = self.table.where("is_common").orderBy("word").limit(COMMON_WORDS).toArrow()
-        common, weights = fitted["word"].combine_chunks(), to_matrix(fitted["vector"], width)
+        common = fitted["word"].combine_chunks()
+        weights = to_matrix(fitted["vector"], width)
 
         @F.arrow_udf("array<double>")
         def add_up(words: pa.Array, rare_vectors: pa.Array) -> pa.Array:

@@ -1,7 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays, for the code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Rows made one by one may each hold a whole matrix, so their batches are short.
-_ROWS_PER_BATCH = 256
+# Rows made one by one may each hold a whole matrix, so their batches are limited by size.
+_BATCH_BYTES = 4 << 20
 
 
 def extended_schema(rows: DataFrame, keep: Sequence[str], added: str) -> StructType:
@@ -46,11 +45,25 @@ def scatter(values: np.ndarray, present: np.ndarray, kind: pa.DataType) -> pa.Ar
 
 
 def to_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows of plain values and NumPy arrays as record batches. The arrays of one column have one shape."""
-
-    def column(values: Sequence, kind: pa.DataType) -> pa.Array:
-        return to_column(np.array(values)).cast(kind) if pa.types.is_list(kind) else pa.array(values, kind)
-
-    rows = iter(rows)
-    while some := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(map(column, zip(*some), schema.types)), schema)
+    """Rows of plain values and NumPy arrays as record batches."""
+
+    def batch(some_rows: list[Sequence]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(_column_of, zip(*some_rows), schema.types)), schema)
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(value.nbytes for value in row if isinstance(value, np.ndarray))
+        if size >= _BATCH_BYTES:
+            yield batch(held)
+            held, size = [], 0
+    if held:
+        yield batch(held)
+
+
+def _column_of(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """A column of plain values, or of arrays that may differ in length."""
+    if not pa.types.is_list(kind):
+        return pa.array(values, kind)
+    offsets = pa.array(np.cumsum([0, *map(len, values)]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, to_column(np.concatenate(values))).cast(kind)

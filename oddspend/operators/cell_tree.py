@@ -43,7 +43,9 @@ class CellTree:
         line_count, self._dimensions = lines.count(), dimensions
         leaves = max(line_count / LEAF_SIZE, 1)
         depth = math.ceil(math.log(leaves, FAN_OUT))
-        self.lines, self.cell_count, self._levels = _at_root(lines), 1, []
+        self.lines = _at_root(lines)
+        self.cell_count = 1
+        self._levels = []
         for number in range(1, depth + 1):
             children = checkpoint(self._split_cells(_DRAWS_PER_CHILD * leaves ** (number / depth) / line_count))
             (child_count,) = children.agg(total(F.size("centres"))).first()
@@ -70,7 +72,8 @@ class CellTree:
 
         def split(drawn: pa.Table) -> pa.Table:
             drawn = drawn.sort_by("line_id")
-            vectors, groups = to_matrix(drawn["vector"], width), drawn["owner"].to_numpy()
+            vectors = to_matrix(drawn["vector"], width)
+            groups = drawn["owner"].to_numpy()
             count = max(1, len(vectors) // _DRAWS_PER_CHILD)
             centres, labels = fit_centres(vectors, np.ones(len(vectors)), count, passes=8)
             owners = np.array([_sole_owner(groups[labels == child]) for child in range(len(centres))])
@@ -102,10 +105,10 @@ class CellTree:
                 gaps[members["owner"].to_numpy()[:, None] == owners.to_numpy()] = np.inf
             return gaps
 
-        def step(batch: pa.RecordBatch, entries: pa.Table, positions: pa.Array) -> pa.RecordBatch:
-            batch, steps = batch.append_column("position", positions.fill_null(-1)).sort_by("position"), []
-            for start, stop in pairwise(group_edges(batch["position"])):
-                gaps = gaps_to_children(batch[start:stop], entries, batch["position"][start].as_py())
+        def step(batch: pa.RecordBatch, entries: pa.Table, positions: np.ndarray) -> pa.RecordBatch:
+            steps = []
+            for start, stop in pairwise(group_edges(positions)):
+                gaps = gaps_to_children(batch[start:stop], entries, positions[start])
                 nearest = gaps.argmin(axis=1, keepdims=True) if count == 1 else gaps.argsort(axis=1)[:, :count]
                 members = np.arange(start, stop).repeat(nearest.shape[1])
                 steps.append((members, nearest.ravel(), np.take_along_axis(gaps, nearest, axis=1).ravel()))

@@ -25,7 +25,8 @@ def cluster(lines: DataFrame, clusters: int, detector: Detector = BY_VENDOR) ->
     Clusters are numbered from 1 by their smallest line_id, and there are fewer only if there are fewer
     different vectors. Every pass runs over all lines and shuffles one row per task and cluster.
     """
-    vector, centres = detector.vector, _first_centres(lines, clusters, detector)
+    vector = detector.vector
+    centres = _first_centres(lines, clusters, detector)
     if not len(centres):
         return lines.withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
 

@@ -47,7 +47,8 @@ def final_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(lines: DataFrame, changes: DataFrame, embedder: Embedder) -> DataFrame:
     """Stored embedded lines after their `final_changes`. Only new and reworded lines go to the embedder."""
-    ids, change = KeyFilter(changes, ["line_id"]), F.col("_change")
+    ids = KeyFilter(changes, ["line_id"])
+    change = F.col("_change")
     # Wordings are compared as structs, in which null equals null.
     stored = ids.possible_matches(lines).withColumn("_wording", F.struct(*WORDING))
     changes = changes.withColumn("_wording", F.struct(*WORDING))

@@ -52,7 +52,8 @@ def shortlist(
 
 def fit_centres(vectors: np.ndarray, weights: np.ndarray, count: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
     """At most `count` centres by seeded k-means++ and Lloyd's algorithm, and the centre that each vector fed."""
-    centres, labels = _spread_out(vectors, weights, count), None
+    centres = _spread_out(vectors, weights, count)
+    labels = None
     for _ in range(passes):
         labels, previous = squared_distances(vectors, centres).argmin(axis=1), labels
         if np.array_equal(labels, previous):
@@ -66,7 +67,9 @@ def fit_centres(vectors: np.ndarray, weights: np.ndarray, count: int, passes: in
 
 def _spread_out(vectors: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """Draw different vectors, each with a chance that grows with its distance from those drawn before."""
-    random, drawn, gaps = np.random.default_rng(0), [weights.argmax()], np.full(len(vectors), np.inf)
+    random = np.random.default_rng(0)
+    drawn = [weights.argmax()]
+    gaps = np.full(len(vectors), np.inf)
     while len(drawn) < count:
         gaps = np.minimum(gaps, _squared_lengths(vectors - vectors[drawn[-1]]))
         if not gaps.any():

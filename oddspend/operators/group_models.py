@@ -79,8 +79,9 @@ def apply_models(
     Pass the `shards` of the lines' source if the lines themselves are costly to compute twice.
     """
 
-    def compare(vectors: np.ndarray, model: pca.Model, thresholds: np.ndarray) -> tuple:
-        return model.project(vectors)[1], thresholds
+    def compare(vectors: np.ndarray, model: pca.Model, threshold: float) -> tuple:
+        _, errors = model.project(vectors)
+        return errors, np.full(len(errors), threshold)
 
     measured = annotate_with_models(
         lines.withColumn("has_vector", is_usable(detector.vector, detector.dimensions)),
@@ -102,13 +103,16 @@ def score_new_lines(lines: DataFrame, models: DataFrame, embedder: Embedder) ->
     """
     wordings = checkpoint(lines.select(WORDING).dropna().distinct())
     needed = KeyFilter(wordings, ["vendor_name"]).possible_matches(models)
-    detector, shards = Detector(dimensions=embedder.dimensions), Shards(wordings, ["vendor_name"])
+    detector = Detector(dimensions=embedder.dimensions)
+    shards = Shards(wordings, ["vendor_name"])
     scored = apply_models(embed(wordings, embedder), needed, WORDING, detector, shards)
     return salted_join(lines, scored, WORDING, "left").fillna({"status": "no_vector", "is_anomaly": False})
 
 
 def _calibrate_oversized(groups: VectorGroups) -> DataFrame:
-    detector, group, models = groups.detector, groups.detector.group, checkpoint(groups.fit_oversized())
+    detector = groups.detector
+    group = groups.detector.group
+    models = checkpoint(groups.fit_oversized())
 
     def errors_of(vectors: np.ndarray, model: pca.Model) -> tuple:
         return model.project(vectors)[1:]

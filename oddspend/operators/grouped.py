@@ -18,8 +18,9 @@ from oddspend.session import can_broadcast
 
 Batches = Iterator[pa.RecordBatch]
 
-# Takes a batch of rows, some lookup entries, and each row's position among those entries (null if it has none).
-LookupWork = Callable[[pa.RecordBatch, pa.Table, pa.Array], pa.RecordBatch]
+# Takes a batch of rows, some lookup entries, and each row's position among those entries, or -1 if it has none.
+# The rows come in the order of those positions.
+LookupWork = Callable[[pa.RecordBatch, pa.Table, np.ndarray], pa.RecordBatch]
 
 
 def gather(rows: DataFrame, key: str, *salt: Column | str) -> DataFrame:
@@ -27,7 +28,7 @@ def gather(rows: DataFrame, key: str, *salt: Column | str) -> DataFrame:
     return rows.repartition(key, *salt).sortWithinPartitions(key)
 
 
-def group_edges(keys: pa.Array) -> np.ndarray:
+def group_edges(keys: pa.Array | np.ndarray) -> np.ndarray:
     """The bounds of the runs of equal, non-null keys: run i spans `edges[i]:edges[i + 1]`."""
     changes = np.flatnonzero(pc.not_equal(keys[1:], keys[:-1])) + 1
     return np.concatenate([[0], changes, [len(keys)]])
@@ -57,7 +58,9 @@ def map_with_lookup(
     (key,) = shards.keys
 
     def match(batch: pa.RecordBatch, entries: pa.Table) -> pa.RecordBatch:
-        return work(batch, entries, pc.index_in(batch[key], entries[key]))
+        positions = pc.index_in(batch[key], entries[key]).fill_null(-1).to_numpy()
+        order = positions.argsort(kind="stable")
+        return work(batch.take(order), entries, positions[order])
 
     if can_broadcast(rows.sparkSession, lookup_bytes):
         shared = rows.sparkSession.sparkContext.broadcast(lookup.toArrow().combine_chunks())

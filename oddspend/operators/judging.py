@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.metrics import total
 from oddspend.functions.replies import read_reply
-from oddspend.models.judges import Judge
+from oddspend.models.judges import Judge, signature
 from oddspend.operators.batching import pack_products
 from oddspend.operators.shards import salted_join
 from oddspend.sources.schemas import require_columns
@@ -44,8 +44,7 @@ def flagged_vendor_batches(scored: DataFrame, max_length: int, group: str = "ven
 def ask(lists: DataFrame, judge: Judge) -> DataFrame:
     """Add the judge's raw `response` or its `error`, and its name and version. Save this before parsing it."""
     require_columns(lists, "vendor string, products array<string>", "the judge")
-    signature = {"model_name": F.lit(judge.name).cast("string"), "model_version": F.lit(judge.version)}
-    return judge.answer(lists).withColumns(signature)
+    return judge.answer(lists).withColumns(signature(judge))
 
 
 def with_verdicts(replies: DataFrame) -> DataFrame:

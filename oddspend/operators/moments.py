@@ -42,7 +42,8 @@ def aggregate_moments(lines: DataFrame, detector: Detector, describe: Describe,
 
 def vectors_by_group(batch: pa.RecordBatch, detector: Detector) -> Iterator[tuple]:
     """The key and the matrix of vectors of each run of usable lines."""
-    keys, vectors = batch[detector.group], to_matrix(batch[detector.vector], detector.dimensions)
+    keys = batch[detector.group]
+    vectors = to_matrix(batch[detector.vector], detector.dimensions)
     for start, stop in pairwise(group_edges(keys).tolist()):
         yield keys[start].as_py(), vectors[start:stop]
 
@@ -50,7 +51,8 @@ def vectors_by_group(batch: pa.RecordBatch, detector: Detector) -> Iterator[tupl
 def _combine(rows: DataFrame, detector: Detector, read: Callable, describe: Describe, schema: str) -> DataFrame:
     """Within each task, merge the moments that `read` finds in its batches, and describe the results."""
     result = extended_schema(rows, [detector.group], schema)
-    fields, capacity = arrow_schema(result), groups_per_task(rows.sparkSession, detector)
+    fields = arrow_schema(result)
+    capacity = groups_per_task(rows.sparkSession, detector)
 
     def run(batches: Batches) -> Batches:
         parts = (part for batch in batches for part in read(batch, detector))
@@ -77,6 +79,8 @@ def _from_vectors(batch: pa.RecordBatch, detector: Detector) -> Parts:
 
 def _from_moments(batch: pa.RecordBatch, detector: Detector) -> Parts:
     width = detector.dimensions
-    means, deviations = to_matrix(batch["means"], width), to_matrix(batch["deviations"], width)
-    moments = map(pca.Moments, batch["size"].to_pylist(), means, deviations, to_matrix(batch["factor"], width, width))
+    means = to_matrix(batch["means"], width)
+    deviations = to_matrix(batch["deviations"], width)
+    factors = (to_matrix(factor.values, width) for factor in batch["factor"])
+    moments = map(pca.Moments, batch["size"].to_pylist(), means, deviations, factors)
     return zip(batch[detector.group].to_pylist(), moments)

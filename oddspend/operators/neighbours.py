@@ -62,25 +62,32 @@ def _nearest_normal_in_tasks(usable: DataFrame, detector: Detector) -> DataFrame
     own = ["line_id", detector.group, "psg_description"]
 
     def search(batch: pa.RecordBatch) -> pa.RecordBatch:
-        vectors, ids = to_matrix(batch[detector.vector], detector.dimensions), batch["line_id"].to_numpy()
-        neighbours, distances = np.full(len(ids), -1), np.zeros(len(ids))
+        vectors = to_matrix(batch[detector.vector], detector.dimensions)
+        ids = batch["line_id"].to_numpy()
+        neighbours = np.full(len(ids), -1)
+        distances = np.zeros(len(ids))
         for start, stop in pairwise(group_edges(batch[detector.group])):
             _, flags = detector.flag(vectors[start:stop])
-            odd, normal = start + np.flatnonzero(flags), start + np.flatnonzero(~flags)
+            odd = start + np.flatnonzero(flags)
+            normal = start + np.flatnonzero(~flags)
             if len(odd):
                 probe, near, distance = _tied_for_nearest(vectors[odd], vectors[normal], ids[normal])
                 winners = np.lexsort((ids[normal][near], probe))[probe.searchsorted(np.arange(len(odd)))]
-                neighbours[odd], distances[odd] = normal[near[winners]], distance[winners]
+                neighbours[odd] = normal[near[winners]]
+                distances[odd] = distance[winners]
         rows = np.flatnonzero(neighbours >= 0)
         return _with_neighbours(batch.select(own).take(rows), batch, neighbours[rows], distances[rows])
 
-    rows, schema = gather(usable, detector.group), extended_schema(usable, own, _NEIGHBOUR_SCHEMA)
+    rows = gather(usable, detector.group)
+    schema = extended_schema(usable, own, _NEIGHBOUR_SCHEMA)
     return rows.mapInArrow(lambda batches: map(search, whole_groups(batches, detector.group)), schema)
 
 
 def _nearest_normal_in_tiles(lines: DataFrame, detector: Detector) -> DataFrame:
     """Large groups repeat their vectors a lot, so each different vector is searched, or searched for, once."""
-    group, vector, keys = detector.group, detector.vector, [detector.group, "identity"]
+    group = detector.group
+    vector = detector.vector
+    keys = [detector.group, "identity"]
     scored = score(lines, detector, ["line_id", "psg_description", vector]).where(F.col("status") == "scored")
     scored = scored.withColumn("identity", fingerprint(vector))
     flagged = checkpoint(scored.where("is_anomaly").select("line_id", *keys, "psg_description", vector))

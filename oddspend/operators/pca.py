@@ -29,7 +29,7 @@ class Moments(NamedTuple):
 
 
 class Model(NamedTuple):
-    """A group's scaler and leading principal components. With a leading axis, one model for each vector."""
+    """A group's scaler and leading principal components."""
 
     means: np.ndarray
     deviations: np.ndarray
@@ -42,8 +42,8 @@ class Model(NamedTuple):
         `einsum` treats every row alike, which a BLAS product does not, so equal vectors get equal results.
         """
         scores = z_scores(vectors, self.means, self.deviations)
-        coordinates = np.einsum("...d,...kd->...k", scores, self.components)
-        scores -= np.einsum("...k,...kd->...d", coordinates, self.components)
+        coordinates = np.einsum("nd,kd->nk", scores, self.components)
+        scores -= np.einsum("nk,kd->nd", coordinates, self.components)
         return coordinates, snapped(np.einsum("nd,nd->n", scores, scores) / scores.shape[1])
 
 
@@ -60,7 +60,9 @@ def moments_of(vectors: np.ndarray) -> Moments:
 def merge_moments(left: Moments, right: Moments) -> Moments:
     """The moments of both parts' vectors together: the spread within each plus that between them."""
     size = left.size + right.size
-    left_share, right_share, gap = left.size / size, right.size / size, right.means - left.means
+    left_share = left.size / size
+    right_share = right.size / size
+    gap = right.means - left.means
     spread = np.vstack(
         [
             left.factor * (left.deviations * np.sqrt(left_share)),
@@ -73,7 +75,9 @@ def merge_moments(left: Moments, right: Moments) -> Moments:
 
 
 def compact(moments: Moments) -> Moments:
-    """The same moments with a square factor, whose size no longer depends on the number of vectors."""
+    """The same moments with a factor of no more rows than dimensions, however many vectors they describe."""
+    if len(moments.factor) <= len(moments.means):
+        return moments
     variances, axes = all_components(moments)
     return moments._replace(factor=np.sqrt(variances)[:, None] * axes * (moments.deviations > 0))
 
@@ -93,10 +97,12 @@ def exact_solver(factor: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray
     """Principal components by a full eigendecomposition. Those without variance come out as zeros."""
     values, vectors = np.linalg.eigh(_smaller_gram(factor))
     kept = min(count, np.count_nonzero(values >= TOLERANCE))
-    values, vectors = values[::-1][:kept], vectors.T[::-1][:kept]
+    values = values[::-1][:kept]
+    vectors = vectors.T[::-1][:kept]
     if len(factor) < factor.shape[1]:
         vectors = vectors @ factor / np.sqrt(values)[:, None]
-    variances, components = np.zeros(count), np.zeros((count, factor.shape[1]))
+    variances = np.zeros(count)
+    components = np.zeros((count, factor.shape[1]))
     variances[:kept], components[:kept] = values, vectors
     # Turning the largest loading positive keeps signs from depending on the order of the rows.
     leading = components[np.arange(count), np.abs(components).round(8).argmax(axis=1)]

@@ -37,7 +37,8 @@ def score(lines: DataFrame, detector: Detector = BY_VENDOR, keep: Sequence[str]
     keep = without_scores(lines, detector).columns if keep is None else keep
     detector = detector.spelled_as(keep)
     measured = measure_errors(lines, detector, keep, [detector.level, 1.0])
-    threshold, worst = F.col("quantiles")[0], F.col("quantiles")[1]
+    threshold = F.col("quantiles")[0]
+    worst = F.col("quantiles")[1]
     comparable = (F.col("fitted_lines") > 1) & F.lit(detector.dimensions > 1)
     status = F.when(F.isnull(ERROR), "bad_vector").when(comparable, "scored").otherwise("too_few")
     return measured.select(
@@ -65,7 +66,8 @@ def measure_errors(
     Both are null for a line without a usable vector; a group's only line has zeros. If quantile `levels`
     (0 to 1) are given, every line also gets its group's exact error `quantiles` and its `fitted_lines`.
     """
-    groups, keep = VectorGroups(lines, detector), list(dict.fromkeys([*keep, detector.group]))
+    groups = VectorGroups(lines, detector)
+    keep = list(dict.fromkeys([*keep, detector.group]))
     per_line = f"coordinates array<double>, {ERROR} double"
     per_group = "quantiles array<double>, fitted_lines bigint" if levels else ""
 
@@ -82,7 +84,8 @@ def measure_errors(
 
 def standardize(lines: DataFrame, keep: Sequence[str], detector: Detector = BY_VENDOR) -> DataFrame:
     """The usable lines with `z_scores` within their group, and the `squared_length` of those."""
-    groups, per_line = VectorGroups(lines, detector), "z_scores array<double>, squared_length double"
+    groups = VectorGroups(lines, detector)
+    per_line = "z_scores array<double>, squared_length double"
 
     def scale(vectors: np.ndarray, scaler: pca.Model | pca.Moments) -> tuple:
         scores = pca.snapped(pca.z_scores(vectors, scaler.means, scaler.deviations))
@@ -112,44 +115,10 @@ def anchored_coordinates(lines: DataFrame, detector: Detector = BY_VENDOR) -> Da
     return salted_join(placed, anchors, [group]).withColumns(turned).select(placed.columns)
 
 
-def trimmed_scores(lines: DataFrame, passes: int = 3, detector: Detector = BY_VENDOR) -> DataFrame:
-    """Score repeatedly, each time without the lines flagged so far, so that strong anomalies mask no others.
-
-    Gives the pass that flagged each scored line as `flagged_round` (null if none did), and the line's error
-    in its last pass. A group that fits one task goes through all its passes there, after a single shuffle.
-    """
-    groups, keep = VectorGroups(lines, detector), ["line_id", detector.group]
-
-    def all_passes(vectors: np.ndarray) -> tuple:
-        flagged_in, errors = np.zeros(len(vectors), dtype=int), np.zeros(len(vectors))
-        for number in range(1, passes + 1):
-            remaining = np.flatnonzero(flagged_in == 0)
-            errors[remaining], flags = detector.flag(vectors[remaining])
-            flagged_in[remaining[flags]] = number
-            if not flags.any():
-                break
-        return flagged_in, errors, len(vectors)
-
-    result = (
-        groups.annotate_whole(keep, all_passes, f"flagged_round int, {ERROR} double", "fitted_lines bigint")
-        .where(F.isnotnull(ERROR) & (F.col("fitted_lines") > 1))
-        .select(*keep, F.nullifzero("flagged_round").alias("flagged_round"), ERROR)
-    )
-    remaining = groups.oversized_lines()
-    for number in range(1, passes + 1) if groups.any_oversized else ():
-        is_last = number == passes
-        scored = score(remaining, detector, keep if is_last else [*keep, detector.vector])
-        scored = scratch_table(scored.where(F.isnotnull(ERROR)) if number == 1 else scored, "trimmed")
-        goes_on = F.col("group_flagged") & ~F.col("is_anomaly") & F.lit(not is_last)
-        flagged_in = F.when(F.col("is_anomaly"), number).alias("flagged_round")
-        settled = scored.where(~goes_on).select(*keep, flagged_in, F.zeroifnull(ERROR).alias(ERROR))
-        result, remaining = result.unionByName(settled), scored.where(goes_on)
-    return result
-
-
 def _with_quantiles(oversized: DataFrame, groups: VectorGroups, levels: Sequence[float]) -> DataFrame:
     """Give the measured lines of oversized groups their `quantiles` and `fitted_lines`."""
-    group, errors = groups.detector.group, scratch_table(oversized, "errors")
+    group = groups.detector.group
+    errors = scratch_table(oversized, "errors")
     limits = exact_quantiles(errors, [group], ERROR, levels).withColumnRenamed("count", "fitted_lines")
     # A group's limits are smaller than its model, so the models' size bounds theirs.
     if can_broadcast(errors.sparkSession, groups.shards.oversized_keys * groups.detector.model_bytes):

@@ -48,14 +48,14 @@ class Shards:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's shard number, which is 0 for keys that fit one task.
 
-        The salt is made of the row's ids and texts and of the partition it is in. So even identical rows spread
-        out, and a task that is run again after its executor was lost sends every row to the same shard.
+        Rows are dealt out by position, so that even identical ones spread. The local sort fixes the positions:
+        a task that is run again after its executor was lost sends every row to the same shard.
         """
         if not self.oversized_keys:
             return rows.withColumn(self.name, F.lit(0))
-        exact = [column for column, kind in rows.dtypes if kind in ("int", "bigint", "string")]
-        shard = F.pmod(F.hash(*exact, F.spark_partition_id()), "_shards")
-        return self._with_counts(rows).withColumn(self.name, shard).drop("_shards")
+        hashable = [column for column, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        ordered = self._with_counts(rows).sortWithinPartitions(F.xxhash64(*hashable))
+        return ordered.withColumn(self.name, F.pmod(F.hash(F.monotonically_increasing_id()), "_shards")).drop("_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every shard of its key."""
@@ -80,7 +80,8 @@ class Shards:
         If there are too many to list, the size limit doubles until there are not. Of N rows, no key that is
         left whole then has more than 2N / MAX_OVERSIZED_KEYS.
         """
-        sizes, max_rows = self._rows.groupBy(F.xxhash64(*self.keys).alias("_key")).count(), self._max_rows
+        sizes = self._rows.groupBy(F.xxhash64(*self.keys).alias("_key")).count()
+        max_rows = self._max_rows
         while True:
             shards = F.greatest(F.ceil(F.col("count") / max_rows), F.lit(_MIN_SHARDS)).cast("int")
             oversized = sizes.where(F.col("count") > max_rows).select("_key", shards.alias("_shards"))

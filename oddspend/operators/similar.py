@@ -51,7 +51,8 @@ def similar_lines(
         result = result.unionByName(done)
         if reach >= tree.cell_count:
             break
-        probes, reach = checkpoint(probes.join(done, "line_id", "left_anti")), reach * _WIDENING
+        probes = checkpoint(probes.join(done, "line_id", "left_anti"))
+        reach = reach * _WIDENING
     return result.select("line_id", "match_rank", "match_line_id", "distance")
 
 
@@ -98,7 +99,8 @@ def _best_matches(probes: pa.Table, lines: pa.Table, count: int, dimensions: int
     """Each probe's `count` nearest lines of other groups, among those that one task holds."""
     groups = pc.unique(probes["group"])
     own, other = (np.asarray(pc.index_in(side["group"], groups).fill_null(-1)) for side in (probes, lines))
-    vectors, ids = (to_matrix(side["vector"], dimensions) for side in (probes, lines)), np.asarray(lines["line_id"])
+    vectors = (to_matrix(side["vector"], dimensions) for side in (probes, lines))
+    ids = np.asarray(lines["line_id"])
     probe, near, distance = shortlist(*vectors, ids, count, barred=lambda span: own[span, None] == other)
     best = np.arange(len(probe)) - probe.searchsorted(probe) < count
     return pa.table(

@@ -6,7 +6,6 @@ together: tasks measure the lines they hold, the merged moments give its model,
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from oddspend.session import MAX_GROUP_ROWS, size_limit
 # From all the vectors of one group to one value, or one array of values, for each new column.
 GroupWork = Callable[[np.ndarray], Sequence]
 
-# From some vectors, a model for each, and the models' further columns, to an array for each new column.
+# From some vectors of one group, its model, and the model's further columns, to an array for each new column.
 ModelWork = Callable[..., Sequence[np.ndarray]]
 
 _USABLE = "_usable"
@@ -55,9 +54,11 @@ class VectorGroups:
 
     @property
     def any_oversized(self) -> bool:
+        """Whether some group is too large for one task."""
         return self.shards.oversized_keys > 0
 
     def oversized_lines(self) -> DataFrame:
+        """The lines of the groups that are too large for one task."""
         return self.shards.oversized(self.lines)
 
     def summarise(self, describe: Describe, schema: str) -> DataFrame:
@@ -67,7 +68,8 @@ class VectorGroups:
 
     def summarise_whole(self, work: GroupWork, schema: str) -> DataFrame:
         """As `summarise`, but only for the groups that fit one task, whose vectors `work` sees."""
-        detector, result = self.detector, extended_schema(self.lines, [self.detector.group], schema)
+        detector = self.detector
+        result = extended_schema(self.lines, [detector.group], schema)
         fields = arrow_schema(result)
 
         def run(batches: Batches) -> Batches:
@@ -83,28 +85,15 @@ class VectorGroups:
         It returns the `per_line` columns, with a value for each vector, followed by the `per_group` values.
         Lines without a usable vector get null for the former, but share in the latter.
         """
-        detector, added = self.detector, f"{per_line}, {per_group}" if per_group else per_line
-        fields, line_fields = arrow_schema(added), arrow_schema(per_line).names
-
-        def annotate(batch: pa.RecordBatch) -> pa.RecordBatch:
-            edges, usable = group_edges(batch[detector.group]), np.asarray(batch[_USABLE])
-            vectors = to_matrix(batch[detector.vector].filter(usable), detector.dimensions)
-            cuts = np.flatnonzero(usable).searchsorted(edges)
-            results = [work(vectors[start:stop]) for start, stop in pairwise(cuts.tolist()) if stop > start]
-            group_of_line = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-            annotated = batch.select(keep)
-            for position, field in enumerate(fields):
-                values = [result[position] for result in results]
-                if field.name in line_fields:
-                    column = scatter(np.concatenate(values or [[]]), usable, field.type)
-                else:
-                    column = scatter(np.array(values), np.diff(cuts) > 0, field.type).take(group_of_line)
-                annotated = annotated.append_column(field, column)
-            return annotated
-
-        rows = gather(self.shards.whole(_marked(self.lines, keep, detector)), detector.group)
-        schema = extended_schema(rows, keep, added)
-        return rows.mapInArrow(lambda batches: map(annotate, whole_groups(batches, detector.group)), schema)
+        group = self.detector.group
+        annotator = _Annotator(self.lines, self.detector, keep, per_line, per_group)
+
+        def run(batches: Batches) -> Batches:
+            for batch in whole_groups(batches, group):
+                usable = np.asarray(batch[_USABLE])
+                yield annotator.annotate(batch, group_edges(batch[group]), usable, lambda _, vectors: work(vectors))
+
+        return gather(self.shards.whole(annotator.inputs(self.lines)), group).mapInArrow(run, annotator.schema)
 
     def fit_oversized(self) -> DataFrame:
         """The key and model of each oversized group with a usable vector."""
@@ -134,28 +123,57 @@ def annotate_with_models(
 
     The new columns are null for a line that lacks a usable vector or a model.
     """
-    detector, fields = models.detector, arrow_schema(per_line)
+    detector = models.detector
+    annotator = _Annotator(lines, detector, keep, per_line)
     width, count = detector.dimensions, detector.components
     shapes = {"means": [width], "deviations": [width], "variances": [count], "components": [count, width]}
     further = [column for column in models.rows.columns if column not in (detector.group, *shapes)]
 
-    def annotate(batch: pa.RecordBatch, entries: pa.Table, positions: pa.Array) -> pa.RecordBatch:
-        ready = np.asarray(batch[_USABLE]) & np.asarray(positions.is_valid())
-        vectors, chosen = to_matrix(batch[detector.vector].filter(ready), width), np.asarray(positions.filter(ready))
-        # Lines that all share one model need no copy of it each.
-        copies = chosen[:1] if (chosen == chosen[:1]).all() else chosen
-        model = pca.Model(*(to_matrix(entries[part], *shape)[copies] for part, shape in shapes.items()))
-        results = work(vectors, model, *(np.asarray(entries[name])[chosen] for name in further))
-        annotated = batch.select(keep)
-        for field, values in zip(fields, results):
-            annotated = annotated.append_column(field, scatter(values, ready, field.type))
+    def run(batch: pa.RecordBatch, entries: pa.Table, positions: np.ndarray) -> pa.RecordBatch:
+        parts = [to_matrix(entries[name], *shape) for name, shape in shapes.items()]
+        extras = [np.asarray(entries[name]) for name in further]
+
+        def with_model(first_row: int, vectors: np.ndarray) -> Sequence:
+            entry = positions[first_row]
+            return work(vectors, pca.Model(*(part[entry] for part in parts)), *(extra[entry] for extra in extras))
+
+        ready = np.asarray(batch[_USABLE]) & (positions >= 0)
+        return annotator.annotate(batch, group_edges(positions), ready, with_model)
+
+    size = models.count * detector.model_bytes
+    return map_with_lookup(annotator.inputs(lines), models.rows, size, shards, run, annotator.schema)
+
+
+class _Annotator:
+    """Turns batches of lines into batches of their `keep` columns and new ones that are worked out by group."""
+
+    def __init__(self, lines: DataFrame, detector: Detector, keep: Sequence[str], per_line: str, per_group: str = ""):
+        added = f"{per_line}, {per_group}" if per_group else per_line
+        self.schema = extended_schema(lines, keep, added)
+        self._detector, self._keep = detector, keep
+        self._fields = arrow_schema(added)
+        self._per_line = arrow_schema(per_line).names
+
+    def inputs(self, lines: DataFrame) -> DataFrame:
+        """Only the columns that are needed, since Spark cannot prune through a Python operator."""
+        detector = self._detector
+        usable = is_usable(detector.vector, detector.dimensions).alias(_USABLE)
+        return lines.select(*dict.fromkeys([*self._keep, detector.group, detector.vector]), usable)
+
+    def annotate(self, batch: pa.RecordBatch, edges: np.ndarray, ready: np.ndarray, work: Callable) -> pa.RecordBatch:
+        """Call `work(first row, vectors)` for the `ready` lines of each group between `edges` that has any."""
+        vectors = to_matrix(batch[self._detector.vector].filter(ready), self._detector.dimensions)
+        cuts = np.flatnonzero(ready).searchsorted(edges)
+        has_result = np.diff(cuts) > 0
+        results = [work(edges[i], vectors[cuts[i] : cuts[i + 1]]) for i in np.flatnonzero(has_result)]
+
+        annotated = batch.select(self._keep)
+        group_of_line = np.arange(len(has_result)).repeat(np.diff(edges))
+        for position, field in enumerate(self._fields):
+            values = [result[position] for result in results]
+            if field.name in self._per_line:
+                column = scatter(np.concatenate(values or [[]]), ready, field.type)
+            else:
+                column = scatter(np.array(values), has_result, field.type).take(group_of_line)
+            annotated = annotated.append_column(field, column)
         return annotated
-
-    size, schema = models.count * detector.model_bytes, extended_schema(lines, keep, per_line)
-    return map_with_lookup(_marked(lines, keep, detector), models.rows, size, shards, annotate, schema)
-
-
-def _marked(lines: DataFrame, keep: Sequence[str], detector: Detector) -> DataFrame:
-    """Only the columns that are needed, since Spark cannot prune through a Python operator."""
-    usable = is_usable(detector.vector, detector.dimensions).alias(_USABLE)
-    return lines.select(*dict.fromkeys([*keep, detector.group, detector.vector]), usable)

@@ -51,7 +51,8 @@ def create_embedding_inputs(
     The set-up runs twice, as it would when a scheduler retries it: the second run finds the table and the
     column in place and changes nothing.
     """
-    orders, texts = input_table(spark, data_dir, "purchase_orders", source), output_table(spark, target, "texts")
+    orders = input_table(spark, data_dir, "purchase_orders", source)
+    texts = output_table(spark, target, "texts")
     prepare_embedding_table(orders, texts)
     return prepare_embedding_table(orders, texts).select("line_id", "vendor_name", "psg_description", TEXT, VECTOR)
 

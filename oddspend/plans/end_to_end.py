@@ -93,7 +93,8 @@ def detect_anomalies_live_models(
     run's tables, so later runs into the same `output` pay only for new texts. The endpoint comes from the
     session's settings unless it is given.
     """
-    endpoint, output = endpoint or Endpoint.from_session(spark), output or scratch_path(spark, "run")
+    endpoint = endpoint or Endpoint.from_session(spark)
+    output = output or scratch_path(spark, "run")
     settings = load_judge_settings(spark, data_dir)
     if version not in settings:
         raise ValueError(f"judge_models has no version {version!r}")

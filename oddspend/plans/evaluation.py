@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.metrics import CELLS, confusion, is_labelled, metric, metric_fractions, outcome
 from oddspend.functions.replies import verdict
-from oddspend.models.judges import CURRENT_VERSION, Judge, LoggedJudge, successful_calls, vendor_replies
+from oddspend.models.judges import CURRENT_VERSION, Judge, LoggedJudge, signature, successful_calls, vendor_replies
 from oddspend.operators.judging import ask
 from oddspend.operators.ordering import latest, mark_best
 from oddspend.operators.scoring import score
 from oddspend.sources.dataset import input_table, load
 from oddspend.sources.schemas import CALL_ORDER, require_columns
+from oddspend.sources.scratch import checkpoint
 from oddspend.sources.tables import output_table
 
 
@@ -45,7 +46,7 @@ def evaluate_judge(
     version: str = CURRENT_VERSION,
     judge: Judge | None = None,
 ) -> DataFrame:
-    """Measure a judge as a binary classifier, and save the metrics with its name and version.
+    """Measure a judge as a binary classifier, and add the metrics to a history by judge name and version.
 
     One row. Cases without a verdict are counted as `unscored` and take no part in the metrics.
     """
@@ -56,11 +57,12 @@ def evaluate_judge(
             "precision_score": metric("precision"),
             "recall_score": metric("recall"),
             "f1_score": metric("f1"),
-            "model_name": F.lit(judge.name).cast("string"),
-            "model_version": F.lit(judge.version),
         }
     )
-    return output_table(spark, target, "metrics").replace(metrics).drop("model_name", "model_version")
+    metrics = checkpoint(metrics)
+    history = output_table(spark, target, "metrics")
+    history.append(metrics.withColumns({**signature(judge), "evaluated_at": F.current_timestamp()}))
+    return metrics
 
 
 def compare_judge_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,8 @@ def evaluate_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = vendor_replies(load(spark, data_dir, "judge_replies"))
     verdicts = replies.select("vendor", verdict("response").alias("verdict"))
 
-    flagged, objected = F.col("group_flagged"), F.col("verdict").eqNullSafe(1)
+    flagged = F.col("group_flagged")
+    objected = F.col("verdict").eqNullSafe(1)
     methods = (
         F.struct(F.lit(method).alias("method"), *confusion(F.col("ground_truth"), prediction, F.col("cases")))
         for method, prediction in {"detector": flagged, "judge": objected, "hybrid": flagged & objected}.items()
@@ -141,7 +144,8 @@ def _bootstrap(counts: np.ndarray, resamples: int) -> list[dict]:
         if cases:
             drawn_hits, drawn_cases = metric_fractions(*draws.T)[name]
             values = drawn_hits[drawn_cases > 0] / drawn_cases[drawn_cases > 0]
-            estimate, (lower, upper) = hits / cases, np.quantile(values, [0.025, 0.975], method="inverted_cdf")
+            estimate = hits / cases
+            lower, upper = np.quantile(values, [0.025, 0.975], method="inverted_cdf")
         intervals.append({"metric": name, "estimate": estimate, "lower_bound": lower, "upper_bound": upper})
     return intervals
 

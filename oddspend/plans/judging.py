@@ -71,7 +71,8 @@ def judge_flagged_vendors(
     The flags are read from the `scored` table; without one, embedded_orders is scored and saved first.
     `output_vendor` is null if the judge did not answer, and the verdict is null unless its answer can be read.
     """
-    flags, raw = output_table(spark, scored, "scored"), output_table(spark, replies, "replies")
+    flags = output_table(spark, scored, "scored")
+    raw = output_table(spark, replies, "replies")
     if scored is None:
         score_table(input_table(spark, data_dir, "embedded_orders"), flags)
     judge_table(flags, raw, judge or LoggedJudge(load(spark, data_dir, "judge_replies"), version))
@@ -126,7 +127,8 @@ def resume_judging(
     first run answered it, 'resumed' if the restart did, and otherwise 'open'.
     """
     requests = _request_lists(load(spark, data_dir, "judge_requests"))
-    log, table = load(spark, data_dir, "judge_replies"), output_table(spark, replies, "replies")
+    log = load(spark, data_dir, "judge_replies")
+    table = output_table(spark, replies, "replies")
     before_stop = F.col("called_at") < F.lit(stopped_at).cast("timestamp")
     for state, calls in (("kept", log.where(before_stop)), ("resumed", log.where(~before_stop))):
         judge = LoggedJudge(calls, match_on="request_id", choose=first_success)
@@ -147,12 +149,13 @@ def upsert_vendor_verdicts(
     A vendor's `action` is 'inserted', 'updated' or 'kept'. A `target` that does not exist yet is first filled
     with the old version's verdicts.
     """
-    log, table = load(spark, data_dir, "judge_replies"), output_table(spark, target, "verdicts")
+    log = load(spark, data_dir, "judge_replies")
+    table = output_table(spark, target, "verdicts")
 
     def verdicts_of(version: str) -> DataFrame:
-        calls = successful_calls(log, version).withColumn("is_outlier", verdict("response"))
-        decided = calls.select("vendor", "model_version", *CALL_ORDER, "is_outlier").dropna()
-        return latest(decided, ["vendor"], CALL_ORDER).drop("called_at")
+        calls = successful_calls(log, version)
+        calls = calls.select("vendor", "model_version", *CALL_ORDER, verdict("response").alias("is_outlier"))
+        return latest(calls, ["vendor"], [F.isnotnull("is_outlier"), *CALL_ORDER]).drop("called_at").dropna()
 
     current = table.read_or_create(lambda: verdicts_of(old_version))
     return table.replace(upsert_verdicts(current, verdicts_of(new_version)))

@@ -7,6 +7,7 @@ from oddspend.functions.metrics import is_labelled, total
 from oddspend.functions.text import embedding_text, loose_name
 from oddspend.functions.times import utc_month
 from oddspend.functions.vectors import vector_problem
+from oddspend.operators.detector import BY_VENDOR
 from oddspend.operators.group_models import coverage
 from oddspend.operators.shards import salted_join
 from oddspend.sources.dataset import input_table, load
@@ -33,8 +34,8 @@ def quarantine_order_lines(
     lines = input_table(spark, data_dir, "embedded_orders", source).read()
     require_columns(lines, f"line_id bigint, vendor_name string, {VECTOR} array<double>", "the quarantine")
     problem = F.when(F.isnull("vendor_name"), "no_vendor").otherwise(vector_problem(VECTOR))
-    output_table(spark, clean, "clean").replace(lines.where(problem.isNull()))
-    set_aside = lines.withColumn("problem", problem).where(F.isnotnull("problem"))
+    output_table(spark, clean, "clean").replace(lines.where(BY_VENDOR.can_fit()))
+    set_aside = lines.where(~BY_VENDOR.can_fit()).withColumn("problem", problem)
     saved = output_table(spark, quarantine, "quarantine").replace(set_aside)
     return saved.select("line_id", "vendor_name", "problem", F.array_size(VECTOR).alias("vector_length"))
 
@@ -44,7 +45,8 @@ def validate_labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row for each problem of each case; a sound case has none.
     """
-    cases, truth = load(spark, data_dir, "labelled_vendors"), F.col("ground_truth")
+    cases = load(spark, data_dir, "labelled_vendors")
+    truth = F.col("ground_truth")
     repeats = (
         cases.groupBy("vendor")
         .agg(F.count("*").alias("cases"), (F.max(truth == 0) & F.max(truth == 1)).alias("disputed"))

@@ -111,7 +111,8 @@ def judge_version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.sort_array(F.filter("votes", lambda vote: vote.verdict.isNotNull())).alias("votes"))
         .count()
     )
-    change, requests = F.col("b.verdict") - F.col("a.verdict"), F.col("count")
+    change = F.col("b.verdict") - F.col("a.verdict")
+    requests = F.col("count")
     return (
         patterns.select("count", "votes", F.posexplode("votes").alias("position", "a"))
         .withColumn("b", F.explode(F.slice("votes", F.col("position") + 2, F.size("votes"))))

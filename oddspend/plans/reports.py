@@ -134,7 +134,8 @@ def hybrid_line_findings(spark: SparkSession, data_dir: str, scored: str | None
 
     columns = ["line_id", "vendor_name", "psg_description", "amount"]
     lines = _scored(spark, data_dir, scored, *columns).where("group_flagged")
-    is_flagged, is_named = F.col("is_anomaly"), F.col("is_named")
+    is_flagged = F.col("is_anomaly")
+    is_named = F.col("is_named")
     evidence = F.when(is_flagged & is_named, "both").when(is_flagged, "detector").when(is_named, "judge")
     return (
         shards.join(lines.select(*columns, is_flagged, item.alias("item")), named, "left")

@@ -13,7 +13,8 @@ from oddspend.operators import pca
 from oddspend.operators.detector import BY_VENDOR, Detector
 from oddspend.operators.group_models import coverage, fit_alert_models, score_new_lines
 from oddspend.operators.incremental import split_by_key
-from oddspend.operators.scoring import anchored_coordinates, score, trimmed_scores
+from oddspend.operators.scoring import anchored_coordinates, score
+from oddspend.operators.trimming import trimmed_scores
 from oddspend.plans.stages import score_table
 from oddspend.sources.dataset import input_table, load
 from oddspend.sources.schemas import ERROR, VECTOR

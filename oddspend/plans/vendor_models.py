@@ -64,7 +64,8 @@ def fit_vendor_models(spark: SparkSession, data_dir: str, target: str | None = N
     A component without variance is null in the report.
     """
     models = output_table(spark, target, "models").replace(fit_models(load(spark, data_dir, "embedded_orders")))
-    first, second = F.col("variances")[0], F.col("variances")[1]
+    first = F.col("variances")[0]
+    second = F.col("variances")[1]
     return models.withColumn("varying_dims", F.size(F.array_remove("deviations", 0.0))).select(
         "vendor_name",
         "line_count",

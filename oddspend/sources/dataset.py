@@ -3,15 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddspend.functions.prompts import JudgeSettings
+from oddspend.session import MAX_STREAM_BATCH_BYTES, size_limit
 from oddspend.sources.schemas import SCHEMAS
-from oddspend.sources.tables import Table, open_table
+from oddspend.sources.tables import FolderTable, Table, open_table
 
 MAX_JUDGE_VERSIONS = 1000
 
+# By default Spark ignores a file that turns up more than a week older than the newest one.
+_ANY_FILE_AGE = "36500d"
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+    return FolderTable(spark, _path(data_dir, name)).read(SCHEMAS[name])
+
+
+def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table as a stream with its declared schema. A backlog is taken in several batches."""
+    options = {"maxBytesPerTrigger": size_limit(spark, MAX_STREAM_BATCH_BYTES), "maxFileAge": _ANY_FILE_AGE}
+    return FolderTable(spark, _path(data_dir, name)).stream(SCHEMAS[name], **options)
 
 
 def input_table(spark: SparkSession, data_dir: str, name: str, instead: str | None = None) -> Table:

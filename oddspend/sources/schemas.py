@@ -51,7 +51,8 @@ def require_columns(rows: DataFrame, expected: str, stage: str) -> DataFrame:
     found = {name.lower(): kind for name, kind in rows.dtypes}
     problems = []
     for field in StructType.fromDDL(expected):
-        actual, wanted = found.get(field.name.lower()), field.dataType.simpleString()
+        actual = found.get(field.name.lower())
+        wanted = field.dataType.simpleString()
         if actual is None:
             problems.append(f"{field.name} ({wanted}) is missing")
         elif actual != wanted:

@@ -36,10 +36,6 @@ class Table(ABC):
     def read(self) -> DataFrame:
         """The current rows."""
 
-    @abstractmethod
-    def stream(self, schema: str, **options) -> DataFrame:
-        """The rows as a stream, for a table that only ever grows."""
-
     @abstractmethod
     def replace(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Replace rows and schema, note which run did it, and return the saved rows."""
@@ -88,12 +84,14 @@ class FolderTable(Table):
     def exists(self) -> bool:
         return bool(self._current_writes()) or self._is_plain_parquet()
 
-    def read(self) -> DataFrame:
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The current rows, with the declared `schema` or else that of the newest write."""
         paths = [f"{self.name}/{write.folder}" for write in self._current_writes()] or [self.name]
-        schema = self._written_schemas.get(paths[-1]) or self.spark.read.parquet(paths[-1]).schema
+        schema = schema or self._written_schemas.get(paths[-1]) or self.spark.read.parquet(paths[-1]).schema
         return self.spark.read.schema(schema).parquet(*paths)
 
     def stream(self, schema: str, **options) -> DataFrame:
+        """The rows as a stream, for a table that only ever grows."""
         parent, _, leaf = self.name.rpartition("/")
         # Spark streams from a single file only if it is named by a pattern.
         pattern = f"{self.name}/*" if self._current_writes() else f"{parent}/{{{leaf}}}"
@@ -149,9 +147,6 @@ class CatalogTable(Table):
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def stream(self, schema: str, **options) -> DataFrame:
-        return self.spark.readStream.options(**options).table(self.name).to(StructType.fromDDL(schema))
-
     def replace(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         suffix, run_id = uuid4().hex[:8], _checked(run_id)
         staged = f"{self.name}_next_{suffix}"

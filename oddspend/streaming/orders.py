@@ -11,7 +11,7 @@ from oddspend.operators.group_models import fit_alert_models, score_new_lines
 from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.ordering import earliest
 from oddspend.operators.shards import Shards
-from oddspend.sources.dataset import load
+from oddspend.sources.dataset import load, load_stream
 from oddspend.sources.schemas import ERROR, TEXT, VECTOR
 from oddspend.sources.scratch import checkpoint
 from oddspend.streaming.runner import KeyedTable, Stream, unseen_lines
@@ -24,14 +24,14 @@ def stream_embed_orders(
 
     A line that is delivered again is dropped before it reaches the embedder. Lines without a vector stay.
     """
-    stream = Stream(spark, data_dir, output)
+    stream = Stream(spark, output)
     embedded = stream.table("embedded")
     embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
 
     def handle(batch: DataFrame, _: int) -> None:
         embedded.append(embed(unseen_lines(batch, embedded), embedder))
 
-    stream.run(stream.source("purchase_orders"), handle, embedded)
+    stream.run(load_stream(spark, data_dir, "purchase_orders"), handle, embedded)
     return embedded.read().select("line_id", "loaded_at", TEXT, VECTOR)
 
 
@@ -43,7 +43,8 @@ def stream_anomaly_alerts(
     The models are fitted to embedded_orders and saved before the first line is read, and then stay fixed.
     Lines without a vector or a model raise nothing.
     """
-    stream, columns = Stream(spark, data_dir, output), ["line_id", "vendor_name", "psg_description", "loaded_at"]
+    stream = Stream(spark, output)
+    columns = ["line_id", "vendor_name", "psg_description", "loaded_at"]
     alerts = stream.table("alerts")
     models = stream.table("models").read_or_create(lambda: fit_alert_models(load(spark, data_dir, "embedded_orders")))
     embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
@@ -52,7 +53,7 @@ def stream_anomaly_alerts(
         scored = score_new_lines(unseen_lines(batch, alerts), models, embedder)
         alerts.append(scored.where("is_anomaly").select(*columns, ERROR, "threshold"))
 
-    stream.run(stream.source("purchase_orders").select(*columns), handle, alerts)
+    stream.run(load_stream(spark, data_dir, "purchase_orders").select(*columns), handle, alerts)
     return alerts.read().drop("loaded_at")
 
 
@@ -61,10 +62,10 @@ def stream_vendor_scalers(spark: SparkSession, data_dir: str, output: str | None
 
     The running moments are Spark's own aggregation state; the table gets the vendors that a batch changed.
     """
-    stream = Stream(spark, data_dir, output)
+    stream = Stream(spark, output)
     scalers = KeyedTable(stream.table("scalers"), ["vendor_name"])
     moments = (
-        stream.source("embedded_orders")
+        load_stream(spark, data_dir, "embedded_orders")
         .where(BY_VENDOR.can_fit())
         .select("vendor_name", F.posexplode(VECTOR).alias("dim", "value"))
         .groupBy("vendor_name", "dim")
@@ -87,13 +88,14 @@ def stream_new_products(spark: SparkSession, data_dir: str, output: str | None =
 
     Each comes with its earliest line, even if that arrives last, and with whether the vendor itself is new.
     """
-    stream = Stream(spark, data_dir, output)
-    pair, arrival = ["vendor_name", "psg_description"], ["first_loaded_at", "first_line_id"]
+    stream = Stream(spark, output)
+    pair = ["vendor_name", "psg_description"]
+    arrival = ["first_loaded_at", "first_line_id"]
     new_products = KeyedTable(stream.table("new_products"), pair, earliest, arrival)
     history = stream.table("known_products").read_or_create(
         lambda: load(spark, data_dir, "embedded_orders").select(*pair).distinct()
     )
-    lines = stream.source("purchase_orders").dropna(subset=pair)
+    lines = load_stream(spark, data_dir, "purchase_orders").dropna(subset=pair)
     lines = lines.select(*pair, F.col("line_id").alias("first_line_id"), F.col("loaded_at").alias("first_loaded_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

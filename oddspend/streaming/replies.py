@@ -9,6 +9,7 @@ from oddspend.models.judges import CURRENT_VERSION, successful_calls, vendor_rep
 from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.judging import with_verdicts
 from oddspend.operators.shards import salted_join
+from oddspend.sources.dataset import load_stream
 from oddspend.sources.scratch import checkpoint
 from oddspend.streaming.runner import KeyedTable, Stream, time_span
 
@@ -20,13 +21,13 @@ def stream_latest_verdicts(
 
     It is that of the vendor's latest successful call, so an older call that arrives late replaces nothing.
     """
-    stream = Stream(spark, data_dir, output)
+    stream = Stream(spark, output)
     verdicts = KeyedTable(stream.table("verdicts"), ["vendor"])
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         verdicts.upsert(with_verdicts(changed).drop("response"), batch_id)
 
-    stream.run(vendor_replies(stream.source("judge_replies"), version), handle, verdicts.table)
+    stream.run(vendor_replies(load_stream(spark, data_dir, "judge_replies"), version), handle, verdicts.table)
     return verdicts.read().select("vendor", "call_id", "called_at", "is_outlier", "reason", "outlier_item")
 
 
@@ -36,9 +37,10 @@ def stream_judge_health(spark: SparkSession, data_dir: str, output: str | None =
     Calls go into a narrow ledger, and the days that a batch touches are counted again from there. That way a
     call counts once however late it is delivered again.
     """
-    stream = Stream(spark, data_dir, output)
-    ledger, days = stream.table("calls"), KeyedTable(stream.table("daily_counts"), ["call_day", "model_version"])
-    calls = stream.source("judge_replies").select(
+    stream = Stream(spark, output)
+    ledger = stream.table("calls")
+    days = KeyedTable(stream.table("daily_counts"), ["call_day", "model_version"])
+    calls = load_stream(spark, data_dir, "judge_replies").select(
         "call_id",
         utc_day("called_at").alias("call_day"),
         "model_version",
@@ -65,10 +67,12 @@ def stream_overdue_requests(
     Either side may come first and arbitrarily late, which a watermarked join would not allow. So both go into
     a ledger, and the requests that a batch touches are settled again from the stretch of time around it.
     """
-    stream = Stream(spark, data_dir, output)
-    ledger, states = stream.table("events"), KeyedTable(stream.table("request_states"), ["request_id"])
-    submissions = stream.source("judge_requests").select("request_id", F.col("submitted_at").alias("at"), "vendor")
-    calls = successful_calls(stream.source("judge_replies"), CURRENT_VERSION)
+    stream = Stream(spark, output)
+    ledger = stream.table("events")
+    states = KeyedTable(stream.table("request_states"), ["request_id"])
+    submissions = load_stream(spark, data_dir, "judge_requests")
+    submissions = submissions.select("request_id", F.col("submitted_at").alias("at"), "vendor")
+    calls = successful_calls(load_stream(spark, data_dir, "judge_replies"), CURRENT_VERSION)
     calls = calls.select("request_id", F.col("called_at").alias("at"), "call_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -9,25 +9,19 @@ from pyspark.sql import functions as F
 from oddspend.functions.times import MICROS_PER_SECOND
 from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.ordering import Pick, latest
-from oddspend.session import MAX_STREAM_BATCH_BYTES, size_limit
-from oddspend.sources.dataset import input_table
-from oddspend.sources.schemas import SCHEMAS
 from oddspend.sources.scratch import checkpoint, scratch_path
 from oddspend.sources.tables import FolderTable, Table
 
+# The number of batches after which a `KeyedTable` is rewritten without its outdated rows.
 COMPACT_EVERY = 50
 
 
 class Stream:
     """One streaming job. Its tables and its record of progress live together in the `output` folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output: str | None):
-        self.spark, self.data_dir, self.output = spark, data_dir, output or scratch_path(spark, "stream")
-
-    def source(self, name: str) -> DataFrame:
-        """An input table as a stream with its declared schema. A backlog is taken in several batches."""
-        limit = size_limit(self.spark, MAX_STREAM_BATCH_BYTES)
-        return input_table(self.spark, self.data_dir, name).stream(SCHEMAS[name], maxBytesPerTrigger=limit)
+    def __init__(self, spark: SparkSession, output: str | None):
+        self.spark = spark
+        self.output = output or scratch_path(spark, "stream")
 
     def table(self, name: str) -> Table:
         """One of the job's own tables."""
@@ -78,7 +72,7 @@ class KeyedTable:
 def unseen_lines(batch: DataFrame, target: Table) -> DataFrame:
     """The batch's purchase lines that the target does not hold yet, each once.
 
-    A line that is delivered again keeps its loaded_at, so Parquet statistics rule out most of the target.
+    A line that is delivered again keeps its loaded_at, so only the batch's span of time is looked up.
     """
     lines = checkpoint(batch.distinct())
     if not target.exists():

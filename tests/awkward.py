@@ -179,7 +179,8 @@ def build_tables() -> dict[str, list[dict]]:
         if vendor is not None and product is not None:
             good = vector_of(vendor, product)
             answers = [good] * 5 + [[value + 0.01 for value in good], choose.choice(BAD_VECTORS), None]
-            calls += [(f"{vendor}_{product}", answer) for answer in choose.sample(answers, choose.choice([0, 1, 2, 3]))]
+            given = choose.sample(answers, choose.choice([0, 1, 2, 3]))
+            calls += [(f"{vendor}_{product}", answer) for answer in given]
     calls += [("zero only", [0.0] * 64), ("", vector_of("", "blank"))]
     embedding_replies = [
         {
@@ -193,9 +194,10 @@ def build_tables() -> dict[str, list[dict]]:
     ]
 
     changes = []
+    edits = [{}, {}, {"psg_description": "part 2"}, {"vendor_name": "Two Kinds"}, {"vendor_name": None}]
     changed = [row for row in embedded if row["vendor_name"] in (HOT, "Pair", "Lone", "Four Lines", "", None)]
     for row in choose.choices(changed, k=90) + changed[-30:] + orders[:6]:
-        edit = choose.choice([{}, {}, {"psg_description": "part 2"}, {"vendor_name": "Two Kinds"}, {"vendor_name": None}])
+        edit = choose.choice(edits)
         op = choose.choice(["insert", "update", "update", "delete"])
         body = {"line_id": row["line_id"], "order_id": 1} if op == "delete" else row | edit | {"amount": None}
         changes.append(body | {"change_id": len(changes), "op": op, "changed_at": instant()})
@@ -214,8 +216,9 @@ def build_tables() -> dict[str, list[dict]]:
     arrays = [[], [None], ["part 1", None, "part 1", "ukulele "], ODD_PRODUCTS, ["part 3", "part 7", "Ukulele"]]
     lists = [(None, text) for text in LIST_TEXTS] + [(array, text) for array in arrays for text in (None, '["x"]')]
     requests = [
-        {"request_id": i, "vendor": choose.choice(vendors), "submitted_at": instant(), "products": a, "products_text": t}
-        for i, (a, t) in enumerate(lists * 2)
+        {"request_id": request_id, "vendor": choose.choice(vendors), "submitted_at": instant()}
+        | {"products": array, "products_text": text}
+        for request_id, (array, text) in enumerate(lists * 2)
     ]
 
     replies = []

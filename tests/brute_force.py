@@ -157,7 +157,8 @@ class Data:
     @cached_property
     def logged_vectors(self) -> dict[str, list[float]]:
         answered = (call for call in self.embedding_replies if usable(call["embedding"]))
-        return {text: call["embedding"] for text, call in last_by(answered, "input_text", "called_at", "call_id").items()}
+        latest = last_by(answered, "input_text", "called_at", "call_id")
+        return {text: call["embedding"] for text, call in latest.items()}
 
     def embedded(self, line: dict) -> dict:
         return line | {"embedding_output": self.logged_vectors.get(text_of(line))}

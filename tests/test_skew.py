@@ -83,7 +83,8 @@ def test_nothing_too_large_is_broadcast(spark, skewed, configure, capsys):
 
 def test_quantiles_are_exact_across_chunks_and_ties(skewed, configure):
     configure({MAX_GROUP_ROWS: 7})
-    levels, rows = [0, 0.33, 0.5, 0.99, 0.999, 1], skewed.select(F.isnull("key").alias("key"), F.sqrt("value").alias("x"))
+    levels = [0, 0.33, 0.5, 0.99, 0.999, 1]
+    rows = skewed.select(F.isnull("key").alias("key"), F.sqrt("value").alias("x"))
     found = {row["key"]: row["quantiles"] for row in rows_of(exact_quantiles(rows, ["key"], "x", levels))}
     for key, members in brute.grouped(rows_of(rows), "key").items():
         assert found[key] == approx(np.quantile([member["x"] for member in members], levels), rel=1e-12)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from oddspend.session import MAX_STREAM_BATCH_BYTES
+from oddspend.sources.dataset import load
 from oddspend.sources.schemas import SCHEMAS
+from oddspend.sources.tables import open_table
 from oddspend.streaming import orders, replies, runner
 from tests import awkward
 from tests.compare import assert_same, run_statement
@@ -62,3 +64,13 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, dataset, configure,
     deliver(2)
     for _ in range(2):
         assert_same(job(spark, str(folder), output), expected_rows(job, data))
+
+
+def test_a_table_that_the_library_appends_to_can_be_an_input(spark, dataset, tmp_path):
+    data, job = dataset("awkward"), orders.stream_vendor_scalers
+    lines = load(spark, data.folder, "embedded_orders")
+    for part in ("line_id < 300", "line_id >= 300"):
+        open_table(spark, f"{tmp_path}/embedded_orders.parquet").append(lines.where(part))
+        scalers = job(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_same(scalers, expected_rows(job, data))
+    assert_same(load(spark, str(tmp_path), "embedded_orders"), data.embedded_orders)
