@@ -1,6 +1,6 @@
 """Reusable steps from DataFrames to DataFrames. None of them knows where its rows are stored.
 
-The stages:         embedding, scoring, trimming, group_models, judging, batching, labels
+The stages:         embedding, changes, scoring, trimming, group_models, judging, batching, labels
 Similarity:         neighbours (exact), similar and cell_tree (approximate), clustering
 Groups of any size: shards, ordering, incremental, grouped, moments, vector_groups
 Inside a task:      detector, pca, geometry, arrays

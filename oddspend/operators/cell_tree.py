@@ -40,7 +40,8 @@ class CellTree:
     """Indexes stored rows of line_id, group and vector. `lines` holds them all, each with its leaf `cell`."""
 
     def __init__(self, lines: DataFrame, dimensions: int):
-        line_count, self._dimensions = lines.count(), dimensions
+        self._dimensions = dimensions
+        line_count = lines.count()
         leaves = max(line_count / LEAF_SIZE, 1)
         depth = math.ceil(math.log(leaves, FAN_OUT))
         self.lines = _at_root(lines)
@@ -56,7 +57,8 @@ class CellTree:
     def nearest_leaves(self, probes: DataFrame, reach: int) -> DataFrame:
         """Each stored probe once for each of about the `reach` nearest leaves, with its `cell` and `place`.
 
-        Cells that the probe's own group has to itself come last. A reach of `cell_count` misses no leaf.
+        Apart from the nearest, cells that the probe's own group has to itself come last, so that a large
+        group does not use up the reach. A reach of `cell_count` misses no leaf.
         """
         visits = _at_root(probes).withColumn("place", F.lit(1))
         probes = visits.select(*probes.columns, "owner")
@@ -102,7 +104,8 @@ class CellTree:
             centres, owners = (entries[column][position].values for column in ("centres", "owners"))
             gaps = squared_distances(to_matrix(members["vector"], width), to_matrix(centres, width))
             if avoid_own:
-                gaps[members["owner"].to_numpy()[:, None] == owners.to_numpy()] = np.inf
+                is_own = members["owner"].to_numpy()[:, None] == owners.to_numpy()
+                gaps[is_own & (gaps > gaps.min(axis=1, keepdims=True))] = np.inf
             return gaps
 
         def step(batch: pa.RecordBatch, entries: pa.Table, positions: np.ndarray) -> pa.RecordBatch:

@@ -1,4 +1,4 @@
-"""Giving lines their vectors: all at once, only where they are missing, or only where a change needs it."""
+"""Giving lines their vectors: all at once, or only where they are missing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from oddspend.functions.text import embedding_text
 from oddspend.functions.vectors import is_usable
 from oddspend.models.embedders import Embedder
-from oddspend.operators.incremental import KeyFilter
-from oddspend.operators.ordering import latest
 from oddspend.sources.schemas import TEXT, VECTOR, require_columns
 from oddspend.sources.scratch import checkpoint
 
@@ -37,37 +35,3 @@ def fill_missing_vectors(lines: DataFrame, embedder: Embedder) -> DataFrame:
     state = F.when(F.isnull(TEXT), "no_text").when(F.isnull(VECTOR), "missing").otherwise("filled")
     retried = embed(checkpoint(lines.where(~usable).drop(VECTOR)), embedder).withColumn("state", state)
     return kept.unionByName(retried.select(kept.columns))
-
-
-def final_changes(changes: DataFrame) -> DataFrame:
-    """Each line's last change, whatever order the changes arrived in."""
-    require_columns(changes, "change_id bigint, op string, changed_at timestamp, line_id bigint", "merging")
-    return checkpoint(latest(changes, ["line_id"], ["changed_at", "change_id"]))
-
-
-def apply_changes(lines: DataFrame, changes: DataFrame, embedder: Embedder) -> DataFrame:
-    """Stored embedded lines after their `final_changes`. Only new and reworded lines go to the embedder."""
-    ids = KeyFilter(changes, ["line_id"])
-    change = F.col("_change")
-    # Wordings are compared as structs, in which null equals null.
-    stored = ids.possible_matches(lines).withColumn("_wording", F.struct(*WORDING))
-    changes = changes.withColumn("_wording", F.struct(*WORDING))
-
-    reworded = changes.where(F.col("op") != "delete").join(stored, ["line_id", "_wording"], "left_anti")
-    embedded = embed(checkpoint(reworded), embedder)
-
-    replaced_columns = [column for column in lines.columns if column in changes.columns]
-    surviving = (
-        stored.join(changes.select("line_id", F.struct("*").alias("_change")), "line_id", "left")
-        .where(change.isNull() | ((change["op"] != "delete") & (change["_wording"] == F.col("_wording"))))
-        .withColumns({column: F.nvl2(change, change[column], column) for column in replaced_columns})
-    )
-    changed = surviving.unionByName(embedded, allowMissingColumns=True).select(lines.columns)
-    return ids.certain_misses(lines).unionByName(changed)
-
-
-def touched_vendors(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """The vendors that gain, lose or alter a line through the `final_changes`."""
-    before = KeyFilter(changes, ["line_id"]).possible_matches(lines).join(changes, "line_id", "left_semi")
-    after = changes.where(F.col("op") != "delete")
-    return checkpoint(before.select("vendor_name").union(after.select("vendor_name")).distinct())

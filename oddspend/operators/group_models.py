@@ -110,8 +110,9 @@ def score_new_lines(lines: DataFrame, models: DataFrame, embedder: Embedder) ->
 
 
 def _calibrate_oversized(groups: VectorGroups) -> DataFrame:
+    """The model, threshold and distinct_vectors of each oversized group."""
     detector = groups.detector
-    group = groups.detector.group
+    group = detector.group
     models = checkpoint(groups.fit_oversized())
 
     def errors_of(vectors: np.ndarray, model: pca.Model) -> tuple:

@@ -72,7 +72,8 @@ def _nearest_normal_in_tasks(usable: DataFrame, detector: Detector) -> DataFrame
             normal = start + np.flatnonzero(~flags)
             if len(odd):
                 probe, near, distance = _tied_for_nearest(vectors[odd], vectors[normal], ids[normal])
-                winners = np.lexsort((ids[normal][near], probe))[probe.searchsorted(np.arange(len(odd)))]
+                by_probe_and_id = np.lexsort((ids[normal][near], probe))
+                winners = by_probe_and_id[probe.searchsorted(np.arange(len(odd)))]
                 neighbours[odd] = normal[near[winners]]
                 distances[odd] = distance[winners]
         rows = np.flatnonzero(neighbours >= 0)
@@ -87,7 +88,7 @@ def _nearest_normal_in_tiles(lines: DataFrame, detector: Detector) -> DataFrame:
     """Large groups repeat their vectors a lot, so each different vector is searched, or searched for, once."""
     group = detector.group
     vector = detector.vector
-    keys = [detector.group, "identity"]
+    keys = [group, "identity"]
     scored = score(lines, detector, ["line_id", "psg_description", vector]).where(F.col("status") == "scored")
     scored = scored.withColumn("identity", fingerprint(vector))
     flagged = checkpoint(scored.where("is_anomaly").select("line_id", *keys, "psg_description", vector))

@@ -4,6 +4,8 @@ A probe is compared only with the lines in the leaves of a `CellTree` that are n
 that takes is measured on the data, against exact answers for a few of the probes.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -52,7 +54,7 @@ def similar_lines(
         if reach >= tree.cell_count:
             break
         probes = checkpoint(probes.join(done, "line_id", "left_anti"))
-        reach = reach * _WIDENING
+        reach *= _WIDENING
     return result.select("line_id", "match_rank", "match_line_id", "distance")
 
 
@@ -73,7 +75,7 @@ def _without_spare_copies(lines: DataFrame, matches: int) -> DataFrame:
     return lines.drop("identity", "copy")
 
 
-def _needed_reach(probes: DataFrame, tree: CellTree, search, matches: int, recall: float) -> int:
+def _needed_reach(probes: DataFrame, tree: CellTree, search: Callable, matches: int, recall: float) -> int:
     """How many leaves the trial probes must visit to find the wanted share of their true neighbours."""
     trial = probes.orderBy(F.xxhash64("line_id")).limit(_TRIAL_PROBES).toArrow()
     if not trial.num_rows:

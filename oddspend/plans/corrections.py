@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.models.embedders import Embedder, LoggedEmbedder
-from oddspend.operators.embedding import apply_changes, final_changes, touched_vendors
+from oddspend.operators.changes import apply_changes, final_changes, touched_vendors
 from oddspend.operators.incremental import split_by_key
 from oddspend.operators.scoring import score, without_scores
 from oddspend.sources.dataset import load

@@ -40,7 +40,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that makes mistakes show: a time zone far from UTC, and Arrow batches that cut groups apart."""
+    """A session tuned for tiny jobs. A time zone far from UTC and short Arrow batches make mistakes show."""
     session = build_session(
         "local[4]",
         {
@@ -48,6 +48,8 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1 "
             "-XX:ReservedCodeCacheSize=256m",
             "spark.buffer.pageSize": "1m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",

@@ -88,11 +88,12 @@ def test_the_stage_jobs_chain_through_their_tables(spark, folder, tmp_path):
     assert_same(judging.judge_flagged_vendors(spark, folder, scored=scored).drop("output_vendor"), verdicts)
 
 
-def test_column_names_may_be_in_any_case(spark, folder, tmp_path, any_limits):
+def test_column_names_may_be_in_any_case(spark, dataset, folder, tmp_path, any_limits):
+    data = dataset("awkward")
     names = {"vendor_name": "VENDOR_NAME", "psg_description": "PSG_Description"}
     load(spark, folder, "purchase_orders").withColumnsRenamed(names).write.parquet(f"{tmp_path}/orders")
     verdicts = end_to_end.detect_anomalies_end_to_end(spark, folder, source=f"{tmp_path}/orders")
-    lines = brute.score(map(brute.Data(folder).embedded, brute.Data(folder).purchase_orders))
+    lines = brute.score(map(data.embedded, data.purchase_orders))
     flagged = Counter(line["vendor_name"] for line in lines if line["is_anomaly"])
     assert {row["vendor"]: row["flagged_lines"] for row in rows_of(verdicts)} == flagged
 
