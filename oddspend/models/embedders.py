@@ -39,7 +39,9 @@ class LoggedEmbedder:
     def embed(self, lines: DataFrame) -> DataFrame:
         calls = self.log.select(F.col("input_text").alias(TEXT), F.col("embedding").alias(VECTOR), *CALL_ORDER)
         answers = KeyFilter(lines, [TEXT]).possible_matches(calls).where(is_usable(VECTOR, self.dimensions))
-        return salted_join(lines, latest(answers, [TEXT], CALL_ORDER).select(TEXT, VECTOR), [TEXT], "left")
+        # Vectors are far larger than the compressed files by which Spark would decide to broadcast them.
+        vectors = latest(answers, [TEXT], CALL_ORDER).select(TEXT, VECTOR).hint("merge")
+        return salted_join(lines, vectors, [TEXT], "left")
 
 
 @dataclass

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.functions.text import embedding_text
-from oddspend.functions.vectors import is_usable
+from oddspend.functions.times import utc_month
+from oddspend.functions.vectors import TOLERANCE, distance, is_usable
 from oddspend.models.embedders import Embedder, HashingEmbedder, LoggedEmbedder
 from oddspend.operators.embedding import fill_missing_vectors
+from oddspend.operators.ordering import earliest
+from oddspend.operators.shards import Shards
 from oddspend.plans.stages import embed_table, prepare_embedding_table
 from oddspend.sources.dataset import input_table, load
 from oddspend.sources.schemas import CALL_ORDER, TEXT, VECTOR
@@ -100,3 +103,30 @@ def pending_embedding_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~F.col("answered").eqNullSafe(True))
         .select("input_text", "line_count", F.zeroifnull("attempts").alias("attempts"), "last_error")
     )
+
+
+def embedding_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether the embedding model still answers as it used to, since saved vendor models rely on that.
+
+    Every usable answer to a text is compared with the first. Per UTC month: how many such `repeat_calls` there
+    were, how many of them `changed` the vector, and the mean and greatest distance from the first answer.
+    """
+    calls = load(spark, data_dir, "embedding_replies").drop("error")
+    answers = calls.where(is_usable("embedding"))
+    firsts = earliest(answers, ["input_text"], CALL_ORDER).select(
+        "input_text", F.col("call_id").alias("first_call"), F.col("embedding").alias("first_answer")
+    )
+    shift = F.col("shift")
+    return (
+        Shards(calls, ["input_text"])
+        .join(answers, firsts.hint("merge"))
+        .where(F.col("call_id") != F.col("first_call"))
+        .select(utc_month("called_at").alias("call_month"), distance("embedding", "first_answer").alias("shift"))
+        .groupBy("call_month")
+        .agg(
+            F.count("*").alias("repeat_calls"),
+            F.count_if(shift > TOLERANCE).alias("changed"),
+            F.avg(shift).alias("mean_shift"),
+            F.max(shift).alias("max_shift"),
+        )
+    )
