@@ -10,6 +10,9 @@ from oddspend.functions.vectors import TOLERANCE
 # Takes a factor F and a number k; gives the k leading eigenvalues of FᵀF and their eigenvectors as rows.
 Solver = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 
+# Values are clipped to this size, so that one absurd vector cannot make a group's sums overflow.
+_LARGEST = 1e290
+
 
 class Moments(NamedTuple):
     """All that a fit needs to know about some vectors. The moments of a group's parts merge without loss.
@@ -49,12 +52,14 @@ class Model(NamedTuple):
 
 def moments_of(vectors: np.ndarray) -> Moments:
     """The moments of one or more vectors."""
+    spread = vectors.clip(-_LARGEST, _LARGEST)
     # Measuring from the first vector makes the deviation of a constant dimension exactly 0.
-    spread = vectors - vectors[0]
+    origin = spread[0].copy()
+    spread -= origin
     centre = spread.sum(axis=0) / len(vectors)
     spread -= centre
     spread *= len(vectors) ** -0.5
-    return _from_spread(len(vectors), vectors[0] + centre, spread)
+    return _from_spread(len(vectors), origin + centre, spread)
 
 
 def merge_moments(left: Moments, right: Moments) -> Moments:
@@ -126,7 +131,7 @@ def randomized_solver(factor: np.ndarray, count: int) -> tuple[np.ndarray, np.nd
 
 def z_scores(vectors: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
     """The vectors in deviations from the means. A constant dimension is divided by 1."""
-    return (vectors - means) / _divisors(deviations)
+    return (vectors.clip(-_LARGEST, _LARGEST) - means) / _divisors(deviations)
 
 
 def quantiles(values: np.ndarray, levels: Sequence[float] | float) -> np.ndarray:

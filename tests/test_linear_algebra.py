@@ -54,6 +54,13 @@ def test_errors_ignore_row_order_origin_and_units(vectors):
     assert BY_VENDOR.flag(altered)[0][::-1] == approx(BY_VENDOR.flag(vectors)[0], abs=1e-7)
 
 
+@examples
+@given(matrices(min_rows=4))
+def test_the_largest_finite_values_overflow_nothing(vectors):
+    vectors[:2, 0] = np.nan_to_num([np.inf, -np.inf])
+    assert np.isfinite(BY_VENDOR.flag(vectors)[0]).all()
+
+
 @examples
 @given(matrices(), st.integers(1, 3))
 def test_three_different_vectors_or_fewer_flag_nothing(vectors, kinds):

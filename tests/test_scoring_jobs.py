@@ -7,6 +7,7 @@ import pytest
 from pytest import approx
 
 from oddspend.plans import corrections, scoring, thresholds, vendor_models
+from tests import awkward
 from tests import brute_force as brute
 from tests.brute_force import NOISE, Fit, grouped, matrix
 from tests.compare import assert_same, rows_of
@@ -27,6 +28,11 @@ def test_score_orders(spark, data):
     assert_same(unsigned(rows_of(scoring.score_orders(spark, data.folder))), unsigned(data.scored))
 
 
+def test_score_orders_by_another_column_and_percentile(spark, data):
+    scored = scoring.score_orders(spark, data.folder, group="amount", percentile=80)
+    assert_same(scored.drop("pca1", "pca2"), brute.score(data.embedded_orders, "amount", 80))
+
+
 def test_pca_coordinates(spark, data):
     expected = []
     for lines in data.usable_by_vendor.values():
@@ -145,6 +151,14 @@ def test_global_principal_components(spark, data):
         assert axes @ fit.covariance == approx(axes * fit.variances[:8, None], abs=1e-7)
 
 
+def test_global_components_without_variance_still_have_a_direction(spark, tmp_path):
+    lines = [{"line_id": i, "order_id": i, "embedding_output": [float(i)] * 64} for i in range(2)]
+    folder = awkward.write_tables(tmp_path, {"embedded_orders": lines})
+    rows = rows_of(vendor_models.global_principal_components(spark, folder).orderBy("component_no"))
+    assert [row["explained_share"] for row in rows] == approx([1] + [0] * 7)
+    assert [np.linalg.norm(row["loadings"]) for row in rows] == approx([1] * 8)
+
+
 def test_vendor_thresholds(spark, data):
     expected = [
         {
