@@ -17,11 +17,13 @@ _YES = ("true", "1", "1.0")
 _NO = ("false", "0", "0.0")
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_KEY_OR_STRING = rf'("{_STRING_BODY}")(?=\s*:)|("){_STRING_BODY}(")'
 _WHITE_SPACE = " \t\r\n"
 _FENCED = r"(?is)\A```(?:json)?(.*)```\z"
 
+# Captures a whole key as group 1, but of a string value only its two quotes, as groups 2 and 3.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_STRING = rf'("{_STRING_BODY}")(?=\s*:)|("){_STRING_BODY}(")'
+
 # A word that no reply can foresee.
 _SEAL = uuid4().hex
 
@@ -76,6 +78,7 @@ def _number(shapes: Column, key: str) -> Column:
 
 
 def _verdict(text: Column | str, members: Column) -> Column:
+    """The usual spellings are settled from the members; only others, such as 1e0, cost a second parse."""
     spelling = F.translate(_get(members, "is_outlier"), "TRUEFALS", "truefals")
     number = _number(_shapes(text), "is_outlier")
     return (

@@ -13,7 +13,10 @@ from oddspend.operators.detector import Detector
 from oddspend.operators.grouped import Batches, gather, group_edges
 from oddspend.session import MAX_BROADCAST_BYTES, size_limit
 
+# From a group's moments to the values of its row.
 Describe = Callable[[pca.Moments], Sequence]
+
+# Group keys, each with the moments of some of that group's vectors.
 Parts = Iterator[tuple[object, pca.Moments]]
 
 _MOMENTS_SCHEMA = "size bigint, means array<double>, deviations array<double>, factor array<array<double>>"

@@ -22,7 +22,8 @@ from oddspend.models.judges import (
 from oddspend.operators.batching import MAX_LIST_LENGTH, pack_products
 from oddspend.operators.judging import ask, combine_batch_verdicts, upsert_verdicts, vendor_lists, with_verdicts
 from oddspend.operators.ordering import latest
-from oddspend.plans.stages import answer_open_requests, judge_table, parse_table, score_table
+from oddspend.operators.scoring import score
+from oddspend.plans.stages import answer_open_requests, judge_table, parse_table
 from oddspend.sources.dataset import input_table, load, load_judge_settings
 from oddspend.sources.schemas import CALL_ORDER, SCHEMAS, require_columns
 from oddspend.sources.scratch import checkpoint
@@ -68,13 +69,13 @@ def judge_flagged_vendors(
 ) -> DataFrame:
     """Send the whole product list of every flagged vendor to the judge, and save the verdicts.
 
-    The flags are read from the `scored` table; without one, embedded_orders is scored and saved first.
+    The flags are read from the `scored` table; without one, the scores of embedded_orders are saved first.
     `output_vendor` is null if the judge did not answer, and the verdict is null unless its answer can be read.
     """
     flags = output_table(spark, scored, "scored")
     raw = output_table(spark, replies, "replies")
     if scored is None:
-        score_table(input_table(spark, data_dir, "embedded_orders"), flags)
+        flags.replace(score(load(spark, data_dir, "embedded_orders"), keep=["line_id", "psg_description"]))
     judge_table(flags, raw, judge or LoggedJudge(load(spark, data_dir, "judge_replies"), version))
     saved = parse_table(raw, output_table(spark, verdicts, "verdicts"))
     return saved.select("vendor", "products", "output_vendor", "is_outlier", "reason", "outlier_item")

@@ -7,7 +7,7 @@ table it is reading, a stopped job leaves the earlier table intact, and nothing
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -130,8 +130,8 @@ class FolderTable(Table):
         is_file = any(entry.isFile() for entry in self._glob(""))
         return is_file or not all(_WRITE_FOLDER.fullmatch(entry.getPath().getName()) for entry in self._glob("/*"))
 
-    def _glob(self, suffix: str) -> list:
-        return list(self._files.globStatus(self._path(self.name + suffix)) or [])
+    def _glob(self, suffix: str) -> Iterable:
+        return self._files.globStatus(self._path(self.name + suffix)) or []
 
 
 class CatalogTable(Table):
