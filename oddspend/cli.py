@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from oddspend.sources.tables import open_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out one command, by default the one that the process was started with."""
     jobs = all_jobs()
     parser = _parser(list(jobs))
     given = parser.parse_args(arguments)
@@ -24,6 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options = job_options(jobs[given.job], dict(given.set)) if given.command == "run" else {}
     except ValueError as problem:
         parser.error(str(problem))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("oddspend").setLevel(logging.INFO)
     spark = build_session(given.master, dict(given.conf))
     if given.command == "show":
         _show(open_table(spark, given.table).read(), given.rows, is_stored=True)

@@ -1,5 +1,6 @@
 """Cutting keys that hold too many rows into shards, so that no task gets more than its share."""
 
+import logging
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from oddspend.session import MAX_GROUP_ROWS, size_limit
 
+_log = logging.getLogger(__name__)
+
 SHARD = "_shard"
 
 # The list of oversized keys is broadcast, at 12 bytes a key, and is never longer than this.
@@ -87,6 +90,7 @@ class Shards:
             oversized = sizes.where(F.col("count") > max_rows).select("_key", shards.alias("_shards"))
             listed = oversized.limit(MAX_OVERSIZED_KEYS + 1).toArrow()
             if listed.num_rows <= MAX_OVERSIZED_KEYS:
+                _log.info("%d values of %s have more than %d rows", listed.num_rows, ", ".join(self.keys), max_rows)
                 return listed
             max_rows *= 2
 

@@ -1,11 +1,9 @@
 """Full runs from raw purchase lines to verdicts, with each of the three kinds of model.
 
-`output` is the folder or catalog schema for the run's tables: embedded, scored, replies and verdicts. Give the
-`run_id` of a stopped run to finish it without redoing the stages that it completed.
+`output` is the folder or catalog schema for the run's tables: embedded, scored, replies and verdicts. If the
+last run into it stopped, a job finishes that run without redoing its completed stages, unless given a new `run_id`.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from oddspend.models.embedders import Embedder, HashingEmbedder, LoggedEmbedder, ModelEmbedder
@@ -42,7 +40,7 @@ def detect_anomalies_end_to_end(
         RunTables.under(output or scratch_path(spark, "run")),
         embedder,
         judge or LoggedJudge(load(spark, data_dir, "judge_replies")),
-        run_id or uuid4().hex,
+        run_id,
         Detector(dimensions=embedder.dimensions),
     )
     return verdicts.select("vendor", "line_count", "flagged_lines", *_VERDICT)
@@ -67,7 +65,7 @@ def detect_anomalies_offline(
         RunTables.under(output or scratch_path(spark, "run")),
         HashingEmbedder(),
         SoleSupplierJudge(orders.read()),
-        run_id or uuid4().hex,
+        run_id,
         max_list_length=max_list_length,
     )
     return verdicts.select("vendor", "batch_no", *_VERDICT, "error")
@@ -105,7 +103,7 @@ def detect_anomalies_live_models(
         RunTables.under(output),
         ModelEmbedder(endpoint.embedding_model(embedding_model), log, dimensions, concurrency=concurrency),
         ChatJudge(endpoint.chat_model(), settings[version], concurrency),
-        run_id or uuid4().hex,
+        run_id,
         Detector(dimensions=dimensions),
         max_list_length,
     )

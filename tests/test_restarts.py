@@ -50,26 +50,28 @@ def embedder(spark, folder):
     return Watched(LoggedEmbedder(load(spark, folder, "embedding_replies")))
 
 
-@pytest.mark.parametrize("place", ["folder", "catalog"])
-def test_a_stopped_run_carries_on_without_redoing_finished_stages(spark, folder, embedder, tmp_path, place):
+@pytest.mark.parametrize("place, restart_id, next_id", [("folder", None, None), ("catalog", "monday", "tuesday")])
+def test_a_stopped_run_carries_on_without_redoing_finished_stages(
+    spark, folder, embedder, tmp_path, place, restart_id, next_id
+):
     output = str(tmp_path) if place == "folder" else f"run_{uuid4().hex}"
     if place == "catalog":
         spark.sql(f"CREATE SCHEMA {output}")
     judge = Watched(LoggedJudge(load(spark, folder, "judge_replies")), is_down=True)
 
-    def run(run_id: str):
+    def run(run_id: str | None):
         options = {"output": output, "run_id": run_id, "embedder": embedder, "judge": judge}
         return rows_of(end_to_end.detect_anomalies_end_to_end(spark, folder, **options))
 
     with pytest.raises(ConnectionError):
         run("monday")
     judge.is_down = False
-    verdicts = run("monday")
+    verdicts = run(restart_id)
     assert_same(run("monday"), verdicts)
     assert (len(embedder.requests), len(judge.requests)) == (1, 1)
     assert len(judge.requests[0]) == len(verdicts) > 0
 
-    assert_same(run("tuesday"), verdicts)
+    assert_same(run(next_id), verdicts)
     assert (len(embedder.requests), len(judge.requests)) == (2, 2)
 
 
