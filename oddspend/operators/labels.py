@@ -25,7 +25,7 @@ def roc_auc(cases: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     )
     beaten = F.try_divide(F.col("before") + F.col("negatives") / 2, "overall")
     return (
-        running_total(tallies, keys, score, "negatives")
+        running_total(tallies, keys, [score], "negatives")
         .groupBy(*keys)
         .agg(
             F.sum("positives").alias("positives"),

@@ -29,22 +29,22 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 def ordered_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort the rows across the cluster and add a chunk number that rises along the order.
 
-    A chunk fits one task. `order` must tell all rows apart. The result is checkpointed, because range
-    boundaries are sampled and a second evaluation would draw others.
+    A chunk fits one task. `order` must tell all different rows apart. The result is checkpointed, because
+    range boundaries are sampled and a second evaluation would draw others.
     """
     limit = size_limit(rows.sparkSession, MAX_GROUP_ROWS)
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return checkpoint(ordered.withColumn(CHUNK, F.expr(f"monotonically_increasing_id() div {limit}")))
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
     """Add `before`, the weight of the key's earlier rows, and `overall`, that of all its rows.
 
     Windows run within chunks and over the chunks' totals, never over a whole key.
     """
-    chunks = ordered_chunks(rows, [*keys, order])
+    chunks = ordered_chunks(rows, [*keys, *order])
     across = Window.partitionBy(*keys)
-    within = Window.partitionBy(*keys, CHUNK).orderBy(order)
+    within = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offsets = (
         chunks.groupBy(*keys, CHUNK)
         .agg(F.sum(weight).alias("_weight"))
@@ -69,7 +69,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Se
         return below + (above - below) * (position - F.floor(position))
 
     return (
-        running_total(counted, keys, value, "count")
+        running_total(counted, keys, [value], "count")
         .groupBy(*keys, "overall")
         .agg(F.array(*map(quantile, levels)).alias("quantiles"))
         .withColumnRenamed("overall", "count")

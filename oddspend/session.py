@@ -1,6 +1,7 @@
 """The Spark session, and the settings that the library reads from it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,14 @@ def size_limit(spark: SparkSession, setting: str) -> int:
 def can_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether every task may hold its own copy of something this large."""
     return size_in_bytes <= size_limit(spark, MAX_BROADCAST_BYTES)
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's own settings for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -1,21 +1,29 @@
 """Intermediate results. They live in the cluster's shared checkpoint folder and outlast any executor."""
 
-import tempfile
+import re
 from urllib.parse import urlparse
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
+from oddspend.session import temporary_setting
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that names none gets a temporary one."""
+    """The session's checkpoint folder, which a cluster must name.
+
+    A single-machine session that names none uses Spark's own working folder, which Spark removes when it stops.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
     folder = (spark.conf.get("spark.checkpoint.dir", None) or in_use).rstrip("/")
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="oddspend-")
+        folder = f"{SparkFiles.getRootDirectory()}/checkpoints"
     if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -33,7 +41,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, for wide rows of which some readers need only a few columns."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like `checkpoint`, but as Parquet, for wide rows of which some readers need only a few columns.
+
+    Nothing can need the shuffles that led to the rows again, so their disk space is given back at once.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    with temporary_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
