@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspend.session import can_broadcast
+from oddspend.sources.scratch import scratch_table
 
 # What one number costs in a broadcast hash table, with its share of the row's overhead.
 _BYTES_PER_NUMBER = 24
@@ -49,29 +50,30 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, lookup_rows: int, key: str,
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def labelled_sample(rows: DataFrame, max_rows: int, max_bytes: int, balance: Column | None = None) -> DataFrame:
-    """A repeatable random sample of different rows: at most `max_rows`, with at most `max_bytes` of whole texts.
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, balanced: bool) -> DataFrame:
+    """A repeatable random sample of different pairs of `label` and whole `text`, for `labels` by doc_id.
 
-    With `balance`, each of that column's values gets an equal share, as far as it has rows.
+    It has at most `max_rows` labels and `max_bytes` of text. If `balanced`, each label gets an equal share, as far as
+    it has rows. Labels with a null are ignored. The rows are chosen by their ids, so the texts are scanned just once.
     """
-    drawn = rows.withColumn("_draw", F.xxhash64(*rows.columns))
-    drawn = drawn.withColumn("_class", F.xxhash64(F.lit(0) if balance is None else balance))
-    sizes = drawn.groupBy("_class").count()
-    expected_rank = F.pmod("_draw", F.lit(1 << 52)) / (1 << 52) * F.col("count")
-    so_far = Window.orderBy("_rank", "_draw")
+    drawn = labels.select(F.col("doc_id").cast("long"), "label").dropna()
+    drawn = drawn.withColumn("class", F.xxhash64("label" if balanced else F.lit(0)))
+    sizes = drawn.groupBy("class").count()
+    expected_rank = F.pmod(F.xxhash64("doc_id", "label"), F.lit(1 << 52)) / (1 << 52) * F.col("count")
     chosen = (
-        drawn.select("_draw", "_class", F.octet_length("text").alias("_bytes"))
-        .where(F.col("_bytes") <= max_bytes)
-        .transform(join_lookup, sizes, sizes.count(), "_class", "_draw", "inner")
-        .select("_draw", "_bytes", expected_rank.alias("_rank"))
-        .where(F.col("_rank") < 2 * max_rows)
+        join_lookup(drawn, sizes, sizes.count(), "class", "doc_id", "inner")
+        .select("doc_id", "label", expected_rank.alias("rank"))
+        .where(F.col("rank") < 2 * max_rows)
         .distinct()
-        .orderBy("_rank", "_draw")
+        .orderBy("rank", "doc_id")
         .limit(max_rows)
-        .withColumn("_total", F.sum("_bytes").over(so_far))
-        .where(F.col("_total") <= max_bytes)
     )
-    return drawn.join(F.broadcast(chosen.select("_draw")), "_draw", "left_semi").select(*rows.columns).distinct()
+    texts = per_document(docs, whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = texts.where(F.octet_length("text") <= max_bytes).groupBy("label", "text").agg(F.min("rank").alias("rank"))
+    texts = scratch_table(texts, "sample")
+    totals = texts.select("rank", F.sum(F.octet_length("text")).over(Window.orderBy("rank")).alias("bytes"))
+    (last_rank,) = totals.where(F.col("bytes") <= max_bytes).agg(F.max("rank")).first()
+    return texts.where(F.col("rank") <= F.lit(last_rank)).drop("rank")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -50,12 +50,12 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, order: int = 3, max_rows: int = 50_000, max_bytes: int = 32 << 20, max_grams: int = 2_000_000
+    labelled: DataFrame, order: int = 3, max_rows: int = 12_000, max_bytes: int = 32 << 20, max_grams: int = 2_000_000
 ) -> LanguageModel:
     """Learn a tree of contexts of up to `order` bytes for each `lang`, from the `text` of labelled rows.
 
     The trees learn from a random sample of at most `max_rows` different rows and `max_bytes` of whole texts, shared
-    equally among the languages. Rows with a null lang or a null or empty text teach nothing. Every task gets a copy
+    equally among the languages. Rows without a doc_id, a lang or any text teach nothing. Every task gets a copy
     of the model, so more than `max_grams` different longest grams are an error.
     """
     if not 0 <= order <= MAX_ORDER:
@@ -68,9 +68,10 @@ def fit_language_model(
                 grams, counts = np.unique(grams, return_counts=True)
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
-    examples = labelled.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL AND text <> ''")
+    labels = labelled.select("doc_id", F.col("lang").cast("string").alias("label"))
     counted = (
-        labelled_sample(examples, max_rows, max_bytes, balance=F.col("lang"))
+        labelled_sample(labelled, labels, max_rows, max_bytes, balanced=True)
+        .toDF("lang", "text")
         .sortWithinPartitions("lang")
         .mapInArrow(count_grams, "lang string, gram long, count long")
         .groupBy("lang", "gram")

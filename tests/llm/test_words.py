@@ -4,7 +4,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from oddspend.llm.frames import join_lookup, labelled_sample
 from oddspend.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -59,12 +58,12 @@ def test_a_tokenizer_whose_tokens_may_span_words_gets_whole_texts(tmp_path):
 
 def test_a_sample_keeps_its_bounds_and_serves_rare_classes(spark):
     rows = [(number, prose(number, 20), "rare" if number < 30 else "common") for number in range(1000)]
-    examples = documents(spark, rows + rows[:100], "lang").select("lang", "text")
-    sample = labelled_sample(examples, 80, 10**6, balance=F.col("lang")).collect()
+    docs = documents(spark, rows + rows[:100], "label")
+    sample = labelled_sample(docs, docs, 80, 10**6, balanced=True).collect()
     assert len(set(sample)) == len(sample) == 80
-    assert sum(row.lang == "rare" for row in sample) >= 20
-    assert set(labelled_sample(examples.repartition(3), 80, 10**6, balance=F.col("lang")).collect()) == set(sample)
-    assert 1800 < sum(len(row.text) for row in labelled_sample(examples, 80, 2000).collect()) <= 2000
+    assert sum(row.label == "rare" for row in sample) >= 20
+    assert set(labelled_sample(docs, docs.repartition(3), 80, 10**6, balanced=True).collect()) == set(sample)
+    assert 1800 < sum(len(row.text) for row in labelled_sample(docs, docs, 80, 2000, balanced=False).collect()) <= 2000
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
