@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# In fewer rows than this, a column's correlation with anything is chance.
+_FEWEST_ROWS = 3
+
 
 class SparseRows(NamedTuple):
     """A matrix by rows: row i has the `values` at the `columns` in the range `offsets[i]:offsets[i + 1]`."""
@@ -24,6 +27,26 @@ class SparseRows(NamedTuple):
         """The sum of the rows, each times its weight."""
         return np.bincount(self.columns, np.repeat(row_weights, np.diff(self.offsets)) * self.values, width)
 
+    def restricted(self, kept: np.ndarray) -> "SparseRows":
+        """The matrix of some ascending columns alone."""
+        entries = np.flatnonzero(np.isin(self.columns, kept, kind="table"))
+        columns = kept.searchsorted(self.columns[entries])
+        return SparseRows(entries.searchsorted(self.offsets), columns, self.values[entries].astype(float))
+
+
+def telling_columns(blocks: list[SparseRows], levels: np.ndarray, width: int, min_z: float) -> np.ndarray:
+    """The columns whose correlation with reaching some level is `min_z` standard errors or more from zero."""
+
+    def sums(row_weights: np.ndarray, power: int = 1) -> np.ndarray:
+        pairs = zip(blocks, _by_block(blocks, row_weights))
+        return sum(block._replace(values=block.values**power).weighted_sum(own, width) for block, own in pairs)
+
+    every_row, telling = np.ones(len(levels)), np.zeros(width, bool)
+    spread = np.sqrt(np.maximum(sums(every_row, 2) - sums(every_row) ** 2 / len(levels), 1e-9))
+    for reached in (levels >= level for level in range(1, levels.max() + 1)):
+        telling |= np.abs(sums(reached - reached.mean())) >= min_z * reached.std() * spread
+    return np.flatnonzero(telling & (sums(every_row, 0) >= _FEWEST_ROWS))
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -40,7 +63,6 @@ def fit_cumulative_logit(
     """
     shares_below = np.cumsum(np.bincount(levels))[:-1] / len(levels)
     marginal = np.log(shares_below / (1 - shares_below))
-    block_ends = np.cumsum([len(block.offsets) - 1 for block in blocks])[:-1]
 
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         return np.cumsum(np.append(parameters[width], np.exp(parameters[width + 1 :])))
@@ -56,7 +78,7 @@ def fit_cumulative_logit(
         by_edge = np.bincount(levels, sigmoid(below) + pull)[1:] - np.bincount(levels, sigmoid(above) + pull)[:-1]
         by_gap = np.cumsum(by_edge[::-1])[::-1] * np.append(1, np.exp(parameters[width + 1 :]))
         by_weight = penalty * weights
-        for block, by_score in zip(blocks, np.split(sigmoid(above) - sigmoid(below), block_ends)):
+        for block, by_score in zip(blocks, _by_block(blocks, sigmoid(above) - sigmoid(below))):
             by_weight += block.weighted_sum(by_score, width)
         return loss + penalty * (weights @ weights) / 2, np.append(by_weight, by_gap)
 
@@ -66,7 +88,7 @@ def fit_cumulative_logit(
 
 
 def minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float = 1e-7
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float = 1e-6
 ) -> np.ndarray:
     """L-BFGS with backtracking, until a step improves the objective by less than the relative tolerance."""
     value, gradient = objective(point)
@@ -92,3 +114,7 @@ def minimise(
         value, gradient = trial
         if improvement <= tolerance * abs(value):
             return point
+
+
+def _by_block(blocks: list[SparseRows], per_row: np.ndarray) -> list[np.ndarray]:
+    return np.split(per_row, np.cumsum([len(block.offsets) - 1 for block in blocks])[:-1])

@@ -9,10 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.llm.frames import labelled_sample, per_document, whole_text
-from oddspend.llm.ordinal import SparseRows, fit_cumulative_logit
-from oddspend.llm.words import SLICE_BYTES, map_texts, offsets_of, slices, term_hashes, word_hashes
+from oddspend.llm.ordinal import SparseRows, fit_cumulative_logit, telling_columns
+from oddspend.llm.words import (
+    SLICE_BYTES,
+    SPLIT_AT_PUNCTUATION,
+    map_texts,
+    offsets_of,
+    slices,
+    term_hashes,
+    word_hashes,
+)
 from oddspend.operators.grouped import Batches
-from oddspend.sources.scratch import scratch_table
 
 # A word's shape keeps its case, length and punctuation but not its letters, so it carries over between languages.
 _SHAPE_OF = (
@@ -23,52 +30,66 @@ _SHAPE_OF = (
 )
 _SHAPES = bytes(_SHAPE_OF.get(code, code) for code in range(256))
 
+_STEM_BYTES = 4
+
+# A trait that one word in a hundred has weighs as much as the presence of a word.
+_TRAIT_SCALE = 10
+
 _BLOCK_ROWS = 1000
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ascending `grades`, a threshold for reaching each but the lowest, and the weights that all of them share."""
+    """Ascending `grades`, a threshold for reaching each but the lowest, and shared weights for some hashed columns."""
 
     grades: list[int]
     thresholds: list[float]
+    features: int
+    columns: np.ndarray
     weights: np.ndarray
 
 
 def hashed_features(texts: pa.Array, width: int) -> SparseRows:
-    """Each text's words, word shapes and immediate repeats, hashed to `width` columns.
+    """Each text's words, hashed to the odd ones of `width` columns, and the traits of its style to the even ones.
 
-    A value is the square root of a count per word, so a text's length says nothing about it.
+    A word counts by its presence, since one slur matters however long the text. The traits are the words' stems, their
+    shapes, and whether they repeat the word before. Each counts by the root of its share of the words.
     """
-    terms, term_offsets = term_hashes(texts)
-    shapes, shape_offsets = word_hashes(texts, _SHAPES)
     first_cell = np.arange(len(texts) + 1) * width
-    term_cells = np.repeat(first_cell[:-1], np.diff(term_offsets)) + (terms % np.uint64(width)).view(np.int64)
-    shape_cells = np.repeat(first_cell[:-1], np.diff(shape_offsets)) + (shapes % np.uint64(width)).view(np.int64)
-    repeats = term_cells[1:][term_cells[1:] == term_cells[:-1]] // width * width
-    cells, counts = np.unique(np.concatenate([term_cells, shape_cells, repeats]), return_counts=True)
+
+    def cells_of(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return np.repeat(first_cell[:-1], np.diff(offsets)) + 2 * (hashes % np.uint64(width // 2)).view(np.int64)
+
+    shapes, word_offsets = word_hashes(texts, _SHAPES)
+    words, stems = cells_of(*term_hashes(texts)) + 1, cells_of(*word_hashes(texts, SPLIT_AT_PUNCTUATION, _STEM_BYTES))
+    repeats = words[1:][words[1:] == words[:-1]] // width * width
+    every_cell = np.concatenate([words, stems, cells_of(shapes, word_offsets), repeats])
+    cells, counts = np.unique(every_cell, return_counts=True)
     offsets = cells.searchsorted(first_cell)
     row = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    return SparseRows(offsets, cells - first_cell[row], np.sqrt(counts / np.diff(shape_offsets)[row]))
+    columns, shares = cells - first_cell[row], counts / np.diff(word_offsets)[row]
+    return SparseRows(offsets, columns, np.where(columns & 1, 1, _TRAIT_SCALE * np.sqrt(shares)))
 
 
 def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
-    features: int = 1 << 17,
-    penalty: float = 0.02,
+    features: int = 1 << 20,
+    min_z: float = 4.0,
+    penalty: float = 1.0,
     max_rows: int = 12_000,
     max_bytes: int = 32 << 20,
 ) -> QualityModel:
     """Fit the model to `ratings`, which give a `doc_id` an integer `grade`; higher is better.
 
     It learns from a random sample of at most `max_rows` different ratings and `max_bytes` of whole texts, hashed to
-    `features` columns, with a ridge `penalty`. Ratings with a null or of an unknown document are ignored, a repeated
-    one counts once, and conflicting ones all count. If only one grade or none occurs, the model is that constant.
+    `features` columns. Those that correlate with the grades by `min_z` standard errors get weights, under a ridge
+    `penalty`; the others would only help to learn the sample by heart.
+
+    Ratings with a null or of an unknown document are ignored, a repeated one counts once, and conflicting ones all
+    count. If only one grade or none occurs, the model is that constant.
     """
-    rated = ratings.select(F.col("doc_id").cast("long"), F.col("grade").cast("long")).dropna().distinct()
-    chosen = scratch_table(rated.orderBy(F.xxhash64("doc_id", "grade")).limit(max_rows), "ratings")
-    examples = per_document(docs, whole_text().alias("text")).join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    labels = ratings.select("doc_id", F.col("grade").cast("long").alias("label"))
 
     def featurise(batches: Batches) -> Batches:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES)):
@@ -80,7 +101,8 @@ def fit_quality_model(
             yield pa.record_batch([part["order"], part["grade"], *lists], ["order", "grade", "columns", "values"])
 
     sample = (
-        labelled_sample(scratch_table(examples, "rated-texts"), max_rows, max_bytes)
+        labelled_sample(docs, labels, max_rows, max_bytes, balanced=False)
+        .toDF("grade", "text")
         .withColumn("order", F.xxhash64("text", "grade"))
         .mapInArrow(featurise, "order long, grade long, columns array<int>, values array<float>")
         .toArrow()
@@ -88,15 +110,15 @@ def fit_quality_model(
     )
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return QualityModel(grades.tolist(), [], np.zeros(features))
+        return QualityModel(grades.tolist(), [], features, np.empty(0, int), np.empty(0))
     blocks = [_sparse_rows(batch) for batch in sample.to_batches(_BLOCK_ROWS)]
-    weights, thresholds = fit_cumulative_logit(blocks, levels, features, penalty)
-    return QualityModel(grades.tolist(), thresholds.tolist(), weights)
+    columns = telling_columns(blocks, levels, features, min_z)
+    blocks = [block.restricted(columns) for block in blocks]
+    weights, thresholds = fit_cumulative_logit(blocks, levels, len(columns), penalty)
+    return QualityModel(grades.tolist(), thresholds.tolist(), features, columns, weights)
 
 
-def grade_documents(
-    docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.5
-) -> DataFrame:
+def grade_documents(docs: DataFrame, model: QualityModel, min_grade: int, min_probability: float = 0.8) -> DataFrame:
     """Per document, its `expected_grade`, the `tail_probability` of `min_grade` or better, and if it is `selected`.
 
     A document is selected from `min_probability` on. A null or wordless text has no features, so the thresholds alone
@@ -105,8 +127,8 @@ def grade_documents(
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        rows = hashed_features(texts, len(model.weights))
-        return pa.array(rows.times(model.weights), mask=np.diff(rows.offsets) == 0)
+        rows = hashed_features(texts, model.features)
+        return pa.array(rows.restricted(model.columns).times(model.weights), mask=np.diff(rows.offsets) == 0)
 
     latent = F.coalesce("score", F.lit(0.0))
     reaching = [F.lit(1.0), *(1 / (1 + F.exp(threshold - latent)) for threshold in model.thresholds)]

@@ -67,13 +67,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def word_hashes(texts: pa.Array, translation: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of the translated texts, in order, and each text's offsets into them."""
+def word_hashes(texts: pa.Array, translation: bytes, stem_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of the translated texts, or of their stems, and each text's offsets into them."""
     encoded = utf8(texts)
     joined = b" ".join([b"", *encoded, b" " * 8]).translate(translation)
     in_word = np.frombuffer(joined, np.uint8) != ord(" ")
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    starts, lengths = edges[::2] + 1, (edges[1::2] - edges[::2]).clip(max=stem_bytes)
     eight_bytes_at = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
 
     def chunk(start: np.ndarray, remaining: np.ndarray) -> np.ndarray:
