@@ -11,7 +11,7 @@ DIMENSIONS = 64
 TOLERANCE = 1e-9
 
 
-def is_usable(vector: Column | str, dimensions: int = DIMENSIONS) -> Column:
+def is_usable(vector: Column | str, dimensions: Column | int = DIMENSIONS) -> Column:
     """Whether the vector has exactly `dimensions` finite values. Never null.
 
     This runs on every line, so it avoids `forall`, which Spark interprets instead of compiling.
@@ -42,10 +42,19 @@ def fingerprint(vector: Column | str) -> Column:
     return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
 
 
+def by_position(aggregate: str, vector: str, dimensions: int = DIMENSIONS) -> Column:
+    """An aggregate: the SQL function of that name over each position of a group's usable vectors."""
+    return F.expr("array({})".format(", ".join(f"{aggregate}(`{vector}`[{i}])" for i in range(dimensions))))
+
+
+def sum_vector(vector: str, dimensions: int = DIMENSIONS) -> Column:
+    """An aggregate: the sum of a group's usable vectors."""
+    return by_position("sum", vector, dimensions)
+
+
 def mean_vector(vector: str, dimensions: int = DIMENSIONS) -> Column:
     """An aggregate: the mean of a group's usable vectors."""
-    sums = F.expr("array({})".format(", ".join(f"sum(`{vector}`[{i}])" for i in range(dimensions))))
-    return F.transform(sums, lambda total: total / F.count(vector))
+    return F.transform(sum_vector(vector, dimensions), lambda total: total / F.count(vector))
 
 
 def distance(left: Column | str, right: Column | str) -> Column:
@@ -53,12 +62,13 @@ def distance(left: Column | str, right: Column | str) -> Column:
     return F.sqrt(_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))
 
 
-def cosine(left: Column | str, right: Column | str) -> Column:
-    """Cosine similarity of two vectors. Null if either is null or all zeros."""
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two vectors."""
+    return _sum(F.zip_with(left, right, lambda a, b: a * b))
 
-    def dot(first: Column | str, second: Column | str) -> Column:
-        return _sum(F.zip_with(first, second, lambda a, b: a * b))
 
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """Cosine similarity of two vectors. Null if either is null or all zeros."""
     return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
 
 

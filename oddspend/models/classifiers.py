@@ -14,12 +14,14 @@ from oddspend.functions.vectors import DIMENSIONS
 from oddspend.sources.schemas import VECTOR
 from oddspend.sources.scratch import checkpoint
 
-# Words are hashed to this many features, so the judge has one size whatever the vocabulary.
-_WORD_FEATURES = 1 << 14
+WORD_FEATURES = 1 << 16
 
 # The weight of the ridge penalty against the summed loss of all examples.
 _PENALTY = 0.3
 
+_TOLERANCE = 1e-5
+_NO_LIMIT = 2**31 - 1
+
 
 @dataclass
 class LearnedJudge:
@@ -30,9 +32,12 @@ class LearnedJudge:
     name: str = "learned-words"
 
     @classmethod
-    def train(cls, cases: DataFrame, version: str) -> "LearnedJudge":
-        """Learn from rows of `products` and `ground_truth`."""
-        return cls(_fit(_with_word_features(cases), _WORD_FEATURES), version)
+    def train(cls, cases: DataFrame, version: str, features: int = WORD_FEATURES) -> "LearnedJudge":
+        """Learn from rows of `products` and `ground_truth`.
+
+        Words are hashed to `features` weights. Choose several times the vocabulary, so that few words share one.
+        """
+        return cls(_fit(_with_word_features(cases, features), features), version)
 
     @classmethod
     def load(cls, folder: str, version: str) -> "LearnedJudge":
@@ -44,7 +49,7 @@ class LearnedJudge:
 
     def score(self, lists: DataFrame) -> DataFrame:
         """Add `score`, the belief that the list holds an improper purchase, and `model_prediction`."""
-        return _scores(self.model.transform(_with_word_features(lists)), lists.columns)
+        return _scores(self.model.transform(_with_word_features(lists, self.model.numFeatures)), lists.columns)
 
     def answer(self, lists: DataFrame) -> DataFrame:
         reason = F.format_string("The words on this list give it a score of %.3f.", "score")
@@ -77,9 +82,9 @@ class LineClassifier:
         return _scores(self.model.transform(_with_vector_features(lines)), lines.columns)
 
 
-def _with_word_features(lists: DataFrame) -> DataFrame:
+def _with_word_features(lists: DataFrame, features: int) -> DataFrame:
     words = lists.withColumn("words", distinct_words(F.concat_ws(" ", "products")))
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES).transform(words)
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(words)
 
 
 def _with_vector_features(lines: DataFrame) -> DataFrame:
@@ -87,12 +92,13 @@ def _with_vector_features(lines: DataFrame) -> DataFrame:
 
 
 def _fit(labelled: DataFrame, width: int) -> LogisticRegressionModel:
-    """Ridge logistic regression. One blank example of each class keeps it defined when a class is absent."""
+    """Ridge logistic regression, run to convergence. A blank example of each class covers for an absent one."""
     examples = checkpoint(labelled.select("features", "ground_truth"))
     blank = array_to_vector(F.array_repeat(F.lit(0.0), width))
     blanks = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id").cast("int"))
+    penalty = _PENALTY / (examples.count() + 2)
     regression = LogisticRegression(
-        labelCol="ground_truth", regParam=_PENALTY / (examples.count() + 2), standardization=False, maxIter=20, tol=1e-4
+        labelCol="ground_truth", regParam=penalty, standardization=False, maxIter=_NO_LIMIT, tol=_TOLERANCE
     )
     return regression.fit(examples.union(blanks))
 

@@ -1,51 +1,53 @@
 """A local imitation of an embedding model, learned from the model's own answers.
 
-A text's vector is the sum of its words' vectors, scaled to length 1. The most common words are fitted
-together by ridge regression. Every other word, typically a vendor's own name, gets the mean of what those
-leave unexplained in its texts; such words stay in a table, so the vocabulary may be of any size.
+A text's vector is the sum of its words' vectors, scaled to length 1. All words are fitted alike, by back-fitting:
+each round shares out what a text's words leave unexplained among them. The vectors stay in a table throughout, so the
+vocabulary may be of any size.
 """
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.text import distinct_words
-from oddspend.functions.vectors import DIMENSIONS, mean_vector
-from oddspend.operators.arrays import to_column, to_matrix
-from oddspend.operators.grouped import Batches
-from oddspend.operators.shards import salted_join
+from oddspend.functions.vectors import DIMENSIONS, dot, mean_vector, sum_vector
+from oddspend.operators.shards import Shards, salted_join
+from oddspend.session import can_broadcast
 from oddspend.sources.schemas import TEXT, VECTOR
 from oddspend.sources.scratch import checkpoint
 
-# Bounds the regression's equations, and the part of the model that every task holds.
-COMMON_WORDS = 768
-
-_RIDGE = 0.1
-
-# Texts are added to the equations this many at a time, as each takes a row of COMMON_WORDS numbers.
-_TEXTS_AT_ONCE = 1024
+# Any step below 2 converges. Near 2 it takes about half the rounds that plain averaging does.
+_STEP = 1.8
 
 
 @dataclass
 class WordVectorEmbedder:
-    """`table` has the columns word, vector and is_common. Saving it saves the embedder."""
+    """`table` has the columns word and vector. Saving it saves the embedder."""
 
     table: DataFrame
     dimensions: int = DIMENSIONS
 
     @classmethod
-    def train(cls, answers: DataFrame, dimensions: int = DIMENSIONS) -> "WordVectorEmbedder":
-        """Learn from stored, different texts, each with a usable vector that is not all zeros."""
-        examples = answers.select(_words().alias("words"), VECTOR)
-        common = _common_words(examples)
-        weights = _regress(examples, common, dimensions)
-        fitted = answers.sparkSession.createDataFrame(pa.table({"word": common, "vector": to_column(weights)}))
-        rare = _fit_rare_words(examples, common, weights).withColumn("is_common", F.lit(False))
-        return cls(rare.unionByName(fitted.coalesce(1).withColumn("is_common", F.lit(True))), dimensions)
+    def train(cls, answers: DataFrame, dimensions: int = DIMENSIONS, tolerance: float = 0.02) -> "WordVectorEmbedder":
+        """Learn from stored, different texts, each with a usable vector that is not all zeros.
+
+        The fit ends when a round explains less than `tolerance` more of the targets' squared length.
+        """
+        # A sum of n unrelated unit vectors has about the length √n.
+        scaled = F.transform(_unit(F.col(VECTOR)), lambda value: value * F.sqrt("n_words"))
+        targets = answers.withColumn("n_words", F.size(_words())).select(TEXT, "n_words", scaled.alias("left"))
+        targets = residuals = checkpoint(targets)
+        mentions = _Mentions(targets, dimensions)
+        table, unexplained = None, math.inf
+        while True:
+            table = checkpoint(_moved(table, residuals, dimensions))
+            left = F.zip_with("left", "total", lambda wanted, reached: wanted - reached).alias("left")
+            residuals = checkpoint(targets.join(mentions.totals(table), TEXT).select(TEXT, "n_words", left))
+            before, (unexplained,) = unexplained, residuals.agg(F.avg(dot("left", "left") / F.col("n_words"))).first()
+            if unexplained is None or before - unexplained < tolerance:
+                return cls(table, dimensions)
 
     def embed(self, lines: DataFrame) -> DataFrame:
         texts = checkpoint(lines.select(TEXT).dropna().distinct())
@@ -53,109 +55,51 @@ class WordVectorEmbedder:
 
     def embed_distinct(self, texts: DataFrame) -> DataFrame:
         """As `embed`, for stored rows whose texts are all different and not null."""
-        width = self.dimensions
-        fitted = self.table.where("is_common").orderBy("word").limit(COMMON_WORDS).toArrow()
-        common = fitted["word"].combine_chunks()
-        weights = to_matrix(fitted["vector"], width)
-
-        @F.arrow_udf("array<double>")
-        def add_up(words: pa.Array, rare_vectors: pa.Array) -> pa.Array:
-            totals = _sum_of_common(words, common, weights)
-            np.add.at(totals, pc.list_parent_indices(rare_vectors), to_matrix(rare_vectors.flatten(), width))
-            # A text about which nothing is known still needs a direction.
-            totals[~totals.any(axis=1)] = 1.0
-            return to_column(_unit(totals))
-
-        common_words = F.broadcast(texts.sparkSession.createDataFrame(fitted.select(["word"])))
-        mentions = texts.select(TEXT, F.explode(_words()).alias("word")).join(common_words, "word", "left_anti")
-        rare = (
-            salted_join(checkpoint(mentions), self.table.select("word", "vector"), ["word"])
-            .groupBy(TEXT)
-            .agg(F.sort_array(F.collect_list("vector")).alias("_rare"))
-        )
-        return texts.join(rare, TEXT, "left").select(*texts.columns, add_up(_words(), "_rare").alias(VECTOR))
+        totals = _Mentions(texts, self.dimensions).totals(self.table)
+        # A text about which nothing is known still needs a direction.
+        anywhere = F.array_repeat(F.lit(self.dimensions**-0.5), self.dimensions)
+        vector = F.when(F.exists("total", lambda value: value != 0), _unit(F.col("total"))).otherwise(anywhere)
+        return texts.join(totals, TEXT, "left").select(*texts.columns, vector.alias(VECTOR))
+
+
+class _Mentions:
+    """The words of some stored texts, ready to be joined with their vectors however common some of them are."""
+
+    def __init__(self, texts: DataFrame, dimensions: int):
+        self._rows = texts.select(TEXT, F.explode(_words()).alias("word")).withColumn("word", F.xxhash64("word"))
+        self._shards, self._dimensions = Shards(self._rows, ["word"]), dimensions
+
+    def totals(self, table: DataFrame) -> DataFrame:
+        """Per text, the `total` of the vectors that the table has for its words."""
+        vectors = table.select(F.xxhash64("word").alias("word"), "vector")
+        if can_broadcast(table.sparkSession, table.count() * 8 * (self._dimensions + 8)):
+            joined = self._rows.join(F.broadcast(vectors), "word")
+        else:
+            joined = self._shards.join(self._rows, vectors)
+        return joined.groupBy(TEXT).agg(sum_vector("vector", self._dimensions).alias("total"))
+
+
+def _moved(table: DataFrame | None, residuals: DataFrame, dimensions: int) -> DataFrame:
+    """The words' vectors, at first zero, after a step along the mean of their shares of what is `left` in texts."""
+    step = 1 if table is None else _STEP
+    shares = residuals.withColumn("share", F.transform("left", lambda value: value * step / F.col("n_words")))
+    shares = shares.select(F.explode(_words()).alias("word"), "share")
+    moves = shares.groupBy("word").agg(mean_vector("share", dimensions).alias("vector"))
+    if table is None:
+        return moves
+    return table.union(moves).groupBy("word").agg(sum_vector("vector", dimensions).alias("vector"))
 
 
 def _words() -> Column:
-    """A text's words and the empty word, whose vector is the regression's intercept."""
+    """A text's words and the empty word, whose vector is what all texts have in common."""
     return F.array_append(distinct_words(TEXT), "")
 
 
-def _common_words(examples: DataFrame) -> pa.Array:
-    """The empty word, then the most frequent others."""
-    counts = examples.select(F.explode("words").alias("word")).where(F.col("word") != "").groupBy("word").count()
-    return pa.array(["", *(row.word for row in counts.orderBy(F.desc("count"), "word").take(COMMON_WORDS - 1))])
-
-
-def _regress(examples: DataFrame, common: pa.Array, dimensions: int) -> np.ndarray:
-    """The common words' vectors, from normal equations that the tasks add up."""
-    size = len(common)
-
-    def products(batches: Batches) -> Batches:
-        sums = np.zeros((size, size + dimensions))
-        for batch in batches:
-            for texts in pa.table(batch).to_batches(_TEXTS_AT_ONCE):
-                rows, columns = _occurrences(texts["words"], common)
-                present = np.zeros((len(texts), size))
-                present[rows, columns] = 1 / _expected_lengths(texts["words"])[rows]
-                sums[:, :size] += present.T @ present
-                sums[:, size:] += present.T @ _unit(to_matrix(texts[VECTOR], dimensions))
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch([cells, sums.flat[cells]], ["cell", "value"])
-
-    # Solved in a task, where BLAS has one thread: its threaded solver can hang in a process that has forked.
-    def solve(cells: pa.Table) -> pa.Table:
-        sums = np.zeros((size, size + dimensions))
-        sums.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-        weights = np.linalg.solve(sums[:, :size] + _RIDGE * np.eye(size), sums[:, size:])
-        return pa.table({"weights": to_column(weights[None])})
-
-    solved = (
-        examples.mapInArrow(products, "cell bigint, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .groupBy()
-        .applyInArrow(solve, "weights array<array<double>>")
-        .toArrow()
-    )
-    return to_matrix(solved["weights"], size, dimensions)[0] if solved.num_rows else np.zeros((size, dimensions))
-
-
-def _fit_rare_words(examples: DataFrame, common: pa.Array, weights: np.ndarray) -> DataFrame:
-    """Share out what the common words leave unexplained in each text among its other words, and average."""
-    dimensions = weights.shape[1]
-
-    def leftovers(batches: Batches) -> Batches:
-        for batch in batches:
-            targets = _unit(to_matrix(batch[VECTOR], dimensions)) * _expected_lengths(batch["words"])[:, None]
-            unexplained = targets - _sum_of_common(batch["words"], common, weights)
-            words = batch["words"].flatten()
-            is_rare = ~np.asarray(pc.is_in(words, common))
-            rows = pc.list_parent_indices(batch["words"]).to_numpy()[is_rare]
-            shares = unexplained[rows] / np.bincount(rows)[rows, None]
-            yield pa.record_batch([words.filter(is_rare), to_column(shares)], ["word", "share"])
-
-    shares = examples.mapInArrow(leftovers, "word string, share array<double>")
-    return shares.groupBy("word").agg(mean_vector("share", dimensions).alias("vector"))
-
-
-def _occurrences(words: pa.Array, common: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For every occurrence of a common word, the position of its text and that of the word."""
-    columns = pc.index_in(words.flatten(), common)
-    return pc.list_parent_indices(words).filter(columns.is_valid()).to_numpy(), columns.drop_null().to_numpy()
-
-
-def _sum_of_common(words: pa.Array, common: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """The sum of the vectors of each text's common words. Every text has at least the empty word."""
-    rows, columns = _occurrences(words, common)
-    return np.add.reduceat(weights[columns], rows.searchsorted(np.arange(len(words))))
-
-
-def _expected_lengths(words: pa.Array) -> np.ndarray:
-    """The length that a sum of as many unrelated unit vectors as a text has words would have."""
-    return np.sqrt(pc.list_value_length(words).to_numpy())
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+def _unit(vector: Column) -> Column:
+    """The vector at length 1. Dividing by its largest value first keeps the squares from overflowing."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        return F.zip_with(values, F.array_repeat(divisor, F.size(vector)), lambda value, by: value / by)
+
+    tamed = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return divided(tamed, F.sqrt(dot(tamed, tamed)))

@@ -1,11 +1,13 @@
-"""An index of lines by their vectors: a tree of k-means cells, built and searched one level at a time.
+"""An index of lines by their vectors: trees of k-means cells, built and searched one level at a time.
 
-The tree grows deeper with the data while its leaves keep their size, so the work per line grows only with the
-logarithm of their number. Centres are fitted by tasks and kept in DataFrames.
+A tree grows deeper with the data while its leaves keep their size. Centres are aggregates over all lines and stay in
+DataFrames. A line lies in the nearest of its parent's children, so it is on that child's side of the plane halfway to
+any sibling. A probe's distance to that plane is therefore a lower bound on its distance to all lines of the cell.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspend.functions.metrics import total
-from oddspend.operators.arrays import extended_schema, to_column, to_matrix
-from oddspend.operators.geometry import fit_centres, squared_distances
+from oddspend.functions.vectors import mean_vector
+from oddspend.operators.arrays import extended_schema, to_matrix
+from oddspend.operators.geometry import plane_distances, squared_distances
 from oddspend.operators.grouped import group_edges, map_with_lookup
 from oddspend.operators.shards import Shards
 from oddspend.sources.scratch import checkpoint
@@ -24,109 +27,151 @@ from oddspend.sources.scratch import checkpoint
 LEAF_SIZE = 512
 FAN_OUT = 128
 
-# A cell gets one child for this many lines drawn from it, so a crowded cell gets more children than others.
-_DRAWS_PER_CHILD = 16
-_MAX_CHILDREN = 512
+# The leaves in which a probe first looks for a bound on its search, and the factor by which it looks further.
+_FIRST_REACH = 2
+_WIDENING = 8
+
+# From some rows, their vectors, and the centres and owners of their cell's children: which rows step into which child,
+# and a `gap` for each such step.
+_Choice = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+# From some probes and some lines of one leaf to rows that start with both line ids and have a `distance`.
+Compare = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 class _Level(NamedTuple):
-    """The `centres` of each cell's children, with the `owners` of children that one group has to itself."""
+    """The `centres` of each cell's children, with the `owners` of those that one group has to itself, or else NaN."""
 
     children: DataFrame
-    size_in_bytes: int
+    cells: int
 
 
 class CellTree:
-    """Indexes stored rows of line_id, group and vector. `lines` holds them all, each with its leaf `cell`."""
+    """Indexes stored rows of line_id, group, vector and `cell`, the root of their tree. `lines` has their leaves."""
 
     def __init__(self, lines: DataFrame, dimensions: int):
         self._dimensions = dimensions
-        line_count = lines.count()
-        leaves = max(line_count / LEAF_SIZE, 1)
-        depth = math.ceil(math.log(leaves, FAN_OUT))
-        self.lines = _at_root(lines)
-        self.cell_count = 1
-        self._levels = []
-        for number in range(1, depth + 1):
-            children = checkpoint(self._split_cells(_DRAWS_PER_CHILD * leaves ** (number / depth) / line_count))
-            (child_count,) = children.agg(total(F.size("centres"))).first()
-            self.cell_count += child_count
-            self._levels.append(_Level(children, 8 * (dimensions + 1) * child_count))
-            self.lines = checkpoint(self._step_down(self.lines, self._levels[-1], [*lines.columns, "owner"]))
-
-    def nearest_leaves(self, probes: DataFrame, reach: int) -> DataFrame:
-        """Each stored probe once for each of about the `reach` nearest leaves, with its `cell` and `place`.
-
-        Apart from the nearest, cells that the probe's own group has to itself come last, so that a large
-        group does not use up the reach. A reach of `cell_count` misses no leaf.
+        (largest,) = lines.groupBy("cell").count().agg(F.max("count")).first()
+        depth = math.ceil(math.log(max((largest or 0) / LEAF_SIZE, 1), FAN_OUT))
+        self.lines, self._levels = lines, []
+        for levels_left in range(depth, 0, -1):
+            self._levels.append(self._means_around(self._seeds(levels_left)))
+            self.lines = checkpoint(self._step_down(self.lines, self._levels[-1], _nearest).drop("gap"))
+        self._crowded_leaves = Shards(self.lines, ["cell"])
+
+    def search(self, probes: DataFrame, compare: Compare, schema: str, count: int, reach_share: float = 1) -> DataFrame:
+        """What `compare` finds for stored probes, shaped like the lines, wherever their `count` nearest may be.
+
+        Each probe's nearest leaves give it a radius within which it has `count` matches. It then visits every leaf
+        whose lower bound is within `reach_share` of that radius. With the whole radius the search is exact.
         """
-        visits = _at_root(probes).withColumn("place", F.lit(1))
-        probes = visits.select(*probes.columns, "owner")
-        place = F.row_number().over(Window.partitionBy("line_id").orderBy("gap", "cell"))
+        found, bounded, reach = [], [], _FIRST_REACH
+        rank = F.row_number().over(Window.partitionBy("line_id").orderBy("distance"))
+        while True:
+            found.append(checkpoint(self._compare(self._nearest_leaves(probes, reach), compare, schema)))
+            if all(reach >= level.cells for level in self._levels):
+                break
+            last_needed = found[-1].withColumn("rank", rank).where(F.col("rank") == count)
+            radii = last_needed.select("line_id", (F.col("distance") * reach_share).alias("radius"))
+            measured = checkpoint(probes.join(radii, "line_id", "left"))
+            bounded.append(measured.where(F.isnotnull("radius")))
+            probes = measured.where(F.isnull("radius")).drop("radius")
+            if not probes.count():
+                break
+            reach *= _WIDENING
+        if bounded:
+            found.append(self._compare(self.leaves_within(reduce(DataFrame.union, bounded)), compare, schema))
+        return reduce(DataFrame.union, found).dropDuplicates(found[0].columns[:2])
+
+    def leaves_within(self, probes: DataFrame) -> DataFrame:
+        """Each stored probe once for every leaf that may hold a line within its `radius`."""
         for level in self._levels:
-            steps = self._step_down(visits, level, ["line_id"], reach, avoid_own=True).withColumn("place", place)
-            visits = checkpoint(steps.where(F.col("place") <= reach).join(probes, "line_id"))
+            probes = checkpoint(self._step_down(probes, level, _within_radius).drop("gap"))
+        return probes
+
+    def _nearest_leaves(self, probes: DataFrame, reach: int) -> DataFrame:
+        """Each stored probe once for each of about its `reach` nearest leaves."""
+
+        def nearest_few(rows: pa.RecordBatch, vectors: np.ndarray, centres: np.ndarray, owners: np.ndarray) -> tuple:
+            # A probe seeks other groups if there are any, so cells that its own has to itself go last.
+            gaps = squared_distances(vectors, centres)
+            own = rows["owner"].to_numpy()[:, None] == owners
+            gaps[own & ~own.all(axis=1, keepdims=True)] = np.inf
+            row, child = np.nonzero(gaps.argsort(axis=1).argsort(axis=1) < reach)
+            return row, child, gaps[row, child]
+
+        visits = probes.withColumn("owner", F.hash("group"))
+        place = F.row_number().over(Window.partitionBy("line_id").orderBy("gap", "cell"))
+        for depth, level in enumerate(self._levels):
+            steps = self._step_down(visits, level, nearest_few)
+            steps = steps.withColumn("place", place).where(F.col("place") <= reach) if depth else steps
+            visits = checkpoint(steps.select(visits.columns))
         return visits
 
-    def _split_cells(self, share: float) -> DataFrame:
-        """Fit each cell's children to a repeatable draw of its lines. This only shapes the index."""
-        width = self._dimensions
-
-        def split(drawn: pa.Table) -> pa.Table:
-            drawn = drawn.sort_by("line_id")
-            vectors = to_matrix(drawn["vector"], width)
-            groups = drawn["owner"].to_numpy()
-            count = max(1, len(vectors) // _DRAWS_PER_CHILD)
-            centres, labels = fit_centres(vectors, np.ones(len(vectors)), count, passes=8)
-            owners = np.array([_sole_owner(groups[labels == child]) for child in range(len(centres))])
-            columns = [drawn["cell"][:1], to_column(centres[None]), to_column(owners[None])]
-            return pa.table(columns, ["cell", "centres", "owners"])
-
-        lot = F.abs(F.hash("line_id") / 2**31)
-        return (
-            self.lines.where(lot <= share)
-            .withColumn("turn", F.row_number().over(Window.partitionBy("cell").orderBy(lot, "line_id")))
-            .where(F.col("turn") <= _DRAWS_PER_CHILD * _MAX_CHILDREN)
-            .groupBy("cell")
-            .applyInArrow(split, "cell bigint, centres array<array<double>>, owners array<double>")
-        )
-
-    def _step_down(
-        self, rows: DataFrame, level: _Level, keep: Sequence[str], count: int = 1, avoid_own: bool = False
-    ) -> DataFrame:
-        """Each row once for each of its cell's `count` nearest children, with the squared `gap` to that child."""
-        width = self._dimensions
-
-        def gaps_to_children(members: pa.RecordBatch, entries: pa.Table, position: int) -> np.ndarray:
-            if position < 0:
-                # A cell from which nothing was drawn has a single child, in the same place.
-                return members["gap"].to_numpy()[:, None]
-            centres, owners = (entries[column][position].values for column in ("centres", "owners"))
-            gaps = squared_distances(to_matrix(members["vector"], width), to_matrix(centres, width))
-            if avoid_own:
-                is_own = members["owner"].to_numpy()[:, None] == owners.to_numpy()
-                gaps[is_own & (gaps > gaps.min(axis=1, keepdims=True))] = np.inf
-            return gaps
+    def _seeds(self, levels_left: int) -> _Level:
+        """Deal each cell's lines into lots by hash, and take one line from as many lots as it needs children."""
+        lots = self.lines.groupBy("cell", F.pmod(F.hash("line_id", F.lit(levels_left)), F.lit(FAN_OUT)).alias("child"))
+        lots = lots.agg(F.min_by("vector", F.xxhash64("line_id")).alias("centre"), F.count("*").alias("lines"))
+        siblings = Window.partitionBy("cell")
+        needed = F.ceil(F.pow(F.sum("lines").over(siblings) / LEAF_SIZE, 1 / levels_left))
+        chosen = lots.withColumn("chosen", F.row_number().over(siblings.orderBy("child")) <= needed).where("chosen")
+        return _level(chosen.withColumn("owner", F.lit(math.nan)))
+
+    def _means_around(self, seeds: _Level) -> _Level:
+        """A step of Lloyd's algorithm: the mean of the lines nearest to each seed."""
+        lines = self.lines.select("cell", F.col("cell").alias("parent"), F.hash("group").alias("owner"), "vector")
+        sole_owner = F.when(F.min("owner") == F.max("owner"), F.min("owner")).otherwise(math.nan)
+        by_seed = self._step_down(lines, seeds, _nearest).groupBy("parent", "cell")
+        means = by_seed.agg(mean_vector("vector", self._dimensions), sole_owner)
+        return _level(means.toDF("cell", "child", "centre", "owner"))
+
+    def _step_down(self, rows: DataFrame, level: _Level, choose: _Choice) -> DataFrame:
+        """Each row once for each child of its cell that `choose` picks, with that child as its `cell`."""
+        width, keep = self._dimensions, [column for column in rows.columns if column != "cell"]
 
         def step(batch: pa.RecordBatch, entries: pa.Table, positions: np.ndarray) -> pa.RecordBatch:
-            steps = []
+            steps = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
             for start, stop in pairwise(group_edges(positions)):
-                gaps = gaps_to_children(batch[start:stop], entries, positions[start])
-                nearest = gaps.argmin(axis=1, keepdims=True) if count == 1 else gaps.argsort(axis=1)[:, :count]
-                members = np.arange(start, stop).repeat(nearest.shape[1])
-                steps.append((members, nearest.ravel(), np.take_along_axis(gaps, nearest, axis=1).ravel()))
+                if positions[start] >= 0:
+                    centres, owners = (entries[column][positions[start]].values for column in ("centres", "owners"))
+                    members, centres = batch[start:stop], to_matrix(centres, width)
+                    row, child, gap = choose(members, to_matrix(members["vector"], width), centres, owners.to_numpy())
+                    steps.append((start + row, child, gap))
             row, child, gap = map(np.concatenate, zip(*steps))
-            cell = batch["cell"].to_numpy()[row] * _MAX_CHILDREN + child
+            # An odd factor loses nothing when the product wraps around, so the cells of different trees stay apart.
+            cell = batch["cell"].to_numpy()[row] * (2 * FAN_OUT + 1) + child
             return pa.record_batch([*batch.select(keep).take(row).columns, cell, gap], [*keep, "cell", "gap"])
 
         schema = extended_schema(rows, keep, "cell bigint, gap double")
-        return map_with_lookup(rows, level.children, level.size_in_bytes, Shards(rows, ["cell"]), step, schema)
+        size = 8 * (width + 1) * level.cells
+        return map_with_lookup(rows, level.children, size, Shards(rows, ["cell"]), step, schema)
+
+    def _compare(self, visits: DataFrame, compare: Compare, schema: str) -> DataFrame:
+        """Let every visit meet the lines of its leaf, in tiles of which both sides fit one task."""
+        by_visit, by_line = Shards(visits, ["cell"], name="_visit_shard"), self._crowded_leaves
+        left = by_line.replicate(by_visit.assign(visits))
+        right = by_visit.replicate(by_line.assign(self.lines))
+
+        def run(probes: pa.Table, lines: pa.Table) -> pa.Table:
+            return compare(probes, lines) if probes and lines else pa.table({})
+
+        # Both sides stem from one table, whose columns Spark can tell apart only once they are named anew.
+        left, right = (side.toDF(*side.columns).groupBy("cell", by_visit.name, by_line.name) for side in (left, right))
+        return left.cogroup(right).applyInArrow(run, schema)
+
+
+def _level(children: DataFrame) -> _Level:
+    in_order = F.sort_array(F.collect_list(F.struct("child", "centre", "owner")))
+    listed = checkpoint(children.groupBy("cell").agg(in_order.centre.alias("centres"), in_order.owner.alias("owners")))
+    return _Level(listed, listed.agg(total(F.size("centres"))).first()[0])
 
 
-def _at_root(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"owner": F.hash("group"), "cell": F.lit(0).cast("bigint"), "gap": F.lit(0.0)})
+def _nearest(_: pa.RecordBatch, vectors: np.ndarray, centres: np.ndarray, __: np.ndarray) -> tuple:
+    gaps = squared_distances(vectors, centres)
+    return np.arange(len(gaps)), gaps.argmin(axis=1), gaps.min(axis=1)
 
 
-def _sole_owner(groups: np.ndarray) -> float:
-    """The hash of the one group that all of a fair number of draws belong to, or NaN, which equals no hash."""
-    return float(groups[0]) if len(groups) >= _DRAWS_PER_CHILD // 2 and (groups == groups[0]).all() else np.nan
+def _within_radius(rows: pa.RecordBatch, vectors: np.ndarray, centres: np.ndarray, _: np.ndarray) -> tuple:
+    bounds = plane_distances(vectors, centres)
+    row, child = np.nonzero(~(bounds > rows["radius"].to_numpy()[:, None]))
+    return row, child, bounds[row, child]

@@ -5,15 +5,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.functions.vectors import fingerprint, mean_vector
+from oddspend.functions.vectors import mean_vector
 from oddspend.operators.arrays import to_column, to_matrix
 from oddspend.operators.detector import BY_VENDOR, Detector
-from oddspend.operators.geometry import exact_distances, fit_centres
-
-# The different vectors from which the first centres are estimated.
-SEED_VECTORS = 4096
-
-_MAX_PASSES = 100
+from oddspend.operators.geometry import exact_distances
 
 # The clusters have settled once no more than this share of lines is nearer to another cluster's centre.
 _UNSETTLED_SHARE = 0.005
@@ -26,49 +21,56 @@ def cluster(lines: DataFrame, clusters: int, detector: Detector = BY_VENDOR) ->
     different vectors. Every pass runs over all lines and shuffles one row per task and cluster.
     """
     vector = detector.vector
-    centres = _first_centres(lines, clusters, detector)
+    centres = _draw_centres(lines, np.empty((0, detector.dimensions)), clusters, vector)
     if not len(centres):
         return lines.withColumns({"cluster_no": F.lit(1), "distance": F.lit(0.0)})
 
-    for _ in range(_MAX_PASSES):
-        nearest = F.array_position("_before", F.array_min("_before")).cast("int")
-        assigned = lines.withColumn("_before", _distances_to(centres, vector)).withColumn("_cluster", nearest)
-        summary = F.min("line_id").alias("first_line"), mean_vector(vector, detector.dimensions).alias("mean")
-        found = sorted(assigned.groupBy("_cluster").agg(*summary).collect())
-
-        if empty := set(range(len(centres))) - {row["_cluster"] - 1 for row in found}:
-            centres[min(empty)] = assigned.orderBy(F.array_min("_before").desc(), "line_id").first()[vector]
-            continue
-
-        centres = np.array([row["mean"] for row in found])
-        measured = assigned.withColumn("_after", _distances_to(centres, vector))
-        measured = measured.withColumn("distance", F.element_at("_after", F.col("_cluster")))
-        unsettled = F.col("distance") - F.array_min("_after") > 1e-7
-        if measured.agg(F.avg(unsettled.cast("int"))).first()[0] <= _UNSETTLED_SHARE:
-            numbers = np.argsort(np.argsort([row["first_line"] for row in found])) + 1
-            number = F.element_at(F.lit(numbers.tolist()), F.col("_cluster"))
+    # When `centres` are the means of the clusters around `previous`, a pass both tests those and finds the next.
+    previous = numbers = None
+    while True:
+        measured = (
+            lines.withColumn("_now", _distances_to(centres, vector))
+            .withColumn("_before", F.col("_now") if previous is None else _distances_to(previous, vector))
+            .withColumn("distance", F.element_at("_now", _nearest("_before")))
+        )
+        summary = measured.groupBy(_nearest("_now")).agg(
+            F.min("line_id").alias("first_line"),
+            F.count("*").alias("lines"),
+            F.count_if(F.col("distance") - F.array_min("_now") > 1e-7).alias("unsettled"),
+            mean_vector(vector, detector.dimensions).alias("mean"),
+        )
+        found = sorted(summary.collect())
+        settled = sum(row.unsettled for row in found) <= _UNSETTLED_SHARE * sum(row.lines for row in found)
+        if previous is not None and settled:
+            number = F.element_at(F.lit(numbers), _nearest("_before"))
             return measured.select(*lines.columns, number.alias("cluster_no"), "distance")
-    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes")
-
-
-def _first_centres(lines: DataFrame, clusters: int, detector: Detector) -> np.ndarray:
-    """A starting point from a repeatable draw of vectors, polished there so that few full passes are needed."""
-
-    def estimate(drawn: pa.Table) -> pa.Table:
-        drawn = drawn.sort_by("line_id")
-        vectors = to_matrix(drawn["vector"], detector.dimensions)
-        centres, _ = fit_centres(vectors, drawn["weight"].to_numpy(), clusters, _MAX_PASSES)
-        return pa.table({"centre": to_column(centres)})
-
-    centres = (
-        lines.groupBy(fingerprint(detector.vector).alias("identity"))
-        .agg(F.min("line_id").alias("line_id"), F.first(detector.vector).alias("vector"), F.count("*").alias("weight"))
-        .orderBy("identity")
-        .limit(max(SEED_VECTORS, clusters))
-        .groupBy()
-        .applyInArrow(estimate, "centre array<double>")
-    )
-    return np.array([row.centre for row in centres.collect()])
+
+        means = np.array([row.mean for row in found])
+        numbers = (np.argsort(np.argsort([row.first_line for row in found])) + 1).tolist()
+        refilled = _draw_centres(lines, means, len(centres), vector)
+        previous = centres[[row[0] - 1 for row in found]] if len(refilled) == len(means) else None
+        centres = refilled
+
+
+def _draw_centres(lines: DataFrame, centres: np.ndarray, count: int, vector: str) -> np.ndarray:
+    """Add centres by k-means++ over all lines, until there are `count` or no line differs from them.
+
+    The line with the greatest weight over an exponential variate is a draw in proportion to the weights. The variates
+    come from hashes of the line ids, so a rerun draws the same lines.
+    """
+    while len(centres) < count:
+        gap = F.array_min(_distances_to(centres, vector)) if len(centres) else F.lit(1.0)
+        uniform = (F.pmod(F.xxhash64("line_id", F.lit(len(centres))), F.lit(1 << 40)) + 0.5) / (1 << 40)
+        chance = F.col("gap") / F.sqrt(-F.log(uniform))
+        drawn = lines.select("line_id", vector, gap.alias("gap")).orderBy(chance.desc(), "line_id").first()
+        if drawn is None or not drawn.gap:
+            break
+        centres = np.vstack([centres, drawn[vector]])
+    return centres
+
+
+def _nearest(distances: str) -> Column:
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
 def _distances_to(centres: np.ndarray, vector: str) -> Column:

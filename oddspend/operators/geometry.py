@@ -1,4 +1,4 @@
-"""Distances, nearest candidates and k-means centres among the vectors that one task holds."""
+"""Distances and nearest candidates among the vectors that one task holds."""
 
 from collections.abc import Callable, Iterator
 
@@ -23,6 +23,17 @@ def exact_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.sqrt(np.stack([_squared_lengths(vectors - centre) for centre in centres], axis=1))
 
 
+def plane_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each vector and centre, a lower bound on the distance to any point whose nearest centre that is.
+
+    It is the distance to the plane halfway between that centre and the vector's nearest, less room for rounding.
+    """
+    squared = squared_distances(vectors, centres)
+    noise = 10 * TOLERANCE * (1 + _squared_lengths(vectors)[:, None] + np.abs(squared))
+    between = exact_distances(centres, centres)[squared.argmin(axis=1)]
+    return (squared - squared.min(axis=1, keepdims=True) - noise) / (2 * between + TOLERANCE)
+
+
 def shortlist(
     probes: np.ndarray,
     candidates: np.ndarray,
@@ -50,34 +61,6 @@ def shortlist(
     return probe[order], candidate[order], distance[order]
 
 
-def fit_centres(vectors: np.ndarray, weights: np.ndarray, count: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most `count` centres by seeded k-means++ and Lloyd's algorithm, and the centre that each vector fed."""
-    centres = _spread_out(vectors, weights, count)
-    labels = None
-    for _ in range(passes):
-        labels, previous = squared_distances(vectors, centres).argmin(axis=1), labels
-        if np.array_equal(labels, previous):
-            break
-        order = labels.argsort(kind="stable")
-        used, starts = np.unique(labels[order], return_index=True)
-        sums = np.add.reduceat(vectors[order] * weights[order, None], starts)
-        centres[used] = sums / np.add.reduceat(weights[order], starts)[:, None]
-    return centres, labels
-
-
-def _spread_out(vectors: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """Draw different vectors, each with a chance that grows with its distance from those drawn before."""
-    random = np.random.default_rng(0)
-    drawn = [weights.argmax()]
-    gaps = np.full(len(vectors), np.inf)
-    while len(drawn) < count:
-        gaps = np.minimum(gaps, _squared_lengths(vectors - vectors[drawn[-1]]))
-        if not gaps.any():
-            break
-        drawn.append((weights * gaps / random.exponential(size=len(gaps))).argmax())
-    return vectors[drawn]
-
-
 def _blocks(rows: int, columns: int) -> Iterator[slice]:
     step = max(1, _BLOCK // columns)
     return (slice(start, start + step) for start in range(0, rows, step))

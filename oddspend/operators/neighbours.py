@@ -1,6 +1,5 @@
 """Exact nearest neighbours among lines. Tasks compare blocks of vectors and emit only the winners."""
 
-from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -10,12 +9,13 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.vectors import TOLERANCE, fingerprint
 from oddspend.operators.arrays import extended_schema, to_matrix
+from oddspend.operators.cell_tree import CellTree
 from oddspend.operators.detector import BY_VENDOR, Detector
 from oddspend.operators.geometry import shortlist
 from oddspend.operators.grouped import gather, group_edges, whole_groups
 from oddspend.operators.ordering import earliest
 from oddspend.operators.scoring import score
-from oddspend.operators.shards import Shards, salted_join
+from oddspend.operators.shards import salted_join
 from oddspend.operators.vector_groups import VectorGroups
 from oddspend.sources.scratch import checkpoint
 
@@ -31,32 +31,10 @@ def nearest_normal(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFram
     usable = lines.where(detector.can_fit()).select("line_id", detector.group, "psg_description", detector.vector)
     result = _nearest_normal_in_tasks(groups.shards.whole(usable), detector)
     if groups.any_oversized:
-        result = result.unionByName(_nearest_normal_in_tiles(groups.oversized_lines(), detector))
+        result = result.unionByName(_nearest_normal_in_cells(groups.oversized_lines(), detector))
     return result
 
 
-def search_tiles(
-    probes: DataFrame,
-    candidates: DataFrame,
-    keys: Sequence[str],
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Let every probe meet the candidates of its key, in tiles of which both sides fit one task."""
-    by_probe = Shards(probes, keys, name="_probe_shard")
-    by_candidate = Shards(candidates, keys, name="_candidate_shard")
-    tile = [*keys, by_probe.name, by_candidate.name]
-    left = by_candidate.replicate(by_probe.assign(probes))
-    right = by_probe.replicate(by_candidate.assign(candidates))
-
-    def run(some_probes: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        return search(some_probes, some_candidates) if some_probes and some_candidates else pa.table({})
-
-    # Both sides stem from one table, whose columns Spark can tell apart only once they are named anew.
-    left, right = (side.toDF(*side.columns).groupBy(*tile) for side in (left, right))
-    return left.cogroup(right).applyInArrow(run, schema)
-
-
 def _nearest_normal_in_tasks(usable: DataFrame, detector: Detector) -> DataFrame:
     """Score and search each group in the one task that holds it."""
     own = ["line_id", detector.group, "psg_description"]
@@ -84,28 +62,32 @@ def _nearest_normal_in_tasks(usable: DataFrame, detector: Detector) -> DataFrame
     return rows.mapInArrow(lambda batches: map(search, whole_groups(batches, detector.group)), schema)
 
 
-def _nearest_normal_in_tiles(lines: DataFrame, detector: Detector) -> DataFrame:
-    """Large groups repeat their vectors a lot, so each different vector is searched, or searched for, once."""
-    group = detector.group
-    vector = detector.vector
-    keys = [group, "identity"]
-    scored = score(lines, detector, ["line_id", "psg_description", vector]).where(F.col("status") == "scored")
-    scored = scored.withColumn("identity", fingerprint(vector))
-    flagged = checkpoint(scored.where("is_anomaly").select("line_id", *keys, "psg_description", vector))
+def _nearest_normal_in_cells(lines: DataFrame, detector: Detector) -> DataFrame:
+    """Give each large group a tree of cells, and visit only those that could beat a flagged line's nearest cells.
+
+    Large groups repeat their vectors a lot, so each different vector is searched, or searched for, once.
+    """
+    keys = ["group", "identity"]
+    scored = score(lines, detector, ["line_id", "psg_description", detector.vector]).where("status = 'scored'")
+    scored = scored.withColumnsRenamed({detector.group: "group", detector.vector: "vector"})
+    scored = scored.withColumns({"identity": fingerprint("vector"), "cell": F.xxhash64("group")})
+    flagged = checkpoint(scored.where("is_anomaly").select("line_id", *keys, "psg_description", "vector", "cell"))
     normal = scored.where(~F.col("is_anomaly")).select(flagged.columns)
     probes, candidates = (checkpoint(earliest(side, keys, ["line_id"])) for side in (flagged, normal))
 
-    def search(odd: pa.Table, others: pa.Table) -> pa.Table:
-        matrices = (to_matrix(side[vector], detector.dimensions) for side in (odd, others))
+    def compare(odd: pa.Table, others: pa.Table) -> pa.Table:
+        matrices = (to_matrix(side["vector"], detector.dimensions) for side in (odd, others))
         probe, near, distance = _tied_for_nearest(*matrices, others["line_id"].to_numpy())
         return _with_neighbours(odd.select(["line_id"]).take(probe), others, near, distance)
 
-    contenders = search_tiles(probes, candidates, [group], search, f"line_id bigint, {_NEIGHBOUR_SCHEMA}")
+    tree = CellTree(candidates, detector.dimensions)
+    contenders = tree.search(probes.drop("psg_description"), compare, f"line_id bigint, {_NEIGHBOUR_SCHEMA}", 1)
     least = F.min("distance").over(Window.partitionBy("line_id"))
     tied = contenders.withColumn("least", least).where(F.col("distance") <= F.col("least") + TOLERANCE)
     winners = earliest(tied.drop("least"), ["line_id"], ["neighbour_line_id"])
     by_vector = probes.select("line_id", *keys).join(winners, "line_id").drop("line_id")
-    return salted_join(flagged.drop(vector), by_vector, keys).drop("identity")
+    explained = salted_join(flagged.drop("vector", "cell"), by_vector, keys)
+    return explained.drop("identity").withColumnRenamed("group", detector.group)
 
 
 def _tied_for_nearest(probes: np.ndarray, candidates: np.ndarray, ids: np.ndarray) -> tuple:

@@ -10,9 +10,6 @@ from oddspend.functions.vectors import TOLERANCE
 # Takes a factor F and a number k; gives the k leading eigenvalues of FᵀF and their eigenvectors as rows.
 Solver = Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 
-# Values are clipped to this size, so that one absurd vector cannot make a group's sums overflow.
-_LARGEST = 1e290
-
 
 class Moments(NamedTuple):
     """All that a fit needs to know about some vectors. The moments of a group's parts merge without loss.
@@ -52,14 +49,16 @@ class Model(NamedTuple):
 
 def moments_of(vectors: np.ndarray) -> Moments:
     """The moments of one or more vectors."""
-    spread = vectors.clip(-_LARGEST, _LARGEST)
+    # Scaling by a power of two changes no digit, and keeps the sums of even the largest values finite.
+    scale = 0.25 / 2 ** len(vectors).bit_length()
+    spread = vectors * scale
     # Measuring from the first vector makes the deviation of a constant dimension exactly 0.
     origin = spread[0].copy()
     spread -= origin
     centre = spread.sum(axis=0) / len(vectors)
     spread -= centre
     spread *= len(vectors) ** -0.5
-    return _from_spread(len(vectors), origin + centre, spread)
+    return _from_spread(len(vectors), origin + centre, spread, scale)
 
 
 def merge_moments(left: Moments, right: Moments) -> Moments:
@@ -67,15 +66,15 @@ def merge_moments(left: Moments, right: Moments) -> Moments:
     size = left.size + right.size
     left_share = left.size / size
     right_share = right.size / size
-    gap = right.means - left.means
+    gap = right.means / 2 - left.means / 2
     spread = np.vstack(
         [
-            left.factor * (left.deviations * np.sqrt(left_share)),
-            right.factor * (right.deviations * np.sqrt(right_share)),
+            left.factor * (left.deviations / 2 * np.sqrt(left_share)),
+            right.factor * (right.deviations / 2 * np.sqrt(right_share)),
             gap * np.sqrt(left_share * right_share),
         ]
     )
-    merged = _from_spread(size, left.means + gap * right_share, spread)
+    merged = _from_spread(size, left.means / 2 + gap * right_share, spread, scale=0.5)
     return compact(merged) if len(spread) > 2 * len(gap) else merged
 
 
@@ -119,9 +118,7 @@ def randomized_solver(factor: np.ndarray, count: int) -> tuple[np.ndarray, np.nd
 
     Its cost is linear in the width of the vectors, which pays off from a few hundred dimensions.
     """
-    width = count + 10
-    if min(factor.shape) <= 2 * width:
-        return exact_solver(factor, count)
+    width = min(count + 10, *factor.shape)
     basis = np.random.default_rng(0).standard_normal((factor.shape[1], width))
     for _ in range(4):
         basis = np.linalg.qr(factor.T @ (factor @ basis)).Q
@@ -131,7 +128,8 @@ def randomized_solver(factor: np.ndarray, count: int) -> tuple[np.ndarray, np.nd
 
 def z_scores(vectors: np.ndarray, means: np.ndarray, deviations: np.ndarray) -> np.ndarray:
     """The vectors in deviations from the means. A constant dimension is divided by 1."""
-    return (vectors.clip(-_LARGEST, _LARGEST) - means) / _divisors(deviations)
+    # The difference of two halves cannot overflow.
+    return (vectors / 2 - means / 2) / _divisors(deviations) * 2
 
 
 def quantiles(values: np.ndarray, levels: Sequence[float] | float) -> np.ndarray:
@@ -144,13 +142,16 @@ def snapped(values: np.ndarray) -> np.ndarray:
     return np.where(np.abs(values) < TOLERANCE, 0.0, values)
 
 
-def _from_spread(size: int, means: np.ndarray, spread: np.ndarray) -> Moments:
-    """Moments from a factor of the covariance matrix, which is rescaled in place so that squaring cannot overflow."""
-    scale = np.abs(spread).max(axis=0)
-    spread /= _divisors(scale)
+def _from_spread(size: int, means: np.ndarray, spread: np.ndarray, scale: float) -> Moments:
+    """Moments from means and a factor of the covariance matrix that are both `scale` times the true ones.
+
+    The factor is normalised in place, first by its largest values so that squaring cannot overflow.
+    """
+    largest = np.abs(spread).max(axis=0)
+    spread /= _divisors(largest)
     lengths = np.sqrt(np.einsum("nd,nd->d", spread, spread))
     spread /= _divisors(lengths)
-    return Moments(size, means, scale * lengths, spread)
+    return Moments(size, means / scale, largest * lengths / scale, spread)
 
 
 def _divisors(deviations: np.ndarray) -> np.ndarray:

@@ -3,24 +3,34 @@
 import logging
 from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.session import MAX_GROUP_ROWS, size_limit
+from oddspend.sources.scratch import checkpoint
 
 _log = logging.getLogger(__name__)
 
 SHARD = "_shard"
 
-# The list of oversized keys is broadcast, at 12 bytes a key, and is never longer than this.
-MAX_OVERSIZED_KEYS = 4_000_000
+# The most oversized keys that are broadcast, at 12 bytes a key.
+MAX_BROADCAST_KEYS = 1_000_000
 
 # A key worth cutting at all is cut finely enough to keep several cores busy.
 _MIN_SHARDS = 32
 
 
+class _ShardCounts(NamedTuple):
+    """Beyond the `largest` keys, which are broadcast, the `others` are too small to skew the join that finds them."""
+
+    keys: int
+    largest: pa.Table
+    others: DataFrame | None
+
+
 class Shards:
     """Which keys of some rows are oversized, and into how many shards each has to be cut.
 
@@ -36,17 +46,17 @@ class Shards:
     @property
     def oversized_keys(self) -> int:
         """How many keys have to be cut."""
-        return self._shard_counts.num_rows
+        return self._shard_counts.keys
 
     def whole(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that fit one task."""
         if not self.oversized_keys:
             return rows
-        return self._join_counts(rows, "left_anti") if self._any_whole else rows.limit(0)
+        return self._with_counts(rows).where("_shards = 1").drop("_shards") if self._any_whole else rows.limit(0)
 
     def oversized(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return self._join_counts(rows, "left_semi") if self.oversized_keys else rows.limit(0)
+        return self._with_counts(rows).where("_shards > 1").drop("_shards") if self.oversized_keys else rows.limit(0)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's shard number, which is 0 for keys that fit one task.
@@ -57,7 +67,7 @@ class Shards:
         if not self.oversized_keys:
             return rows.withColumn(self.name, F.lit(0))
         hashable = [column for column, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-        ordered = self._with_counts(rows).sortWithinPartitions(F.xxhash64(*hashable))
+        ordered = self._with_counts(rows).sortWithinPartitions(F.when(F.col("_shards") > 1, F.xxhash64(*hashable)))
         return ordered.withColumn(self.name, F.pmod(F.hash(F.monotonically_increasing_id()), "_shards")).drop("_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -77,37 +87,40 @@ class Shards:
         return joined.select(*rows.columns, *added)
 
     @cached_property
-    def _shard_counts(self) -> pa.Table:
-        """The hash of every oversized key and its number of shards. Keys that share a hash are cut alike.
-
-        If there are too many to list, the size limit doubles until there are not. Of N rows, no key that is
-        left whole then has more than 2N / MAX_OVERSIZED_KEYS.
-        """
+    def _shard_counts(self) -> _ShardCounts:
+        """The hash of every oversized key and its number of shards. Keys that share a hash are cut alike."""
+        shards = F.greatest(F.ceil(F.col("count") / self._max_rows), F.lit(_MIN_SHARDS)).cast("int")
         sizes = self._rows.groupBy(F.xxhash64(*self.keys).alias("_key")).count()
-        max_rows = self._max_rows
-        while True:
-            shards = F.greatest(F.ceil(F.col("count") / max_rows), F.lit(_MIN_SHARDS)).cast("int")
-            oversized = sizes.where(F.col("count") > max_rows).select("_key", shards.alias("_shards"))
-            listed = oversized.limit(MAX_OVERSIZED_KEYS + 1).toArrow()
-            if listed.num_rows <= MAX_OVERSIZED_KEYS:
-                _log.info("%d values of %s have more than %d rows", listed.num_rows, ", ".join(self.keys), max_rows)
-                return listed
-            max_rows *= 2
+        oversized = sizes.where(F.col("count") > self._max_rows).withColumn("_shards", shards)
+        listed = oversized.drop("count").limit(MAX_BROADCAST_KEYS + 1).toArrow()
+        count, others = listed.num_rows, None
+        if count > MAX_BROADCAST_KEYS:
+            oversized = checkpoint(oversized)
+            count, rows = oversized.agg(F.count("*"), F.sum("count")).first()
+            is_largest = F.col("count") > rows / MAX_BROADCAST_KEYS
+            listed = oversized.where(is_largest).drop("count").toArrow()
+            others = oversized.where(~is_largest).drop("count")
+        _log.info("%d values of %s have more than %d rows", count, ", ".join(self.keys), self._max_rows)
+        return _ShardCounts(count, listed, others)
 
     @cached_property
     def _any_whole(self) -> bool:
         """Settled from the key columns alone, which may spare a scan of all the others."""
-        return not self._join_counts(self._rows, "left_anti").isEmpty()
+        return not self._with_counts(self._rows.select(self.keys)).where("_shards = 1").isEmpty()
 
     @cached_property
-    def _broadcast_counts(self) -> DataFrame:
-        return F.broadcast(self._rows.sparkSession.createDataFrame(self._shard_counts))
-
-    def _join_counts(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self._broadcast_counts, F.xxhash64(*self.keys) == F.col("_key"), how)
+    def _largest(self) -> DataFrame:
+        return F.broadcast(self._rows.sparkSession.createDataFrame(self._shard_counts.largest))
 
     def _with_counts(self, rows: DataFrame) -> DataFrame:
-        return self._join_counts(rows, "left").drop("_key").fillna({"_shards": 1})
+        def counted(some: DataFrame, counts: DataFrame) -> DataFrame:
+            return some.join(counts, F.xxhash64(*self.keys) == F.col("_key"), "left").drop("_key")
+
+        rows = counted(rows, self._largest)
+        if (others := self._shard_counts.others) is not None:
+            unlisted = rows.where(F.isnull("_shards")).drop("_shards")
+            rows = rows.where(F.isnotnull("_shards")).union(counted(unlisted, others))
+        return rows.fillna({"_shards": 1})
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,10 +1,4 @@
-"""Approximate nearest neighbours across groups.
-
-A probe is compared only with the lines in the leaves of a `CellTree` that are nearest to it. How many leaves
-that takes is measured on the data, against exact answers for a few of the probes.
-"""
-
-from collections.abc import Callable
+"""Approximate nearest neighbours across groups, found in the leaves of a `CellTree` that are near each probe."""
 
 import numpy as np
 import pyarrow as pa
@@ -17,50 +11,34 @@ from oddspend.operators.arrays import to_matrix
 from oddspend.operators.cell_tree import CellTree
 from oddspend.operators.detector import BY_VENDOR, Detector
 from oddspend.operators.geometry import shortlist
-from oddspend.operators.grouped import Batches
-from oddspend.operators.neighbours import search_tiles
 from oddspend.sources.scratch import checkpoint
 
-# The probes that go to every task to be answered exactly. All probes, these too, are then searched for.
-_TRIAL_PROBES = 300
-
-# The factor by which a search that falls short is widened.
-_WIDENING = 8
-
-_MATCH_SCHEMA = "line_id bigint, match_line_id bigint, distance double, cell bigint"
+_MATCH_SCHEMA = "line_id bigint, match_line_id bigint, distance double"
 
 
 def similar_lines(
-    probes: DataFrame, lines: DataFrame, matches: int = 5, recall: float = 0.97, detector: Detector = BY_VENDOR
+    probes: DataFrame, lines: DataFrame, matches: int = 5, reach_share: float = 0.6, detector: Detector = BY_VENDOR
 ) -> DataFrame:
     """For each probe line, its nearest lines in other groups: line_id, match_rank, match_line_id, distance.
 
-    About `recall` of the matches are true nearest neighbours, and all distances are exact. A probe whose
-    leaves hold too few lines looks further, so it gets fewer than `matches` only if no more exist.
+    Each probe widens its search until the remaining leaves lie beyond `reach_share` of the distance to its last match.
+    At 1 the search is exact. A cell's border lies only about halfway to its lines, so a little over a half
+    finds nearly all. Distances are always exact, and a probe gets fewer than `matches` only if no more exist.
     """
 
-    def search(some_probes: pa.Table, some_lines: pa.Table) -> pa.Table:
+    def compare(some_probes: pa.Table, some_lines: pa.Table) -> pa.Table:
         return _best_matches(some_probes, some_lines, matches, detector.dimensions)
 
-    probes = checkpoint(_searchable(probes, detector))
     tree = CellTree(checkpoint(_without_spare_copies(_searchable(lines, detector), matches)), detector.dimensions)
-    reach = _needed_reach(probes, tree, search, matches, recall)
-    result = probes.sparkSession.createDataFrame([], f"{_MATCH_SCHEMA}, match_rank int").limit(0)
-    while not probes.isEmpty():
-        found = search_tiles(tree.nearest_leaves(probes, reach), tree.lines, ["cell"], search, _MATCH_SCHEMA)
-        is_done = (F.count("*").over(Window.partitionBy("line_id")) == matches) | F.lit(reach >= tree.cell_count)
-        done = checkpoint(_ranked(found, matches).withColumn("is_done", is_done).where("is_done").drop("is_done"))
-        result = result.unionByName(done)
-        if reach >= tree.cell_count:
-            break
-        probes = checkpoint(probes.join(done, "line_id", "left_anti"))
-        reach *= _WIDENING
-    return result.select("line_id", "match_rank", "match_line_id", "distance")
+    found = tree.search(checkpoint(_searchable(probes, detector)), compare, _MATCH_SCHEMA, matches, reach_share)
+    rank = F.row_number().over(Window.partitionBy("line_id").orderBy("distance", "match_line_id"))
+    ranked = found.select("line_id", rank.alias("match_rank"), "match_line_id", "distance")
+    return ranked.where(F.col("match_rank") <= matches)
 
 
 def _searchable(lines: DataFrame, detector: Detector) -> DataFrame:
     columns = F.col(detector.group).alias("group"), F.col(detector.vector).alias("vector")
-    return lines.where(detector.can_fit()).select("line_id", *columns)
+    return lines.where(detector.can_fit()).select("line_id", *columns, F.lit(0).cast("bigint").alias("cell"))
 
 
 def _without_spare_copies(lines: DataFrame, matches: int) -> DataFrame:
@@ -75,28 +53,6 @@ def _without_spare_copies(lines: DataFrame, matches: int) -> DataFrame:
     return lines.drop("identity", "copy")
 
 
-def _needed_reach(probes: DataFrame, tree: CellTree, search: Callable, matches: int, recall: float) -> int:
-    """How many leaves the trial probes must visit to find the wanted share of their true neighbours."""
-    trial = probes.orderBy(F.xxhash64("line_id")).limit(_TRIAL_PROBES).toArrow()
-    if not trial.num_rows:
-        return 1
-
-    def scan(batches: Batches) -> Batches:
-        for batch in batches:
-            yield from search(trial, pa.table(batch)).to_batches()
-
-    truth = checkpoint(_ranked(tree.lines.mapInArrow(scan, _MATCH_SCHEMA), matches))
-    reach = _WIDENING**2
-    while True:
-        visits = tree.nearest_leaves(probes.sparkSession.createDataFrame(trial), reach)
-        places = truth.join(visits, ["line_id", "cell"], "left").fillna({"place": reach + 1})
-        (needed,) = places.agg(F.ceil(F.percentile("place", recall))).first()
-        if needed is None or needed <= reach:
-            # One leaf more allows for the trial probes having been lucky.
-            return (needed or 0) + 1
-        reach *= _WIDENING
-
-
 def _best_matches(probes: pa.Table, lines: pa.Table, count: int, dimensions: int) -> pa.Table:
     """Each probe's `count` nearest lines of other groups, among those that one task holds."""
     groups = pc.unique(probes["group"])
@@ -105,16 +61,5 @@ def _best_matches(probes: pa.Table, lines: pa.Table, count: int, dimensions: int
     ids = np.asarray(lines["line_id"])
     probe, near, distance = shortlist(*vectors, ids, count, barred=lambda span: own[span, None] == other)
     best = np.arange(len(probe)) - probe.searchsorted(probe) < count
-    return pa.table(
-        {
-            "line_id": probes["line_id"].take(probe[best]),
-            "match_line_id": ids[near[best]],
-            "distance": distance[best],
-            "cell": lines["cell"].take(near[best]),
-        }
-    )
-
-
-def _ranked(found: DataFrame, count: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("line_id").orderBy("distance", "match_line_id"))
-    return found.withColumn("match_rank", rank).where(F.col("match_rank") <= count)
+    columns = [probes["line_id"].take(probe[best]), ids[near[best]], distance[best]]
+    return pa.table(columns, ["line_id", "match_line_id", "distance"])

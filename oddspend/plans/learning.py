@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.metrics import is_labelled
 from oddspend.functions.vectors import cosine, is_usable
-from oddspend.models.classifiers import LearnedJudge, LineClassifier
+from oddspend.models.classifiers import WORD_FEATURES, LearnedJudge, LineClassifier
 from oddspend.models.word_vectors import WordVectorEmbedder
 from oddspend.operators.labels import line_labels
 from oddspend.operators.ordering import earliest
@@ -22,16 +22,21 @@ TEST_FROM = "2025-10-01T00:00:00Z"
 
 
 def learn_vendor_judge(
-    spark: SparkSession, data_dir: str, folder: str | None = None, version: str = "1", test_from: str = TEST_FROM
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    version: str = "1",
+    test_from: str = TEST_FROM,
+    features: int = WORD_FEATURES,
 ) -> DataFrame:
     """Train a judge that costs nothing per call on the labelled product lists, and score every case with it.
 
-    The score, from 0 to 1, depends only on which words occur in a list.
+    The score, from 0 to 1, depends only on which words occur in a list. They are hashed to `features` weights.
     """
     role = _role(is_labelled(), "labelled_at", test_from, "unlabelled")
     cases = load(spark, data_dir, "labelled_vendors").withColumn("role", role)
     folder = folder or scratch_path(spark, "learned-judge")
-    LearnedJudge.train(cases.where(F.col("role") == "train"), version).save(folder)
+    LearnedJudge.train(cases.where(F.col("role") == "train"), version, features).save(folder)
     return LearnedJudge.load(folder, version).score(cases).select("case_id", "role", "score", "model_prediction")
 
 

@@ -13,7 +13,7 @@ from pytest import approx
 from oddspend.operators import pca
 from oddspend.operators.arrays import scatter, to_column, to_matrix
 from oddspend.operators.detector import BY_VENDOR, Detector
-from oddspend.operators.geometry import fit_centres, shortlist
+from oddspend.operators.geometry import exact_distances, plane_distances, shortlist
 from oddspend.operators.grouped import whole_groups
 from tests.brute_force import Fit
 
@@ -57,8 +57,8 @@ def test_errors_ignore_row_order_origin_and_units(vectors):
 @examples
 @given(matrices(min_rows=4))
 def test_the_largest_finite_values_overflow_nothing(vectors):
-    vectors[:2, 0] = np.nan_to_num([np.inf, -np.inf])
-    assert np.isfinite(BY_VENDOR.flag(vectors)[0]).all()
+    huge = vectors / np.abs(vectors).max(axis=0) * np.finfo(float).max
+    assert BY_VENDOR.flag(huge)[0] == approx(BY_VENDOR.flag(vectors)[0], abs=1e-7)
 
 
 @examples
@@ -105,10 +105,12 @@ def test_shortlist_starts_with_the_true_nearest(vectors, count):
         assert near[probe == position][:count].tolist() == expected.tolist()
 
 
-def test_there_are_no_more_centres_than_different_vectors():
-    vectors = np.repeat(np.eye(3), 4, axis=0)
-    centres, labels = fit_centres(vectors, np.ones(12), count=8, passes=5)
-    assert len(centres) == 3 and centres[labels] == approx(vectors)
+@examples
+@given(matrices(min_rows=30))
+def test_no_point_of_a_cell_is_nearer_than_its_bound(vectors):
+    probes, centres, points = vectors[:5], vectors[[5, 5, 6, 7, 8, 9]], vectors[5:]
+    bounds = plane_distances(probes, centres)[:, exact_distances(points, centres).argmin(axis=1)]
+    assert (bounds <= exact_distances(probes, points)).all() and (bounds > 0).any()
 
 
 @examples

@@ -60,3 +60,8 @@ def test_cluster_flagged_purchases(spark, data):
         assert [row["distance"] for row in rows] == approx(own, abs=NOISE)
         assert np.mean(own - distances.min(axis=0) <= 1e-6) >= 0.99
         assert len(set(zip(map(tuple, vectors), numbers))) == len(set(map(tuple, vectors)))
+
+
+def test_a_rerun_gives_the_same_clusters(spark, dataset):
+    first, second = (similarity.cluster_flagged_purchases(spark, dataset("sf0.01").folder) for _ in range(2))
+    assert_same(first, rows_of(second))

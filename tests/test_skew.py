@@ -11,6 +11,7 @@ from oddspend.operators.batching import pack_products
 from oddspend.operators.detector import Detector
 from oddspend.operators.group_models import apply_models, fit_alert_models
 from oddspend.operators.incremental import KeyFilter, split_by_key
+from oddspend.operators.neighbours import nearest_normal
 from oddspend.operators.ordering import exact_quantiles
 from oddspend.operators.scoring import score
 from oddspend.operators.shards import SHARD, Shards
@@ -59,11 +60,13 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same(Shards(skewed, ["key"], 150).join(skewed, lookup, how), rows_of(skewed.join(lookup, "key", how)))
 
 
-def test_the_broadcast_list_of_oversized_keys_is_bounded(skewed, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_OVERSIZED_KEYS", 5)
-    cut = Shards(skewed, ["key"], max_rows=4)
-    assert cut.oversized_keys == 2
-    assert cut.whole(skewed).count() + cut.oversized(skewed).count() == 3000
+def test_oversized_keys_beyond_the_broadcast_list_are_still_cut(skewed, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_BROADCAST_KEYS", 5)
+    rows = skewed.union(skewed.limit(3).withColumn("key", F.lit("small")))
+    cut = Shards(rows, ["key"], max_rows=4)
+    assert cut.oversized_keys == 102
+    assert (cut.whole(rows).count(), cut.oversized(rows).count()) == (3, 3000)
+    assert cut.join(rows, rows.select("key").distinct()).count() == 2003
 
 
 def test_filtering_by_keys_loses_no_row_with_or_without_a_broadcast(spark, skewed, any_limits):
@@ -134,22 +137,35 @@ def test_a_deep_index_finds_neighbours_beyond_a_large_vendor(spark, configure, m
     vectors = np.random.default_rng(0).normal(size=(1200, 64)) + 3 * (vendors == "hot")[:, None]
     vectors[1000:] = vectors[1]
     lines = lines_with(spark, vendors.tolist(), vectors)
-    found = brute.grouped(rows_of(similar_lines(lines.where("line_id < 90"), lines)), "line_id")
+    found = brute.grouped(rows_of(similar_lines(lines.where("line_id < 400"), lines)), "line_id")
     hits = 0
-    for probe in range(90):
+    for probe in range(400):
         fifth = np.sort(np.linalg.norm(vectors[vendors != vendors[probe]] - vectors[probe], axis=1))[4]
         assert len(found[probe]) == 5 and all(vendors[row["match_line_id"]] != vendors[probe] for row in found[probe])
         hits += sum(row["distance"] <= fifth + 1e-9 for row in found[probe])
-    assert hits >= 0.9 * 450
+    assert hits >= 0.9 * 2000
 
 
-def test_clusters_settle_on_all_lines_from_a_poor_start(spark, monkeypatch):
-    monkeypatch.setattr(clustering, "SEED_VECTORS", 3)
-    vectors = np.random.default_rng(0).normal(size=(300, 64)) + np.repeat(np.eye(3, 64), 100, axis=0) * 9
-    rows = rows_of(clustering.cluster(lines_with(spark, ["any"] * 300, vectors), 3).sort("line_id"))
-    numbers = np.array([row["cluster_no"] for row in rows])
-    distances = np.stack([np.linalg.norm(vectors - vectors[numbers == n].mean(axis=0), axis=1) for n in (1, 2, 3)])
-    assert np.mean(distances.argmin(axis=0) + 1 == numbers) >= 0.99
+def test_a_deep_index_finds_the_exact_nearest_normal_line(spark, configure, monkeypatch):
+    configure({MAX_GROUP_ROWS: 500})
+    monkeypatch.setattr(cell_tree, "LEAF_SIZE", 24)
+    monkeypatch.setattr(cell_tree, "FAN_OUT", 8)
+    random, vendors = np.random.default_rng(0), np.array(["one", "other"] * 900)
+    vectors = random.normal(size=(1800, 6)) @ random.normal(size=(6, 64))
+    lines = lines_with(spark, vendors.tolist(), vectors).withColumn("psg_description", F.lit("pole"))
+    flagged = np.array([line["is_anomaly"] for line in brute.score(rows_of(lines.sort("line_id")))])
+    expected = {}
+    for line in np.flatnonzero(flagged):
+        barred = flagged | (vendors != vendors[line])
+        expected[line] = np.where(barred, np.inf, np.linalg.norm(vectors - vectors[line], axis=1)).argmin()
+    assert dict(nearest_normal(lines).select("line_id", "neighbour_line_id").collect()) == expected
+
+
+def test_a_few_far_lines_among_thousands_get_clusters_of_their_own(spark):
+    sizes = [3000, 3000, 2, 1]
+    vectors = np.random.default_rng(0).normal(size=(6003, 64)) + np.repeat(np.eye(4, 64), sizes, axis=0) * 1e5
+    rows = rows_of(clustering.cluster(lines_with(spark, ["any"] * 6003, vectors), 4).sort("line_id"))
+    assert [row["cluster_no"] for row in rows] == np.repeat([1, 2, 3, 4], sizes).tolist()
 
 
 def test_scoring_small_vendors_takes_one_shuffle_and_reads_only_what_it_needs(spark, dataset, capsys):
