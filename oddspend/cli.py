@@ -30,9 +30,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("oddspend").setLevel(logging.INFO)
     spark = build_session(given.master, dict(given.conf))
     if given.command == "show":
-        _show(open_table(spark, given.table).read(), given.rows, is_stored=True)
+        _show(open_table(spark, given.table, given.format).read(), given.rows, is_stored=True)
     elif given.save:
-        saved = open_table(spark, given.save).replace(jobs[given.job](spark, given.data_dir, **options))
+        saved = open_table(spark, given.save, given.format).replace(jobs[given.job](spark, given.data_dir, **options))
         _show(saved, given.rows, is_stored=True)
     else:
         _show(jobs[given.job](spark, given.data_dir, **options), given.rows, is_stored=False)
@@ -86,6 +86,7 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     on_spark = argparse.ArgumentParser(add_help=False)
     on_spark.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     on_spark.add_argument("--conf", help="a Spark setting", **repeated)
+    on_spark.add_argument("--format", help="the format of the table to show or save; folders default to Parquet")
     on_spark.add_argument("--rows", type=int, default=10, help="how many rows to print")
 
     parser = argparse.ArgumentParser(prog="oddspend", description="Find unusual purchases with Spark.")

@@ -17,7 +17,8 @@ from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.ordering import latest
 from oddspend.operators.shards import salted_join
 from oddspend.sources.schemas import CALL_ORDER, TEXT, VECTOR
-from oddspend.sources.tables import Table
+
+EMBEDDING_ERROR = "embedding_error"
 
 
 class Embedder(Protocol):
@@ -46,43 +47,26 @@ class LoggedEmbedder:
 
 @dataclass
 class ModelEmbedder:
-    """Calls a local or hosted model, once for each different text that its log cannot answer yet.
+    """Calls a local or hosted model for every row, and adds what went wrong as `embedding_error`.
 
-    Every call is appended to the log, failures included, so a later run pays only for what is still open.
-    At most `tasks` times `concurrency` calls are under way at once.
+    At most `tasks` times `concurrency` calls are under way at once. Wrap it in a `RememberingEmbedder` to pay for
+    each different text only once.
     """
 
     load_model: ModelLoader
-    log: Table
     dimensions: int = DIMENSIONS
     batch_size: int = 64
     concurrency: int = 1
     tasks: int | None = None
 
     def embed(self, lines: DataFrame) -> DataFrame:
-        outcome = call_model("input_text", self.load_model, "array<double>", self.batch_size, self.concurrency)
-        calls = (
-            self._open_texts(lines)
-            .repartition(self.tasks or lines.sparkSession.sparkContext.defaultParallelism)
-            .withColumn("outcome", outcome)
-            .select(
-                F.xxhash64("input_text", F.current_timestamp()).alias("call_id"),
-                F.current_timestamp().alias("called_at"),
-                "input_text",
-                F.col("outcome.result").alias("embedding"),
-                "outcome.error",
-            )
+        outcome = call_model(TEXT, self.load_model, "array<double>", self.batch_size, self.concurrency)
+        return (
+            lines.repartition(self.tasks or lines.sparkSession.sparkContext.defaultParallelism)
+            .withColumn("_outcome", outcome)
+            .withColumns({VECTOR: F.col("_outcome.result"), EMBEDDING_ERROR: F.col("_outcome.error")})
+            .drop("_outcome")
         )
-        self.log.append(calls)
-        return LoggedEmbedder(self.log.read(), self.dimensions).embed(lines)
-
-    def _open_texts(self, lines: DataFrame) -> DataFrame:
-        texts = lines.select(F.col(TEXT).alias("input_text")).dropna()
-        if not self.log.exists():
-            return texts.distinct()
-        logged = KeyFilter(texts, ["input_text"]).possible_matches(self.log.read())
-        answered = logged.where(is_usable("embedding", self.dimensions)).select("input_text")
-        return texts.distinct().join(answered.distinct(), "input_text", "left_anti")
 
 
 @dataclass

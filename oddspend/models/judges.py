@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,14 @@ class Judge(Protocol):
         """The same stored rows with the raw `response` to their `products`, or the `error` that prevented one."""
 
 
+@runtime_checkable
+class CatalogueJudge(Judge, Protocol):
+    """A judge that can also work product by product, so that no vendor's catalogue has to fit one row."""
+
+    def answer_catalogues(self, entries: DataFrame) -> DataFrame:
+        """From different rows of vendor and product (or null): vendor, product_count, response and error."""
+
+
 def signature(judge: Judge) -> dict[str, Column]:
     """The columns that record which judge a row came from."""
     return {"model_name": F.lit(judge.name).cast("string"), "model_version": F.lit(judge.version)}
@@ -64,23 +72,23 @@ def latest_call(calls: DataFrame, keys: Sequence[str]) -> DataFrame:
 class LoggedJudge:
     """Answers from a log of earlier calls, shaped like judge_replies, and adds the `call_id` it used.
 
-    A list is matched by `vendor` or by its unique `request_id`, and `choose` picks among several calls.
+    A list is matched by `vendor`, or by other columns that tell all lists apart. `choose` picks among several calls.
     """
 
     log: DataFrame
     version: str = CURRENT_VERSION
     name: str | None = "reply-log"
-    match_on: str = "vendor"
+    match_on: Sequence[str] = ("vendor",)
     choose: Callable[[DataFrame, Sequence[str]], DataFrame] = latest_success
 
     def answer(self, lists: DataFrame) -> DataFrame:
         calls = self.log.where(F.col("model_version") == self.version)
-        calls = calls.select(self.match_on, *CALL_ORDER, "response", "error")
-        answers = self.choose(calls, [self.match_on]).drop("called_at")
-        if self.match_on == "request_id":
-            answered = lists.join(answers, self.match_on, "left")
+        calls = calls.select(*self.match_on, *CALL_ORDER, "response", "error")
+        answers = self.choose(calls, self.match_on).drop("called_at")
+        if list(self.match_on) == ["vendor"]:
+            answered = salted_join(lists, answers, self.match_on, "left")
         else:
-            answered = salted_join(lists, answers, [self.match_on], "left")
+            answered = lists.join(answers, list(self.match_on), "left")
         return answered.withColumns(
             {
                 "response": F.when(F.isnull("error"), F.col("response")),
@@ -127,25 +135,38 @@ class SoleSupplierJudge:
     version: str = "1"
 
     def answer(self, lists: DataFrame) -> DataFrame:
-        exclusive = (
-            self.purchases.dropna(subset=["vendor_name", "psg_description"])
-            .groupBy(F.col("psg_description").alias("product"))
-            .agg(F.min("vendor_name").alias("vendor"), F.max("vendor_name").alias("last_vendor"))
-            .where(F.col("vendor") == F.col("last_vendor"))
-        )
         # Lists are checked item by item, because a vendor's exclusive products may be far more than one list.
         keyed = lists.withColumn("_list", F.md5(F.to_json(F.struct("vendor", "products"))))
         objections = (
             keyed.select("_list", "vendor", F.explode("products").alias("product"))
-            .join(exclusive, ["vendor", "product"], "left_semi")
+            .join(self._exclusive(), ["vendor", "product"], "left_semi")
             .groupBy("_list")
             .agg(F.sort_array(F.collect_set("product")).alias("_named"))
         )
-        found = F.isnotnull("_named")
-        has_products = F.array_size("products") > 0
+        return keyed.join(objections, "_list", "left").select(*lists.columns, *self._reply(F.array_size("products")))
+
+    def answer_catalogues(self, entries: DataFrame) -> DataFrame:
+        marked = entries.join(self._exclusive().withColumn("_own", F.col("product")), ["vendor", "product"], "left")
+        return (
+            marked.groupBy("vendor")
+            .agg(F.count("product").alias("product_count"), F.sort_array(F.collect_list("_own")).alias("_named"))
+            .select("vendor", "product_count", *self._reply(F.col("product_count")))
+        )
+
+    def _exclusive(self) -> DataFrame:
+        return (
+            self.purchases.dropna(subset=["vendor_name", "psg_description"])
+            .groupBy(F.col("psg_description").alias("product"))
+            .agg(F.min("vendor_name").alias("vendor"), F.max("vendor_name").alias("last_vendor"))
+            .where(F.col("vendor") == F.col("last_vendor"))
+        )
+
+    @staticmethod
+    def _reply(product_count: Column) -> tuple[Column, Column]:
+        named = F.coalesce("_named", F.array())
+        found = F.size(named) > 0
         reason = F.when(found, "No other vendor supplies these.").otherwise("Others supply all of these too.")
-        return keyed.join(objections, "_list", "left").select(
-            *lists.columns,
-            F.when(has_products, write_reply(F.coalesce("_named", F.array()), found, reason)).alias("response"),
-            F.when(has_products, None).otherwise("no products to judge").alias("error"),
+        return (
+            F.when(product_count > 0, write_reply(named, found, reason)).alias("response"),
+            F.when(product_count > 0, None).otherwise("no products to judge").alias("error"),
         )

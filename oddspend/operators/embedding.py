@@ -28,10 +28,10 @@ def embed(lines: DataFrame, embedder: Embedder) -> DataFrame:
 def fill_missing_vectors(lines: DataFrame, embedder: Embedder) -> DataFrame:
     """Ask the embedder only about lines without a usable vector. The others are not even shuffled.
 
-    Adds `state`: 'kept', 'filled', 'missing' (the embedder has no answer) or 'no_text'.
+    Adds `embedding_state`: 'kept', 'filled', 'missing' (the embedder has no answer) or 'no_text'.
     """
     usable = is_usable(VECTOR, embedder.dimensions)
-    kept = lines.where(usable).withColumn("state", F.lit("kept"))
+    kept = lines.where(usable).withColumn("embedding_state", F.lit("kept"))
     state = F.when(F.isnull(TEXT), "no_text").when(F.isnull(VECTOR), "missing").otherwise("filled")
-    retried = embed(checkpoint(lines.where(~usable).drop(VECTOR)), embedder).withColumn("state", state)
+    retried = embed(checkpoint(lines.where(~usable).drop(VECTOR)), embedder).withColumn("embedding_state", state)
     return kept.unionByName(retried.select(kept.columns))

@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 from oddspend.functions.metrics import total
 from oddspend.functions.replies import read_reply
 from oddspend.models.judges import Judge, signature
-from oddspend.operators.batching import pack_products
+from oddspend.operators.scoring import score_column
 from oddspend.operators.shards import salted_join
 from oddspend.sources.schemas import require_columns
 
 
-def vendor_lists(lines: DataFrame, group: str = "vendor_name") -> DataFrame:
+def vendor_lists(lines: DataFrame) -> DataFrame:
     """Per vendor: line_count, its different `products` in order and, for scored lines, flagged_lines.
 
     Repeats are removed under (vendor, product) first, so a vendor's task receives nothing but the list that
-    becomes its row. Where a catalogue may outgrow one row, use `flagged_vendor_batches`.
+    becomes its row. Where a catalogue may outgrow one row, use `pack_products`.
     """
     flag = F.col("is_anomaly") if "is_anomaly" in lines.columns else F.lit(False)
     return (
-        lines.where(F.isnotnull(group))
-        .groupBy(F.col(group).alias("vendor"), "psg_description")
+        lines.where(F.isnotnull("vendor_name"))
+        .groupBy(F.col("vendor_name").alias("vendor"), "psg_description")
         .agg(F.count("*").alias("lines"), F.count_if(flag).alias("flagged"))
         .groupBy("vendor")
         .agg(
@@ -31,14 +31,50 @@ def vendor_lists(lines: DataFrame, group: str = "vendor_name") -> DataFrame:
     )
 
 
-def flagged_vendor_lists(scored: DataFrame, group: str = "vendor_name") -> DataFrame:
+def lines_to_judge(scored: DataFrame, group: str = "vendor_name", product: str = "psg_description") -> DataFrame:
+    """All stored lines of the groups with a flagged line, as vendor_name, psg_description and is_anomaly.
+
+    That is a filter for lines that `score` has marked, and a join for flags from any other detector.
+    """
+    flag, marked = score_column(scored, "is_anomaly"), score_column(scored, "group_flagged")
+    require_columns(scored, f"`{group}` string, `{product}` string, {flag} boolean", "judging")
+    lines = scored.where(marked) if marked in scored.columns else scored
+    lines = lines.select(group, product, flag).toDF("vendor_name", "psg_description", "is_anomaly")
+    if marked in scored.columns:
+        return lines
+    return salted_join(lines, lines.where("is_anomaly").select("vendor_name").distinct(), ["vendor_name"], "left_semi")
+
+
+def flagged_vendor_lists(scored: DataFrame) -> DataFrame:
     """The `vendor_lists` of vendors with a flagged line. The judge sees all their products, for context."""
-    return vendor_lists(_lines_of_flagged_vendors(scored, group), group)
+    return vendor_lists(lines_to_judge(scored))
 
 
-def flagged_vendor_batches(scored: DataFrame, max_length: int, group: str = "vendor_name") -> DataFrame:
-    """The same products of a stored table in numbered batches that fit one prompt, so no list is held whole."""
-    return pack_products(_lines_of_flagged_vendors(scored, group), max_length, group).drop("text_length")
+def flagged_products(scored: DataFrame, group: str = "vendor_name", product: str = "psg_description") -> DataFrame:
+    """Per group: `has_anomaly`, its `outlier_rows`, the flagged lines with a product, and those `outlier_products`."""
+    flag = F.col(score_column(scored, "is_anomaly"))
+    return (
+        scored.groupBy(group, flag.alias("_flag"), F.when(flag, F.col(product)).alias("_product"))
+        .agg(F.count("*").alias("_lines"))
+        .groupBy(group)
+        .agg(
+            F.max("_flag").alias("has_anomaly"),
+            total(F.when(F.isnotnull("_product"), F.col("_lines"))).alias("outlier_rows"),
+            F.sort_array(F.collect_list("_product")).alias("outlier_products"),
+        )
+    )
+
+
+def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per vendor of either table of lists: its `products` after, and the `action` that brings its verdict in line."""
+    action = (
+        F.when(F.isnull("judged"), "added")
+        .when(F.isnull("products"), "withdrawn")
+        .when(F.col("judged") == F.col("products"), "kept")
+        .otherwise("rejudged")
+    )
+    both = before.selectExpr("vendor", "products AS judged").join(after.select("vendor", "products"), "vendor", "full")
+    return both.select("vendor", action.alias("action"), "products")
 
 
 def ask(lists: DataFrame, judge: Judge) -> DataFrame:
@@ -54,16 +90,27 @@ def with_verdicts(replies: DataFrame) -> DataFrame:
     )
 
 
-def combine_batch_verdicts(verdicts: DataFrame) -> DataFrame:
-    """One verdict per vendor: 1 if any batch has it, 0 if all are cleared, and null while some are undecided."""
-    is_outlier = F.col("is_outlier")
-    undecided = F.count_if(is_outlier.isNull())
-    return verdicts.groupBy("vendor").agg(
-        F.count("*").alias("batches"),
-        undecided.alias("undecided_batches"),
-        total(F.array_size("products")).alias("product_count"),
-        total(F.array_size("outlier_item")).alias("named_count"),
-        F.when(F.max(is_outlier) == 1, 1).when(undecided == 0, 0).alias("is_outlier"),
+def combine_batch_verdicts(vendors: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Give each of the different `vendors` one verdict from those on its batches.
+
+    A batch without a verdict has failed. One objection makes `is_outlier` 1, whatever else failed; the different
+    items of all objections, in order, are `outlier_item`, and the first gives the `reason`. It takes a verdict on
+    every batch, and at least one batch, to clear a vendor. Until then its verdict and items are null.
+    """
+    objects = F.col("is_outlier") == 1
+    combined = verdicts.groupBy("vendor").agg(
+        F.count("*").alias("batch_count"),
+        F.count_if(F.isnull("is_outlier")).alias("failed_batches"),
+        F.max("is_outlier").alias("is_outlier"),
+        F.flatten(F.collect_list(F.when(objects, F.col("outlier_item")))).alias("outlier_item"),
+        F.min_by("reason", F.when(objects, F.col("batch_no"))).alias("reason"),
+    )
+    is_decided = objects | (F.col("failed_batches") == 0)
+    items = F.sort_array(F.array_distinct(F.array_compact("outlier_item")))
+    return (
+        vendors.join(combined, "vendor", "left")
+        .withColumns({"is_outlier": F.when(is_decided, F.col("is_outlier")), "outlier_item": F.when(is_decided, items)})
+        .fillna(0, ["batch_count", "failed_batches"])
     )
 
 
@@ -78,12 +125,3 @@ def upsert_verdicts(current: DataFrame, incoming: DataFrame) -> DataFrame:
         .withColumns({"now": F.coalesce(new, old), "previous_verdict": F.when(new.isNotNull(), old.is_outlier)})
         .select("vendor", action.alias("action"), "now.*", "previous_verdict")
     )
-
-
-def _lines_of_flagged_vendors(scored: DataFrame, group: str) -> DataFrame:
-    """A filter for lines that `score` has marked; a join for flags from any other detector."""
-    require_columns(scored, f"`{group}` string, psg_description string, is_anomaly boolean", "judging")
-    if "group_flagged" in scored.columns:
-        return scored.where("group_flagged")
-    lines = scored.select(group, "psg_description", "is_anomaly")
-    return salted_join(lines, lines.where("is_anomaly").select(group).distinct(), [group], "left_semi")

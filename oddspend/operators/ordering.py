@@ -12,9 +12,6 @@ CHUNK = "_chunk"
 
 Order = Sequence[Column | str]
 
-# `latest` or `earliest`.
-Pick = Callable[[DataFrame, Sequence[str], Order], DataFrame]
-
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Each key's last row in the given order. An aggregate, so a task shuffles one row per key."""
@@ -76,9 +73,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Se
     )
 
 
-def mark_best(rows: DataFrame, merit: str, ties: Column) -> DataFrame:
+def mark_best(rows: DataFrame, merit: str, *ties: Column) -> DataFrame:
     """Add `is_best` to a short list of settings: true for the one with the highest non-null merit."""
-    place = F.row_number().over(Window.orderBy(F.desc_nulls_last(merit), ties))
+    place = F.row_number().over(Window.orderBy(F.desc_nulls_last(merit), *ties))
     return rows.withColumn("is_best", (place == 1) & F.isnotnull(merit))
 
 

@@ -1,6 +1,7 @@
 """Scoring lines by how badly their own group's principal components rebuild their vectors."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,12 +14,14 @@ from oddspend.operators.ordering import exact_quantiles
 from oddspend.operators.shards import salted_join
 from oddspend.operators.vector_groups import VectorGroups
 from oddspend.session import can_broadcast
-from oddspend.sources.schemas import ERROR
+from oddspend.sources.schemas import ERROR, added_name, free_name
 from oddspend.sources.scratch import checkpoint, scratch_table
 
 # A coordinate this close to the origin is too uncertain to decide which way an axis points.
 _ORIGIN = 1e-6
 
+_PREFIX = "score_"
+
 
 def score(lines: DataFrame, detector: Detector = BY_VENDOR, keep: Sequence[str] | None = None) -> DataFrame:
     """Score every line that has a group. The group column and the `keep` columns (default: all) stay.
@@ -33,29 +36,45 @@ def score(lines: DataFrame, detector: Detector = BY_VENDOR, keep: Sequence[str]
       group_flagged         whether any line of the group is an anomaly
 
     The last three are on all lines of a group, which spares reports a join on a key as skewed as the vendor.
+    Where a kept column has one of these names, it stays and the new one starts with `score_`. Earlier scores are
+    replaced.
     """
     keep = without_scores(lines, detector).columns if keep is None else keep
     detector = detector.spelled_as(keep)
-    measured = measure_errors(lines, detector, keep, [detector.level, 1.0])
+    keep = list(dict.fromkeys([*keep, detector.group]))
+    reserved = {*_score_columns(detector), "coordinates", "quantiles", "fitted_lines"}
+    meanwhile = {name: f"_own_{name}" if name.lower() in reserved else name for name in (*keep, detector.vector)}
+    detector = replace(detector, group=meanwhile[detector.group], vector=meanwhile[detector.vector])
+    lines = lines.select(*meanwhile).toDF(*meanwhile.values())
+    measured = measure_errors(lines, detector, [meanwhile[name] for name in keep], [detector.level, 1.0])
+
     threshold = F.col("quantiles")[0]
     worst = F.col("quantiles")[1]
     comparable = (F.col("fitted_lines") > 1) & F.lit(detector.dimensions > 1)
-    status = F.when(F.isnull(ERROR), "bad_vector").when(comparable, "scored").otherwise("too_few")
+    scores = {
+        "status": F.when(F.isnull(ERROR), "bad_vector").when(comparable, "scored").otherwise("too_few"),
+        "is_anomaly": exceeds(F.col(ERROR), threshold),
+        ERROR: F.when(comparable, F.col(ERROR)),
+        **{name: F.when(comparable, F.col("coordinates")[i]) for i, name in enumerate(_axes(detector))},
+        "threshold": F.when(comparable, threshold),
+        "scored_lines": F.when(comparable, F.col("fitted_lines")).otherwise(0),
+        "group_flagged": exceeds(worst, threshold),
+    }
     return measured.select(
-        *dict.fromkeys([*keep, detector.group]),
-        status.alias("status"),
-        exceeds(F.col(ERROR), threshold).alias("is_anomaly"),
-        F.when(comparable, F.col(ERROR)).alias(ERROR),
-        *(F.when(comparable, F.col("coordinates")[i]).alias(name) for i, name in enumerate(_axes(detector))),
-        F.when(comparable, threshold).alias("threshold"),
-        F.when(comparable, F.col("fitted_lines")).otherwise(0).alias("scored_lines"),
-        exceeds(worst, threshold).alias("group_flagged"),
+        *(F.col(meanwhile[name]).alias(name) for name in keep),
+        *(value.alias(free_name(name, _PREFIX, keep)) for name, value in scores.items()),
     )
 
 
+def score_column(scored: DataFrame, name: str) -> str:
+    """What the column that `score` documents as `name` is called in these lines."""
+    return added_name(name, _PREFIX, scored.columns) or name
+
+
 def without_scores(lines: DataFrame, detector: Detector = BY_VENDOR) -> DataFrame:
-    """The lines without the columns that `score` adds."""
-    return lines.drop("status", "is_anomaly", ERROR, *_axes(detector), "threshold", "scored_lines", "group_flagged")
+    """The lines without the columns that `score` added. Lines that lack any of those were never scored."""
+    added = [added_name(name, _PREFIX, lines.columns) for name in _score_columns(detector)]
+    return lines.drop(*added) if all(added) else lines
 
 
 def measure_errors(
@@ -126,5 +145,9 @@ def _with_quantiles(oversized: DataFrame, groups: VectorGroups, levels: Sequence
     return groups.shards.join(errors, limits, "left")
 
 
+def _score_columns(detector: Detector) -> list[str]:
+    return ["status", "is_anomaly", ERROR, *_axes(detector), "threshold", "scored_lines", "group_flagged"]
+
+
 def _axes(detector: Detector) -> list[str]:
     return [f"pca{number}" for number in range(1, detector.components + 1)]

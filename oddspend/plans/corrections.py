@@ -1,51 +1,128 @@
 """Jobs that bring the saved tables up to date with order_changes, redoing only what the changes touch.
 
-Only a line's latest change counts: a delete removes the line, and anything else inserts or replaces it. The target
-takes on all the changes at once or not at all, and applying them again leaves it as it is.
+Only a line's latest change counts: a delete removes the line, and anything else inserts or replaces it. The tables of
+lines are partitioned, and in a folder only the partitions with a change are written again. A target takes on all the
+changes or none, and applying them again leaves it as it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddspend.functions.vectors import DIMENSIONS
 from oddspend.models.embedders import Embedder, LoggedEmbedder
+from oddspend.models.judges import Judge, LoggedJudge, first_success
 from oddspend.operators.changes import apply_changes, final_changes, touched_vendors
+from oddspend.operators.detector import Detector
 from oddspend.operators.incremental import split_by_key
+from oddspend.operators.judging import ask, flagged_vendor_lists, list_changes, with_verdicts
 from oddspend.operators.scoring import score, without_scores
-from oddspend.sources.dataset import load
+from oddspend.sources.dataset import load, load_embedded
+from oddspend.sources.partitions import VENDOR_BUCKETS, Partitioned
 from oddspend.sources.schemas import ERROR
 from oddspend.sources.scratch import checkpoint
 from oddspend.sources.tables import output_table
 
 
 def merge_order_changes(
-    spark: SparkSession, data_dir: str, target: str | None = None, embedder: Embedder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    embedder: Embedder | None = None,
+    lines_per_partition: int = 10_000_000,
 ) -> DataFrame:
     """Merge the changes into the embedded table, embedding again only lines whose text is new.
 
-    A `target` that does not exist yet starts as a copy of embedded_orders.
+    A `target` that does not exist yet starts as a copy of embedded_orders. It is partitioned by ranges of line_id,
+    so corrections to recent lines leave the older ones alone.
     """
-    table = output_table(spark, target, "embedded")
-    lines = table.read_or_create(lambda: load(spark, data_dir, "embedded_orders"))
+    lines = Partitioned.by_range(output_table(spark, target, "embedded"), "line_id", lines_per_partition)
+    lines.create_if_absent(lambda: load(spark, data_dir, "embedded_orders"))
     changes = final_changes(load(spark, data_dir, "order_changes"))
     embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
-    return table.replace(apply_changes(lines, changes, embedder))
+    touched = lines.partitions_of(changes)
+    lines.replace(touched, apply_changes(lines.read(touched), changes, embedder))
+    return lines.read()
 
 
 def rescore_changed_vendors(
-    spark: SparkSession, data_dir: str, target: str | None = None, embedder: Embedder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    embedder: Embedder | None = None,
+    dimensions: int = DIMENSIONS,
+    buckets: int = VENDOR_BUCKETS,
 ) -> DataFrame:
     """Merge the changes into the scored table, refitting only vendors that gain, lose or alter a line.
 
     The outcome equals scoring the merged lines afresh, and `rescored` marks the lines of the refitted vendors.
-    A `target` that does not exist yet starts as the scores of embedded_orders.
+    A `target` that does not exist yet starts as the scores of embedded_orders. It is partitioned into `buckets` by
+    vendor; choose more of them than a run's changes touch vendors.
     """
-    table = output_table(spark, target, "scored")
-    scored = table.read_or_create(lambda: score(load(spark, data_dir, "embedded_orders"))).drop("rescored")
-    changes = final_changes(load(spark, data_dir, "order_changes"))
-    embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
+    scored = _scored_table(spark, data_dir, target, dimensions, buckets)
+    vendors = _rescore(spark, data_dir, scored, embedder, dimensions)
+    lines = scored.read().select("line_id", "vendor_name", ERROR, "is_anomaly")
+    refitted, kept = split_by_key(lines, vendors, "vendor_name")
+    marked = refitted.withColumn("rescored", F.lit(True)).unionByName(kept.withColumn("rescored", F.lit(False)))
+    return marked.select("line_id", "vendor_name", "rescored", ERROR, "is_anomaly")
+
+
+def refresh_vendor_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    scored: str | None = None,
+    verdicts: str | None = None,
+    embedder: Embedder | None = None,
+    judge: Judge | None = None,
+    dimensions: int = DIMENSIONS,
+    buckets: int = VENDOR_BUCKETS,
+) -> DataFrame:
+    """Carry the changes through to the verdict table, asking the judge only about what is new to it.
+
+    Every vendor that is flagged before or after has an `action`: 'added' ones, and 'rejudged' ones whose product list
+    differs from the one on record, get a new verdict; 'kept' ones keep theirs; 'withdrawn' ones leave the table.
+    Tables that do not exist yet start from embedded_orders. Without a judge, that first run takes each vendor's
+    earliest answer in judge_replies, and the refresh its latest.
+    """
+    log = load(spark, data_dir, "judge_replies")
+    lines = _scored_table(spark, data_dir, scored, dimensions, buckets)
+    table = output_table(spark, verdicts, "verdicts")
+
+    def current_lists() -> DataFrame:
+        return flagged_vendor_lists(lines.read()).select("vendor", "products")
 
-    stale, kept = split_by_key(scored, touched_vendors(scored, changes), "vendor_name")
-    refitted = score(checkpoint(apply_changes(without_scores(stale), changes, embedder)))
-    current = kept.withColumn("rescored", F.lit(False)).unionByName(refitted.withColumn("rescored", F.lit(True)))
-    saved = table.replace(current.select(*scored.columns, "rescored"))
-    return saved.select("line_id", "vendor_name", "rescored", ERROR, "is_anomaly")
+    def judged(lists: DataFrame, by: Judge) -> DataFrame:
+        replies = checkpoint(ask(lists, by))
+        call_id = F.when(F.isnull("error"), F.col("call_id")) if "call_id" in replies.columns else F.lit(None)
+        return with_verdicts(replies.withColumn("call_id", call_id.cast("bigint")))
+
+    first_judge = judge or LoggedJudge(log, choose=first_success)
+    before = table.read_or_create(lambda: judged(checkpoint(current_lists()), first_judge))
+    _rescore(spark, data_dir, lines, embedder, dimensions)
+
+    work = checkpoint(list_changes(before, current_lists()))
+    kept = before.join(work.where("action = 'kept'"), "vendor", "left_semi")
+    fresh = judged(work.where("action IN ('added', 'rejudged')").drop("action"), judge or LoggedJudge(log))
+    after = table.replace(kept.unionByName(fresh, allowMissingColumns=True))
+    shown = after.select("vendor", "products", "call_id", "is_outlier", "reason", "outlier_item")
+    return work.select("vendor", "action").join(shown, "vendor", "left")
+
+
+def _scored_table(spark: SparkSession, data_dir: str, name: str | None, dimensions: int, buckets: int) -> Partitioned:
+    scored = Partitioned.by_hash(output_table(spark, name, "scored"), "vendor_name", buckets)
+    scored.create_if_absent(lambda: score(load_embedded(spark, data_dir, dimensions), Detector(dimensions=dimensions)))
+    return scored
+
+
+def _rescore(
+    spark: SparkSession, data_dir: str, scored: Partitioned, embedder: Embedder | None, dimensions: int
+) -> DataFrame:
+    """Apply the changes to the scored table, and give the vendors that were refitted."""
+    changes = final_changes(load(spark, data_dir, "order_changes"))
+    embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"), dimensions)
+    vendors = touched_vendors(scored.read(), changes)
+    touched = scored.partitions_of(vendors)
+    lines = scored.read(touched)
+    stale, kept = split_by_key(lines, vendors, "vendor_name")
+    merged = checkpoint(apply_changes(without_scores(stale), changes, embedder))
+    scored.replace(touched, kept.unionByName(score(merged, Detector(dimensions=dimensions))).select(lines.columns))
+    return vendors

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.text import embedding_text
 from oddspend.functions.times import utc_month
-from oddspend.functions.vectors import TOLERANCE, distance, is_usable
+from oddspend.functions.vectors import DIMENSIONS, TOLERANCE, distance, is_usable
 from oddspend.models.embedders import Embedder, HashingEmbedder, LoggedEmbedder
 from oddspend.operators.embedding import fill_missing_vectors
 from oddspend.operators.ordering import earliest
@@ -17,17 +17,26 @@ from oddspend.plans.stages import embed_table, prepare_embedding_table
 from oddspend.sources.dataset import input_table, load
 from oddspend.sources.schemas import CALL_ORDER, TEXT, VECTOR
 from oddspend.sources.tables import output_table
+from oddspend.sources.widths import require_width
 
 
-def embed_orders(spark: SparkSession, data_dir: str, source: str | None = None, target: str | None = None) -> DataFrame:
+def embed_orders(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    target: str | None = None,
+    dimensions: int = DIMENSIONS,
+    source_format: str | None = None,
+    target_format: str | None = None,
+) -> DataFrame:
     """Save every purchase line with its text and the model's vector, ready for scoring.
 
     The vector is the latest usable one that embedding_replies holds for the text, or null. Every input row
     gives exactly one output row, with all its columns.
     """
-    orders = input_table(spark, data_dir, "purchase_orders", source)
-    embedder = LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
-    return embed_table(orders, output_table(spark, target, "embedded"), embedder)
+    orders = input_table(spark, data_dir, "purchase_orders", source, source_format)
+    log = require_width(load(spark, data_dir, "embedding_replies"), "embedding", dimensions)
+    return embed_table(orders, output_table(spark, target, "embedded", target_format), LoggedEmbedder(log, dimensions))
 
 
 def embed_orders_offline(
@@ -69,12 +78,13 @@ def resume_embedding(
 ) -> DataFrame:
     """Finish an embedding run by filling the missing and broken vectors, and only those.
 
-    Each line's `state` is 'kept', 'filled', 'missing' (the model has no answer) or 'no_text'. The source may be
-    its own target: it stays readable as it was until the completed table is whole.
+    Each line's `state` is 'kept', 'filled', 'missing' (the model has no answer) or 'no_text'; the table has it as
+    `embedding_state`. The source may be its own target: it stays as it was until the completed table is whole.
     """
     lines = input_table(spark, data_dir, "embedded_orders", source).read()
     completed = fill_missing_vectors(lines, embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies")))
-    return output_table(spark, target, "embedded").replace(completed).select("line_id", "state", VECTOR)
+    saved = output_table(spark, target, "embedded").replace(completed)
+    return saved.select("line_id", F.col("embedding_state").alias("state"), VECTOR)
 
 
 def pending_embedding_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from oddspend.models.embedders import Embedder, HashingEmbedder, LoggedEmbedder, ModelEmbedder
 from oddspend.models.hosted import Endpoint
 from oddspend.models.judges import CURRENT_VERSION, ChatJudge, Judge, LoggedJudge, SoleSupplierJudge
+from oddspend.models.remembering import RememberingEmbedder, RememberingJudge
 from oddspend.operators.batching import MAX_LIST_LENGTH
 from oddspend.operators.detector import BY_VENDOR, Detector
 from oddspend.plans.stages import RunTables, run_stages
-from oddspend.sources.dataset import input_table, load, load_judge_settings
+from oddspend.sources.dataset import input_table, judge_settings, load
 from oddspend.sources.scratch import scratch_path
 from oddspend.sources.tables import name_under, open_table
 
@@ -46,6 +47,38 @@ def detect_anomalies_end_to_end(
     return verdicts.select("vendor", "line_count", "flagged_lines", *_VERDICT)
 
 
+def detect_anomalies_in_batches(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    output: str | None = None,
+    run_id: str | None = None,
+    embedder: Embedder | None = None,
+    judge: Judge | None = None,
+    max_list_length: int = MAX_LIST_LENGTH,
+) -> DataFrame:
+    """Run all stages for catalogues of any length, and pay for no model answer twice.
+
+    Flagged vendors are judged in prompt-sized batches, whose verdicts `combine_batch_verdicts` makes into one. All
+    calls are logged as they go, in embedding_calls and judge_calls beside the run's tables. A restart or a later run
+    into the same `output` asks only about texts and batches that still lack a usable answer. By default the models
+    answer from embedding_replies and judge_batch_replies.
+    """
+    output = output or scratch_path(spark, "run")
+    embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
+    judge = judge or LoggedJudge(load(spark, data_dir, "judge_batch_replies"), match_on=["vendor", "batch_no"])
+    return run_stages(
+        spark,
+        input_table(spark, data_dir, "purchase_orders", source).name,
+        RunTables.under(output),
+        RememberingEmbedder(embedder, open_table(spark, name_under(output, "embedding_calls"))),
+        RememberingJudge(judge, open_table(spark, name_under(output, "judge_calls"))),
+        run_id,
+        Detector(dimensions=embedder.dimensions),
+        max_list_length,
+    )
+
+
 def detect_anomalies_offline(
     spark: SparkSession,
     data_dir: str,
@@ -56,10 +89,10 @@ def detect_anomalies_offline(
 ) -> DataFrame:
     """Run all stages without any model, using token-hashing vectors and the sole-supplier rule.
 
-    A flagged vendor has one row for each batch of its products; most have a single batch.
+    Catalogues are judged in batches, and the saved table has one verdict per flagged vendor.
     """
     orders = input_table(spark, data_dir, "purchase_orders", source)
-    verdicts = run_stages(
+    return run_stages(
         spark,
         orders.name,
         RunTables.under(output or scratch_path(spark, "run")),
@@ -68,7 +101,6 @@ def detect_anomalies_offline(
         run_id,
         max_list_length=max_list_length,
     )
-    return verdicts.select("vendor", "batch_no", *_VERDICT, "error")
 
 
 def detect_anomalies_live_models(
@@ -84,27 +116,14 @@ def detect_anomalies_live_models(
     concurrency: int = 4,
     endpoint: Endpoint | None = None,
 ) -> DataFrame:
-    """Run all stages against hosted models, called from the executors.
+    """Run all stages in batches against hosted models, called from the executors.
 
-    The embedding model gets each different text once, and the chat model each batch of a flagged vendor's
-    products. A failed call leaves its `error` in its own row. Calls to the embedding model are logged beside the
-    run's tables, so later runs into the same `output` pay only for new texts. The endpoint comes from the
-    session's settings unless it is given.
+    This is `detect_anomalies_in_batches`, so a failed call leaves its error in its own row of the log, and only such
+    calls are made again. The endpoint comes from the session's settings unless it is given.
     """
     endpoint = endpoint or Endpoint.from_session(spark)
-    output = output or scratch_path(spark, "run")
-    settings = load_judge_settings(spark, data_dir)
-    if version not in settings:
+    if not (settings := judge_settings(spark, data_dir, version)):
         raise ValueError(f"judge_models has no version {version!r}")
-    log = open_table(spark, name_under(output, "embedding_calls"))
-    verdicts = run_stages(
-        spark,
-        input_table(spark, data_dir, "purchase_orders", source).name,
-        RunTables.under(output),
-        ModelEmbedder(endpoint.embedding_model(embedding_model), log, dimensions, concurrency=concurrency),
-        ChatJudge(endpoint.chat_model(), settings[version], concurrency),
-        run_id,
-        Detector(dimensions=dimensions),
-        max_list_length,
-    )
-    return verdicts.select("vendor", "batch_no", *_VERDICT, "error")
+    embedder = ModelEmbedder(endpoint.embedding_model(embedding_model), dimensions, concurrency=concurrency)
+    judge = ChatJudge(endpoint.chat_model(), settings, concurrency)
+    return detect_anomalies_in_batches(spark, data_dir, source, output, run_id, embedder, judge, max_list_length)

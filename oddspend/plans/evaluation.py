@@ -6,15 +6,17 @@ where its denominator is 0.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.functions.metrics import CELLS, confusion, is_labelled, metric, metric_fractions, outcome
+from oddspend.functions.metrics import CELLS, confusion, is_labelled, metric, metric_fractions, outcome, total
 from oddspend.functions.replies import verdict
 from oddspend.models.judges import CURRENT_VERSION, Judge, LoggedJudge, signature, successful_calls, vendor_replies
 from oddspend.operators.judging import ask
 from oddspend.operators.ordering import latest, mark_best
 from oddspend.operators.scoring import score
+from oddspend.operators.shards import salted_join
+from oddspend.plans.learning import TEST_FROM, learn_vendor_judge
 from oddspend.sources.dataset import input_table, load
 from oddspend.sources.schemas import CALL_ORDER, require_columns
 from oddspend.sources.scratch import checkpoint
@@ -51,14 +53,7 @@ def evaluate_judge(
     One row. Cases without a verdict are counted as `unscored` and take no part in the metrics.
     """
     judge = judge or LoggedJudge(load(spark, data_dir, "judge_replies"), version)
-    metrics = _confusion_matrix(labelled_predictions(spark, data_dir, source, judge)).withColumns(
-        {
-            "accuracy": metric("accuracy"),
-            "precision_score": metric("precision"),
-            "recall_score": metric("recall"),
-            "f1_score": metric("f1"),
-        }
-    )
+    metrics = _confusion_matrix(labelled_predictions(spark, data_dir, source, judge)).withColumns(_metrics())
     metrics = checkpoint(metrics)
     history = output_table(spark, target, "metrics")
     history.append(metrics.withColumns({**signature(judge), "evaluated_at": F.current_timestamp()}))
@@ -67,10 +62,8 @@ def evaluate_judge(
 
 def compare_judge_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every version in judge_models on the labelled set, and mark the one with the best F1."""
-    keys = ["vendor", "model_version"]
     matrices = (
-        latest(successful_calls(load(spark, data_dir, "judge_replies")).drop("request_id"), keys, CALL_ORDER)
-        .select(*keys, verdict("response").alias("prediction"))
+        _hosted_predictions(spark, data_dir)
         .join(_case_counts(spark, data_dir), "vendor")
         .groupBy("model_version")
         .agg(*confusion(F.col("ground_truth"), F.col("prediction"), F.col("cases")))
@@ -89,7 +82,48 @@ def compare_judge_versions(spark: SparkSession, data_dir: str) -> DataFrame:
             metric("f1").alias("f1_score"),
         )
     )
-    return mark_best(versions, "f1_score", ties=F.asc("model_version"))
+    return mark_best(versions, "f1_score", F.asc("model_version"))
+
+
+def evaluate_learned_judge(
+    spark: SparkSession, data_dir: str, target: str | None = None, test_from: str = TEST_FROM
+) -> DataFrame:
+    """Measure a freshly trained local judge and every hosted version on the cases labelled from `test_from` on.
+
+    Each judge's metrics cover the cases that it predicts. Since hosted versions leave different cases unscored, the
+    best is chosen by `shared_f1`, on the `shared_cases` that all judges predict. The rows are saved in `target`.
+    """
+    learned = learn_vendor_judge(spark, data_dir, test_from=test_from).where("role = 'test'")
+    cases = load(spark, data_dir, "labelled_vendors").join(learned, "case_id")
+    cases = cases.groupBy("vendor", "ground_truth", "model_prediction").agg(F.count("*").alias("cases"))
+
+    versions = load(spark, data_dir, "judge_models").selectExpr("'hosted' AS kind", "model_version")
+    hosted = checkpoint(_hosted_predictions(spark, data_dir)).dropna()
+    hosted = salted_join(hosted, versions, ["model_version"])
+    is_shared = F.zeroifnull("count") == versions.count()
+    cases = checkpoint(cases.join(hosted.groupBy("vendor").count(), "vendor", "left").withColumn("shared", is_shared))
+
+    local = {"kind": F.lit("learned"), "model_version": F.lit("local")}
+    by_learned = cases.withColumns({**local, "prediction": F.col("model_prediction")})
+    truth, prediction, weight = F.col("ground_truth"), F.col("prediction"), F.col("cases")
+    shared = F.struct(*confusion(truth, F.when(F.col("shared"), prediction), weight)).alias("shared")
+    predictions = cases.join(hosted, "vendor").unionByName(by_learned)
+    matrices = predictions.groupBy(*local).agg(*confusion(truth, prediction, weight), shared)
+
+    case_count = F.lit(cases.agg(total("cases")).first()[0]).cast("bigint")
+    shared_cells = [F.zeroifnull(f"shared.{cell}") for cell in CELLS]
+    judges = versions.union(spark.range(1, numPartitions=1).select(*local.values()))
+    measured = judges.join(matrices, list(local), "left").fillna(0, list(CELLS))
+    measured = measured.select(
+        *local,
+        case_count.alias("case_count"),
+        (case_count - sum(map(F.col, CELLS))).alias("unscored"),
+        *CELLS,
+        *(value.alias(name) for name, value in _metrics().items()),
+        sum(shared_cells).alias("shared_cases"),
+        F.try_divide(*metric_fractions(*shared_cells)["f1"]).alias("shared_f1"),
+    )
+    return output_table(spark, target, "metrics").replace(mark_best(measured, "shared_f1", *map(F.asc, local)))
 
 
 def evaluate_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +170,17 @@ def judge_metric_intervals(spark: SparkSession, data_dir: str, resamples: int =
     )
 
 
+def _metrics() -> dict[str, Column]:
+    return {"accuracy": metric("accuracy")} | {f"{name}_score": metric(name) for name in ("precision", "recall", "f1")}
+
+
+def _hosted_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `prediction` in each vendor's latest successful call to each version."""
+    keys = ["vendor", "model_version"]
+    calls = successful_calls(load(spark, data_dir, "judge_replies")).drop("request_id")
+    return latest(calls, keys, CALL_ORDER).select(*keys, verdict("response").alias("prediction"))
+
+
 def _bootstrap(counts: np.ndarray, resamples: int) -> list[dict]:
     draws = np.random.default_rng(0).multinomial(counts.sum(), counts / max(counts.sum(), 1), resamples)
     intervals = []

@@ -12,11 +12,13 @@ from oddspend.functions.prompts import DEFAULT_TEMPLATE, render_prompt
 from oddspend.functions.replies import response_or_error, verdict
 from oddspend.models.judges import (
     CURRENT_VERSION,
+    CatalogueJudge,
     Judge,
     LoggedJudge,
     SoleSupplierJudge,
     first_success,
     latest_call,
+    signature,
     successful_calls,
 )
 from oddspend.operators.batching import MAX_LIST_LENGTH, pack_products
@@ -24,7 +26,7 @@ from oddspend.operators.judging import ask, combine_batch_verdicts, upsert_verdi
 from oddspend.operators.ordering import latest
 from oddspend.operators.scoring import score
 from oddspend.plans.stages import answer_open_requests, judge_table, parse_table
-from oddspend.sources.dataset import input_table, load, load_judge_settings
+from oddspend.sources.dataset import input_table, judge_settings, load
 from oddspend.sources.schemas import CALL_ORDER, SCHEMAS, require_columns
 from oddspend.sources.scratch import checkpoint
 from oddspend.sources.tables import output_table
@@ -44,10 +46,10 @@ def judge_product_lists(
     """
     requests = input_table(spark, data_dir, "judge_requests").read()
     require_columns(requests, SCHEMAS["judge_requests"], "the judge")
-    settings = load_judge_settings(spark, data_dir).get(version)
+    settings = judge_settings(spark, data_dir, version)
     name, template = (settings.model_name, settings.prompt_template) if settings else (None, DEFAULT_TEMPLATE)
     log = load(spark, data_dir, "judge_replies")
-    judge = judge or LoggedJudge(log, version, name, match_on="request_id", choose=latest_call)
+    judge = judge or LoggedJudge(log, version, name, match_on=["request_id"], choose=latest_call)
 
     answered = ask(_request_lists(requests), judge).withColumn("prompt", render_prompt(template))
     return (
@@ -87,13 +89,19 @@ def judge_vendors_offline(
     """Put every vendor to a local judge, by default the rule that objects to products nobody else supplies.
 
     Where the judge `failed`, as the rule does on an empty list, the response says why and there is no verdict.
+    Whole lists are built only for a judge that needs them; the rule gathers just the products that it names.
     """
     orders = load(spark, data_dir, "purchase_orders")
-    lists = checkpoint(vendor_lists(orders).select("vendor", "products"))
-    saved = output_table(spark, replies, "replies").replace(ask(lists, judge or SoleSupplierJudge(orders)))
-    return with_verdicts(saved).select(
+    judge = judge or SoleSupplierJudge(orders)
+    if isinstance(judge, CatalogueJudge):
+        entries = orders.selectExpr("vendor_name AS vendor", "psg_description AS product").dropna(subset="vendor")
+        answers = judge.answer_catalogues(entries.distinct()).withColumns(signature(judge))
+    else:
+        answers = ask(checkpoint(vendor_lists(orders).select("vendor", "products")), judge)
+        answers = answers.withColumn("product_count", F.size("products").cast("bigint"))
+    return with_verdicts(output_table(spark, replies, "replies").replace(answers)).select(
         "vendor",
-        F.size("products").cast("bigint").alias("product_count"),
+        "product_count",
         F.isnotnull("error").alias("failed"),
         "is_outlier",
         "outlier_item",
@@ -105,18 +113,21 @@ def judge_vendors_in_batches(
     spark: SparkSession,
     data_dir: str,
     replies: str | None = None,
+    verdicts: str | None = None,
     max_list_length: int = MAX_LIST_LENGTH,
     judge: Judge | None = None,
 ) -> DataFrame:
-    """Judge catalogues of any size in prompt-sized batches, and combine the answers into one verdict per vendor.
+    """Judge every vendor's catalogue in prompt-sized batches, and save one verdict per vendor.
 
-    One objection makes a vendor an outlier, while it takes an answer for every batch to clear it. The saved
-    replies name the products. The default judge is the sole-supplier rule.
+    One objection makes a vendor an outlier, while it takes a verdict on every batch to clear it. By default the
+    answers come from the judge_batch_replies log.
     """
     orders = load(spark, data_dir, "purchase_orders")
+    judge = judge or LoggedJudge(load(spark, data_dir, "judge_batch_replies"), match_on=["vendor", "batch_no"])
     batches = checkpoint(pack_products(orders, max_list_length))
-    saved = output_table(spark, replies, "replies").replace(ask(batches, judge or SoleSupplierJudge(orders)))
-    return combine_batch_verdicts(with_verdicts(saved))
+    saved = output_table(spark, replies, "replies").replace(ask(batches, judge))
+    vendors = orders.selectExpr("vendor_name AS vendor").dropna().distinct()
+    return output_table(spark, verdicts, "verdicts").replace(combine_batch_verdicts(vendors, with_verdicts(saved)))
 
 
 def resume_judging(
@@ -132,7 +143,7 @@ def resume_judging(
     table = output_table(spark, replies, "replies")
     before_stop = F.col("called_at") < F.lit(stopped_at).cast("timestamp")
     for state, calls in (("kept", log.where(before_stop)), ("resumed", log.where(~before_stop))):
-        judge = LoggedJudge(calls, match_on="request_id", choose=first_success)
+        judge = LoggedJudge(calls, match_on=["request_id"], choose=first_success)
         answer_open_requests(requests.withColumn("state", F.lit(state)), table, judge)
     answers = table.read().select("request_id", "state", "call_id", "response")
     return requests.drop("products").join(answers, "request_id", "left").fillna({"state": "open"})

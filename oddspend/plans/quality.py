@@ -11,7 +11,7 @@ from oddspend.operators.detector import BY_VENDOR
 from oddspend.operators.group_models import coverage
 from oddspend.operators.shards import salted_join
 from oddspend.sources.dataset import input_table, load
-from oddspend.sources.schemas import VECTOR, require_columns
+from oddspend.sources.schemas import VECTOR, free_name, require_columns
 from oddspend.sources.scratch import checkpoint
 from oddspend.sources.tables import output_table
 
@@ -35,9 +35,10 @@ def quarantine_order_lines(
     require_columns(lines, f"line_id bigint, vendor_name string, {VECTOR} array<double>", "the quarantine")
     problem = F.when(F.isnull("vendor_name"), "no_vendor").otherwise(vector_problem(VECTOR))
     output_table(spark, clean, "clean").replace(lines.where(BY_VENDOR.can_fit()))
-    set_aside = lines.where(~BY_VENDOR.can_fit()).withColumn("problem", problem)
+    name = free_name("problem", "quarantine_", lines.columns)
+    set_aside = lines.where(~BY_VENDOR.can_fit()).withColumn(name, problem)
     saved = output_table(spark, quarantine, "quarantine").replace(set_aside)
-    return saved.select("line_id", "vendor_name", "problem", F.array_size(VECTOR).alias("vector_length"))
+    return saved.selectExpr("line_id", "vendor_name", f"{name} AS problem", f"array_size({VECTOR}) AS vector_length")
 
 
 def validate_labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:

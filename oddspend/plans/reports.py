@@ -1,7 +1,8 @@
 """Reports on the detector's flags.
 
 Each reads the table named by `scored`, as `score_orders` saves it, or without one scores embedded_orders.
-Lines that could not be scored count as not flagged; lines without a vendor are in no report.
+Lines that could not be scored count as not flagged; lines without a vendor are in no report. Where a report
+takes `group` and `product`, those columns stand in for the vendor and the description.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,18 +13,21 @@ from oddspend.functions.replies import objections
 from oddspend.functions.text import loose_name
 from oddspend.functions.times import utc_month
 from oddspend.models.judges import vendor_replies
-from oddspend.operators.scoring import score
+from oddspend.operators.detector import Detector
+from oddspend.operators.judging import flagged_products
+from oddspend.operators.scoring import score, score_column
 from oddspend.operators.shards import Shards
 from oddspend.sources.dataset import load
 from oddspend.sources.schemas import ERROR
 from oddspend.sources.tables import open_table
 
 _MONEY = "decimal(24,2)"
+_VENDOR, _PRODUCT = "vendor_name", "psg_description"
 
 
-def anomaly_summary(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
+def anomaly_summary(spark: SparkSession, data_dir: str, scored: str | None = None, group: str = _VENDOR) -> DataFrame:
     """Sum up a scoring run in one row: how many vendors and lines there are, and how many are flagged."""
-    return _vendor_counts(_scored(spark, data_dir, scored)).agg(
+    return _group_counts(_scored(spark, data_dir, scored, group=group), group).agg(
         F.count("*").alias("total_vendors"),
         F.count_if(F.col("flagged_lines") > 0).alias("flagged_vendors"),
         total("line_count").alias("total_lines"),
@@ -32,34 +36,27 @@ def anomaly_summary(spark: SparkSession, data_dir: str, scored: str | None = Non
     )
 
 
-def flagged_vendors(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
+def flagged_vendors(spark: SparkSession, data_dir: str, scored: str | None = None, group: str = _VENDOR) -> DataFrame:
     """List the vendors that will go to the judge, with their numbers of lines, scored lines and flagged lines."""
-    return _vendor_counts(_scored(spark, data_dir, scored).where("group_flagged"))
+    return _group_counts(_scored(spark, data_dir, scored, group=group).where("group_flagged"), group)
 
 
-def vendor_anomaly_report(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
+def vendor_anomaly_report(
+    spark: SparkSession, data_dir: str, scored: str | None = None, group: str = _VENDOR, product: str = _PRODUCT
+) -> DataFrame:
     """Report for every vendor whether it is flagged, how many of its purchases are, and which products those are.
 
     `outlier_rows` counts only flagged lines with a description, so it can be 0 for a flagged vendor.
     """
-    flagged_product = F.when(F.col("is_anomaly"), F.col("psg_description")).alias("product")
-    return (
-        _scored(spark, data_dir, scored, "psg_description")
-        .groupBy("vendor_name", "is_anomaly", flagged_product)
-        .count()
-        .groupBy("vendor_name")
-        .agg(
-            F.max("is_anomaly").alias("has_anomaly"),
-            total(F.when(F.isnotnull("product"), F.col("count"))).alias("outlier_rows"),
-            F.sort_array(F.collect_list("product")).alias("outlier_products"),
-        )
-    )
+    return flagged_products(_scored(spark, data_dir, scored, product, group=group), group, product)
 
 
-def vendor_product_flags(spark: SparkSession, data_dir: str, scored: str | None = None) -> DataFrame:
+def vendor_product_flags(
+    spark: SparkSession, data_dir: str, scored: str | None = None, group: str = _VENDOR, product: str = _PRODUCT
+) -> DataFrame:
     """List every vendor's products, marked as anomalous or not. One with lines of both kinds has two rows."""
-    lines = _scored(spark, data_dir, scored, "psg_description")
-    return lines.groupBy("vendor_name", "psg_description", "is_anomaly").agg(F.count("*").alias("line_count"))
+    lines = _scored(spark, data_dir, scored, product, group=group)
+    return lines.groupBy(group, product, "is_anomaly").agg(F.count("*").alias("line_count"))
 
 
 def vendor_drilldown(spark: SparkSession, data_dir: str, vendor: str | None = None) -> DataFrame:
@@ -144,15 +141,17 @@ def hybrid_line_findings(spark: SparkSession, data_dir: str, scored: str | None
     )
 
 
-def _scored(spark: SparkSession, data_dir: str, table: str | None, *columns: str) -> DataFrame:
-    """The scored lines, with at least their vendor, their scores and the given columns."""
-    if table:
-        return open_table(spark, table).read()
-    return score(load(spark, data_dir, "embedded_orders"), keep=columns)
+def _scored(spark: SparkSession, data_dir: str, table: str | None, *columns: str, group: str = _VENDOR) -> DataFrame:
+    """The scored lines' group, the given columns, and their errors and flags under the usual names."""
+    if not table:
+        return score(load(spark, data_dir, "embedded_orders"), Detector(group), columns)
+    lines = open_table(spark, table).read()
+    scores = (F.col(score_column(lines, name)).alias(name) for name in (ERROR, "is_anomaly", "group_flagged"))
+    return lines.select(*dict.fromkeys([*columns, group]), *scores)
 
 
-def _vendor_counts(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("vendor_name").agg(
+def _group_counts(scored: DataFrame, group: str) -> DataFrame:
+    return scored.groupBy(group).agg(
         F.count("*").alias("line_count"),
         F.count(ERROR).alias("scored_lines"),
         F.count_if("is_anomaly").alias("flagged_lines"),

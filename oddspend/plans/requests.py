@@ -5,27 +5,30 @@ from pyspark.sql import functions as F
 
 from oddspend.functions.product_lists import list_source, product_list
 from oddspend.functions.prompts import JudgeSettings, chat_request, render_prompt
+from oddspend.functions.vectors import DIMENSIONS
 from oddspend.models.judges import CURRENT_VERSION
 from oddspend.operators.batching import MAX_LIST_LENGTH, pack_products
+from oddspend.operators.detector import Detector
 from oddspend.operators.judging import flagged_vendor_lists, vendor_lists
 from oddspend.operators.scoring import score
-from oddspend.sources.dataset import load, load_judge_settings
+from oddspend.sources.dataset import judge_settings, load, load_embedded, prompt_templates
 from oddspend.sources.tables import output_table
 
 
-def judge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def judge_candidates(spark: SparkSession, data_dir: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """Build the judge's input: every flagged vendor with all its products, whether those are flagged or not."""
-    lists = flagged_vendor_lists(score(load(spark, data_dir, "embedded_orders"), keep=["psg_description"]))
+    lines = load_embedded(spark, data_dir, dimensions)
+    lists = flagged_vendor_lists(score(lines, Detector(dimensions=dimensions), ["psg_description"]))
     return lists.select("vendor", "products", F.size("products").cast("bigint").alias("product_count"))
 
 
-def judge_trial_batch(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+def judge_trial_batch(spark: SparkSession, data_dir: str, size: int = 100, dimensions: int = DIMENSIONS) -> DataFrame:
     """Pick the first flagged vendors by name, with their lists: a repeatable trial of the judge before a full run.
 
     The vendors are chosen first, so lists are built for them alone.
     """
-    lines = load(spark, data_dir, "embedded_orders")
-    flagged = score(lines, keep=[]).where("is_anomaly").select("vendor_name").distinct()
+    lines = load_embedded(spark, data_dir, dimensions)
+    flagged = score(lines, Detector(dimensions=dimensions), []).where("is_anomaly").select("vendor_name").distinct()
     chosen = [row.vendor_name for row in flagged.orderBy("vendor_name").take(size)]
     position = F.array_position(F.lit(chosen).cast("array<string>"), F.col("vendor")).cast("int")
     lists = vendor_lists(lines.where(F.col("vendor_name").isin(chosen)))
@@ -47,8 +50,8 @@ def parse_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each version's template with each readable list, to review prompts and their lengths before sending."""
     prompts = [
-        F.struct(F.lit(version), render_prompt(settings.prompt_template))
-        for version, settings in load_judge_settings(spark, data_dir).items()
+        F.struct(F.lit(version), render_prompt(template))
+        for version, template in prompt_templates(spark, data_dir).items()
     ]
     by_version = F.array(*prompts).cast("array<struct<model_version string, prompt string>>")
     rendered = _readable_lists(spark, data_dir).select("request_id", F.inline(by_version))
@@ -62,11 +65,11 @@ def build_chat_requests(
 
     A body holds the model, one user message, the reply schema and the token cap. An unknown version gives none.
     """
-    versions = load_judge_settings(spark, data_dir)
-    settings = versions.get(version, JudgeSettings(version, model_name=""))
+    known = judge_settings(spark, data_dir, version)
+    settings = known or JudgeSettings(version, model_name="")
     requests = (
         _readable_lists(spark, data_dir)
-        .where(F.lit(version in versions))
+        .where(F.lit(known is not None))
         .select(
             "request_id",
             F.lit(settings.model_name).alias("model_name"),

@@ -13,10 +13,10 @@ from oddspend.operators import pca
 from oddspend.operators.detector import BY_VENDOR, Detector
 from oddspend.operators.group_models import coverage, fit_alert_models, score_new_lines
 from oddspend.operators.incremental import split_by_key
-from oddspend.operators.scoring import anchored_coordinates, score
+from oddspend.operators.scoring import anchored_coordinates, score, score_column
 from oddspend.operators.trimming import trimmed_scores
 from oddspend.plans.stages import score_table
-from oddspend.sources.dataset import input_table, load
+from oddspend.sources.dataset import input_table, load, load_embedded
 from oddspend.sources.schemas import ERROR, VECTOR
 from oddspend.sources.scratch import checkpoint
 from oddspend.sources.tables import output_table
@@ -30,16 +30,22 @@ def score_orders(
     group: str = BY_VENDOR.group,
     percentile: float = BY_VENDOR.percentile,
     dimensions: int = BY_VENDOR.dimensions,
+    vector: str = VECTOR,
+    product: str = "psg_description",
+    source_format: str | None = None,
+    target_format: str | None = None,
 ) -> DataFrame:
     """Score every embedded line within its vendor, flag the worst percent, and save the scored table.
 
     Lines without a vendor are left out. A line with a 'bad_vector', or the only good one of its vendor
-    ('too_few'), stays in the table with null numbers and no flag. The table keeps all input columns.
+    ('too_few'), stays in the table with null numbers and no flag. The table keeps all input columns; a score whose
+    name one of them has starts with `score_` there.
     """
-    lines = input_table(spark, data_dir, "embedded_orders", source)
-    detector = Detector(group=group, percentile=percentile, dimensions=dimensions)
-    scored = score_table(lines, output_table(spark, target, "scored"), detector)
-    return scored.select("line_id", group, "psg_description", "status", "is_anomaly", ERROR, "pca1", "pca2")
+    lines = input_table(spark, data_dir, "embedded_orders", source, source_format)
+    detector = Detector(group, vector, dimensions, percentile=percentile)
+    scored = score_table(lines, output_table(spark, target, "scored", target_format), detector)
+    scores = (F.col(score_column(scored, name)).alias(name) for name in ("status", "is_anomaly", ERROR, "pca1", "pca2"))
+    return scored.select("line_id", group, product, *scores)
 
 
 def pca_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +77,11 @@ def score_small_vendors_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_orders(
-    spark: SparkSession, data_dir: str, models: str | None = None, embedder: Embedder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    models: str | None = None,
+    embedder: Embedder | None = None,
+    dimensions: int = BY_VENDOR.dimensions,
 ) -> DataFrame:
     """Score each new purchase line against its vendor's saved model and threshold, without refitting.
 
@@ -79,18 +89,20 @@ def score_new_orders(
     the status 'no_vector' or 'no_model', and no flag.
     """
     table = output_table(spark, models, "models")
-    saved = table.read_or_create(lambda: fit_alert_models(load(spark, data_dir, "embedded_orders")))
+    detector = Detector(dimensions=dimensions)
+    saved = table.read_or_create(lambda: fit_alert_models(load_embedded(spark, data_dir, dimensions), detector))
     orders = load(spark, data_dir, "purchase_orders").select("line_id", "vendor_name", "psg_description")
-    embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
+    embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"), dimensions)
     return score_new_lines(checkpoint(orders.distinct()), saved, embedder).drop("psg_description")
 
 
-def approx_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pca_scores(spark: SparkSession, data_dir: str, dimensions: int = BY_VENDOR.dimensions) -> DataFrame:
     """Score and flag lines with randomized components, which give up a little fit for speed on wide vectors.
 
     The random start is seeded, so a rerun gives the same flags. Only lines that can be scored are returned.
     """
-    scored = score(load(spark, data_dir, "embedded_orders"), Detector(solver=pca.randomized_solver), ["line_id"])
+    detector = Detector(dimensions=dimensions, solver=pca.randomized_solver)
+    scored = score(load_embedded(spark, data_dir, dimensions), detector, ["line_id"])
     return scored.where(F.isnotnull(ERROR)).select("line_id", "vendor_name", ERROR, "is_anomaly", "pca1", "pca2")
 
 

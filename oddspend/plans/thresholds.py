@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddspend.functions.metrics import confusion, metric, total
+from oddspend.functions.times import utc_month
 from oddspend.functions.vectors import exceeds
-from oddspend.operators.detector import BY_VENDOR
+from oddspend.operators.backtest import flags_from_history
+from oddspend.operators.detector import BY_VENDOR, Detector
 from oddspend.operators.labels import line_labels, roc_auc
 from oddspend.operators.ordering import mark_best
 from oddspend.operators.scoring import measure_errors, score
 from oddspend.operators.shards import salted_join
-from oddspend.sources.dataset import load
+from oddspend.sources.dataset import load, load_embedded
 from oddspend.sources.schemas import ERROR
 from oddspend.sources.scratch import checkpoint
 
@@ -23,10 +25,10 @@ from oddspend.sources.scratch import checkpoint
 MEDIUM_VENDOR, LARGE_VENDOR = 20, 200
 
 
-def vendor_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_thresholds(spark: SparkSession, data_dir: str, dimensions: int = BY_VENDOR.dimensions) -> DataFrame:
     """Give each scored vendor's exact threshold, with the spread of its errors and the number of lines above it."""
     return (
-        score(load(spark, data_dir, "embedded_orders"), keep=[])
+        score(load_embedded(spark, data_dir, dimensions), Detector(dimensions=dimensions), keep=[])
         .where(F.isnotnull(ERROR))
         .groupBy("vendor_name")
         .agg(
@@ -105,7 +107,7 @@ def tune_threshold(
         .select(F.inline("settings"))
         .withColumn("f1_score", F.zeroifnull(metric("f1")))
     )
-    return mark_best(matrices, "f1_score", ties=F.desc("per_mille"))
+    return mark_best(matrices, "f1_score", F.desc("per_mille"))
 
 
 def detector_auc_by_vendor_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +126,30 @@ def detector_auc_by_vendor_size(spark: SparkSession, data_dir: str) -> DataFrame
     return roc_auc(cases, ["size_band"], ERROR)
 
 
+def backtest_monthly_refits(
+    spark: SparkSession, data_dir: str, percentile: float = BY_VENDOR.percentile, dimensions: int = BY_VENDOR.dimensions
+) -> DataFrame:
+    """Replay the history as if the detector had been refitted every month, and count its alerts and their audits.
+
+    Each line is scored by its vendor's lines of earlier UTC months alone, so later months never change a month's
+    row. The confusion counts cover the scored lines that auditors have labelled.
+    """
+    lines = load_embedded(spark, data_dir, dimensions).withColumn("order_month", utc_month("ordered_at"))
+    flag = F.col("is_anomaly")
+    return (
+        flags_from_history(lines, "order_month", Detector(dimensions=dimensions, percentile=percentile))
+        .join(line_labels(load(spark, data_dir, "line_audits")), "line_id", "left")
+        .groupBy("order_month")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count(flag).alias("scored_lines"),
+            F.count_if(flag).alias("flagged_lines"),
+            F.count_distinct(F.when(flag, F.col("vendor_name"))).alias("flagged_vendors"),
+            *confusion(F.col("ground_truth"), flag),
+        )
+    )
+
+
 def _flags_at(lines: DataFrame, keep: list[str], per_milles: Sequence[int]) -> tuple[DataFrame, dict[int, Column]]:
     """The measured lines, and for each setting whether it would flag a line."""
     measured = measure_errors(lines, BY_VENDOR, keep, [per_mille / 1000 for per_mille in per_milles])

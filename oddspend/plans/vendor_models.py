@@ -12,7 +12,7 @@ from oddspend.operators.group_models import fit_models
 from oddspend.operators.moments import aggregate_moments
 from oddspend.operators.scoring import standardize
 from oddspend.operators.vector_groups import VectorGroups
-from oddspend.sources.dataset import load
+from oddspend.sources.dataset import load, load_embedded
 from oddspend.sources.schemas import VECTOR
 from oddspend.sources.tables import output_table
 
@@ -58,12 +58,15 @@ def vendor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_vendor_models(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def fit_vendor_models(
+    spark: SparkSession, data_dir: str, target: str | None = None, dimensions: int = BY_VENDOR.dimensions
+) -> DataFrame:
     """Save the scaler and two components of every vendor with two lines or more, and report what they explain.
 
     A component without variance is null in the report.
     """
-    models = output_table(spark, target, "models").replace(fit_models(load(spark, data_dir, "embedded_orders")))
+    fitted = fit_models(load_embedded(spark, data_dir, dimensions), Detector(dimensions=dimensions))
+    models = output_table(spark, target, "models").replace(fitted)
     first = F.col("variances")[0]
     second = F.col("variances")[1]
     return models.withColumn("varying_dims", F.size(F.array_remove("deviations", 0.0))).select(

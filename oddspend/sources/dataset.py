@@ -1,13 +1,13 @@
 """A data folder: the input tables side by side, each a Parquet file or folder called NAME.parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddspend.functions.prompts import JudgeSettings
-from oddspend.session import MAX_STREAM_BATCH_BYTES, size_limit
-from oddspend.sources.schemas import SCHEMAS
+from oddspend.session import MAX_BROADCAST_BYTES, MAX_STREAM_BATCH_BYTES, can_broadcast, size_limit
+from oddspend.sources.schemas import SCHEMAS, VECTOR
 from oddspend.sources.tables import FolderTable, Table, open_table
-
-MAX_JUDGE_VERSIONS = 1000
+from oddspend.sources.widths import require_width
 
 # By default Spark ignores a file that turns up more than a week older than the newest one.
 _ANY_FILE_AGE = "36500d"
@@ -24,17 +24,31 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return FolderTable(spark, _path(data_dir, name)).stream(SCHEMAS[name], **options)
 
 
-def input_table(spark: SparkSession, data_dir: str, name: str, instead: str | None = None) -> Table:
-    """One input table with whatever columns it has, or the table that the caller names `instead`."""
-    return open_table(spark, instead or _path(data_dir, name))
+def load_embedded(spark: SparkSession, data_dir: str, dimensions: int) -> DataFrame:
+    """embedded_orders, once it is clear that its vectors are not of some other width."""
+    return require_width(load(spark, data_dir, "embedded_orders"), VECTOR, dimensions)
+
+
+def input_table(
+    spark: SparkSession, data_dir: str, name: str, instead: str | None = None, format: str | None = None
+) -> Table:
+    """One input table with whatever columns it has, or the table in any `format` that the caller names `instead`."""
+    return open_table(spark, instead, format) if instead else open_table(spark, _path(data_dir, name))
+
+
+def judge_settings(spark: SparkSession, data_dir: str, version: str) -> JudgeSettings | None:
+    """The settings of one version of the judge. They are configuration, and become literals in query plans."""
+    row = load(spark, data_dir, "judge_models").where(F.col("model_version") == version).first()
+    return row and JudgeSettings(**row.asDict())
 
 
-def load_judge_settings(spark: SparkSession, data_dir: str) -> dict[str, JudgeSettings]:
-    """The judge's settings by version. They are configuration, and become literals in query plans."""
-    rows = load(spark, data_dir, "judge_models").take(MAX_JUDGE_VERSIONS + 1)
-    if len(rows) > MAX_JUDGE_VERSIONS:
-        raise ValueError(f"judge_models holds more than {MAX_JUDGE_VERSIONS} versions")
-    return {row.model_version: JudgeSettings(**row.asDict()) for row in rows}
+def prompt_templates(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Every version's template. All of them go to every task, so they must be small enough to broadcast."""
+    templates = load(spark, data_dir, "judge_models").select("model_version", "prompt_template")
+    (size,) = templates.agg(F.sum(F.octet_length(F.concat(*templates.columns)))).first()
+    if not can_broadcast(spark, size or 0):
+        raise ValueError(f"The templates in judge_models take {size} bytes; raise {MAX_BROADCAST_BYTES}")
+    return dict(templates.collect())
 
 
 def _path(data_dir: str, name: str) -> str:

@@ -1,5 +1,8 @@
 """The input tables' schemas, and the check that every stage runs on its input."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -32,6 +35,10 @@ SCHEMAS = {
         "call_id bigint, request_id bigint, vendor string, model_version string, "
         "called_at timestamp, response string, error string"
     ),
+    "judge_batch_replies": (
+        "call_id bigint, vendor string, batch_no int, model_version string, "
+        "called_at timestamp, response string, error string"
+    ),
     "labelled_vendors": (
         "case_id bigint, vendor string, labelled_at timestamp, products array<string>, ground_truth int"
     ),
@@ -60,3 +67,15 @@ def require_columns(rows: DataFrame, expected: str, stage: str) -> DataFrame:
     if problems:
         raise SchemaError(f"Bad input for {stage}: {'; '.join(problems)}")
     return rows
+
+
+def free_name(name: str, prefix: str, columns: Iterable[str]) -> str:
+    """What to call a new column: `name`, with the prefix added as often as it takes to spare the caller's own."""
+    taken = added_name(name, prefix, columns)
+    return prefix + taken if taken else name
+
+
+def added_name(name: str, prefix: str, columns: Iterable[str]) -> str | None:
+    """Which of the columns was last given the `free_name`, if any."""
+    candidates = (column.lower() for column in columns if re.fullmatch(f"({prefix})*{name}", column.lower()))
+    return max(candidates, key=len, default=None)

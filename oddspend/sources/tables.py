@@ -1,32 +1,31 @@
-"""The tables that jobs read and write, addressed by name.
+"""The tables that jobs read and write: ordinary folders of files, or tables of the session's catalog.
 
-A name with a slash is a Parquet file or folder; any other name belongs to the session's catalog. New
-contents are always written beside the old ones and take over only when complete. So a job may replace the
-table it is reading, a stopped job leaves the earlier table intact, and nothing is ever deleted.
+A name with a slash is a folder. It holds the current rows and nothing else, so any reader of its format can read it.
+New contents are written beside a table and then swapped in by renaming, so a job may replace the table it is reading.
+A swap that was stopped is finished before the table is next used. Replaced contents are set aside, never deleted.
 """
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from oddspend.session import temporary_setting
+from oddspend.sources.files import Files
 from oddspend.sources.scratch import scratch_path
 
-_RUN_ID = r"[A-Za-z0-9_.-]+"
-_WRITE_FOLDER = re.compile(rf"(\d+)-(full|part)-[0-9a-f]{{8}}(?:-({_RUN_ID}))?")
-_RUN_ID_PROPERTY = "oddspend.run_id"
+_STAMP = "_REPLACED_BY"
 
 
 class Table(ABC):
-    """A named table with one writer at a time."""
+    """A named table with one writer at a time. It may be partitioned by one integer or date column."""
 
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark, self.name = spark, name
+    def __init__(self, spark: SparkSession, name: str, format: str | None = None, options: Mapping | None = None):
+        self.spark, self.name, self.format, self.options = spark, name.rstrip("/"), format, dict(options or {})
 
     @abstractmethod
     def exists(self) -> bool:
@@ -37,151 +36,173 @@ class Table(ABC):
         """The current rows."""
 
     @abstractmethod
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, run_id: str | None = None, partition_by: str | None = None) -> DataFrame:
         """Replace rows and schema, note which run did it, and return the saved rows."""
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows, creating the table if need be."""
 
     @abstractmethod
+    def stamp(self) -> str:
+        """A text that changes whenever rows are replaced, but not when they are appended."""
+
+    def replace_partitions(self, rows: DataFrame, column: str, values: Sequence) -> None:
+        """Replace the rows that have one of the values in the partition column, all of them or none."""
+        self.replace(self.read().where(~F.col(column).isin(values)).unionByName(rows), partition_by=column)
+
     def replaced_by(self) -> str | None:
         """The run id given when the table was last replaced."""
-
-    @abstractmethod
-    def _add_column(self, column: str, data_type: str) -> None: ...
+        return self.stamp().partition(" ")[2] or None
 
     def read_or_create(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The current rows. A table that does not exist yet is first created from `build()`."""
         return self.read() if self.exists() else self.replace(build())
 
     def add_column_if_absent(self, column: str, data_type: str) -> None:
-        """Add a column that is null in every row. No data is rewritten."""
+        """Write the table anew with a further column that is null in every row, unless it has that column."""
         if column.lower() not in map(str.lower, self.read().columns):
-            self._add_column(column, data_type)
+            self.replace(self.read().withColumn(column, F.lit(None).cast(data_type)), self.replaced_by())
 
-
-class _Write(NamedTuple):
-    number: int
-    folder: str
-    replaces: bool
-    run_id: str | None
+    def _writer(self, rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
+        """Rebalancing gives a partition few files, yet splits one that holds most of the rows."""
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        return writer.options(**self.options)
 
 
 class FolderTable(Table):
-    """Parquet on any Hadoop file system, with no need for a metastore.
+    """Files of any Spark `format`, by default Parquet, on a file system with atomic renames.
 
-    Each write makes a numbered subfolder, which counts once Spark has marked it with _SUCCESS. The table
-    is the last full write plus the appends after it. Plain Parquet written by others is read as it is.
+    Beside NAME, contents are written under NAME.staging, wait as NAME.next, and end up under NAME.replaced.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
-        super().__init__(spark, name.rstrip("/"))
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.name).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._written_schemas: dict[str, StructType] = {}
+    def __init__(self, spark: SparkSession, name: str, format: str | None = None, options: Mapping | None = None):
+        super().__init__(spark, name, format or "parquet", options)
+        self._files = Files(spark, self.name)
+        self._written_schema: StructType | None = None
 
     def exists(self) -> bool:
-        return bool(self._current_writes()) or self._is_plain_parquet()
+        self._finish_swap()
+        return self._files.has_content(self.name)
 
     def read(self, schema: str | None = None) -> DataFrame:
-        """The current rows, with the declared `schema` or else that of the newest write."""
-        paths = [f"{self.name}/{write.folder}" for write in self._current_writes()] or [self.name]
-        schema = schema or self._written_schemas.get(paths[-1]) or self.spark.read.parquet(paths[-1]).schema
-        return self.spark.read.schema(schema).parquet(*paths)
+        """The current rows, with the declared `schema` or else their own."""
+        self._finish_swap()
+        return self.spark.read.load(self.name, self.format, schema or self._written_schema, **self.options)
 
     def stream(self, schema: str, **options) -> DataFrame:
         """The rows as a stream, for a table that only ever grows."""
+        self._finish_swap()
         parent, _, leaf = self.name.rpartition("/")
+        options = {**self.options, **options, "recursiveFileLookup": True}
         # Spark streams from a single file only if it is named by a pattern.
-        pattern = f"{self.name}/*" if self._current_writes() else f"{parent}/{{{leaf}}}"
-        return self.spark.readStream.schema(schema).options(**options).parquet(pattern)
-
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full", _checked(run_id)))
-
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "part")
-
-    def replaced_by(self) -> str | None:
-        return next((write.run_id for write in self._current_writes()), None)
-
-    def _add_column(self, column: str, data_type: str) -> None:
-        self.append(self.read().limit(0).withColumn(column, F.lit(None).cast(data_type)))
+        return self.spark.readStream.load(f"{parent}/{{{leaf}}}", self.format, schema, **options)
 
-    def _write(self, rows: DataFrame, kind: str, run_id: str | None = None) -> str:
-        writes = self._current_writes()
-        if not writes and self._is_plain_parquet():
-            raise ValueError(f"{self.name} holds data written by something else; choose another target")
-        number = writes[-1].number + 1 if writes else 1
-        path = f"{self.name}/{number:08d}-{kind}-{uuid4().hex[:8]}" + (f"-{run_id}" if run_id else "")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._written_schemas[path] = rows.schema
-        return path
-
-    def _current_writes(self) -> list[_Write]:
-        folders = (marker.getPath().getParent().getName() for marker in self._glob("/*/_SUCCESS"))
-        matches = filter(None, map(_WRITE_FOLDER.fullmatch, folders))
-        writes = sorted(_Write(int(match[1]), match[0], match[2] == "full", match[3]) for match in matches)
-        start = max((write.number for write in writes if write.replaces), default=0)
-        return [write for write in writes if write.number >= start]
+    def replace(self, rows: DataFrame, run_id: str | None = None, partition_by: str | None = None) -> DataFrame:
+        self._swap_in(rows, partition_by, _new_stamp(run_id))
+        return self.read()
 
-    def _is_plain_parquet(self) -> bool:
-        is_file = any(entry.isFile() for entry in self._glob(""))
-        return is_file or not all(_WRITE_FOLDER.fullmatch(entry.getPath().getName()) for entry in self._glob("/*"))
+    def replace_partitions(self, rows: DataFrame, column: str, values: Sequence) -> None:
+        if values:
+            self._swap_in(rows, column, _new_stamp(), values)
 
-    def _glob(self, suffix: str) -> Iterable:
-        return self._files.globStatus(self._path(self.name + suffix)) or []
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        if self.exists():
+            self._writer(rows, partition_by).save(self.name, self.format, "append")
+        else:
+            self._swap_in(rows, partition_by, stamp="")
+
+    def stamp(self) -> str:
+        self._finish_swap()
+        return self._files.read_text(f"{self.name}/{_STAMP}") or ""
+
+    def _swap_in(self, rows: DataFrame, partition_by: str | None, stamp: str, only: Sequence = ()) -> None:
+        self._finish_swap()
+        staged = f"{self.name}.staging/{uuid4().hex}"
+        self._writer(rows, partition_by).save(staged, self.format)
+        if partition_by:
+            # Spark writes no file for a partition without rows. An empty one replaces the old and keeps the schema.
+            written = {entry.partition("=")[2] for entry in self._files.entries(staged)} - {""}
+            origin = "1970-01-01" if dict(rows.dtypes)[partition_by] == "date" else "0"
+            for value in (set(map(str, only)) or written or {origin}) - written:
+                self._writer(rows.drop(partition_by).limit(0)).save(f"{staged}/{partition_by}={value}", self.format)
+        self._files.write_text(f"{staged}/{_STAMP}", stamp)
+        self._files.move(staged, f"{self.name}.next-parts" if only else f"{self.name}.next")
+        self._written_schema = rows.schema
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        """Every step is one rename and can be taken again, so it does not matter where an earlier attempt stopped."""
+        whole, parts, aside = f"{self.name}.next", f"{self.name}.next-parts", f"{self.name}.replaced/{uuid4().hex}"
+        if self._files.exists(whole):
+            self._swap(whole, self.name, aside)
+        if self._files.exists(parts):
+            for entry in self._files.entries(parts):
+                self._swap(f"{parts}/{entry}", f"{self.name}/{entry}", f"{aside}/{entry}")
+            self._files.move(parts, f"{aside}/_swapped")
+
+    def _swap(self, new: str, current: str, aside: str) -> None:
+        if self._files.exists(current):
+            self._files.move(current, aside)
+        self._files.move(new, current)
 
 
 class CatalogTable(Table):
-    """A table of the session's catalog, in the format that `spark.sql.sources.default` names.
+    """A table of the session's catalog, in the given `format` or the session's default.
 
-    A replaced table is kept under its name followed by `_before_` and a random suffix.
+    New contents wait as NAME_swapping_in, and replaced ones are kept as NAME_before_ and a random suffix.
     """
 
     def exists(self) -> bool:
+        self._finish_swap()
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
+        self._finish_swap()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> DataFrame:
-        suffix, run_id = uuid4().hex[:8], _checked(run_id)
-        staged = f"{self.name}_next_{suffix}"
-        rows.write.saveAsTable(staged)
-        if run_id:
-            self._alter(staged, f"SET TBLPROPERTIES ('{_RUN_ID_PROPERTY}' = '{run_id}')")
-        if self.exists():
-            self._alter(self.name, "RENAME TO IDENTIFIER(:new)", new=f"{self.name}_before_{suffix}")
-        self._alter(staged, "RENAME TO IDENTIFIER(:new)", new=self.name)
+    def replace(self, rows: DataFrame, run_id: str | None = None, partition_by: str | None = None) -> DataFrame:
+        self._finish_swap()
+        staged, stamp = f"{self.name}_staging_{uuid4().hex[:8]}", _new_stamp(run_id)
+        # Partitions that the catalog tracks one by one could keep their old places when the table is renamed.
+        with temporary_setting(rows.sparkSession, "spark.sql.hive.manageFilesourcePartitions", "false"):
+            self._writer(rows, partition_by).saveAsTable(staged, self.format)
+        self._alter(staged, f"SET TBLPROPERTIES ('{_STAMP}' = '{stamp}')")
+        self._rename(staged, f"{self.name}_swapping_in")
         return self.read()
 
-    def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").saveAsTable(self.name)
+    def append(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        self._finish_swap()
+        self._writer(rows, partition_by).saveAsTable(self.name, self.format, "append")
 
-    def replaced_by(self) -> str | None:
+    def stamp(self) -> str:
         if not self.exists():
-            return None
+            return ""
         properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": self.name})
-        return dict(properties.collect()).get(_RUN_ID_PROPERTY)
+        return dict(properties.collect()).get(_STAMP, "")
+
+    def _finish_swap(self) -> None:
+        if self.spark.catalog.tableExists(f"{self.name}_swapping_in"):
+            if self.spark.catalog.tableExists(self.name):
+                self._rename(self.name, f"{self.name}_before_{uuid4().hex[:8]}")
+            self._rename(f"{self.name}_swapping_in", self.name)
 
-    def _add_column(self, column: str, data_type: str) -> None:
-        self._alter(self.name, f"ADD COLUMNS (`{column}` {data_type})")
+    def _rename(self, table: str, new: str) -> None:
+        self._alter(table, "RENAME TO IDENTIFIER(:new)", new=new)
 
     def _alter(self, table: str, action: str, **names: str) -> None:
         self.spark.sql(f"ALTER TABLE IDENTIFIER(:table) {action}", {"table": table, **names})
 
 
-def open_table(spark: SparkSession, name: str) -> Table:
-    """The folder or catalog table of that name. It need not exist yet."""
-    return FolderTable(spark, name) if "/" in name else CatalogTable(spark, name)
+def open_table(spark: SparkSession, name: str, format: str | None = None, options: Mapping | None = None) -> Table:
+    """The folder or catalog table of that name, with Spark's `options` for its format. It need not exist yet."""
+    return (FolderTable if "/" in name else CatalogTable)(spark, name, format, options)
 
 
-def output_table(spark: SparkSession, name: str | None, label: str) -> Table:
+def output_table(spark: SparkSession, name: str | None, label: str, format: str | None = None) -> Table:
     """The table of that name or, without a name, a new one in the shared scratch folder."""
-    return open_table(spark, name or scratch_path(spark, label))
+    return open_table(spark, name or scratch_path(spark, label), format)
 
 
 def name_under(place: str, table: str) -> str:
@@ -189,7 +210,7 @@ def name_under(place: str, table: str) -> str:
     return f"{place.rstrip('/')}/{table}" if "/" in place else f"{place}.{table}"
 
 
-def _checked(run_id: str | None) -> str | None:
-    if run_id is not None and not re.fullmatch(_RUN_ID, run_id):
+def _new_stamp(run_id: str | None = None) -> str:
+    if run_id is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", run_id):
         raise ValueError(f"A run id holds only letters, digits, '_', '.' and '-', not {run_id!r}")
-    return run_id
+    return f"{uuid4().hex} {run_id or ''}"

@@ -5,5 +5,6 @@ the table. Schedule it as often as the table needs to be fresh. Neither the orde
 stop at any point changes the outcome.
 
 A row counts however late it comes, so no job has a watermark. Spark's state therefore holds only what is kept
-per vendor; whatever grows with the lines or calls is looked up in the saved tables instead.
+per vendor; whatever grows with the lines or calls is looked up in the saved tables instead. Those are partitioned
+by day or by vendor, and a batch reads and rewrites only the partitions of its own rows.
 """

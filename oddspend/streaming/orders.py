@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddspend.functions.vectors import snap
+from oddspend.functions.vectors import DIMENSIONS, by_position, snap
 from oddspend.models.embedders import Embedder, LoggedEmbedder
-from oddspend.operators.detector import BY_VENDOR
+from oddspend.operators.detector import Detector
 from oddspend.operators.embedding import embed
 from oddspend.operators.group_models import fit_alert_models, score_new_lines
 from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.ordering import earliest
 from oddspend.operators.shards import Shards
-from oddspend.sources.dataset import load, load_stream
+from oddspend.sources.dataset import load, load_embedded
+from oddspend.sources.partitions import Partitioned
 from oddspend.sources.schemas import ERROR, TEXT, VECTOR
 from oddspend.sources.scratch import checkpoint
-from oddspend.streaming.runner import KeyedTable, Stream, unseen_lines
+from oddspend.streaming.runner import Stream, unseen_rows
 
 
 def stream_embed_orders(
@@ -25,13 +26,13 @@ def stream_embed_orders(
     A line that is delivered again is dropped before it reaches the embedder. Lines without a vector stay.
     """
     stream = Stream(spark, output)
-    embedded = stream.table("embedded")
+    embedded = Partitioned.by_day(stream.table("embedded"), "loaded_at")
     embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
 
-    def handle(batch: DataFrame, _: int) -> None:
-        embedded.append(embed(unseen_lines(batch, embedded), embedder))
+    def handle(batch: DataFrame) -> None:
+        embedded.append(embed(unseen_rows(batch, embedded, "line_id"), embedder))
 
-    stream.run(load_stream(spark, data_dir, "purchase_orders"), handle, embedded)
+    stream.run(stream.source(data_dir, "purchase_orders"), handle, embedded.table)
     return embedded.read().select("line_id", "loaded_at", TEXT, VECTOR)
 
 
@@ -45,41 +46,41 @@ def stream_anomaly_alerts(
     """
     stream = Stream(spark, output)
     columns = ["line_id", "vendor_name", "psg_description", "loaded_at"]
-    alerts = stream.table("alerts")
-    models = stream.table("models").read_or_create(lambda: fit_alert_models(load(spark, data_dir, "embedded_orders")))
+    alerts = Partitioned.by_day(stream.table("alerts"), "loaded_at")
     embedder = embedder or LoggedEmbedder(load(spark, data_dir, "embedding_replies"))
+    detector = Detector(dimensions=embedder.dimensions)
+    models = stream.table("models").read_or_create(
+        lambda: fit_alert_models(load_embedded(spark, data_dir, detector.dimensions), detector)
+    )
 
-    def handle(batch: DataFrame, _: int) -> None:
-        scored = score_new_lines(unseen_lines(batch, alerts), models, embedder)
+    def handle(batch: DataFrame) -> None:
+        scored = score_new_lines(unseen_rows(batch, alerts, "line_id"), models, embedder)
         alerts.append(scored.where("is_anomaly").select(*columns, ERROR, "threshold"))
 
-    stream.run(load_stream(spark, data_dir, "purchase_orders").select(*columns), handle, alerts)
+    stream.run(stream.source(data_dir, "purchase_orders").select(*columns), handle, alerts.table)
     return alerts.read().drop("loaded_at")
 
 
-def stream_vendor_scalers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_vendor_scalers(
+    spark: SparkSession, data_dir: str, output: str | None = None, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Keep each vendor's means and deviations current as embedded lines arrive, without rereading any.
 
-    The running moments are Spark's own aggregation state; the table gets the vendors that a batch changed.
+    The running moments are Spark's own aggregation state, one row per vendor. The table gets those that changed.
     """
     stream = Stream(spark, output)
-    scalers = KeyedTable(stream.table("scalers"), ["vendor_name"])
-    moments = (
-        load_stream(spark, data_dir, "embedded_orders")
-        .where(BY_VENDOR.can_fit())
-        .select("vendor_name", F.posexplode(VECTOR).alias("dim", "value"))
-        .groupBy("vendor_name", "dim")
-        .agg(F.count("*").alias("line_count"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"))
-    )
+    scalers = Partitioned.by_hash(stream.table("scalers"), "vendor_name")
 
-    def in_order(name: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct("dim", snap(F.col(name)).alias(name))))[name]
+    def each(aggregate: str) -> Column:
+        return F.transform(by_position(aggregate, VECTOR, dimensions), lambda value: snap(value))
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        vectors = in_order("mean").alias("means"), in_order("deviation").alias("deviations")
-        scalers.upsert(changed.groupBy("vendor_name", "line_count").agg(*vectors), batch_id)
-
-    stream.run(moments, handle, scalers.table)
+    moments = (
+        stream.source(data_dir, "embedded_orders")
+        .where(Detector(dimensions=dimensions).can_fit())
+        .groupBy("vendor_name")
+        .agg(F.count("*").alias("line_count"), each("avg").alias("means"), each("stddev_pop").alias("deviations"))
+    )
+    stream.run(moments, lambda changed: scalers.upsert(checkpoint(changed), ["vendor_name"]), scalers.table)
     return scalers.read()
 
 
@@ -91,19 +92,23 @@ def stream_new_products(spark: SparkSession, data_dir: str, output: str | None =
     stream = Stream(spark, output)
     pair = ["vendor_name", "psg_description"]
     arrival = ["first_loaded_at", "first_line_id"]
-    new_products = KeyedTable(stream.table("new_products"), pair, earliest, arrival)
+    new_products = Partitioned.by_hash(stream.table("new_products"), "vendor_name")
     history = stream.table("known_products").read_or_create(
         lambda: load(spark, data_dir, "embedded_orders").select(*pair).distinct()
     )
-    lines = load_stream(spark, data_dir, "purchase_orders").dropna(subset=pair)
+    lines = stream.source(data_dir, "purchase_orders").dropna(subset=pair)
     lines = lines.select(*pair, F.col("line_id").alias("first_line_id"), F.col("loaded_at").alias("first_loaded_at"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame) -> None:
         products = checkpoint(earliest(batch, pair, arrival))
         supplied = KeyFilter(products, ["vendor_name"]).possible_matches(history)
         vendors = supplied.select("vendor_name", F.lit(False).alias("new_vendor")).distinct()
         novel = Shards(products, ["vendor_name"]).join(products.join(supplied, pair, "left_anti"), vendors, "left")
-        new_products.upsert(novel.fillna({"new_vendor": True}), batch_id)
+        novel = checkpoint(novel.fillna({"new_vendor": True}))
+        touched = new_products.partitions_of(novel)
+        if new_products.table.exists():
+            novel = earliest(novel.unionByName(new_products.read(touched)), pair, arrival)
+        new_products.replace(touched, novel)
 
     stream.run(lines, handle, new_products.table)
     return new_products.read()

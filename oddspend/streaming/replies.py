@@ -1,5 +1,7 @@
 """Streaming jobs on the judge's replies."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from oddspend.models.judges import CURRENT_VERSION, successful_calls, vendor_rep
 from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.judging import with_verdicts
 from oddspend.operators.shards import salted_join
-from oddspend.sources.dataset import load_stream
+from oddspend.sources.partitions import Partitioned
 from oddspend.sources.scratch import checkpoint
-from oddspend.streaming.runner import KeyedTable, Stream, time_span
+from oddspend.streaming.runner import Stream, unseen_rows
 
 
 def stream_latest_verdicts(
@@ -22,12 +24,12 @@ def stream_latest_verdicts(
     It is that of the vendor's latest successful call, so an older call that arrives late replaces nothing.
     """
     stream = Stream(spark, output)
-    verdicts = KeyedTable(stream.table("verdicts"), ["vendor"])
+    verdicts = Partitioned.by_hash(stream.table("verdicts"), "vendor")
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        verdicts.upsert(with_verdicts(changed).drop("response"), batch_id)
+    def handle(changed: DataFrame) -> None:
+        verdicts.upsert(checkpoint(with_verdicts(changed).drop("response")), ["vendor"])
 
-    stream.run(vendor_replies(load_stream(spark, data_dir, "judge_replies"), version), handle, verdicts.table)
+    stream.run(vendor_replies(stream.source(data_dir, "judge_replies"), version), handle, verdicts.table)
     return verdicts.read().select("vendor", "call_id", "called_at", "is_outlier", "reason", "outlier_item")
 
 
@@ -38,21 +40,21 @@ def stream_judge_health(spark: SparkSession, data_dir: str, output: str | None =
     call counts once however late it is delivered again.
     """
     stream = Stream(spark, output)
-    ledger = stream.table("calls")
-    days = KeyedTable(stream.table("daily_counts"), ["call_day", "model_version"])
-    calls = load_stream(spark, data_dir, "judge_replies").select(
+    ledger = Partitioned.by_day(stream.table("calls"), "called_at")
+    days = Partitioned(stream.table("daily_counts"), "call_year", F.year("call_day"))
+    calls = stream.source(data_dir, "judge_replies").select(
         "call_id",
-        utc_day("called_at").alias("call_day"),
+        "called_at",
         "model_version",
         F.isnotnull("error").alias("has_failed"),
         F.when(F.isnull("error"), verdict("response")).alias("verdict"),
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame) -> None:
         batch = checkpoint(batch.distinct())
-        ledger.append(batch)
-        (touched,) = batch.agg(F.collect_set("call_day")).first()
-        days.upsert(_daily_counts(ledger.read().where(F.col("call_day").isin(touched)).distinct()), batch_id)
+        ledger.append(unseen_rows(batch, ledger, "call_id"))
+        counts = _daily_counts(ledger.read(ledger.partitions_of(batch)))
+        days.upsert(checkpoint(counts), ["call_day", "model_version"])
 
     stream.run(calls, handle, days.table)
     return days.read()
@@ -65,30 +67,37 @@ def stream_overdue_requests(
 
     Every request has a row, with its first successful call within the deadline or else marked `overdue`.
     Either side may come first and arbitrarily late, which a watermarked join would not allow. So both go into
-    a ledger, and the requests that a batch touches are settled again from the stretch of time around it.
+    a ledger, and the requests that a batch touches are settled again from the days around its rows.
     """
     stream = Stream(spark, output)
-    ledger = stream.table("events")
-    states = KeyedTable(stream.table("request_states"), ["request_id"])
-    submissions = load_stream(spark, data_dir, "judge_requests")
+    ledger = Partitioned.by_day(stream.table("events"), "at")
+    states = Partitioned.by_day(stream.table("request_states"), "submitted_at")
+    submissions = stream.source(data_dir, "judge_requests")
     submissions = submissions.select("request_id", F.col("submitted_at").alias("at"), "vendor")
-    calls = successful_calls(load_stream(spark, data_dir, "judge_replies"), CURRENT_VERSION)
+    calls = successful_calls(stream.source(data_dir, "judge_replies"), CURRENT_VERSION)
     calls = calls.select("request_id", F.col("called_at").alias("at"), "call_id")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame) -> None:
         batch = checkpoint(batch.distinct())
         ledger.append(batch)
-        nearby = ledger.read().where(time_span(batch, "at", 2 * deadline_seconds))
-        events = checkpoint(KeyFilter(batch, ["request_id"]).possible_matches(nearby))
-        requests = events.where(F.isnull("call_id") & time_span(batch, "at", deadline_seconds))
-        states.upsert(_request_states(requests, events.where(F.isnotnull("call_id")), deadline_seconds), batch_id)
+        reach = timedelta(seconds=deadline_seconds).days + 1
+        request_days = _days_around(ledger.partitions_of(batch), -reach, 0)
+        nearby = ledger.read(_days_around(request_days, 0, reach))
+        events = checkpoint(KeyFilter(batch, ["request_id"]).possible_matches(nearby).distinct())
+        requests = events.where(F.isnull("call_id") & utc_day("at").isin(request_days))
+        settled = _request_states(requests, events.where(F.isnotnull("call_id")), deadline_seconds)
+        states.upsert(checkpoint(settled), ["request_id"])
 
     stream.run(submissions.unionByName(calls, allowMissingColumns=True), handle, states.table)
-    return states.read()
+    return states.read().drop("submitted_at")
+
+
+def _days_around(days: list[date], first: int, last: int) -> list[date]:
+    return sorted({day + timedelta(shift) for day in days for shift in range(first, last + 1)})
 
 
 def _daily_counts(calls: DataFrame) -> DataFrame:
-    counts = calls.groupBy("call_day", "model_version").agg(
+    counts = calls.groupBy(utc_day("called_at").alias("call_day"), "model_version").agg(
         F.count("*").alias("calls"),
         F.count_if("has_failed").alias("failed"),
         F.count_if(F.col("verdict") == 1).alias("positive"),
@@ -110,6 +119,7 @@ def _request_states(requests: DataFrame, answers: DataFrame, deadline_seconds: i
     return requests.join(first_timely, "request_id", "left").select(
         "request_id",
         "vendor",
+        "submitted_at",
         F.isnull("answer").alias("overdue"),
         "answer.call_id",
         whole_seconds("submitted_at", "answer.at").alias("wait_seconds"),

@@ -1,90 +1,62 @@
-"""Reading input tables as streams, and sinks that come out the same if a batch is delivered twice."""
+"""Reading input tables as streams, and handing their batches to work that may be done twice without harm."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from oddspend.functions.times import MICROS_PER_SECOND
 from oddspend.operators.incremental import KeyFilter
-from oddspend.operators.ordering import Pick, latest
+from oddspend.sources.dataset import input_table, load_stream
+from oddspend.sources.files import Files
+from oddspend.sources.partitions import Partitioned
 from oddspend.sources.scratch import checkpoint, scratch_path
 from oddspend.sources.tables import FolderTable, Table
 
-# The number of batches after which a `KeyedTable` is rewritten without its outdated rows.
-COMPACT_EVERY = 50
-
 
 class Stream:
     """One streaming job. Its tables and its record of progress live together in the `output` folder."""
 
     def __init__(self, spark: SparkSession, output: str | None):
         self.spark = spark
-        self.output = output or scratch_path(spark, "stream")
+        self.output = (output or scratch_path(spark, "stream")).rstrip("/")
 
     def table(self, name: str) -> Table:
         """One of the job's own tables."""
-        return FolderTable(self.spark, f"{self.output.rstrip('/')}/{name}")
-
-    def run(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], target: Table) -> None:
+        return FolderTable(self.spark, f"{self.output}/{name}")
+
+    def source(self, data_dir: str, name: str) -> DataFrame:
+        """An input table as a stream. Rows that were replaced since the job began would all look new again."""
+        files, record = Files(self.spark, self.output), f"{self.output}/{name}_source"
+        stamp = input_table(self.spark, data_dir, name).stamp()
+        if not files.exists(record):
+            files.write_text(record, stamp)
+        if files.read_text(record) != stamp:
+            raise RuntimeError(f"{name} was replaced after this stream began to read it; start again with a new output")
+        return load_stream(self.spark, data_dir, name)
+
+    def run(self, rows: DataFrame, handle: Callable[[DataFrame], None], target: Table) -> None:
         """Hand every waiting batch to `handle`. Of an aggregation it gets the rows that the batch changed.
 
         If nothing has ever arrived, it gets an empty batch, so that the `target` exists afterwards.
         """
         (
             rows.writeStream.outputMode("update")
-            .foreachBatch(handle)
+            .foreachBatch(lambda batch, _: handle(batch))
             .option("checkpointLocation", f"{target.name}_progress")
             .trigger(availableNow=True)
             .start()
             .awaitTermination()
         )
         if not target.exists():
-            handle(self.spark.createDataFrame([], rows.schema), -1)
-
-
-@dataclass
-class KeyedTable:
-    """A table with one current row per key: the one that `pick` chooses by `order`, by default the newest.
-
-    An upsert appends only the rows that changed, and reading does the choosing. Now and then the rows that
-    lost are compacted away, so neither cost grows with the age of the stream.
-    """
+            handle(self.spark.createDataFrame([], rows.schema))
 
-    table: Table
-    keys: Sequence[str]
-    pick: Pick = latest
-    order: Sequence[str] = ("batch_id",)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            self.table.replace(self._current())
+def unseen_rows(batch: DataFrame, target: Partitioned, key: str) -> DataFrame:
+    """The batch's rows whose key the target does not hold yet, each once.
 
-    def read(self) -> DataFrame:
-        return self._current().drop("batch_id")
-
-    def _current(self) -> DataFrame:
-        return self.pick(self.table.read(), self.keys, self.order)
-
-
-def unseen_lines(batch: DataFrame, target: Table) -> DataFrame:
-    """The batch's purchase lines that the target does not hold yet, each once.
-
-    A line that is delivered again keeps its loaded_at, so only the batch's span of time is looked up.
+    A row that is delivered again is unchanged, so only the partitions of the batch's own rows are looked up.
     """
-    lines = checkpoint(batch.distinct())
-    if not target.exists():
-        return lines
-    held = KeyFilter(lines, ["line_id"]).possible_matches(target.read().where(time_span(lines, "loaded_at")))
-    return checkpoint(lines.join(held, "line_id", "left_anti"))
-
-
-def time_span(batch: DataFrame, column: str, margin_seconds: int = 0) -> Column:
-    """A filter, which scans can push down, for the instants from the batch's first to its last."""
-    first, last = batch.agg(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
-    if first is None:
-        return F.lit(False)
-    margin = margin_seconds * MICROS_PER_SECOND
-    return F.col(column).between(F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin)))
+    rows = checkpoint(batch.distinct())
+    if not target.table.exists():
+        return rows
+    held = KeyFilter(rows, [key]).possible_matches(target.read(target.partitions_of(rows)))
+    return checkpoint(rows.join(held, key, "left_anti"))

@@ -257,6 +257,10 @@ def build_tables() -> dict[str, list[dict]]:
         }
         for version, template in templates.items()
     ]
+    batch_replies = [
+        reply | {"batch_no": choose.choice([1, 1, 1, 2, 3, 4, 5, 99]), "vendor": reply["vendor"] or "Silent"}
+        for reply in replies
+    ]
     return {
         "purchase_orders": orders,
         "embedded_orders": embedded,
@@ -265,6 +269,7 @@ def build_tables() -> dict[str, list[dict]]:
         "line_audits": audits,
         "judge_requests": requests,
         "judge_replies": replies + replies[:30],
+        "judge_batch_replies": batch_replies + batch_replies[:30],
         "labelled_vendors": cases,
         "judge_models": models,
     }

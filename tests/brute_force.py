@@ -103,6 +103,21 @@ def read_reply(response: str | None) -> dict:
     }
 
 
+def combined_verdict(batches: list[dict]) -> dict:
+    """A vendor's verdict from those of its batches, in order."""
+    objections = [batch for batch in batches if batch["is_outlier"]]
+    failed = sum(batch["is_outlier"] is None for batch in batches)
+    is_outlier = 1 if objections else 0 if batches and not failed else None
+    items = sorted({item for batch in objections for item in batch["outlier_item"] or []} - {None})
+    return {
+        "batch_count": len(batches),
+        "failed_batches": failed,
+        "is_outlier": is_outlier,
+        "outlier_item": None if is_outlier is None else items,
+        "reason": objections[0].get("reason") if objections else None,
+    }
+
+
 def confusion(pairs: Iterable[tuple]) -> dict:
     """Counts from (truth, prediction) pairs."""
     pairs = list(pairs)

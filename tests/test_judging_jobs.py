@@ -2,13 +2,16 @@
 
 import json
 from collections import Counter
+from itertools import compress
+from operator import itemgetter
 
 import numpy as np
 import pytest
 from pytest import approx
 
-from oddspend.plans import end_to_end, evaluation, judging, replies, requests
+from oddspend.plans import corrections, end_to_end, evaluation, judging, learning, replies, requests
 from tests import brute_force as brute
+from tests.awkward import OCTOBER
 from tests.brute_force import grouped, products_of, ratio, read_reply
 from tests.compare import assert_same, rows_of, run_statement
 
@@ -92,15 +95,80 @@ def test_judge_vendors_offline(spark, data):
     assert_same(rows, expected)
 
 
+def logged_batch_verdict(data, vendor, products):
+    calls = (call for call in data.judge_batch_replies if call["model_version"] == "1" and call["error"] is None)
+    latest = brute.last_by((call for call in calls if call["vendor"] == vendor), "batch_no", "called_at", "call_id")
+    numbers = range(1, len(batches_of(products)) + 1)
+    return brute.combined_verdict([read_reply(latest.get(number, {}).get("response")) for number in numbers])
+
+
 def test_judge_vendors_in_batches(spark, data):
-    lines, expected = grouped(data.purchase_orders, "vendor_name"), []
-    for vendor, named in exclusive_products(data.purchase_orders).items():
-        if products := products_of(lines[vendor]):
-            counts = {"batches": len(batches_of(products)), "undecided_batches": 0, "product_count": len(products)}
-            expected.append({"vendor": vendor, "named_count": len(named), "is_outlier": int(bool(named))} | counts)
+    expected = [
+        {"vendor": vendor} | logged_batch_verdict(data, vendor, products_of(lines))
+        for vendor, lines in grouped(data.purchase_orders, "vendor_name").items()
+        if vendor is not None
+    ]
     assert_same(judging.judge_vendors_in_batches(spark, data.folder), expected)
 
 
+def test_detect_anomalies_in_batches(spark, data):
+    lists = flagged_lists(brute.score(map(data.embedded, data.purchase_orders)))
+    expected = [row | logged_batch_verdict(data, row["vendor"], row["products"]) for row in lists]
+    assert_same(end_to_end.detect_anomalies_in_batches(spark, data.folder), expected)
+
+
+@pytest.mark.also_on("sf0.01")
+def test_refresh_vendor_verdicts(spark, data):
+    merged = run_statement("merge_order_changes", data.folder).to_pylist()
+    before, after = (
+        {row["vendor"]: row["products"] for row in flagged_lists(lines)} for lines in (data.scored, brute.score(merged))
+    )
+    calls = [call for call in data.judge_replies if call["model_version"] == "1" and call["error"] is None]
+    calls = grouped(sorted(calls, key=lambda call: (call["called_at"], call["call_id"])), "vendor")
+    expected = []
+    for vendor in before | after:
+        unchanged = "kept" if before.get(vendor) == after.get(vendor) else "rejudged"
+        action = "added" if vendor not in before else "withdrawn" if vendor not in after else unchanged
+        call = {} if action == "withdrawn" else calls.get(vendor, [{}])[0 if action == "kept" else -1]
+        row = {"vendor": vendor, "action": action, "products": after.get(vendor), "call_id": call.get("call_id")}
+        expected.append(row | read_reply(call.get("response")))
+    assert_same(corrections.refresh_vendor_verdicts(spark, data.folder), expected)
+
+
+def test_evaluate_learned_judge(spark, data):
+    held_out = (case for case in data.labelled_vendors if case["labelled_at"] >= OCTOBER)
+    cases = [case for case in held_out if case["ground_truth"] in (0, 1)]
+    learned = dict(learning.learn_vendor_judge(spark, data.folder).select("case_id", "model_prediction").collect())
+    predictions = {("learned", "local"): [learned[case["case_id"]] for case in cases]}
+    for version in (model["model_version"] for model in data.judge_models):
+        calls = (call for call in data.judge_replies if call["model_version"] == version and call["error"] is None)
+        latest = brute.last_by(calls, "vendor", "called_at", "call_id") | {None: {}}
+        responses = (latest.get(case["vendor"], {}).get("response") for case in cases)
+        predictions["hosted", version] = [read_reply(response)["is_outlier"] for response in responses]
+
+    def f1(cells):
+        return ratio(2 * cells["tp"], 2 * cells["tp"] + cells["fp"] + cells["fn"])
+
+    is_shared, expected = [None not in by_judge for by_judge in zip(*predictions.values())], []
+    for (kind, version), predicted in sorted(predictions.items()):
+        pairs = [(case["ground_truth"], prediction) for case, prediction in zip(cases, predicted)]
+        cells = brute.confusion(pairs)
+        measures = {
+            "case_count": len(cases),
+            "unscored": predicted.count(None),
+            "accuracy": ratio(cells["tp"] + cells["tn"], sum(cells.values())),
+            "precision_score": ratio(cells["tp"], cells["tp"] + cells["fp"]),
+            "recall_score": ratio(cells["tp"], cells["tp"] + cells["fn"]),
+            "f1_score": f1(cells),
+            "shared_cases": sum(is_shared),
+            "shared_f1": f1(brute.confusion(compress(pairs, is_shared))),
+        }
+        expected.append({"kind": kind, "model_version": version} | cells | measures)
+    best = max((row for row in expected if row["shared_f1"] is not None), key=itemgetter("shared_f1"), default=None)
+    expected = [row | {"is_best": row is best} for row in expected]
+    assert_same(evaluation.evaluate_learned_judge(spark, data.folder), expected)
+
+
 @pytest.mark.also_on("empty", "sf0.01")
 def test_detect_anomalies_end_to_end(spark, data):
     lists = flagged_lists(brute.score(map(data.embedded, data.purchase_orders)))
@@ -111,17 +179,16 @@ def test_detect_anomalies_end_to_end(spark, data):
 def test_detect_anomalies_offline(spark, data, tmp_path):
     """Hashed vectors make components tie, and then any choice is right; so the flags are read from the run."""
     verdicts = end_to_end.detect_anomalies_offline(spark, data.folder, output=str(tmp_path))
-    scored = rows_of(spark.read.parquet(f"{tmp_path}/scored/*"))
+    scored = rows_of(spark.read.parquet(f"{tmp_path}/scored"))
     assert len(scored) == sum(row["vendor_name"] is not None for row in data.purchase_orders)
     for lines in grouped((line for line in scored if line["status"] == "scored"), "vendor_name").values():
         best = brute.Fit(brute.matrix(lines)).errors.sum()
         assert sum(line["reconstruction_error"] for line in lines) == approx(best, abs=1e-6)
     exclusive, expected = exclusive_products(data.purchase_orders), []
     for row in flagged_lists(scored):
-        for number, batch in enumerate(batches_of(row["products"]), 1):
-            named = sorted(set(batch).intersection(exclusive[row["vendor"]]))
-            verdict = {"is_outlier": int(bool(named)), "outlier_item": named, "error": None}
-            expected.append(row | {"batch_no": number, "products": batch} | verdict)
+        named = (set(batch).intersection(exclusive[row["vendor"]]) for batch in batches_of(row["products"]))
+        batches = [{"is_outlier": int(bool(items)), "outlier_item": items} for items in named]
+        expected.append(row | brute.combined_verdict(batches))
     assert_same(verdicts.drop("reason"), expected)
 
 

@@ -6,19 +6,23 @@ from pathlib import Path
 from urllib.error import HTTPError, URLError
 from uuid import uuid4
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from oddspend.functions.prompts import JudgeSettings
+from oddspend.functions.vectors import cosine
 from oddspend.models.calls import call_model
 from oddspend.models.classifiers import LearnedJudge
 from oddspend.models.embedders import ModelEmbedder
 from oddspend.models.hosted import URL_SETTING, Endpoint
 from oddspend.models.judges import ChatJudge
+from oddspend.models.remembering import RememberingEmbedder, RememberingJudge
 from oddspend.models.word_vectors import WordVectorEmbedder
 from oddspend.operators.embedding import embed, with_text
 from oddspend.operators.judging import ask, combine_batch_verdicts, with_verdicts
 from oddspend.plans import end_to_end, evaluation
+from oddspend.sources.schemas import TEXT, VECTOR
 from oddspend.sources.tables import open_table
 from tests import brute_force as brute
 from tests.compare import assert_same, rows_of
@@ -73,7 +77,7 @@ def test_a_text_is_paid_for_once_and_only_open_ones_are_tried_again(spark, tmp_p
         note(texts)
         return [[1.0] if text.endswith("short") else [1.0, float(len(text))] for text in texts]
 
-    embedder = ModelEmbedder(lambda: model, open_table(spark, f"{tmp_path}/log"), dimensions=2)
+    embedder = RememberingEmbedder(ModelEmbedder(lambda: model, dimensions=2), open_table(spark, f"{tmp_path}/log"))
     rows = [("A", "pole")] * 3 + [("A", "short"), ("A", None)]
     lines = spark.createDataFrame(rows, "vendor_name string, psg_description string")
     for expected_calls in (["A_pole", "A_short"], ["A_pole", "A_short", "A_short"]):
@@ -96,11 +100,52 @@ def test_verdicts_of_mixed_types_and_errors_share_a_batch(spark):
 
 
 def test_a_vendor_is_cleared_only_when_all_its_batches_are(spark):
-    batches = {"cleared": [0, 0], "open": [0, None], "objected": [0, None, 1]}
-    rows = [(vendor, ["a"], verdict, None) for vendor, verdicts in batches.items() for verdict in verdicts]
-    schema = "vendor string, products array<string>, is_outlier int, outlier_item array<string>"
-    combined = rows_of(combine_batch_verdicts(spark.createDataFrame(rows, schema)))
-    assert {row["vendor"]: row["is_outlier"] for row in combined} == {"cleared": 0, "open": None, "objected": 1}
+    rows = [
+        ("cleared", 1, 0, ["ignored"], "fine"),
+        ("cleared", 2, 0, None, "fine"),
+        ("open", 1, 0, [], "fine"),
+        ("open", 2, None, None, None),
+        ("objected", 1, None, None, None),
+        ("objected", 3, 1, ["b", None], "later"),
+        ("objected", 2, 1, ["b", "a"], "first"),
+    ]
+    batches = spark.createDataFrame(rows, ["vendor", "batch_no", "is_outlier", "outlier_item", "reason"])
+    vendors = spark.createDataFrame([("cleared",), ("objected",), ("open",), ("unlisted",)], "vendor string")
+    assert sorted(combine_batch_verdicts(vendors, batches).collect()) == [
+        ("cleared", 2, 0, 0, [], None),
+        ("objected", 3, 1, 1, ["a", "b"], "first"),
+        ("open", 2, 1, None, None, None),
+        ("unlisted", 0, 0, None, None, None),
+    ]
+
+
+def test_a_restart_pays_only_for_failed_calls_and_unsaved_instalments(spark, tmp_path, monkeypatch):
+    note, noted = recorder(tmp_path / "calls")
+
+    def chat(bodies):
+        prompt = json.loads(bodies[0])["messages"][0]["content"]
+        is_first_call = prompt in ("5", "50") and prompt not in noted()
+        note([prompt])
+        if is_first_call:
+            raise TimeoutError
+        return ['{"is_outlier": 0}']
+
+    def append_then_stop(rows):
+        append(rows)
+        raise InterruptedError
+
+    lists = spark.range(117).selectExpr("'A' AS vendor", "int(id) AS batch_no", "array(string(id)) AS products")
+    log, settings = open_table(spark, f"{tmp_path}/log"), JudgeSettings("7", "made-up", prompt_template="{products}")
+    judge, append = RememberingJudge(ChatJudge(lambda: chat, settings, tasks=1), log, calls_per_save=40), log.append
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(log, "append", append_then_stop)
+        judge.answer(lists)
+    assert 0 < log.read().count() == len(noted()) < 117
+
+    for _ in range(3):
+        replies = judge.answer(lists)
+    assert noted() == sorted(map(str, [*range(117), 5, 50]))
+    assert replies.where("error IS NULL").count() == 117 and log.read().where("error IS NOT NULL").count() == 2
 
 
 def test_passing_trouble_is_retried_and_vectors_come_back_in_order(monkeypatch):
@@ -128,7 +173,7 @@ def test_the_endpoint_comes_from_the_session(spark, configure):
     assert Endpoint.from_session(spark).url == URL
 
 
-def test_a_run_with_hosted_models_asks_everything_once_and_survives_refusals(spark, dataset, tmp_path):
+def test_a_run_with_hosted_models_asks_again_only_what_was_refused(spark, dataset, tmp_path):
     data = dataset("awkward")
     note_texts, embedded_texts = recorder(tmp_path / "texts")
     note_prompts, prompts = recorder(tmp_path / "prompts")
@@ -155,12 +200,15 @@ def test_a_run_with_hosted_models_asks_everything_once_and_survives_refusals(spa
 
     texts = set(map(brute.text_of, data.purchase_orders)) - {None}
     assert embedded_texts() == sorted(text for text in texts if len(text) <= 3000)
-    assert len(prompts()) == len(verdicts)
-    assert {row["is_outlier"] for row in verdicts} == {0, 1, None}
-    for row in verdicts:
+    batches = rows_of(with_verdicts(spark.read.parquet(f"{tmp_path}/run/replies")).orderBy("batch_no"))
+    assert {row["is_outlier"] for row in batches} == {0, 1, None}
+    for row in batches:
         listed = "\n".join(row["products"])
         assert row["is_outlier"] == (None if len(listed) > 3000 else "Ukulele" in listed)
         assert (row["error"] is not None) == (len(listed) > 3000)
+    assert len(prompts()) == len(batches) + sum(row["error"] is not None for row in batches)
+    by_vendor = brute.grouped(batches, "vendor")
+    assert_same(verdicts, [row | brute.combined_verdict(by_vendor[row["vendor"]]) for row in verdicts])
 
 
 def test_a_learned_judge_plugs_into_the_evaluation(spark, dataset, tmp_path):
@@ -178,3 +226,13 @@ def test_a_learned_embedder_plugs_into_the_embedding_stage(spark):
     lines = spark.createDataFrame([("B", "pole", None)] * 2 + [("B", None, None)], schema)
     vectors = [row["embedding_output"] for row in rows_of(embed(lines, embedder).orderBy("psg_description"))]
     assert vectors[0] is None and vectors[1] == vectors[2] and vectors[1][0] > 0.9
+
+
+def test_every_word_of_a_large_vocabulary_is_learned(spark):
+    random = np.random.default_rng(0)
+    truth, triples = random.normal(size=(1200, 8)), random.integers(1200, size=(12_000, 3))
+    rows = [(" ".join(f"w{word}" for word in words), truth[words].sum(axis=0).tolist()) for words in triples]
+    known, unseen = (spark.createDataFrame(some, [TEXT, "answer"]) for some in (rows[500:], rows[:500]))
+    embedder = WordVectorEmbedder.train(known.withColumnRenamed("answer", VECTOR), dimensions=8)
+    assert embedder.table.count() == 1201
+    assert embedder.embed_distinct(unseen).agg(F.avg(cosine(VECTOR, "answer"))).first()[0] > 0.95

@@ -12,6 +12,7 @@ from oddspend.plans import corrections, embedding, end_to_end, judging, quality,
 from oddspend.sources.dataset import load
 from oddspend.sources.schemas import SchemaError
 from oddspend.sources.tables import open_table
+from tests import awkward
 from tests import brute_force as brute
 from tests.compare import assert_same, rows_of, run_statement
 
@@ -79,6 +80,7 @@ def test_the_stage_jobs_chain_through_their_tables(spark, folder, tmp_path):
     embedded, scored = f"{tmp_path}/embedded", f"{tmp_path}/scored"
     for _ in range(2):
         embedding.embed_orders(spark, folder, target=embedded)
+    assert spark.read.parquet(embedded).count() == load(spark, folder, "purchase_orders").count()
     scoring.score_orders(spark, folder, source=embedded, target=scored)
     verdicts = rows_of(judging.judge_flagged_vendors(spark, folder, scored=scored).drop("output_vendor"))
     assert set(open_table(spark, embedded).read().columns) < set(open_table(spark, scored).read().columns)
@@ -112,7 +114,7 @@ def test_an_empty_vector_column_is_filled_in_place_and_only_gaps_are_asked_again
     expected = run_statement("embed_orders", folder).to_pylist()
     for _ in range(2):
         embedding.resume_embedding(spark, folder, source=table, target=table, embedder=embedder)
-        assert_same(open_table(spark, table).read().drop("state"), expected)
+        assert_same(open_table(spark, table).read().drop("embedding_state"), expected)
     gaps = sum(line["embedding_output"] is None for line in expected)
     assert list(map(len, embedder.requests)) == [len(expected), gaps]
 
@@ -129,6 +131,36 @@ def test_rescoring_twice_leaves_the_same_scores(spark, folder, tmp_path):
     assert_same(corrections.rescore_changed_vendors(spark, folder, f"{tmp_path}/scored").drop("rescored"), first)
 
 
+@pytest.mark.parametrize(
+    "job, layout",
+    [(corrections.merge_order_changes, {"lines_per_partition": 100}), (corrections.rescore_changed_vendors, {})],
+)
+def test_a_change_rewrites_only_its_own_partition(spark, tmp_path, job, layout):
+    def files() -> dict[str, set[str]]:
+        return {part.name: {file.name for file in part.iterdir()} for part in tmp_path.glob("target/*=*")}
+
+    tables = awkward.build_tables() | {"order_changes": []}
+    count = job(spark, awkward.write_tables(tmp_path / "quiet", tables), f"{tmp_path}/target", **layout).count()
+    before, line = files(), next(line for line in tables["embedded_orders"] if line["vendor_name"] == "Pair")
+    tables["order_changes"] = [line | {"change_id": 1, "op": "delete", "changed_at": awkward.OCTOBER}]
+    changed = awkward.write_tables(tmp_path / "changed", tables)
+    assert job(spark, changed, f"{tmp_path}/target", **layout).count() == count - 1
+    assert len(before) > 5 and sum(files()[part] != before[part] for part in before) == 1
+
+
+def test_a_refresh_asks_only_about_new_lists_and_a_second_about_none(spark, folder, tmp_path):
+    judge = Watched(LoggedJudge(load(spark, folder, "judge_replies")))
+    tables = {name: f"{tmp_path}/{name}" for name in ("scored", "verdicts")}
+    actions = rows_of(corrections.refresh_vendor_verdicts(spark, folder, judge=judge, **tables))
+    saved = rows_of(spark.read.parquet(tables["verdicts"]))
+    assert {row["vendor"] for row in saved} == {row["vendor"] for row in actions if row["action"] != "withdrawn"}
+    assert len(judge.requests[1]) == sum(row["action"] in ("added", "rejudged") for row in actions) > 0
+
+    corrections.refresh_vendor_verdicts(spark, folder, judge=judge, **tables)
+    assert_same(spark.read.parquet(tables["verdicts"]), saved)
+    assert judge.requests[2] == []
+
+
 def test_a_further_restart_of_judging_adds_no_reply(spark, folder, tmp_path):
     first = rows_of(judging.resume_judging(spark, folder, f"{tmp_path}/replies"))
     assert_same(judging.resume_judging(spark, folder, f"{tmp_path}/replies"), first)

@@ -74,6 +74,36 @@ def test_approx_pca_scores(spark, data):
         assert [row["is_anomaly"] for row in rows] == list(errors - np.percentile(errors, 99) > NOISE)
 
 
+def test_a_rerun_gives_the_same_approximate_flags(spark, data):
+    first, second = (scoring.approx_pca_scores(spark, data.folder).select("line_id", "is_anomaly") for _ in range(2))
+    assert_same(first, rows_of(second))
+
+
+@pytest.mark.also_on("sf0.01")
+def test_backtest_monthly_refits(spark, data):
+    replayed = []
+    for lines in data.usable_by_vendor.values():
+        dated = [line | {"month": f"{line['ordered_at']:%Y-%m}"} for line in lines if line["ordered_at"]]
+        for month, own in grouped(dated, "month").items():
+            history, flags = matrix(line for line in dated if line["month"] < month), [None] * len(own)
+            if len(set(map(tuple, history))) >= 4:
+                fit = Fit(history)
+                flags = (fit.errors_of(matrix(own)) - fit.threshold > NOISE).tolist()
+            replayed += [line | {"flag": flag} for line, flag in zip(own, flags)]
+    expected = [
+        {
+            "order_month": month,
+            "line_count": len(lines),
+            "scored_lines": sum(line["flag"] is not None for line in lines),
+            "flagged_lines": sum(bool(line["flag"]) for line in lines),
+            "flagged_vendors": len({line["vendor_name"] for line in lines if line["flag"]}),
+        }
+        | brute.confusion((data.audits.get(line["line_id"], {}).get("ground_truth"), line["flag"]) for line in lines)
+        for month, lines in grouped(replayed, "month").items()
+    ]
+    assert_same(thresholds.backtest_monthly_refits(spark, data.folder), expected)
+
+
 def test_trimmed_refit_scores(spark, data):
     expected, remaining = {}, [line for line in data.scored if line["status"] == "scored"]
     for number in (1, 2, 3):

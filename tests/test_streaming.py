@@ -1,16 +1,20 @@
 """Streaming jobs come out the same however their rows arrive and wherever they are stopped."""
 
 import random
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from oddspend.plans import corrections
 from oddspend.session import MAX_STREAM_BATCH_BYTES
 from oddspend.sources.dataset import load
+from oddspend.sources.partitions import Partitioned
 from oddspend.sources.schemas import SCHEMAS
 from oddspend.sources.tables import open_table
 from oddspend.streaming import orders, replies, runner
 from tests import awkward
+from tests.brute_force import usable
 from tests.compare import assert_same, run_statement
 
 STREAMED_TABLES = {
@@ -47,15 +51,16 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, dataset, configure,
             awkward.write_table(folder / f"{name}.parquet" / f"{part}.parquet", name, rows[part::3])
 
     def run_until_crash(stream, rows, handle, target, run=runner.Stream.run):
-        def save_then_crash(batch, batch_id):
-            handle(batch, batch_id)
-            if batch_id == 1:
+        batch_numbers = count()
+
+        def save_then_crash(batch):
+            handle(batch)
+            if next(batch_numbers) == 1:
                 raise RuntimeError("stopped before the batch was committed")
 
         run(stream, rows, save_then_crash, target)
 
     configure({MAX_STREAM_BATCH_BYTES: 1})
-    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
     deliver(0)
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
@@ -74,3 +79,29 @@ def test_a_table_that_the_library_appends_to_can_be_an_input(spark, dataset, tmp
         scalers = job(spark, str(tmp_path), f"{tmp_path}/output")
     assert_same(scalers, expected_rows(job, data))
     assert_same(load(spark, str(tmp_path), "embedded_orders"), data.embedded_orders)
+
+
+def test_a_merged_table_streams_each_line_once_and_a_later_merge_is_refused(spark, dataset, tmp_path):
+    source, table, output = dataset("awkward").folder, f"{tmp_path}/embedded_orders.parquet", f"{tmp_path}/output"
+    merged = corrections.merge_order_changes(spark, source, table).collect()
+    scalers = orders.stream_vendor_scalers(spark, str(tmp_path), output).collect()
+    counted = [line for line in merged if line.vendor_name is not None and usable(line.embedding_output)]
+    assert sum(scaler.line_count for scaler in scalers) == len(counted)
+    assert spark.read.format("statestore").load(f"{output}/scalers_progress").count() == len(scalers)
+
+    corrections.merge_order_changes(spark, source, table)
+    with pytest.raises(RuntimeError, match="was replaced"):
+        orders.stream_vendor_scalers(spark, str(tmp_path), output)
+
+
+def test_an_old_repeat_is_looked_up_in_its_own_day_only(spark, tmp_path, capsys):
+    lines = spark.range(6).selectExpr("id AS line_id", "timestamp_seconds(id * 86400) AS loaded_at")
+    table = Partitioned.by_day(open_table(spark, f"{tmp_path}/lines"), "loaded_at")
+    table.append(lines.where("line_id < 5"))
+    for file in tmp_path.glob("lines/*=1970-01-0[2-5]/*.parquet"):
+        file.write_text("deliberately corrupted, so that reading this day fails")
+
+    batch = lines.where("line_id IN (0, 5)")
+    assert [line.line_id for line in runner.unseen_rows(batch, table, "line_id").collect()] == [5]
+    table.read(table.partitions_of(batch)).explain("formatted")
+    assert "PartitionFilters: [loaded_at_day" in capsys.readouterr().out

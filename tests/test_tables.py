@@ -1,5 +1,9 @@
 """Saving and reading tables, in a folder and in the catalog alike."""
 
+from contextlib import suppress
+from datetime import datetime, timezone
+from decimal import Decimal
+from itertools import count, groupby
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -8,9 +12,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from oddspend.sources.schemas import SchemaError, require_columns
+from oddspend.sources.exports import Export
+from oddspend.sources.files import Files
+from oddspend.sources.partitions import Partitioned
+from oddspend.sources.schemas import SCHEMAS, SchemaError, require_columns
 from oddspend.sources.scratch import checkpoint, scratch_path, shared_folder
-from oddspend.sources.tables import name_under, open_table
+from oddspend.sources.tables import CatalogTable, name_under, open_table
 from tests.compare import assert_same
 
 
@@ -64,12 +71,63 @@ def test_a_run_id_cannot_carry_a_path_or_sql(spark, table):
         table.replace(spark.range(1), "../it's")
 
 
-def test_parquet_written_by_others_is_read_but_never_written_to(spark, tmp_path):
-    spark.range(2).write.parquet(f"{tmp_path}/theirs")
-    theirs = open_table(spark, f"{tmp_path}/theirs")
-    with pytest.raises(ValueError, match="something else"):
-        theirs.replace(spark.range(9))
-    assert theirs.exists() and ids(theirs) == [0, 1]
+def test_a_folder_is_ordinary_files_and_what_it_replaced_is_kept_beside_it(spark, tmp_path):
+    spark.range(2).write.orc(f"{tmp_path}/numbers")
+    for _ in range(2):
+        open_table(spark, f"{tmp_path}/numbers", "orc").replace(spark.range(9))
+    assert spark.read.orc(f"{tmp_path}/numbers").count() == 9
+    assert spark.read.orc(f"{tmp_path}/numbers.replaced/*").count() == 2 + 9
+
+
+@pytest.mark.parametrize("partitions", [None, [0, 1, 3]], ids=["whole", "some partitions"])
+def test_a_stop_at_any_rename_leaves_the_old_rows_or_the_new(spark, table, monkeypatch, partitions):
+    owner, step = (Files, "move") if "/" in table.name else (CatalogTable, "_rename")
+    rename, tens, outcomes = getattr(owner, step), Partitioned.by_range(table, "id", 10), []
+    old, new = list(range(30)), [15, 35] if partitions is None else [15, *range(20, 30), 35]
+    for renames_until_stop in count():
+        allowed = iter(range(renames_until_stop))
+
+        def rename_or_stop(*arguments, allowed=allowed):
+            if next(allowed, None) is None:
+                raise InterruptedError
+            rename(*arguments)
+
+        table.replace(spark.range(30).withColumn(tens.column, tens.value), partition_by=tens.column)
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(owner, step, rename_or_stop)
+            if partitions is None:
+                table.replace(spark.range(15, 36, 20))
+            else:
+                tens.replace(partitions, spark.range(15, 36, 20))
+            break
+        outcomes.append(ids(table))
+    assert ids(table) == new and [outcome for outcome, _ in groupby(outcomes)] == [old, new]
+
+
+def test_a_partitioned_table_may_start_empty_and_take_upserts(spark, table):
+    rows = spark.range(6).withColumn("value", F.lit("old"))
+    keyed = Partitioned.by_hash(table, "id", 4)
+    for change in (rows.limit(0), rows, spark.range(4, 8).withColumn("value", F.lit("new"))):
+        keyed.upsert(change, ["id"])
+    reopened = Partitioned.by_hash(open_table(spark, table.name), "id", 2)
+    reopened.create_if_absent(lambda: rows)
+    assert sorted(reopened.read().collect()) == list(enumerate(["old"] * 4 + ["new"] * 4))
+
+
+def test_exports_in_every_format_give_every_value_back(spark, tmp_path):
+    texts = [None, "", " padded ", 'a,"b"', '""', "\\", "\\N", "null", "two\nlines", "cr\r\nlf\r", "é😀", "07"]
+    instant = datetime(2025, 11, 2, 8, 30, 0, 123456, timezone.utc)
+    rows = [(n, 1, text, text, text, Decimal("-999999999999.99"), None, instant) for n, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, SCHEMAS["purchase_orders"])
+    for kind in ("csv", "json", "orc"):
+        for name, some in (("all", lines), ("none", lines.limit(0))):
+            export = Export(f"{tmp_path}/{name}-{kind}", kind)
+            export.write(some)
+            assert sorted(export.read(spark).collect()) == [(*line, kind) for line in some.collect()]
+        incomplete = Export(f"{tmp_path}/incomplete-{kind}", kind)
+        incomplete.write(lines.drop("psg_description"))
+        with pytest.raises(SchemaError, match="psg_description"):
+            incomplete.read(spark)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
