@@ -12,6 +12,7 @@ Links are never emitted. Each opened pair of groups gives a spanning forest and
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
@@ -24,37 +25,52 @@ from oddspend.llm.frames import per_document, text_version, whole_text
 from oddspend.llm.shingle_groups import Group, Member, gather_similar, rarest_shingles, shingle_sets, summarise_links
 from oddspend.llm.words import SLICE_BYTES, offsets_of, slices
 from oddspend.operators.grouped import Batches
-from oddspend.operators.shards import salted_join
+from oddspend.operators.shards import Shards, salted_join
 from oddspend.sources.scratch import scratch_table
 
 # Similar sets have much the same smallest hashes, so sorting by this many of them brings them together.
 _SKETCH_SIZE = 8
 
-_GROUP = "struct<doc_ids array<long>, copies array<long>, sizes array<long>, union array<long>, entries array<int>>"
+# A group that is in more pairs than this is copied to several tasks.
+_PAIRS_PER_TASK = 1024
 
+_GROUP = "struct<doc_ids array<long>, copies array<long>, sizes array<long>, union array<long>, entries array<int>>"
 
-def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 75, group_members: int = 512, group_shingles: int = 1 << 18
-) -> DataFrame:
-    """Link the documents whose sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
 
-    Returns per document `doc_id`, `n_shingles`, `component_id`, the smallest doc_id that it reaches by links, and
-    `n_links`, the other documents it is linked with. Words are split at ASCII white space, with A-Z lower-cased,
-    and shingles are compared by 64-bit hashes. A shorter text is one shingle. A null or wordless text has none and
-    no links. Rows that share a doc_id are one document, with a repeatable choice among their texts. Rows without a
-    doc_id and other columns are ignored.
+@dataclass(frozen=True)
+class Similarity:
+    """Documents are linked if their sets of `width`-word shingles have a Jaccard similarity of `percent` or more.
 
     A group has at most `group_members` sets and, unless it is a single set, `group_shingles` shingles. These limits
     bound a task's memory and never change the result.
     """
-    return _classes(docs, width, percent, group_members, group_shingles).drop("version")
 
+    width: int = 5
+    percent: int = 75
+    group_members: int = 512
+    group_shingles: int = 1 << 18
+
+    def __post_init__(self):
+        if self.width < 1 or not 0 < self.percent <= 100:
+            raise ValueError("The width must be positive, and the percent from 1 to 100")
+
+
+def near_duplicates(docs: DataFrame, rule: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
+    """Per document: `doc_id`, `n_shingles`, `component_id`, the smallest doc_id it reaches by links, and `n_links`.
+
+    Words are split at ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit hashes. A text with
+    too few words is one shingle. A null or wordless text has none and no links. Rows that share a doc_id are one
+    document, with a repeatable choice among their texts. Rows without a doc_id and other columns are ignored.
 
-def drop_near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 75, group_members: int = 512, group_shingles: int = 1 << 18
-) -> DataFrame:
+    Counting links means settling every pair of different near copies, however large their family. Without
+    `count_links`, groups that are already known to be connected are not opened, and the components are the same.
+    """
+    return _classes(docs, rule, count_links).drop("version")
+
+
+def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, for each component of `near_duplicates`: that with the smallest doc_id."""
-    classes = _classes(docs, width, percent, group_members, group_shingles)
+    classes = _classes(docs, rule, count_links=False)
     return (
         per_document(docs, text_version(), F.struct("*").alias("row"))
         .join(classes.where("doc_id = component_id"), ["doc_id", "version"], "left_semi")
@@ -63,28 +79,27 @@ def drop_near_duplicates(
     )
 
 
-def _classes(docs: DataFrame, width: int, percent: int, group_members: int, group_shingles: int) -> DataFrame:
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("The width must be positive, and the percent from 1 to 100")
+def _classes(docs: DataFrame, rule: Similarity, count_links: bool) -> DataFrame:
     texts = per_document(docs, text_version(), whole_text().alias("text"))
-    profiles = scratch_table(_profiles(texts, width, percent), "shingle-profiles")
-
+    profiles = scratch_table(_profiles(texts, rule.width, rule.percent), "shingle-profiles")
     first = F.min_by(F.struct("doc_id", "version", "sketch"), "doc_id").alias("first")
     sets = profiles.where("may_link").groupBy("digest").agg(first, F.count("*").alias("copies"))
     sets = scratch_table(sets.select("digest", "first.*", "copies"), "shingle-sets")
-    groups = scratch_table(_groups(texts, sets, width, group_members, group_shingles), "shingle-groups")
-    linked = scratch_table(_open_groups(groups, _reachable_groups(groups, percent), percent), "links")
 
-    components = connected_components(linked, "doc_id", "root").withColumnRenamed("node", "doc_id")
+    members = scratch_table(_members(texts, sets), "members")
+    members = members.withColumn("family", F.lit(None).cast("long")) if count_links else _with_families(members, rule)
+    groups = scratch_table(_groups(members, rule), "shingle-groups")
+    linked = scratch_table(_open_groups(groups, _reachable_groups(groups, rule.percent), rule.percent), "links")
+
+    edges = linked.select("doc_id", "root").union(members.select("doc_id", "family").dropna())
     classes = (
-        sets.join(components, "doc_id", "left")
+        sets.join(connected_components(edges, "doc_id", "root").toDF("doc_id", "parent"), "doc_id", "left")
         .join(linked.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
         .selectExpr("digest", "coalesce(parent, doc_id) AS component", "coalesce(links, 0) + copies - 1 AS links")
     )
-    documents = profiles.select("doc_id", "version", "n_shingles", "digest")
-    return salted_join(documents, classes, ["digest"], "left").selectExpr(
-        "doc_id", "version", "n_shingles", "coalesce(component, doc_id) AS component_id", "nvl(links, 0) AS n_links"
-    )
+    documents = salted_join(profiles.select("doc_id", "version", "n_shingles", "digest"), classes, ["digest"], "left")
+    n_links = ["coalesce(links, 0) AS n_links"] if count_links else []
+    return documents.selectExpr("doc_id", "version", "n_shingles", "nvl(component, doc_id) AS component_id", *n_links)
 
 
 def _shingled(batches: Batches, width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -148,31 +163,55 @@ def _private_counts(texts: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _groups(texts: DataFrame, sets: DataFrame, width: int, max_members: int, max_shingles: int) -> DataFrame:
-    """Partition the sets into groups of similar ones. Ranges of a total order spread even a huge family evenly."""
-    # A hash of a set's own would only sort it away from its kin.
+def _members(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set with its text and a `place` by which similar sets sort together: the shared hashes of its sketch."""
     hashes = sets.select("doc_id", F.explode("sketch").alias("hash"))
     shared = salted_join(hashes, hashes.groupBy("hash").count().where("count > 1"), ["hash"], "left_semi")
-    places = shared.groupBy("doc_id").agg(F.sort_array(F.collect_list("hash")).alias("place"))
+    place = F.sort_array(F.collect_list("hash")).alias("place")
+    places = shared.groupBy("doc_id").agg(place, F.min("hash").alias("kin_hash"))
     placed = sets.select("doc_id", "version", "copies").join(places, "doc_id", "left")
+    return texts.join(placed, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+
+
+def _with_families(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Add the `family`, a doc_id, of sets that are quickly proven to be connected with over a group's worth of others.
+
+    Sets whose smallest shared hash is that common are grouped, and each group is compared with only the largest one
+    of that hash. Whatever this misses just keeps a null family, and is left to the matrix.
+    """
+    common = members.groupBy("kin_hash").count().where(F.col("count") > rule.group_members)
+    kin = salted_join(members, common, ["kin_hash"], "left_semi").withColumn("family", F.col("kin_hash"))
+    groups = scratch_table(_groups(kin, rule), "shingle-groups")
+    largest = groups.groupBy("family").agg(F.max_by("group_id", F.size("group.doc_ids")).alias("query_id"))
+    pairs = salted_join(groups.select("family", "group_id"), largest, ["family"]).drop("family")
+    linked = scratch_table(_open_groups(groups.withColumn("family", F.lit(None)), pairs, rule.percent), "links")
+
+    components = connected_components(linked, "doc_id", "root").toDF("doc_id", "family")
+    large = components.groupBy("family").count().where(F.col("count") >= rule.group_members)
+    roots = large.selectExpr("family AS doc_id", "family")
+    return members.join(salted_join(components, large, ["family"], "left_semi").union(roots), "doc_id", "left")
+
+
+def _groups(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Partition the members into groups of similar ones. Ranges of a total order spread even a huge family evenly."""
 
     def gather(batches: Batches) -> Batches:
-        members = (
-            Member(*fields)
-            for part, shingles in _shingled(batches, width)
-            for fields in zip(part["doc_id"].to_pylist(), part["copies"].to_pylist(), shingles)
+        in_order = (
+            Member(shingles=shingles, **fields)
+            for part, sets in _shingled(batches, rule.width)
+            for fields, shingles in zip(part.drop_columns("text").to_pylist(), sets)
         )
-        for some in _in_batches(gather_similar(members, max_members, max_shingles), max_shingles):
-            packed = pa.StructArray.from_arrays([_lists(field) for field in zip(*some)], Group._fields)
-            yield pa.record_batch({"group_id": [group.doc_ids[0] for group in some], "group": packed})
+        for some in _in_batches(gather_similar(in_order, rule.group_members, rule.group_shingles), rule.group_shingles):
+            packed = pa.StructArray.from_arrays([_lists(field) for field in zip(*map(Group.of, some))], Group._fields)
+            ids, families = [group[0].doc_id for group in some], [group[0].family for group in some]
+            yield pa.record_batch({"group_id": ids, "family": pa.array(families, pa.int64()), "group": packed})
 
+    order = ["family", "place", "doc_id"]
     return (
-        texts.join(placed, ["doc_id", "version"])
-        .dropDuplicates(["doc_id", "version"])
-        .repartitionByRange("place", "doc_id")
-        .sortWithinPartitions("place", "doc_id")
-        .select("doc_id", "copies", "text")
-        .mapInArrow(gather, f"group_id long, group {_GROUP}")
+        members.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("doc_id", "copies", "family", "text")
+        .mapInArrow(gather, f"group_id long, family long, group {_GROUP}")
     )
 
 
@@ -196,23 +235,25 @@ def _reachable_groups(groups: DataFrame, percent: int) -> DataFrame:
                 as_larger, as_smaller = rarest_shingles(group, frequency, percent)
                 larger.append(group.union[as_larger & (frequency > 1)])
                 smaller.append(group.union[as_smaller & (frequency > 1)])
-            yield pa.record_batch({"group_id": batch["group_id"], "larger": _lists(larger), "smaller": _lists(smaller)})
+            names = {name: batch[name] for name in ("group_id", "family")}
+            yield pa.record_batch({**names, "larger": _lists(larger), "smaller": _lists(smaller)})
 
-    probes = groups.join(shared, "group_id")
-    probes = probes.mapInArrow(choose, "group_id long, larger array<long>, smaller array<long>")
+    probes = groups.join(shared, "group_id").withColumn("family", F.coalesce("family", "group_id"))
+    probes = probes.mapInArrow(choose, "group_id long, family long, larger array<long>, smaller array<long>")
     probes = scratch_table(probes.where(F.size("larger") > 0), "probes")
-    larger = probes.select(F.col("group_id").alias("one"), F.explode("larger").alias("shingle"))
-    smaller = probes.select(F.col("group_id").alias("other"), F.explode("smaller").alias("shingle"))
+    larger = probes.selectExpr("group_id AS one", "family AS own_family", "explode(larger) AS shingle")
+    smaller = probes.selectExpr("group_id AS other", "family", "explode(smaller) AS shingle")
+    # Looking up families before groups means that the pairs within a family are never even formed.
+    families = salted_join(larger, smaller.drop("other").distinct(), ["shingle"]).where("family <> own_family")
     return (
-        salted_join(larger, smaller, ["shingle"])
-        .where("one <> other")
+        families.join(smaller, ["shingle", "family"])
         .select(F.least("one", "other").alias("query_id"), F.greatest("one", "other").alias("group_id"))
         .distinct()
     )
 
 
 def _open_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """`summarise_links` within each group and for each pair of groups."""
+    """`summarise_links` for each pair of groups, and within each group that is not known to be of one family."""
 
     def compare(batches: Batches) -> Batches:
         for batch in filter(len, batches):
@@ -220,16 +261,19 @@ def _open_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame
             found = np.concatenate([summarise_links(queries, group, percent) for queries, group in sides])
             yield pa.record_batch(list(found.T), ["doc_id", "root", "links"])
 
-    within = groups.where(F.size("group.doc_ids") > 1).select(F.col("group").alias("queries"), "group")
-    across = pairs.join(groups.toDF("query_id", "queries"), "query_id").join(groups, "group_id")
+    within = groups.where("family IS NULL AND size(group.doc_ids) > 1").select(F.col("group").alias("queries"), "group")
+    pairs, queries = scratch_table(pairs, "pairs"), groups.select("group_id", "group").toDF("query_id", "queries")
+    across = Shards(pairs, ["group_id"], _PAIRS_PER_TASK).join(
+        Shards(pairs, ["query_id"], _PAIRS_PER_TASK).join(pairs, queries), groups
+    )
     return within.union(across.select("queries", "group")).mapInArrow(compare, "doc_id long, root long, links long")
 
 
-def _in_batches(groups: Iterable[Group], max_shingles: int) -> Iterator[list[Group]]:
+def _in_batches(groups: Iterable[list[Member]], max_shingles: int) -> Iterator[list[list[Member]]]:
     batch, held = [], 0
     for group in groups:
         batch.append(group)
-        held += len(group.entries)
+        held += sum(len(member.shingles) for member in group)
         if held >= max_shingles:
             yield batch
             batch, held = [], 0

@@ -29,6 +29,7 @@ class Member(NamedTuple):
     doc_id: int
     copies: int
     shingles: np.ndarray
+    family: int | None = None
 
 
 class Group(NamedTuple):
@@ -42,7 +43,7 @@ class Group(NamedTuple):
 
     @classmethod
     def of(cls, members: list[Member]) -> "Group":
-        doc_ids, copies, sets = zip(*members)
+        doc_ids, copies, sets, _ = zip(*members)
         union, entries = np.unique(np.concatenate(sets), return_inverse=True)
         sizes = [len(shingles) for shingles in sets]
         return cls(np.array(doc_ids), np.array(copies), np.array(sizes), union, entries.astype(np.int32))
@@ -52,19 +53,19 @@ class Group(NamedTuple):
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
 
-def gather_similar(members: Iterable[Member], max_members: int, max_shingles: int) -> Iterator[Group]:
-    """Cut a sequence of members into groups in which each has half of its shingles in common with the first."""
+def gather_similar(members: Iterable[Member], max_members: int, max_shingles: int) -> Iterator[list[Member]]:
+    """Cut a sequence into groups of one family, in which each member shares half of its shingles with the first."""
     group, held = [], 0
     for member in members:
         size = len(member.shingles)
         full = len(group) >= max_members or held + size > max_shingles
-        if group and (full or 2 * len(_common(member.shingles, group[0].shingles)[0]) < size):
-            yield Group.of(group)
+        if group and (full or not _belongs_with(member, group[0])):
+            yield group
             group, held = [], 0
         group.append(member)
         held += size
     if group:
-        yield Group.of(group)
+        yield group
 
 
 def rarest_shingles(group: Group, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +123,11 @@ def summarise_links(queries: Group, group: Group, percent: int) -> np.ndarray:
     return np.column_stack([doc_ids, roots, links])[links > 0]
 
 
+def _belongs_with(member: Member, first: Member) -> bool:
+    shared, _ = _common(member.shingles, first.shingles)
+    return member.family == first.family and 2 * len(shared) >= len(member.shingles)
+
+
 def _common(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the values that two ascending sets share are in each."""
     in_other = np.minimum(other.searchsorted(one), len(other) - 1)

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from itertools import combinations, product
@@ -7,8 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from oddspend.llm import near_duplicates as join
 from oddspend.llm.components import connected_components
-from oddspend.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from oddspend.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 from oddspend.llm.shingle_groups import Group, Member, links_between, shingle_sets
 from tests.conftest import LIMITS
 from tests.llm.corpus import awkward, documents, edited, prose, with_ids
@@ -58,11 +60,24 @@ def families() -> list[str]:
 def test_classes_equal_those_of_all_pairs(spark, configure, limits, width, percent, group_members):
     configure(LIMITS[limits])
     rows = awkward(families())
-    found = near_duplicates(documents(spark, rows), width, percent, group_members)
+    found = near_duplicates(documents(spark, rows), Similarity(width, percent, group_members))
     assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
     assert sorted(found.collect()) == compare_all_pairs(rows, width, percent)
 
 
+def test_components_alone_are_the_same_and_spare_most_pairs_of_a_large_family(spark, monkeypatch):
+    def open_and_count(groups, pairs, percent, open_groups=join._open_groups):
+        opened.append(pairs.count())
+        return open_groups(groups, pairs, percent)
+
+    opened, family = [], [edited(prose(7, 150), seed, 1) for seed in range(400)]
+    monkeypatch.setattr(join, "_open_groups", open_and_count)
+    rows = list(enumerate(family + families()))
+    found = near_duplicates(documents(spark, rows), Similarity(group_members=4), count_links=False)
+    assert sorted(found.collect()) == [row[:3] for row in compare_all_pairs(rows)]
+    assert sum(opened) < math.comb(len(family) // 4, 2) / 4
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     words, long = [f"w{number}" for number in range(200)], prose(5, 90_000)
     rows = [
