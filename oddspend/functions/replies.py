@@ -24,6 +24,12 @@ _FENCED = r"(?is)\A```(?:json)?(.*)```\z"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _KEY_OR_STRING = rf'("{_STRING_BODY}")(?=\s*:)|("){_STRING_BODY}(")'
 
+# Captures all up to the next number outside strings as group 1, and that number as group 2.
+_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+
+# What Spark's parser makes of the numbers whose spelling it does not keep.
+_RESPELLED = r'\A(0|-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"?-?Infinity"?)\z'
+
 # A word that no reply can foresee.
 _SEAL = uuid4().hex
 
@@ -104,13 +110,22 @@ def read_reply(text: Column | str) -> Column:
 
     Values that should be strings but are not appear as their JSON text.
     """
+    with_numbers_quoted = _members(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+
+    def as_written(values: Column, from_quoted: Column) -> Column:
+        """Only a reply with a number where a string belongs costs the further parse."""
+        restored = F.zip_with(values, from_quoted, lambda one, own: F.when(one.rlike(_RESPELLED), own).otherwise(one))
+        return F.when(F.exists(values, lambda value: value.rlike(_RESPELLED)), restored).otherwise(values)
 
     def fields(members: Column) -> Column:
+        reason = as_written(*(F.array(_get(parsed, "reason")) for parsed in (members, with_numbers_quoted)))[0]
+        quoted_items = _elements(_get(with_numbers_quoted, "outliers"))
+        items = _let(_elements(_get(members, "outliers")), lambda parsed: as_written(parsed, quoted_items))
         is_array = _get(_shapes(text), "outliers").startswith("[")
         reply = F.struct(
             _verdict(text, members).alias("is_outlier"),
-            _get(members, "reason").alias("reason"),
-            F.when(is_array, _elements(_get(members, "outliers"))).alias("outliers"),
+            reason.alias("reason"),
+            F.when(is_array, items).alias("outliers"),
         )
         return F.when(members.isNotNull(), reply)
 

@@ -6,6 +6,7 @@ from datetime import date, datetime, timezone
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from oddspend.functions import replies
 from oddspend.functions.product_lists import list_source, product_list
@@ -97,3 +98,10 @@ def test_periods_are_in_utc_whatever_the_session_zone(spark):
     assert evaluate(spark, utc_day("at"), at=instants) == [date(2025, 4, 1), date(1969, 12, 31)]
     assert evaluate(spark, utc_month("at"), at=instants) == ["2025-04", "1969-12"]
     assert evaluate(spark, utc_quarter("at"), at=instants) == [date(2025, 4, 1), date(1969, 10, 1)]
+
+
+def test_numbers_where_strings_belong_keep_their_spelling(spark):
+    # A deliberately malformed reply, made up for the test.
+    reply = '{"outliers": [1e400, 0.12345678901234567890123, -0, "1.5", 7, [2]], "is_outlier": 1e0, "reason": 2.50}'
+    (read,) = spark.range(1).select(replies.read_reply(F.lit(reply))).first()
+    assert read == (1, "2.50", ["1e400", "0.12345678901234567890123", "-0", "1.5", "7", "[2]"])
