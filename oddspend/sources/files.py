@@ -12,6 +12,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(place).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self, path: str) -> str:
+        """The full address of what Spark means by this path, for other libraries to find the same place."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(path))
