@@ -19,6 +19,7 @@ from oddspend.llm.tokens import ENCODING_BYTES, Encoder, id_strings
 from oddspend.llm.words import slices
 from oddspend.operators.grouped import Batches
 from oddspend.operators.ordering import running_total
+from oddspend.sources.files import Files
 from oddspend.sources.scratch import scratch_table
 
 _READ_TOKENS = 1 << 20
@@ -35,17 +36,19 @@ def write_token_files(
     """Encode each document, append `end_id`, and write the ids to a new folder in ascending order of doc_id.
 
     Returns the manifest: each `file` with its `first_doc_id`, `n_documents`, `n_tokens` and `start`, the ids in the
-    files before it. A file is closed once it has `shard_tokens`. The folder is an absolute path or a URI that
-    PyArrow can open on every executor; one that already has a manifest is refused.
+    files before it. A file is closed once it has `shard_tokens`. The folder must be on a file system that both
+    Spark and PyArrow can open, such as HDFS, S3 or a shared mount; one that already has a manifest is refused.
 
     A null or empty text is stored as the end id alone. Rows that share a doc_id are all stored, in a repeatable
     order. Rows without a doc_id and other columns are ignored, and no documents give an empty manifest.
     """
-    encoder = Encoder(tokenizer_path)
+    if Files(docs.sparkSession, folder).exists(f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds token files")
+    encoder, shards = Encoder(tokenizer_path), _shards_uri(docs.sparkSession, folder)
     bits = bits_for(max(encoder.vocabulary_size, end_id + 1))
 
     def write(batches: Batches) -> Batches:
-        files, root = FileSystem.from_uri(f"{folder}/shards")
+        files, root = FileSystem.from_uri(shards)
         parts = (batch[rows] for batch in batches for rows in slices(batch["text"], ENCODING_BYTES))
         for number, first in enumerate(parts):
             name = f"{uuid4().hex}.tokens"
@@ -79,9 +82,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     Returns `doc_id`, `start` (the ids of all documents before it), `n_tokens` and `ids`, as little-endian unsigned
     32-bit integers.
     """
+    shards = _shards_uri(spark, folder)
 
     def read(batches: Batches) -> Batches:
-        files, root = FileSystem.from_uri(f"{folder}/shards")
+        files, root = FileSystem.from_uri(shards)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_input_file(f"{root}/{entry['file']}") as file:
                 yield from _documents(ShardReader(file), entry["start"])
@@ -91,6 +95,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _shards_uri(spark: SparkSession, folder: str) -> str:
+    """PyArrow would take a bare path for an executor's own disk, and knows S3 under another scheme than Hadoop."""
+    return Files(spark, folder).uri(f"{folder}/shards").replace("s3a://", "s3://", 1)
+
+
 def _documents(shard: ShardReader, shard_start: int) -> Batches:
     firsts = np.flatnonzero(np.diff(shard.doc_starts[:-1] // _READ_TOKENS, prepend=-1)).tolist()
     for first, end in zip(firsts, [*firsts[1:], len(shard.doc_ids)]):

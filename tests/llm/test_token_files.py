@@ -58,6 +58,8 @@ def test_documents_come_back_in_order_and_stray_files_are_ignored(spark, tmp_pat
     assert sorted(read_token_files(spark, str(tmp_path)).collect()) == expected
 
 
-def test_no_documents(spark, tmp_path):
+def test_no_documents_still_make_a_finished_folder(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
+    with pytest.raises(FileExistsError):
+        write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 2)
