@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from oddspend.llm.frames import identified, labelled_sample, per_document
 from oddspend.llm.ppm import MAX_ORDER, ContextTree, byte_grams
-from oddspend.llm.words import map_texts, slices
+from oddspend.llm.words import map_texts
 from oddspend.operators.grouped import Batches
 
 UNDETERMINED = "und"
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -28,16 +28,14 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The fields that `identify_languages` describes, for some non-null texts."""
-        grams, offsets = byte_grams(texts, self.order)
-        coded = pa.array(grams).dictionary_encode()
-        different, occurrences = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        lengths = np.diff(offsets)
-        filled = np.flatnonzero(lengths)
         bits = np.zeros((len(texts), max(len(self.trees), 1)))
-        for column, tree in enumerate(self.trees.values()):
-            bits[filled, column] = np.add.reduceat(tree.code_lengths(different)[occurrences], offsets[filled])
+        for grams, starts, rows in byte_grams(texts, self.order):
+            coded = pa.array(grams).dictionary_encode()
+            different, occurrences = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            for column, tree in enumerate(self.trees.values()):
+                np.add.at(bits[:, column], rows, np.add.reduceat(tree.code_lengths(different)[occurrences], starts))
 
-        shortest = bits.min(axis=1)
+        shortest, lengths = bits.min(axis=1), pc.binary_length(texts).to_numpy()
         posterior = 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(self.trees)
         language = pa.array([*self.trees, UNDETERMINED]).take(np.where(known, bits.argmin(axis=1), len(self.trees)))
@@ -62,17 +60,16 @@ def fit_language_model(
         raise ValueError(f"The order must be from 0 to {MAX_ORDER}, not {order}")
 
     def count_grams(batches: Batches) -> Batches:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES)):
-            for lang in part["lang"].unique():
-                grams, _ = byte_grams(part["text"].filter(pc.equal(part["lang"], lang)), order)
-                grams, counts = np.unique(grams, return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
+        for batch in batches:
+            for lang in batch["lang"].unique():
+                for block, _, _ in byte_grams(batch["text"].filter(pc.equal(batch["lang"], lang)), order):
+                    grams, counts = np.unique(block, return_counts=True)
+                    yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
     labels = labelled.select("doc_id", F.col("lang").cast("string").alias("label"))
     counted = (
         labelled_sample(labelled, labels, max_rows, max_bytes, balanced=True)
         .toDF("lang", "text")
-        .sortWithinPartitions("lang")
         .mapInArrow(count_grams, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))

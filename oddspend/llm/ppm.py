@@ -8,6 +8,7 @@ Statistics never change while scoring, so the effect of the exclusions is folded
 A gram is a byte and its context as one integer, with the newest byte lowest.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +28,23 @@ class _Level(NamedTuple):
     escape_bits: np.ndarray
 
 
-def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of every byte, and each text's offsets into them. A text starts as if after `order` spaces."""
-    encoded = utf8(texts)
-    offsets = offsets_of([len(text) for text in encoded])
-    joined = b" " * 7 + (b" " * order).join(encoded)
-    ending_at = np.ndarray(len(joined) - 7, ">i8", joined + b" ", strides=1)
-    padding = ranges(offsets[1:-1] + order * np.arange(len(encoded) - 1), np.full(len(encoded) - 1, order))
-    return np.delete(ending_at & _low_bytes(order + 1), padding), offsets
+def byte_grams(texts: pa.Array, order: int, block_bytes: int = 1 << 20) -> Iterator[tuple[np.ndarray, ...]]:
+    """The gram of every byte, in blocks of bounded size. A text starts as if after `order` spaces.
+
+    A block is made of stretches of texts. It comes as its grams, where each stretch starts, and which text it is of.
+    """
+    stretches, rows, held = [], [], 0
+    for row, text in enumerate(utf8(texts)):
+        padded = b" " * order + text
+        for start in range(0, len(text), block_bytes):
+            stretches.append(padded[start : start + order + block_bytes])
+            rows.append(row)
+            held += len(stretches[-1])
+            if held >= block_bytes:
+                yield *_grams_after_context(stretches, order), np.array(rows)
+                stretches, rows, held = [], [], 0
+    if stretches:
+        yield *_grams_after_context(stretches, order), np.array(rows)
 
 
 class ContextTree:
@@ -72,6 +82,13 @@ class ContextTree:
         return bits
 
 
+def _grams_after_context(stretches: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+    offsets = offsets_of([len(stretch) for stretch in stretches])
+    ending_at = np.ndarray(offsets[-1], ">i8", b"".join([bytes(7), *stretches]), strides=1)
+    contexts = ranges(offsets[:-1], np.full(len(stretches), order))
+    return np.delete(ending_at & _low_bytes(order + 1), contexts), offsets[:-1] - order * np.arange(len(stretches))
+
+
 def _low_bytes(count: int) -> int:
     return (1 << 8 * count) - 1
 

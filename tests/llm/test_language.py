@@ -37,8 +37,11 @@ def code_length_byte_by_byte(training: list[str], text: str, order: int) -> floa
 
 @given(st.lists(st.text("ab é", min_size=1), min_size=1, max_size=4), st.text("abc é"), st.integers(0, 6))
 def test_code_lengths_are_those_of_a_coder_with_exclusions(training, text, order):
-    tree = ContextTree(*np.unique(byte_grams(pa.array(training), order)[0], return_counts=True), order)
-    grams, _ = byte_grams(pa.array(["", text, ""]), order)
+    def grams_of(texts):
+        return np.concatenate([np.empty(0, int), *(block for block, _, _ in byte_grams(pa.array(texts), order, 9))])
+
+    tree = ContextTree(*np.unique(grams_of(training), return_counts=True), order)
+    grams = grams_of(["", text, ""])
     assert tree.code_lengths(grams).sum() == pytest.approx(code_length_byte_by_byte(training, text, order))
     for gram in grams[:3]:
         assert np.exp2(-tree.code_lengths(gram >> 8 << 8 | np.arange(256))).sum() == pytest.approx(1)
@@ -63,7 +66,7 @@ def test_held_out_texts_are_recognised_and_odd_ones_defined(spark, model):
 
 
 def test_the_whole_text_decides(spark, model):
-    text = prose(1, 20_000, "aa") + " " + prose(2, 60_000, "bb")
+    text = prose(1, 200_000, "aa") + " " + prose(2, 400_000, "bb")
     assert identify_languages(documents(spark, [(1, text)]), model).first().lang_pred == "bb"
 
 
