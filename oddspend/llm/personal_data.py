@@ -59,11 +59,11 @@ RULES = {
     "phone": _Rule(r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
 }
 
-# What could be an identifier: short groups of digits, or an unbroken code with a digit or an at sign in it.
-_CANDIDATE = (
-    r"(?<![\w.%+/@-])(?:\+?\(?[0-9]{1,5}+\)?(?:[ .-]\(?[0-9]{1,5}+(?![\w@])\)?)++"
-    r"|[A-Za-z._%+/-]*+[0-9@][A-Za-z0-9]*+(?:[._%+/@-][A-Za-z0-9]++)*+)"
-)
+# What could be an identifier: short groups of digits, up to any dotted quad that follows them, or an unbroken code
+# with a digit or an at sign in it.
+_DIGIT_GROUPS = r"\+?\(?[0-9]{1,5}+\)?(?:(?! (?:[0-9]{1,3}\.){3}[0-9])[ .-]\(?[0-9]{1,5}+(?![\w@])\)?)++"
+_CODE = r"[A-Za-z._%+/-]*+[0-9@][A-Za-z0-9]*+(?:[._%+/@-][A-Za-z0-9]++)*+"
+_CANDIDATE = rf"(?<![\w.%+/@-])(?:{_DIGIT_GROUPS}|{_CODE})"
 
 
 @dataclass(frozen=True)

@@ -88,6 +88,7 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
         f"😀 {CARD}, 10.0.0.1 or +1 (555) 010-0199.": "😀 [CARD], [IP] or [PHONE].",
         "to 10.0.0.1@example.com and root@10.0.0.2 now": "to [EMAIL] and [EMAIL] now",
         f"run on +1 (555) 010-0199 {CARD} here": "run on [IDENTIFIER] [IDENTIFIER] here",
+        "+1 (555) 010-0199 10.200.30.100": "[IDENTIFIER] [IP]",
         "version 2.0 of 1999, at 100%s": "version 2.0 of 1999, at 100%s",
         "a@b.cc, " * 2000: "[EMAIL], " * 2000,
         "": "",
