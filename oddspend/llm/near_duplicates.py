@@ -262,10 +262,11 @@ def _open_groups(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame
             yield pa.record_batch(list(found.T), ["doc_id", "root", "links"])
 
     within = groups.where("family IS NULL AND size(group.doc_ids) > 1").select(F.col("group").alias("queries"), "group")
-    pairs, queries = scratch_table(pairs, "pairs"), groups.select("group_id", "group").toDF("query_id", "queries")
-    across = Shards(pairs, ["group_id"], _PAIRS_PER_TASK).join(
-        Shards(pairs, ["query_id"], _PAIRS_PER_TASK).join(pairs, queries), groups
-    )
+    across = pairs = scratch_table(pairs, "pairs")
+    for key, side in (("query_id", "queries"), ("group_id", "group")):
+        # Groups of near copies are far larger than the compressed files by which Spark would decide to broadcast them.
+        contents = groups.select("group_id", "group").toDF(key, side).hint("merge")
+        across = Shards(pairs, [key], _PAIRS_PER_TASK).join(across, contents)
     return within.union(across.select("queries", "group")).mapInArrow(compare, "doc_id long, root long, links long")
 
 
