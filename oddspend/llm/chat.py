@@ -15,13 +15,15 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.llm.frames import whole_text
 from oddspend.llm.tokens import ENCODING_BYTES, Encoder
-from oddspend.llm.words import map_texts, offsets_of
+from oddspend.llm.words import offsets_of, slices_by_size
 from oddspend.operators.grouped import Batches
+from oddspend.operators.incremental import split_by_key
 from oddspend.operators.ordering import running_total
 from oddspend.sources.scratch import scratch_table
 
@@ -30,11 +32,13 @@ MARKERS = ("<s>", "</s>", "[SYS]", "[/SYS]", "[INST]", "[/INST]", "[ANSWER]", "[
 
 # The markers around the turns of the usual roles. Any other role is spelled out.
 _AROUND = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANSWER]", "</s>")}
+_SPELLED_OUT = ("[ROLE]", "[TEXT]", "[/ROLE]")
 
 # What follows a marker's first character, after any backslashes.
 _MARKER_TAIL = r"(?=\\*+(?:" + "|".join(re.escape(marker[1:]) for marker in MARKERS) + "))"
 
-_TURNS = "conv_id long, start long, role string, text string, loss_text string, formatted string"
+_ORDER = ["unnumbered", "turn", "role", "text"]
+_TURNS = "conv_id long, part long, start long, role string, text string, loss_text string, formatted string"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -49,70 +53,43 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, tokenizer_path: str, learn_to_stop: bool = True, part_tokens: int = 32_768
+    turns: DataFrame, tokenizer_path: str, learn_to_stop: bool = True, part_chars: int = 1 << 20
 ) -> DataFrame:
     """Assemble rows of `conv_id`, `turn`, `role` and `text` into `input_ids` and a `loss_mask` of the same length.
 
     The mask covers the assistant's texts and, with `learn_to_stop`, the `</s>` after each. A conversation is one row
-    with `start` 0 unless it exceeds `part_tokens`. Then the first turn past each multiple of that begins a further
-    row, so that no conversation has to fit one task. Texts can be read back exactly if the tokenizer is lossless.
+    with `part` 0 unless it has over `part_chars` characters. Then the first turn past each multiple of that begins a
+    further part, so that no conversation has to fit one task. Texts read back exactly if the tokenizer is lossless.
 
     Turns are ordered by `turn`, nulls last, with ties by role and text. Repeated rows are all kept. A null role or
     text is empty. Rows without a conv_id and other columns are ignored.
     """
     encoder = Encoder(tokenizer_path)
-    id_of = _reserved_ids(encoder)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.encode(texts)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
-
-    def encoded(column: str) -> Column:
-        return map_texts(encode, "array<int>", escape(F.col(column)), ENCODING_BYTES)
-
-    def marker(name: str) -> Column:
-        return F.array(F.lit(id_of[name]))
-
-    @F.arrow_udf("array<boolean>")
-    def loss_mask(sequences: pa.Array) -> pa.Array:
-        ids = sequences.flatten().to_numpy()
-        opens, closes = ids == id_of["[ANSWER]"], ids == id_of["</s>"]
-        inside = (np.cumsum(opens) - opens > np.cumsum(closes)) | (closes & learn_to_stop)
-        return pa.ListArray.from_arrays(offsets_of(sequences.value_lengths().to_numpy()).astype(np.int32), inside)
-
-    spliced = F.concat(marker("[ROLE]"), "role_ids", marker("[TEXT]"), "text_ids", marker("[/ROLE]"))
-    for role, (opening, closing) in _AROUND.items():
-        own = F.concat(marker(opening), "text_ids", marker(closing))
-        spliced = F.when(F.col("role") == role, own).otherwise(spliced)
-    segments = (
-        turns.where(F.isnotnull("conv_id"))
-        .select(F.col("conv_id").cast("long"), F.isnull("turn"), "turn", F.coalesce("role", F.lit("")), whole_text())
-        .toDF("conv_id", "unnumbered", "turn", "role", "text")
-        .withColumns({"role_ids": encoded("role"), "text_ids": encoded("text")})
-        .withColumns({"ids": spliced, "length": F.size(spliced)})
-        .drop("role_ids", "text_ids")
-    )
-    order = ["unnumbered", "turn", "role", "text"]
-    placed = running_total(scratch_table(segments, "turns"), ["conv_id"], order, "length")
 
-    body, opens_conversation = F.flatten("turns.ids"), F.col("part") == 0
+    def assemble(batches: Batches) -> Batches:
+        for some in (batch[rows] for batch in batches for rows in slices_by_size(batch["chars"], ENCODING_BYTES)):
+            ids, offsets = _splice(encoder, some["turns"], some["part"].to_numpy() == 0)
+            mask = _loss_mask(ids - encoder.vocabulary_size, learn_to_stop)
+            lists = [pa.ListArray.from_arrays(offsets.astype(np.int32), values) for values in (ids, mask)]
+            yield pa.record_batch([*some.columns[:2], *lists], ["conv_id", "part", "input_ids", "loss_mask"])
+
+    def escaped(turn: Column) -> Column:
+        return F.struct(escape(turn.role).alias("role"), escape(turn.text).alias("text"))
+
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct(*_ORDER))), escaped)
     return (
-        placed.groupBy("conv_id", F.expr(f"before div {part_tokens:d}").alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("before", "ids"))).alias("turns"))
-        .select(
-            "conv_id",
-            F.when(opens_conversation, 0).otherwise(F.col("turns")[0]["before"] + 1).alias("start"),
-            F.when(opens_conversation, F.concat(marker("<s>"), body)).otherwise(body).alias("input_ids"),
-        )
-        .withColumn("loss_mask", loss_mask("input_ids"))
+        _in_parts(turns, part_chars)
+        .groupBy("conv_id", "part")
+        .agg(in_order.alias("turns"), F.sum("chars").alias("chars"))
+        .mapInArrow(assemble, "conv_id long, part long, input_ids array<int>, loss_mask array<boolean>")
     )
 
 
 def read_turns(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     """Decode formatted conversations into one row per turn.
 
-    A turn has its `conv_id`, the `start` of its ids, its `role` and `text`, the `loss_text` under the mask, to which
-    markers add nothing, and its `formatted` form with markers and escapes.
+    A turn has its `conv_id` and `part`, the `start` of its ids there, its `role` and `text`, the `loss_text` under the
+    mask, to which markers add nothing, and its `formatted` form with markers and escapes.
     """
     encoder = Encoder(tokenizer_path)
 
@@ -121,7 +98,7 @@ def read_turns(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
             rows = zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
             yield pa.RecordBatch.from_pylist([turn for row in rows for turn in _decode_turns(encoder, *row)])
 
-    decoded = formatted.select("conv_id", "start", "input_ids", "loss_mask").mapInArrow(read, _TURNS)
+    decoded = formatted.select("conv_id", "part", "input_ids", "loss_mask").mapInArrow(read, _TURNS)
     return decoded.withColumns({column: unescape(F.col(column)) for column in ("role", "text", "loss_text")})
 
 
@@ -155,18 +132,57 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(some)
 
     return (
-        turns.select("conv_id", "start", "role", "text", "loss_text", F.length("formatted").alias("formatted_chars"))
+        turns.withColumn("formatted_chars", F.length("formatted"))
+        .drop("formatted")
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "start")
+        .sortWithinPartitions("conv_id", "part", "start")
         .mapInArrow(digest, _DIGESTS)
     )
 
 
-def _reserved_ids(encoder: Encoder) -> dict[str, int]:
-    return {marker: reserved for reserved, marker in enumerate(MARKERS, encoder.vocabulary_size)}
+def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """The turns with their `part`. Only those of oversized conversations are sorted across the cluster for it."""
+    turns = (
+        turns.where(F.isnotnull("conv_id"))
+        .select(F.col("conv_id").cast("long"), F.isnull("turn"), "turn", F.coalesce("role", F.lit("")), whole_text())
+        .toDF("conv_id", *_ORDER)
+        .withColumn("chars", F.length("role") + F.length("text") + 1)
+    )
+    sizes = turns.groupBy("conv_id").agg(F.sum("chars").alias("total"))
+    oversized = scratch_table(sizes.where(F.col("total") > part_chars).drop("total"), "long-conversations")
+    if oversized.isEmpty():
+        return turns.withColumn("part", F.lit(0).cast("long"))
+    long, short = split_by_key(turns, oversized, "conv_id")
+    long = running_total(long, ["conv_id"], _ORDER, "chars").withColumn("part", F.expr(f"before div {part_chars:d}"))
+    return long.drop("before", "overall").unionByName(short.withColumn("part", F.lit(0)))
+
+
+def _splice(encoder: Encoder, parts: pa.ListArray, is_first_part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some lists of turns in a row, and each list's offsets into them.
+
+    A turn is two segments, its role's name (empty for the usual roles) and its text, with up to four markers.
+    """
+    roles, texts = parts.flatten().flatten()
+    kind, turn = pc.index_in(roles, pa.array(list(_AROUND))), np.arange(len(roles))[:, None]
+    segments = pa.concat_arrays([pc.if_else(kind.is_null(), roles, ""), texts]).take((turn + [0, len(roles)]).ravel())
+    ids, segment_offsets = encoder.encode(segments)
+
+    layouts = [(None, opening, None, closing) for opening, closing in _AROUND.values()] + [(None, *_SPELLED_OUT)]
+    numbers = np.array([[MARKERS.index(marker) if marker else -1 for marker in layout] for layout in layouts])
+    markers, first_turns = numbers[kind.fill_null(-1).to_numpy()], offsets_of(parts.value_lengths().to_numpy())
+    markers[first_turns[:-1][is_first_part], 0] = MARKERS.index("<s>")
+    places, present = segment_offsets[2 * turn + [0, 0, 1, 2]], markers >= 0
+    spliced = np.insert(ids.astype(np.int32), places[present], markers[present] + encoder.vocabulary_size)
+    return spliced, (segment_offsets[::2] + offsets_of(present.sum(axis=1)))[first_turns]
+
+
+def _loss_mask(marker_numbers: np.ndarray, learn_to_stop: bool) -> np.ndarray:
+    """A token is inside an answer if more answers were opened before it than have been closed."""
+    opens, closes = (marker_numbers == MARKERS.index(marker) for marker in _AROUND["assistant"])
+    return (np.cumsum(opens) - opens > np.cumsum(closes)) | (closes & learn_to_stop)
 
 
-def _decode_turns(encoder: Encoder, conv_id: int, start: int, ids: np.ndarray, mask: np.ndarray) -> Iterator[dict]:
+def _decode_turns(encoder: Encoder, conv_id: int, part: int, ids: np.ndarray, mask: np.ndarray) -> Iterator[dict]:
     def decode(some: np.ndarray) -> str:
         return encoder.tokenizer.decode(some.tolist(), skip_special_tokens=False)
 
@@ -181,7 +197,8 @@ def _decode_turns(encoder: Encoder, conv_id: int, start: int, ids: np.ndarray, m
         learned = ids[first:place][mask[first:place]]
         yield {
             "conv_id": conv_id,
-            "start": start + first,
+            "part": part,
+            "start": first,
             "role": role_closed_by.get(marker) or sections[-2][1],
             "text": sections[-1][1],
             "loss_text": decode(learned[learned < encoder.vocabulary_size]),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddspend.llm.bit_packing import ShardReader, ShardWriter, bits_for
 from oddspend.llm.frames import per_document, text_version, whole_text
 from oddspend.llm.tokens import ENCODING_BYTES, Encoder, id_strings
-from oddspend.llm.words import slices
+from oddspend.llm.words import slices, slices_by_size
 from oddspend.operators.grouped import Batches
 from oddspend.operators.ordering import running_total
 from oddspend.sources.files import Files
@@ -101,12 +101,11 @@ def _shards_uri(spark: SparkSession, folder: str) -> str:
 
 
 def _documents(shard: ShardReader, shard_start: int) -> Batches:
-    firsts = np.flatnonzero(np.diff(shard.doc_starts[:-1] // _READ_TOKENS, prepend=-1)).tolist()
-    for first, end in zip(firsts, [*firsts[1:], len(shard.doc_ids)]):
-        offsets = shard.doc_starts[first : end + 1]
+    for rows in slices_by_size(np.diff(shard.doc_starts), _READ_TOKENS):
+        offsets = shard.doc_starts[rows.start : rows.stop + 1]
         yield pa.record_batch(
             {
-                "doc_id": shard.doc_ids[first:end],
+                "doc_id": shard.doc_ids[rows],
                 "start": shard_start + offsets[:-1],
                 "n_tokens": np.diff(offsets),
                 "ids": id_strings(shard.tokens(offsets[0], offsets[-1]), offsets - offsets[0]),

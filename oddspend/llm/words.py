@@ -40,9 +40,13 @@ def map_texts(
 
 def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     """Consecutive runs of whole texts. Apart from its last text, a run holds under `slice_bytes`."""
-    before = offsets_of(pc.binary_length(texts).to_numpy() + 1)[:-1]
-    starts = np.flatnonzero(np.diff(before // slice_bytes, prepend=-1)).tolist()
-    return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(texts)])]
+    return slices_by_size(pc.binary_length(texts).to_numpy() + 1, slice_bytes)
+
+
+def slices_by_size(sizes: pa.Array | np.ndarray, limit: int) -> list[slice]:
+    """Consecutive runs of rows whose sizes, apart from the last, add up to under the limit."""
+    starts = np.flatnonzero(np.diff(offsets_of(np.asarray(sizes))[:-1] // limit, prepend=-1)).tolist()
+    return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(sizes)])]
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

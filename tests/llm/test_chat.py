@@ -53,10 +53,10 @@ def test_odd_turns_and_a_huge_conversation_survive_the_round_trip(spark, configu
     rows = [(conv_id, turn, role, text) for conv_id, role in enumerate(roles) for turn, text in enumerate(texts)]
     rows += [(7, turn, roles[turn % 2], prose(turn, 10)) for turn in range(400)]
     rows += [(8, None, "user", "last"), (8, 1, "user", "b"), (8, 1, "user", "a"), *[(8, 0, "assistant", "twice")] * 2]
-    formatted = format_conversations(turns_of(spark, [*rows, (None, 0, "user", "lost")]), tokenizer, part_tokens=500)
+    formatted = format_conversations(turns_of(spark, [*rows, (None, 0, "user", "lost")]), tokenizer, part_chars=1000)
     parts = sorted(formatted.where("conv_id = 7").collect())
     assert all(len(part.input_ids) < 600 for part in parts)
-    assert [part.start for part in parts] == [0, *(part.start + len(part.input_ids) for part in parts[:-1])]
+    assert [part.part for part in parts] == list(range(len(parts)))
 
     expected = []
     filled = sorted((conv_id, turn is None, turn, role or "", text or "") for conv_id, turn, role, text in rows)
