@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from oddspend.llm.bm25 import Bm25Index
 from oddspend.llm.frames import identified, per_document, whole_text
-from oddspend.llm.words import distinct, gram_hashes, map_texts, offsets_of, ranges, term_hashes
+from oddspend.llm.words import distinct, gram_hashes, map_texts, offsets_of, term_hashes
 from oddspend.operators.ordering import running_total
 from oddspend.session import MAX_BROADCAST_BYTES, size_limit
 from oddspend.sources.scratch import scratch_table

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddspend.llm.frames import labelled_sample, per_document, whole_text
+from oddspend.llm.frames import labelled_sample, per_document
 from oddspend.llm.ordinal import SparseRows, fit_cumulative_logit, telling_columns
 from oddspend.llm.words import (
     SLICE_BYTES,
