@@ -54,8 +54,8 @@ class Partitioned:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
-        rows = self.table.read()
-        return (rows if partitions is None else rows.where(F.col(self.column).isin(partitions))).drop(self.column)
+        rows = self.table.read() if partitions is None else self.table.read_partitions(self.column, partitions)
+        return rows.drop(self.column)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""

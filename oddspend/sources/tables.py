@@ -47,6 +47,10 @@ class Table(ABC):
     def stamp(self) -> str:
         """A text that changes whenever rows are replaced, but not when they are appended."""
 
+    def read_partitions(self, column: str, values: Sequence) -> DataFrame:
+        """The rows that have one of the values in the partition column."""
+        return self.read().where(F.col(column).isin(values))
+
     def replace_partitions(self, rows: DataFrame, column: str, values: Sequence) -> None:
         """Replace the rows that have one of the values in the partition column, all of them or none."""
         self.replace(self.read().where(~F.col(column).isin(values)).unionByName(rows), partition_by=column)
@@ -90,6 +94,14 @@ class FolderTable(Table):
         self._finish_swap()
         return self.spark.read.load(self.name, self.format, schema or self._written_schema, **self.options)
 
+    def read_partitions(self, column: str, values: Sequence) -> DataFrame:
+        """Naming the subfolders keeps Spark from listing all the others. If none exists, any one gives the schema."""
+        self._finish_swap()
+        wanted = list(filter(self._files.exists, (f"{self.name}/{column}={value}" for value in values)))
+        paths = wanted or next(f"{self.name}/{entry}" for entry in self._files.entries(self.name) if "=" in entry)
+        rows = self.spark.read.load(paths, self.format, self._written_schema, basePath=self.name, **self.options)
+        return rows.where(F.col(column).isin(values))
+
     def stream(self, schema: str, **options) -> DataFrame:
         """The rows as a stream, for a table that only ever grows."""
         self._finish_swap()

@@ -103,5 +103,7 @@ def test_an_old_repeat_is_looked_up_in_its_own_day_only(spark, tmp_path, capsys)
 
     batch = lines.where("line_id IN (0, 5)")
     assert [line.line_id for line in runner.unseen_rows(batch, table, "line_id").collect()] == [5]
-    table.read(table.partitions_of(batch)).explain("formatted")
+    looked_up = table.read(table.partitions_of(batch))
+    assert len(looked_up.inputFiles()) == 1
+    looked_up.explain("formatted")
     assert "PartitionFilters: [loaded_at_day" in capsys.readouterr().out
