@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -34,18 +35,23 @@ class SparseRows(NamedTuple):
         return SparseRows(entries.searchsorted(self.offsets), columns, self.values[entries].astype(float))
 
 
-def telling_columns(blocks: list[SparseRows], levels: np.ndarray, width: int, min_z: float) -> np.ndarray:
-    """The columns whose correlation with reaching some level is `min_z` standard errors or more from zero."""
+def telling_columns(blocks: list[SparseRows], levels: np.ndarray, width: int, by_chance: float) -> np.ndarray:
+    """The columns that correlate with reaching some level more than all but about `by_chance` would by chance.
+
+    The bar rises with the number of columns tested, so a small sample is not held to that of a large one.
+    """
 
     def sums(row_weights: np.ndarray, power: int = 1) -> np.ndarray:
         pairs = zip(blocks, _by_block(blocks, row_weights))
         return sum(block._replace(values=block.values**power).weighted_sum(own, width) for block, own in pairs)
 
     every_row, telling = np.ones(len(levels)), np.zeros(width, bool)
+    tested = sums(every_row, 0) >= _FEWEST_ROWS
+    min_z = NormalDist().inv_cdf(1 - by_chance / 2 / max(tested.sum(), by_chance))
     spread = np.sqrt(np.maximum(sums(every_row, 2) - sums(every_row) ** 2 / len(levels), 1e-9))
     for reached in (levels >= level for level in range(1, levels.max() + 1)):
         telling |= np.abs(sums(reached - reached.mean())) >= min_z * reached.std() * spread
-    return np.flatnonzero(telling & (sums(every_row, 0) >= _FEWEST_ROWS))
+    return np.flatnonzero(telling & tested)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -75,7 +75,7 @@ def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
     features: int = 1 << 20,
-    min_z: float = 4.0,
+    chance_columns: float = 10.0,
     penalty: float = 1.0,
     max_rows: int = 12_000,
     max_bytes: int = 32 << 20,
@@ -83,8 +83,8 @@ def fit_quality_model(
     """Fit the model to `ratings`, which give a `doc_id` an integer `grade`; higher is better.
 
     It learns from a random sample of at most `max_rows` different ratings and `max_bytes` of whole texts, hashed to
-    `features` columns. Those that correlate with the grades by `min_z` standard errors get weights, under a ridge
-    `penalty`; the others would only help to learn the sample by heart.
+    `features` columns. Those that correlate with the grades get weights, under a ridge `penalty`. The others would only
+    help to learn the sample by heart, and all but about `chance_columns` of them are screened out.
 
     Ratings with a null or of an unknown document are ignored, a repeated one counts once, and conflicting ones all
     count. If only one grade or none occurs, the model is that constant.
@@ -112,7 +112,7 @@ def fit_quality_model(
     if len(grades) < 2:
         return QualityModel(grades.tolist(), [], features, np.empty(0, int), np.empty(0))
     blocks = [_sparse_rows(batch) for batch in sample.to_batches(_BLOCK_ROWS)]
-    columns = telling_columns(blocks, levels, features, min_z)
+    columns = telling_columns(blocks, levels, features, chance_columns)
     blocks = [block.restricted(columns) for block in blocks]
     weights, thresholds = fit_cumulative_logit(blocks, levels, len(columns), penalty)
     return QualityModel(grades.tolist(), thresholds.tolist(), features, columns, weights)
