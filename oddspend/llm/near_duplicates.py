@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from oddspend.llm.components import connected_components
 from oddspend.llm.frames import per_document, text_version, whole_text
 from oddspend.llm.shingle_groups import Group, Member, gather_similar, rarest_shingles, shingle_sets, summarise_links
-from oddspend.llm.words import SLICE_BYTES, offsets_of, slices
+from oddspend.llm.words import SLICE_BYTES, computed_once, offsets_of, slices
 from oddspend.operators.grouped import Batches
 from oddspend.operators.shards import Shards, salted_join
 from oddspend.sources.scratch import scratch_table
@@ -81,15 +81,15 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
 def _classes(docs: DataFrame, rule: Similarity, count_links: bool) -> DataFrame:
     texts = per_document(docs, text_version(), whole_text().alias("text"))
-    profiles = scratch_table(_profiles(texts, rule.width, rule.percent), "shingle-profiles")
+    profiles = computed_once(_profiles(texts, rule.width, rule.percent), "shingle-profiles")
     first = F.min_by(F.struct("doc_id", "version", "sketch"), "doc_id").alias("first")
     sets = profiles.where("may_link").groupBy("digest").agg(first, F.count("*").alias("copies"))
     sets = scratch_table(sets.select("digest", "first.*", "copies"), "shingle-sets")
 
     members = scratch_table(_members(texts, sets), "members")
     members = members.withColumn("family", F.lit(None).cast("long")) if count_links else _with_families(members, rule)
-    groups = scratch_table(_groups(members, rule), "shingle-groups")
-    linked = scratch_table(_open_groups(groups, _reachable_groups(groups, rule.percent), rule.percent), "links")
+    groups = computed_once(_groups(members, rule), "shingle-groups")
+    linked = computed_once(_open_groups(groups, _reachable_groups(groups, rule.percent), rule.percent), "links")
 
     edges = linked.select("doc_id", "root").union(members.select("doc_id", "family").dropna())
     classes = (
@@ -181,10 +181,10 @@ def _with_families(members: DataFrame, rule: Similarity) -> DataFrame:
     """
     common = members.groupBy("kin_hash").count().where(F.col("count") > rule.group_members)
     kin = salted_join(members, common, ["kin_hash"], "left_semi").withColumn("family", F.col("kin_hash"))
-    groups = scratch_table(_groups(kin, rule), "shingle-groups")
+    groups = computed_once(_groups(kin, rule), "shingle-groups")
     largest = groups.groupBy("family").agg(F.max_by("group_id", F.size("group.doc_ids")).alias("query_id"))
     pairs = salted_join(groups.select("family", "group_id"), largest, ["family"]).drop("family")
-    linked = scratch_table(_open_groups(groups.withColumn("family", F.lit(None)), pairs, rule.percent), "links")
+    linked = computed_once(_open_groups(groups.withColumn("family", F.lit(None)), pairs, rule.percent), "links")
 
     components = connected_components(linked, "doc_id", "root").toDF("doc_id", "family")
     large = components.groupBy("family").count().where(F.col("count") >= rule.group_members)
@@ -240,7 +240,7 @@ def _reachable_groups(groups: DataFrame, percent: int) -> DataFrame:
 
     probes = groups.join(shared, "group_id").withColumn("family", F.coalesce("family", "group_id"))
     probes = probes.mapInArrow(choose, "group_id long, family long, larger array<long>, smaller array<long>")
-    probes = scratch_table(probes.where(F.size("larger") > 0), "probes")
+    probes = computed_once(probes.where(F.size("larger") > 0), "probes")
     larger = probes.selectExpr("group_id AS one", "family AS own_family", "explode(larger) AS shingle")
     smaller = probes.selectExpr("group_id AS other", "family", "explode(smaller) AS shingle")
     # Looking up families before groups means that the pairs within a family are never even formed.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddspend.llm.frames import per_document, shuffle_partitions, whole_text
 from oddspend.llm.packing_plan import Run, plan_sequences
 from oddspend.llm.tokens import ENCODING_BYTES, Encoder, id_strings
-from oddspend.llm.words import ranges, slices
+from oddspend.llm.words import computed_once, ranges, slices
 from oddspend.operators.grouped import Batches
 from oddspend.sources.scratch import scratch_table
 
@@ -65,7 +65,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 256, smal
         F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(pieces))).alias("salt"),
         F.struct("*").alias("row"),
     )
-    packed = scratch_table(packed, "pieces")
+    packed = computed_once(packed, "pieces")
     shares = scratch_table(packed.groupBy("length", "salt").count(), "piece-counts")
     histogram = dict(shares.groupBy("length").sum("count").take(capacity + 1))
     if not all(length and 0 < length <= capacity for length in histogram):

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from oddspend.llm.bit_packing import ShardReader, ShardWriter, bits_for
 from oddspend.llm.frames import per_document, text_version, whole_text
 from oddspend.llm.tokens import ENCODING_BYTES, Encoder, id_strings
-from oddspend.llm.words import slices, slices_by_size
+from oddspend.llm.words import computed_once, slices, slices_by_size
 from oddspend.operators.grouped import Batches
 from oddspend.operators.ordering import running_total
 from oddspend.sources.files import Files
-from oddspend.sources.scratch import scratch_table
 
 _READ_TOKENS = 1 << 20
 
@@ -70,7 +69,7 @@ def write_token_files(
         .sortWithinPartitions("doc_id", "version")
         .mapInArrow(write, "file string, first_doc_id long, version long, number long, n_documents long, n_tokens long")
     )
-    ordered = running_total(scratch_table(written, "shards"), [], ["first_doc_id", "version", "number"], "n_tokens")
+    ordered = running_total(computed_once(written, "shards"), [], ["first_doc_id", "version", "number"], "n_tokens")
     manifest = ordered.selectExpr("file", "first_doc_id", "n_documents", "n_tokens", "before AS start")
     manifest.write.parquet(f"{folder}/manifest")
     return docs.sparkSession.read.parquet(f"{folder}/manifest")

@@ -21,9 +21,9 @@ from tokenizers.models import Model
 from oddspend.llm.words import offsets_of, utf8
 
 # The more text is encoded at once, the more often a fragment repeats within it.
-ENCODING_BYTES = 4 << 20
+ENCODING_BYTES = 2 << 20
 
-_REMEMBERED_FRAGMENTS = 500_000
+_REMEMBERED_FRAGMENTS = 250_000
 _REMEMBERED_LENGTH = 64
 
 # The word pattern of the common lower-casing BPE tokenizers, which drop white space.

@@ -6,14 +6,18 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.llm.frames import whole_text
+from oddspend.session import temporary_setting
+from oddspend.sources.scratch import scratch_table
 
 # Small enough for the arrays made from one slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+_BATCH_BYTES = 4 << 20
+
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 
@@ -38,6 +42,15 @@ def map_texts(
     return function(whole_text() if text is None else text)
 
 
+def computed_once(rows: DataFrame, label: str) -> DataFrame:
+    """A `scratch_table` of rows that Python works out from texts.
+
+    The JVM and the Python worker each keep buffers as large as the largest batch, so batches are kept small meanwhile.
+    """
+    with temporary_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+        return scratch_table(rows, label)
+
+
 def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     """Consecutive runs of whole texts. Apart from its last text, a run holds under `slice_bytes`."""
     return slices_by_size(pc.binary_length(texts).to_numpy() + 1, slice_bytes)
