@@ -8,9 +8,10 @@ token spans two turns, and no text can produce a marker. A marker's string insid
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from oddspend.llm.frames import whole_text
 from oddspend.llm.tokens import ENCODING_BYTES, Encoder
@@ -37,8 +39,10 @@ _SPELLED_OUT = ("[ROLE]", "[TEXT]", "[/ROLE]")
 # What follows a marker's first character, after any backslashes.
 _MARKER_TAIL = r"(?=\\*+(?:" + "|".join(re.escape(marker[1:]) for marker in MARKERS) + "))"
 
+_DECODING_IDS = 1 << 19
+
 _ORDER = ["unnumbered", "turn", "role", "text"]
-_TURNS = "conv_id long, part long, start long, role string, text string, loss_text string, formatted string"
+_TURN = pa.struct({"start": pa.int64()} | dict.fromkeys(["role", "text", "loss_text", "formatted"], pa.string()))
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -58,8 +62,9 @@ def format_conversations(
     """Assemble rows of `conv_id`, `turn`, `role` and `text` into `input_ids` and a `loss_mask` of the same length.
 
     The mask covers the assistant's texts and, with `learn_to_stop`, the `</s>` after each. A conversation is one row
-    with `part` 0 unless it has over `part_chars` characters. Then the first turn past each multiple of that begins a
-    further part, so that no conversation has to fit one task. Texts read back exactly if the tokenizer is lossless.
+    with `part` 0 that `is_whole`, unless it has over `part_chars` characters. Then the first turn past each multiple
+    of that begins a further part, so that no conversation has to fit one task. Texts read back exactly if the
+    tokenizer is lossless.
 
     Turns are ordered by `turn`, nulls last, with ties by role and text. Repeated rows are all kept. A null role or
     text is empty. Rows without a conv_id and other columns are ignored.
@@ -76,13 +81,18 @@ def format_conversations(
     def escaped(turn: Column) -> Column:
         return F.struct(escape(turn.role).alias("role"), escape(turn.text).alias("text"))
 
-    in_order = F.transform(F.sort_array(F.collect_list(F.struct(*_ORDER))), escaped)
-    return (
-        _in_parts(turns, part_chars)
-        .groupBy("conv_id", "part")
-        .agg(in_order.alias("turns"), F.sum("chars").alias("chars"))
-        .mapInArrow(assemble, "conv_id long, part long, input_ids array<int>, loss_mask array<boolean>")
-    )
+    def assembled(some: DataFrame, is_whole: bool) -> DataFrame:
+        in_order = F.transform(F.sort_array(F.collect_list(F.struct(*_ORDER))), escaped)
+        return (
+            some.groupBy("conv_id", "part")
+            .agg(in_order.alias("turns"), F.sum("chars").alias("chars"))
+            .mapInArrow(assemble, "conv_id long, part long, input_ids array<int>, loss_mask array<boolean>")
+            .withColumn("is_whole", F.lit(is_whole))
+        )
+
+    # As `is_whole` is a constant on each side of the union, a filter on it spares all work on the other side.
+    short, long = _in_parts(turns, part_chars)
+    return assembled(short, True) if long is None else assembled(short, True).union(assembled(long, False))
 
 
 def read_turns(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -91,70 +101,106 @@ def read_turns(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     A turn has its `conv_id` and `part`, the `start` of its ids there, its `role` and `text`, the `loss_text` under the
     mask, to which markers add nothing, and its `formatted` form with markers and escapes.
     """
-    encoder = Encoder(tokenizer_path)
-
-    def read(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            rows = zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
-            yield pa.RecordBatch.from_pylist([turn for row in rows for turn in _decode_turns(encoder, *row)])
+    return _read_parts(formatted, Encoder(tokenizer_path)).select("conv_id", "part", F.inline("turns"))
 
-    decoded = formatted.select("conv_id", "part", "input_ids", "loss_mask").mapInArrow(read, _TURNS)
-    return decoded.withColumns({column: unescape(F.col(column)) for column in ("role", "text", "loss_text")})
 
-
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Per conversation of `read_turns`, counts and SHA-256 digests by which to audit a formatted data set.
+def conversation_digests(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Per formatted conversation, counts and SHA-256 digests of its `read_turns`, by which to audit a data set.
 
     `turns_sha256` covers each turn's role and text, each followed by a newline, and `loss_sha256` the loss texts in
-    a row. A digest is sequential by nature, so a conversation streams through one task, but is never held whole.
+    a row. A whole conversation is digested where it lies. A digest is sequential by nature, so the parts of any other
+    stream through one task, which never holds them all.
     """
+    encoder = Encoder(tokenizer_path)
 
-    def digest_of(conv_id: int, own_turns: Iterator[dict]) -> dict:
-        whole, loss, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
-        for n_turns, turn in enumerate(own_turns, 1):
-            whole.update(f"{turn['role']}\n{turn['text']}\n".encode())
-            loss.update(turn["loss_text"].encode())
-            loss_chars += len(turn["loss_text"])
-            formatted_chars += turn["formatted_chars"]
+    def digest_of(conv_id: int, parts: Iterator[dict]) -> dict:
+        transcript, loss, counts = sha256(), sha256(), Counter()
+        for part in parts:
+            transcript.update(part["transcript"].encode())
+            loss.update(part["loss_text"].encode())
+            counts.update({name: part[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
         return {
             "conv_id": conv_id,
-            "n_turns": n_turns,
-            "turns_sha256": whole.hexdigest(),
-            "loss_chars": loss_chars,
+            "n_turns": counts["n_turns"],
+            "turns_sha256": transcript.hexdigest(),
+            "loss_chars": counts["loss_chars"],
             "loss_sha256": loss.hexdigest(),
-            "formatted_chars": formatted_chars,
+            "formatted_chars": counts["formatted_chars"],
         }
 
     def digest(batches: Batches) -> Batches:
-        rows = (turn for batch in batches for turn in batch.to_pylist())
-        digests = (digest_of(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
-        while some := list(islice(digests, 10_000)):
-            yield pa.RecordBatch.from_pylist(some)
+        parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
+        for conversation in groupby(parts, itemgetter("conv_id")):
+            yield pa.RecordBatch.from_pylist([digest_of(*conversation)])
 
-    return (
-        turns.withColumn("formatted_chars", F.length("formatted"))
-        .drop("formatted")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part", "start")
-        .mapInArrow(digest, _DIGESTS)
-    )
+    whole, split = (_transcripts(formatted.where(side), encoder) for side in ("is_whole", "NOT is_whole"))
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    ).union(split.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, _DIGESTS))
 
 
-def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """The turns with their `part`. Only those of oversized conversations are sorted across the cluster for it."""
+def _in_parts(turns: DataFrame, part_chars: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of ordinary conversations and of oversized ones, if any, with their `part`.
+
+    Only the latter are sorted across the cluster for it.
+    """
     turns = (
         turns.where(F.isnotnull("conv_id"))
         .select(F.col("conv_id").cast("long"), F.isnull("turn"), "turn", F.coalesce("role", F.lit("")), whole_text())
         .toDF("conv_id", *_ORDER)
-        .withColumn("chars", F.length("role") + F.length("text") + 1)
+        .withColumns({"chars": F.length("role") + F.length("text") + 1, "part": F.lit(0).cast("long")})
     )
     sizes = turns.groupBy("conv_id").agg(F.sum("chars").alias("total"))
     oversized = scratch_table(sizes.where(F.col("total") > part_chars).drop("total"), "long-conversations")
     if oversized.isEmpty():
-        return turns.withColumn("part", F.lit(0).cast("long"))
+        return turns, None
     long, short = split_by_key(turns, oversized, "conv_id")
-    long = running_total(long, ["conv_id"], _ORDER, "chars").withColumn("part", F.expr(f"before div {part_chars:d}"))
-    return long.drop("before", "overall").unionByName(short.withColumn("part", F.lit(0)))
+    long = running_total(long, ["conv_id"], _ORDER, "chars")
+    return short, long.withColumn("part", F.expr(f"before div {part_chars:d}"))
+
+
+def _read_parts(formatted: DataFrame, encoder: Encoder) -> DataFrame:
+    """Each part's `turns`, decoded and unescaped."""
+
+    def read(batches: Batches) -> Batches:
+        for batch in batches:
+            for some in (batch[rows] for rows in slices_by_size(batch["input_ids"].value_lengths(), _DECODING_IDS)):
+                lists = zip(*(some[name].to_numpy(zero_copy_only=False) for name in ("input_ids", "loss_mask")))
+                turns = pa.array([list(_decode_turns(encoder, ids, mask)) for ids, mask in lists], pa.list_(_TURN))
+                yield some.select(["conv_id", "part"]).append_column("turns", turns)
+
+    def unescaped(turn: Column) -> Column:
+        texts = (unescape(turn[name]).alias(name) for name in ("role", "text", "loss_text"))
+        return F.struct(turn.start.alias("start"), *texts, turn.formatted.alias("formatted"))
+
+    return (
+        formatted.select("conv_id", "part", "input_ids", "loss_mask")
+        .mapInArrow(read, f"conv_id long, part long, turns array<{from_arrow_type(_TURN).simpleString()}>")
+        .withColumn("turns", F.transform("turns", unescaped))
+    )
+
+
+def _transcripts(formatted: DataFrame, encoder: Encoder) -> DataFrame:
+    """Each part's counts, and the two texts that `conversation_digests` digests."""
+    said = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+
+    def chars(field: str) -> Column:
+        return F.aggregate("turns", F.lit(0).cast("long"), lambda total, turn: total + F.length(turn[field]))
+
+    return _read_parts(formatted, encoder).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(said, "").alias("transcript"),
+        F.array_join("turns.loss_text", "").alias("loss_text"),
+        chars("loss_text").alias("loss_chars"),
+        chars("formatted").alias("formatted_chars"),
+    )
 
 
 def _splice(encoder: Encoder, parts: pa.ListArray, is_first_part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,7 +228,7 @@ def _loss_mask(marker_numbers: np.ndarray, learn_to_stop: bool) -> np.ndarray:
     return (np.cumsum(opens) - opens > np.cumsum(closes)) | (closes & learn_to_stop)
 
 
-def _decode_turns(encoder: Encoder, conv_id: int, part: int, ids: np.ndarray, mask: np.ndarray) -> Iterator[dict]:
+def _decode_turns(encoder: Encoder, ids: np.ndarray, mask: np.ndarray) -> Iterator[dict]:
     def decode(some: np.ndarray) -> str:
         return encoder.tokenizer.decode(some.tolist(), skip_special_tokens=False)
 
@@ -192,16 +238,17 @@ def _decode_turns(encoder: Encoder, conv_id: int, part: int, ids: np.ndarray, ma
     for place, following in zip(places, [*places[1:], len(ids)]):
         marker = MARKERS[ids[place] - encoder.vocabulary_size]
         if marker not in role_closed_by and marker != "[/ROLE]":
-            sections.append((marker, decode(ids[place + 1 : following])))
+            content = ids[place + 1 : following]
+            sections.append((marker, decode(content)))
             continue
         learned = ids[first:place][mask[first:place]]
+        # The mask normally covers just the ids of the text, which then need not be decoded again.
+        is_text = np.array_equal(learned, content)
         yield {
-            "conv_id": conv_id,
-            "part": part,
             "start": first,
             "role": role_closed_by.get(marker) or sections[-2][1],
             "text": sections[-1][1],
-            "loss_text": decode(learned[learned < encoder.vocabulary_size]),
-            "formatted": "".join(opening + content for opening, content in sections) + marker,
+            "loss_text": sections[-1][1] if is_text else decode(learned[learned < encoder.vocabulary_size]),
+            "formatted": "".join(opening + text for opening, text in sections) + marker,
         }
         first, sections = place + 1, []

@@ -34,7 +34,7 @@ def test_ids_and_mask_of_one_conversation(spark, tokenizer):
     for learn_to_stop, learned in ((True, (8, 9)), (False, (8,))):
         formatted = format_conversations(turns_of(spark, rows), tokenizer, learn_to_stop)
         mask = [place in learned for place, ids in enumerate(segments) for _ in ids]
-        assert formatted.collect() == [(1, 0, sum(segments, []), mask)]
+        assert formatted.collect() == [(1, 0, sum(segments, []), mask, True)]
     assert "".join(turn.formatted for turn in read_turns(formatted, tokenizer).collect()) == "".join(layout)
 
 
@@ -55,7 +55,7 @@ def test_odd_turns_and_a_huge_conversation_survive_the_round_trip(spark, configu
     rows += [(8, None, "user", "last"), (8, 1, "user", "b"), (8, 1, "user", "a"), *[(8, 0, "assistant", "twice")] * 2]
     formatted = format_conversations(turns_of(spark, [*rows, (None, 0, "user", "lost")]), tokenizer, part_chars=1000)
     parts = sorted(formatted.where("conv_id = 7").collect())
-    assert all(len(part.input_ids) < 600 for part in parts)
+    assert all(len(part.input_ids) < 600 and not part.is_whole for part in parts)
     assert [part.part for part in parts] == list(range(len(parts)))
 
     expected = []
@@ -66,9 +66,35 @@ def test_odd_turns_and_a_huge_conversation_survive_the_round_trip(spark, configu
         loss = "".join(text for role, text in said if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (whole, loss)]
         expected.append((conv_id, len(said), digests[0], len(loss), digests[1]))
-    assert sorted(row[:5] for row in conversation_digests(read_turns(formatted, tokenizer)).collect()) == expected
+    assert sorted(row[:5] for row in conversation_digests(formatted, tokenizer).collect()) == expected
+
+
+def test_digests_are_the_same_whole_in_parts_and_from_files(spark, tokenizer, tmp_path):
+    # Put in a row, the first two texts look like an escaped marker.
+    texts = ["ends in <", r"\/s> starts", "</s>", *(prose(seed, 10) for seed in range(20))]
+    turns = turns_of(spark, [(1, turn, "assistant", text) for turn, text in enumerate(texts)] + [(2, 0, "user", "Hi")])
+    in_parts = format_conversations(turns, tokenizer, part_chars=200)
+    in_parts.write.parquet(str(tmp_path / "parts"))
+    forms = format_conversations(turns, tokenizer), in_parts, spark.read.parquet(str(tmp_path / "parts"))
+    whole, *others = (sorted(conversation_digests(form, tokenizer).collect()) for form in forms)
+    assert others == [whole, whole]
+    assert whole[0].loss_sha256 == sha256("".join(texts).encode()).hexdigest()
+
+
+def test_the_loss_text_follows_the_mask_and_not_the_role(spark, tokenizer):
+    formatted = format_conversations(turns_of(spark, [(1, 0, "user", "one two"), (1, 1, "assistant", "no")]), tokenizer)
+    moved = formatted.withColumn("loss_mask", F.transform("loss_mask", lambda _, place: place == 3))
+    assert [turn.loss_text for turn in read_turns(moved, tokenizer).collect()] == [" two", ""]
+
+
+def test_whole_conversations_are_shuffled_once(spark, tokenizer):
+    formatted = format_conversations(turns_of(spark, [(1, 0, "user", "Hi"), (2, 0, "user", "Ho")]), tokenizer)
+    plan = conversation_digests(formatted, tokenizer)._jdf.queryExecution().executedPlan().toString()
+    _, under_first_shuffle, under_second_shuffle = plan.split("Exchange ")
+    assert "Scan ExistingRDD" in under_first_shuffle
+    assert "LocalTableScan <empty>" in under_second_shuffle and "Scan ExistingRDD" not in under_second_shuffle
 
 
 def test_no_turns(spark, tokenizer):
     formatted = format_conversations(turns_of(spark, []), tokenizer)
-    assert conversation_digests(read_turns(formatted, tokenizer)).count() == 0
+    assert conversation_digests(formatted, tokenizer).count() == 0
