@@ -15,7 +15,7 @@ from oddspend.models.calls import ModelLoader, call_model
 from oddspend.operators.arrays import scatter
 from oddspend.operators.incremental import KeyFilter
 from oddspend.operators.ordering import latest
-from oddspend.operators.shards import salted_join
+from oddspend.operators.shards import Shards
 from oddspend.sources.schemas import CALL_ORDER, TEXT, VECTOR
 
 EMBEDDING_ERROR = "embedding_error"
@@ -39,10 +39,12 @@ class LoggedEmbedder:
 
     def embed(self, lines: DataFrame) -> DataFrame:
         calls = self.log.select(F.col("input_text").alias(TEXT), F.col("embedding").alias(VECTOR), *CALL_ORDER)
-        answers = KeyFilter(lines, [TEXT]).possible_matches(calls).where(is_usable(VECTOR, self.dimensions))
+        shards = Shards(lines, [TEXT])
+        wanted = KeyFilter(lines, [TEXT], shards.row_count).possible_matches(calls)
+        answers = wanted.where(is_usable(VECTOR, self.dimensions))
         # Vectors are far larger than the compressed files by which Spark would decide to broadcast them.
         vectors = latest(answers, [TEXT], CALL_ORDER).select(TEXT, VECTOR).hint("merge")
-        return salted_join(lines, vectors, [TEXT], "left")
+        return shards.join(lines, vectors, "left")
 
 
 @dataclass

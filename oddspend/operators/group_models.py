@@ -102,9 +102,9 @@ def score_new_lines(lines: DataFrame, models: DataFrame, embedder: Embedder) ->
     Each different wording is embedded and scored once, so no vector is ever attached to a line.
     """
     wordings = checkpoint(lines.select(WORDING).dropna().distinct())
-    needed = KeyFilter(wordings, ["vendor_name"]).possible_matches(models)
-    detector = Detector(dimensions=embedder.dimensions)
     shards = Shards(wordings, ["vendor_name"])
+    needed = KeyFilter(wordings, ["vendor_name"], shards.row_count).possible_matches(models)
+    detector = Detector(dimensions=embedder.dimensions)
     scored = apply_models(embed(wordings, embedder), needed, WORDING, detector, shards)
     return salted_join(lines, scored, WORDING, "left").fillna({"status": "no_vector", "is_anomaly": False})
 

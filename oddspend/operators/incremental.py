@@ -17,12 +17,12 @@ class KeyFilter:
     """The keys of some stored rows, as a broadcast set of hashes if there are few enough of them.
 
     The filter only spares work: callers still join on the real keys, and if there are too many rows to
-    broadcast, every row of the other table counts as a possible match.
+    broadcast, every row of the other table counts as a possible match. A known `row_count` spares counting them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int | None = None):
         self._hash = F.xxhash64(*keys)
-        are_few = can_broadcast(rows.sparkSession, rows.count() * _BYTES_PER_KEY)
+        are_few = can_broadcast(rows.sparkSession, (rows.count() if row_count is None else row_count) * _BYTES_PER_KEY)
         self._hashes = F.broadcast(rows.select(self._hash.alias("_wanted"))) if are_few else None
 
     def possible_matches(self, table: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ _MIN_SHARDS = 32
 class _ShardCounts(NamedTuple):
     """Beyond the `largest` keys, which are broadcast, the `others` are too small to skew the join that finds them."""
 
+    rows: int
     keys: int
     largest: pa.Table
     others: DataFrame | None
@@ -43,6 +45,11 @@ class Shards:
         self._rows = rows
         self._max_rows = max_rows or size_limit(rows.sparkSession, MAX_GROUP_ROWS)
 
+    @property
+    def row_count(self) -> int:
+        """How many rows there are, from the same pass."""
+        return self._shard_counts.rows
+
     @property
     def oversized_keys(self) -> int:
         """How many keys have to be cut."""
@@ -90,18 +97,19 @@ class Shards:
     def _shard_counts(self) -> _ShardCounts:
         """The hash of every oversized key and its number of shards. Keys that share a hash are cut alike."""
         shards = F.greatest(F.ceil(F.col("count") / self._max_rows), F.lit(_MIN_SHARDS)).cast("int")
-        sizes = self._rows.groupBy(F.xxhash64(*self.keys).alias("_key")).count()
-        oversized = sizes.where(F.col("count") > self._max_rows).withColumn("_shards", shards)
-        listed = oversized.drop("count").limit(MAX_BROADCAST_KEYS + 1).toArrow()
-        count, others = listed.num_rows, None
+        # A hash is never null, so a null key marks the rollup's total.
+        sizes = self._rows.select(F.xxhash64(*self.keys).alias("_key")).rollup("_key").count()
+        oversized = sizes.where(F.isnull("_key") | (F.col("count") > self._max_rows)).withColumn("_shards", shards)
+        listed = oversized.limit(MAX_BROADCAST_KEYS + 2).toArrow()
+        rows, count, others = pc.max(listed["count"]).as_py() or 0, pc.count(listed["_key"]).as_py(), None
         if count > MAX_BROADCAST_KEYS:
             oversized = checkpoint(oversized)
-            count, rows = oversized.agg(F.count("*"), F.sum("count")).first()
+            rows, count = oversized.agg(F.max("count"), F.count("_key")).first()
             is_largest = F.col("count") > rows / MAX_BROADCAST_KEYS
-            listed = oversized.where(is_largest).drop("count").toArrow()
+            listed = oversized.where(is_largest).toArrow()
             others = oversized.where(~is_largest).drop("count")
         _log.info("%d values of %s have more than %d rows", count, ", ".join(self.keys), self._max_rows)
-        return _ShardCounts(count, listed, others)
+        return _ShardCounts(rows, count, listed.drop_columns("count").drop_null(), others)
 
     @cached_property
     def _any_whole(self) -> bool:

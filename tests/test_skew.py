@@ -48,6 +48,11 @@ def test_hot_and_null_keys_spread_over_shards_even_if_their_rows_are_identical(s
     assert (cut.whole(skewed).count(), cut.oversized(skewed).count()) == (1000, 2000)
 
 
+def test_the_pass_that_finds_oversized_keys_also_counts_the_rows(skewed):
+    measured = [Shards(skewed, ["key"], 150), Shards(skewed, ["key"], 5000), Shards(skewed.limit(0), ["key"])]
+    assert [(cut.row_count, cut.oversized_keys) for cut in measured] == [(3000, 2), (3000, 0), (0, 0)]
+
+
 def test_a_task_that_is_run_again_picks_the_same_shards_whatever_order_its_rows_have(skewed):
     cut = Shards(skewed, ["key"], max_rows=150)
     reordered = skewed.sortWithinPartitions(F.desc("value")).checkpoint()
@@ -64,7 +69,7 @@ def test_oversized_keys_beyond_the_broadcast_list_are_still_cut(skewed, monkeypa
     monkeypatch.setattr(shards, "MAX_BROADCAST_KEYS", 5)
     rows = skewed.union(skewed.limit(3).withColumn("key", F.lit("small")))
     cut = Shards(rows, ["key"], max_rows=4)
-    assert cut.oversized_keys == 102
+    assert (cut.row_count, cut.oversized_keys) == (3003, 102)
     assert (cut.whole(rows).count(), cut.oversized(rows).count()) == (3, 3000)
     assert cut.join(rows, rows.select("key").distinct()).count() == 2003
 
