@@ -16,7 +16,7 @@ from oddspend.operators.grouped import Batches
 
 UNDETERMINED = "und"
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)

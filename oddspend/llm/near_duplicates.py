@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from oddspend.llm.components import connected_components
 from oddspend.llm.frames import per_document, text_version, whole_text
 from oddspend.llm.shingle_groups import Group, Member, gather_similar, rarest_shingles, shingle_sets, summarise_links
-from oddspend.llm.words import SLICE_BYTES, computed_once, offsets_of, slices
+from oddspend.llm.words import SLICE_BYTES, computed_once, offsets_of, text_slices
 from oddspend.operators.grouped import Batches
 from oddspend.operators.shards import Shards, salted_join
 from oddspend.sources.scratch import scratch_table
@@ -103,7 +103,7 @@ def _classes(docs: DataFrame, rule: Similarity, count_links: bool) -> DataFrame:
 
 
 def _shingled(batches: Batches, width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES)):
+    for part in text_slices(batches, SLICE_BYTES):
         yield part, list(shingle_sets(part["text"], width))
 
 

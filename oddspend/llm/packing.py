@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddspend.llm.frames import per_document, shuffle_partitions, whole_text
 from oddspend.llm.packing_plan import Run, plan_sequences
 from oddspend.llm.tokens import ENCODING_BYTES, Encoder, id_strings
-from oddspend.llm.words import computed_once, ranges, slices
+from oddspend.llm.words import computed_once, ranges, text_slices
 from oddspend.operators.grouped import Batches
 from oddspend.sources.scratch import scratch_table
 
@@ -29,7 +29,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     encoder = Encoder(tokenizer_path)
 
     def cut(batches: Batches) -> Batches:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], ENCODING_BYTES)):
+        for part in text_slices(batches, ENCODING_BYTES):
             ids, offsets = encoder.encode(part["text"], end_id)
             totals = np.diff(offsets)
             counts = -(-totals // capacity)

@@ -28,7 +28,7 @@ class _Level(NamedTuple):
     escape_bits: np.ndarray
 
 
-def byte_grams(texts: pa.Array, order: int, block_bytes: int = 1 << 20) -> Iterator[tuple[np.ndarray, ...]]:
+def byte_grams(texts: pa.Array, order: int, block_bytes: int = 1 << 19) -> Iterator[tuple[np.ndarray, ...]]:
     """The gram of every byte, in blocks of bounded size. A text starts as if after `order` spaces.
 
     A block is made of stretches of texts. It comes as its grams, where each stretch starts, and which text it is of.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddspend.llm.bit_packing import ShardReader, ShardWriter, bits_for
 from oddspend.llm.frames import per_document, text_version, whole_text
 from oddspend.llm.tokens import ENCODING_BYTES, Encoder, id_strings
-from oddspend.llm.words import computed_once, slices, slices_by_size
+from oddspend.llm.words import computed_once, slices_by_size, text_slices
 from oddspend.operators.grouped import Batches
 from oddspend.operators.ordering import running_total
 from oddspend.sources.files import Files
@@ -48,7 +48,7 @@ def write_token_files(
 
     def write(batches: Batches) -> Batches:
         files, root = FileSystem.from_uri(shards)
-        parts = (batch[rows] for batch in batches for rows in slices(batch["text"], ENCODING_BYTES))
+        parts = text_slices(batches, ENCODING_BYTES)
         for number, first in enumerate(parts):
             name = f"{uuid4().hex}.tokens"
             files.create_dir(root)

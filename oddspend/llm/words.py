@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.llm.frames import whole_text
+from oddspend.operators.grouped import Batches
 from oddspend.session import temporary_setting
 from oddspend.sources.scratch import scratch_table
 
@@ -34,7 +35,7 @@ def map_texts(
     """The column that `work` computes from slices of non-null texts, by default those of the documents."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in _returning_memory(batches):
             yield from (work(texts[rows]) for rows in slices(texts, slice_bytes))
 
     # The mark only keeps Spark from doing the work a second time for a filter on its result.
@@ -51,6 +52,11 @@ def computed_once(rows: DataFrame, label: str) -> DataFrame:
         return scratch_table(rows, label)
 
 
+def text_slices(batches: Batches, slice_bytes: int) -> Batches:
+    """A task's rows, cut into `slices` by their `text`."""
+    return (batch[rows] for batch in _returning_memory(batches) for rows in slices(batch["text"], slice_bytes))
+
+
 def slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     """Consecutive runs of whole texts. Apart from its last text, a run holds under `slice_bytes`."""
     return slices_by_size(pc.binary_length(texts).to_numpy() + 1, slice_bytes)
@@ -121,6 +127,21 @@ def gram_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return _mix(grams)
 
 
+def _returning_memory(batches: Iterator) -> Iterator:
+    """A task's batches. Before and after them, freed memory goes back to the system.
+
+    Python workers are reused, and Arrow's allocator and NumPy's would each keep the most that any task ever needed.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    release()
+    yield from batches
+    release()
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, in place: one-to-one, and every bit of a result depends on every bit of its input."""
     values ^= values >> np.uint64(30)
