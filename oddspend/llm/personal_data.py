@@ -20,11 +20,13 @@ from oddspend.sources.scratch import scratch_table
 # The kind of every span that the bootstrap adds.
 LEARNED = "identifier"
 
-_SPANS = "array<struct<kind:string,start:int,end:int>>"
 _MIN_IDENTIFIER_LENGTH = 7
 _CONTEXT_CHARACTERS = 40
 _SUM_BLOCK = 64
 
+# Decoding UTF-32 drops one leading byte order mark, so every piece is given this one to lose.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 # The bootstrap ends with a round that finds nothing new and raises the mean learned confidence by at most this.
 _SETTLED = 0.01
 
@@ -121,15 +123,24 @@ def _spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> Dat
     edges = mentions.select("instance", F.explode("contexts").alias("context")).distinct()
     identifiers, count = _bootstrap(scratch_table(edges, "contexts"), known, settings)
 
-    span = F.struct(F.lit(LEARNED).alias("kind"), "start", "end")
     learned = (
         join_lookup(mentions, identifiers, count, "instance", "doc_id", "inner")
         .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_set(span)).alias("learned"))
+        .agg(F.sort_array(F.collect_set(_as_number(F.struct("start", "end")))).alias("learned"))
     )
-    repeats = F.transform("rule_spans", lambda found: found.withField("kind", F.lit(LEARNED)))
-    new = F.array_except(F.coalesce("learned", F.array().cast(_SPANS)), repeats).alias("learned_spans")
-    return scanned.join(learned, ["doc_id", "version"], "left").select("doc_id", "version", "rule_spans", new)
+    new = F.array_except(F.coalesce("learned", F.array()), F.transform("rule_spans", _as_number))
+    new_spans = F.transform(new, _as_learned_span).alias("learned_spans")
+    return scanned.join(learned, ["doc_id", "version"], "left").select("doc_id", "version", "rule_spans", new_spans)
+
+
+def _as_number(span: Column) -> Column:
+    """A span's start and length in one. Spark's set functions hash numbers, but compare structs each with each."""
+    return F.shiftleft(span.start.cast("long"), 32) + (span.end - span.start)
+
+
+def _as_learned_span(number: Column) -> Column:
+    start, length = F.shiftright(number, 32).cast("int"), (number % (1 << 32)).cast("int")
+    return F.struct(F.lit(LEARNED).alias("kind"), start.alias("start"), (start + length).alias("end"))
 
 
 def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple[DataFrame, int]:
@@ -213,7 +224,7 @@ def _each_match(text: Column, pattern: str, describe: Callable[[Column, Column,
 
 
 def _running_sums(numbers: Column) -> Column:
-    """Each number plus all before it. Appending to an array copies it, so the sums are built up in blocks."""
+    """Each number plus all before it. Appending to an array or slicing it copies all of it, hence the short blocks."""
 
     def scan(values: Column, start: Column) -> Column:
         return F.aggregate(values, F.array(start), lambda sums, one: F.array_append(sums, F.element_at(sums, -1) + one))
@@ -226,24 +237,31 @@ def _running_sums(numbers: Column) -> Column:
         )
 
     def in_blocks(values: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(values) + 1, F.lit(_SUM_BLOCK))
-        return F.transform(firsts, lambda first: F.slice(values, first, _SUM_BLOCK))
+        def block(first: Column) -> Column:
+            places = F.sequence(first, F.least(first + _SUM_BLOCK - 1, F.size(values)))
+            return F.array_compact(F.transform(places, lambda at: F.get(values, at)))
+
+        return F.transform(F.sequence(F.lit(0), F.size(values), F.lit(_SUM_BLOCK)), block)
 
     return F.flatten(let(let(numbers, in_blocks), from_blocks))
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    """With starts and ends sorted apart, text is uncovered just between an end and a next start that lies beyond it."""
+    """With starts and ends sorted apart, text is uncovered just between an end and a next start that lies beyond it.
+
+    The pieces are cut from the text in UTF-32, where a position is found without counting all that comes before it.
+    """
 
     def rebuild(parts: Column) -> Column:
         def piece(span: Column, at: Column) -> Column:
             covered_to = F.coalesce(F.get(parts.ends, at - 1), F.lit(0))
-            kept = F.array_join(F.slice(parts.characters, covered_to + 1, span.start - covered_to), "")
+            between = F.substr(parts.characters, 4 * covered_to + 1, 4 * (span.start - covered_to))
+            kept = F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), between), "UTF-32")
             return F.when((at == 0) | (span.start > covered_to), F.format_string("%s[%s]", kept, F.upper(span.kind)))
 
         marked = F.array_join(F.transform(parts.starts, piece), "")
         return F.concat(marked, F.substr(text, F.element_at(parts.ends, -1) + 1))
 
     by_start = F.transform(spans, lambda span, at: F.struct(span.start.alias("start"), at, span.kind.alias("kind")))
-    starts, ends, characters = F.sort_array(by_start), F.sort_array(spans["end"]), F.split(text, "")
+    starts, ends, characters = F.sort_array(by_start), F.sort_array(spans["end"]), F.encode(text, "UTF-32")
     return let(F.struct(starts.alias("starts"), ends.alias("ends"), characters.alias("characters")), rebuild)

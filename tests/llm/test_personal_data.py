@@ -91,6 +91,7 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
         "+1 (555) 010-0199 10.200.30.100": "[IDENTIFIER] [IP]",
         "version 2.0 of 1999, at 100%s": "version 2.0 of 1999, at 100%s",
         "a@b.cc, " * 2000: "[EMAIL], " * 2000,
+        "\ufeff x@y.zz\ufeff\ufffe\x00 x@y.zz\ufeff": "\ufeff [EMAIL]\ufeff\ufffe\x00 [EMAIL]\ufeff",
         "": "",
         None: None,
     }
@@ -102,5 +103,11 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
     assert sorted(map(repr, (row[:2] for row in redacted.collect()))) == sorted(map(repr, expected))
 
 
+def test_a_text_that_is_one_long_address_list(spark):
+    lines = [f"write to p{number}@example.com" for number in range(60_000)] + ["write to ghost77x"]
+    (row,) = redact_personal_data(documents(spark, [(1, "\n".join(lines))])).collect()
+    assert row.text.split("\n") == ["write to [EMAIL]"] * 60_000 + ["write to [IDENTIFIER]"]
+
+
 def test_no_documents(spark):
     assert redact_personal_data(documents(spark, [])).count() == 0
