@@ -2,11 +2,12 @@
 
 Documents are read as overlapping passages of two strides, and items are indexed in entries of at most one stride,
 so a copied entry always lies whole within some passage. Every passage of every document is a query. The documents
-never move: the index goes to them, one size-checked shard at a time.
+are never copied: the index goes to them, one size-checked shard at a time, and only the matches are stored.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from oddspend.llm.bm25 import Bm25Index
-from oddspend.llm.frames import identified, per_document, whole_text
-from oddspend.llm.words import distinct, gram_hashes, map_texts, offsets_of, term_hashes
+from oddspend.llm.frames import identified, per_document, text_version, whole_text
+from oddspend.llm.words import computed_once, distinct, gram_hashes, map_texts, offsets_of, term_hashes
 from oddspend.operators.ordering import running_total
 from oddspend.session import MAX_BROADCAST_BYTES, size_limit
 from oddspend.sources.scratch import scratch_table
 
-# The most that one word of an item adds to an index: its hash, a term, a posting and a cell.
+# The most that one word of an item adds to an index: its hash, its run's, a term, a posting and a cell.
 _BYTES_PER_WORD = 80
 
 _MEASURES = [(name, pa.float64()) for name in ("score", "question_overlap", "answer_overlap")]
@@ -53,10 +54,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakR
     items count once. Words are runs of letters and digits, in any case. A null or empty document is clean, as are all
     if there are no items. Repeated rows each get a result; rows without a doc_id and other columns are ignored.
     """
-    rows = per_document(docs, whole_text().alias("text"), F.array().cast(from_arrow_type(_MATCHES)).alias("matches"))
-    for number, shard in enumerate(_shards(items, rule)):
-        rows = scratch_table(rows, "searched") if number else rows
-        rows = rows.withColumn("matches", F.concat("matches", shard.column()))
+    latest, earlier = _search(docs, items, rule)
+    rows = per_document(docs, text_version(), latest.alias("matches"))
+    if earlier is not None:
+        gathered = earlier.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("matches")).alias("earlier"))
+        rows = rows.join(gathered, ["doc_id", "version"], "left")
+        rows = rows.withColumn("matches", F.coalesce(F.concat("earlier", "matches"), "matches"))
     leaked = F.filter("matches", lambda match: match.leaked)
     return rows.select(
         "doc_id",
@@ -68,11 +71,24 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakR
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, with all their columns, that `find_contamination` calls clean."""
-    docs = identified(docs)
+    latest, earlier = _search(docs, items, rule)
+    clean = identified(docs).where(~F.array_contains(latest.leaked, True))
+    if earlier is None:
+        return clean
+    leaks = earlier.where(F.array_contains("matches.leaked", True))
+    rows = per_document(clean, text_version(), F.struct("*").alias("row"))
+    return rows.join(leaks, ["doc_id", "version"], "left_anti").select("row.*")
+
+
+def _search(docs: DataFrame, items: DataFrame, rule: LeakRule) -> tuple[Column, DataFrame | None]:
+    """The matches in the last shard, as a column over the documents, and the stored ones of any shards before it."""
+    latest, earlier = F.array().cast(from_arrow_type(_MATCHES)), []
     for number, shard in enumerate(_shards(items, rule)):
-        docs = scratch_table(docs, "searched") if number else docs
-        docs = docs.where(~F.array_contains(shard.column().leaked, True))
-    return docs
+        if number:
+            found = per_document(docs, text_version(), latest.alias("matches")).where(F.size("matches") > 0)
+            earlier.append(computed_once(found.dropDuplicates(["doc_id", "version"]), "matches"))
+        latest = shard.column()
+    return latest, reduce(DataFrame.union, earlier) if earlier else None
 
 
 class _Shard:
@@ -82,6 +98,7 @@ class _Shard:
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
         self._question_words = items["question_words"].to_numpy()
         self._words = [words.view(np.uint64) for words in items["words"].to_numpy()]
+        self._runs = [gram_hashes(words, min(rule.run_words, len(words))) for words in self._words]
         entries = [
             (entry, item)
             for item, words in enumerate(self._words)
@@ -101,12 +118,13 @@ class _Shard:
         words, offsets = term_hashes(texts)
         first_passage = offsets_of(np.maximum(-(-np.diff(offsets) // stride) - 1, 1))
         best = [{} for _ in range(len(texts))]
-        queries = self._queries(words, offsets, first_passage)
+        queries, runs_of = self._queries(words, offsets, first_passage), cache(partial(gram_hashes, words))
         for passage, entry, score in self._index.search(*queries, self._rule.min_score):
             row, item = first_passage.searchsorted(passage, "right") - 1, self._item_of[entry]
-            start, reach = (passage - first_passage[row]) * stride, len(self._words[item])
-            around = words[offsets[row] : offsets[row + 1]][max(start - reach, 0) : start + 2 * stride + reach]
-            overlaps = self._overlaps(item, around)
+            start, reach = offsets[row] + (passage - first_passage[row]) * stride, len(self._words[item])
+            first, end = max(start - reach, offsets[row]), min(start + 2 * stride + reach, offsets[row + 1])
+            width = min(self._rule.run_words, reach)
+            overlaps = self._overlaps(item, runs_of(width)[first : max(end - width + 1, first)], width)
             best[row][item] = max(best[row].get(item, ()), (min(overlaps), score, *overlaps))
         matches = [
             [(self._item_ids[item], *rest, least >= self._rule.min_overlap) for item, (least, *rest) in found.items()]
@@ -123,12 +141,10 @@ class _Shard:
         passages = np.stack([np.maximum(later - 1, first_passage[row]), np.minimum(later, first_passage[row + 1] - 1)])
         return np.divmod(distinct((passages * self._index.n_terms + terms[indexed]).ravel()), self._index.n_terms)
 
-    def _overlaps(self, item: int, around: np.ndarray) -> list[float]:
-        words = self._words[item]
-        width = min(self._rule.run_words, len(words))
-        present = set(gram_hashes(around, width).tolist())
-        covered = np.convolve([run in present for run in gram_hashes(words, width).tolist()], np.ones(width)) > 0
-        return [float(part.mean()) if len(part) else 1.0 for part in np.split(covered, [self._question_words[item]])]
+    def _overlaps(self, item: int, runs_around: np.ndarray, width: int) -> list[float]:
+        present, cut = set(runs_around.tolist()), self._question_words[item]
+        covered = np.convolve([run in present for run in self._runs[item].tolist()], np.ones(width))
+        return [np.count_nonzero(part) / len(part) if len(part) else 1.0 for part in (covered[:cut], covered[cut:])]
 
 
 def _shards(items: DataFrame, rule: LeakRule) -> Iterator[_Shard]:

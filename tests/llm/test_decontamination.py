@@ -77,6 +77,18 @@ def test_items_are_found_wherever_they_lie_and_nowhere_else(spark, configure, be
     assert sorted(row.doc_id for row in clean.collect()) == sorted(doc_id for doc_id, items in expected if not items)
 
 
+def test_several_shards_give_the_same_matches_and_store_no_text(spark, configure, benchmark):
+    everything = " ".join(ITEMS.values())
+    docs = documents(spark, [(1, everything), (1, everything), (1, ITEMS[0]), (1, prose(1, 99))])
+    whole = sorted(find_contamination(docs, benchmark).select("item_ids", "matches.item_id").collect())
+
+    configure({MAX_BROADCAST_BYTES: 40_000})
+    found = find_contamination(docs, benchmark)
+    assert sorted(found.select("item_ids", "matches.item_id").collect()) == whole
+    assert spark.read.parquet(*found.inputFiles()).columns == ["doc_id", "version", "matches"]
+    assert [row.text for row in drop_contaminated(docs, benchmark).collect()] == [prose(1, 99)]
+
+
 def test_a_question_without_its_answer_is_reported_but_no_leak(spark):
     question, answer = prose(1, 30), prose(2, 4)
     rows = [(1, question, answer), (2, prose(3, 20), None)]
@@ -89,4 +101,5 @@ def test_a_question_without_its_answer_is_reported_but_no_leak(spark):
 
 def test_no_items_or_no_documents(spark, benchmark):
     assert find_contamination(documents(spark, [(1, ITEMS[0])]), benchmark.limit(0)).collect() == [(1, False, [], [])]
+    assert drop_contaminated(documents(spark, [(1, ITEMS[0])]), benchmark.limit(0)).count() == 1
     assert find_contamination(documents(spark, []), benchmark).count() == 0
