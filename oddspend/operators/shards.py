@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.session import MAX_GROUP_ROWS, size_limit
@@ -73,10 +73,19 @@ class Shards:
         """
         if not self.oversized_keys:
             return rows.withColumn(self.name, F.lit(0))
-        hashable = [column for column, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-        ordered = self._with_counts(rows).sortWithinPartitions(F.when(F.col("_shards") > 1, F.xxhash64(*hashable)))
+        ordered = self._with_counts(rows).sortWithinPartitions(_content_if_oversized(rows))
         return ordered.withColumn(self.name, F.pmod(F.hash(F.monotonically_increasing_id()), "_shards")).drop("_shards")
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Like `assign` and as repeatable, but without its sort, for work that never holds a shard in memory.
+
+        Rows are dealt out by their contents and their partition, so only identical rows of one partition stay together.
+        """
+        if not self.oversized_keys:
+            return rows.withColumn(self.name, F.lit(0))
+        shard = F.pmod(F.hash(_content_if_oversized(rows), F.spark_partition_id()), "_shards")
+        return self._with_counts(rows).withColumn(self.name, shard).drop("_shards")
+
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every shard of its key."""
         if not self.oversized_keys:
@@ -87,7 +96,7 @@ class Shards:
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with a `lookup` that has few rows per key."""
         if self.oversized_keys:
-            joined = self.assign(rows).join(self.replicate(lookup), [*self.keys, self.name], how)
+            joined = self.spread(rows).join(self.replicate(lookup), [*self.keys, self.name], how)
         else:
             joined = rows.join(lookup, self.keys, how)
         added = [column for column in joined.columns if column not in (*rows.columns, self.name)]
@@ -131,6 +140,11 @@ class Shards:
         return rows.fillna({"_shards": 1})
 
 
+def _content_if_oversized(rows: DataFrame) -> Column:
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.when(F.col("_shards") > 1, F.xxhash64(*hashable))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`Shards.join` for rows whose key columns are cheap to read twice."""
     return Shards(rows, keys).join(rows, lookup, how)

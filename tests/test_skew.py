@@ -53,10 +53,20 @@ def test_the_pass_that_finds_oversized_keys_also_counts_the_rows(skewed):
     assert [(cut.row_count, cut.oversized_keys) for cut in measured] == [(3000, 2), (3000, 0), (0, 0)]
 
 
-def test_a_task_that_is_run_again_picks_the_same_shards_whatever_order_its_rows_have(skewed):
+@pytest.mark.parametrize("deal", [Shards.assign, Shards.spread])
+def test_a_task_that_is_run_again_picks_the_same_shards_whatever_order_its_rows_have(skewed, deal):
     cut = Shards(skewed, ["key"], max_rows=150)
     reordered = skewed.sortWithinPartitions(F.desc("value")).checkpoint()
-    assert_same(cut.assign(reordered), rows_of(cut.assign(skewed)))
+    assert_same(deal(cut, reordered), rows_of(deal(cut, skewed)))
+
+
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "identical rows"])
+def test_a_join_spreads_a_hot_key_without_sorting_any_row(spark, capsys, value):
+    rows = spark.range(6400, numPartitions=64).selectExpr("'hot' AS key", f"{value} AS value")
+    spread = Shards(rows, ["key"], max_rows=150).spread(rows)
+    assert max(size["count"] for size in rows_of(spread.groupBy(SHARD).count())) <= 6400 / 10
+    spread.explain()
+    assert "Sort" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
