@@ -121,6 +121,9 @@ class _Shard:
         queries, runs_of = self._queries(words, offsets, first_passage), cache(partial(gram_hashes, words))
         for passage, entry, score in self._index.search(*queries, self._rule.min_score):
             row, item = first_passage.searchsorted(passage, "right") - 1, self._item_of[entry]
+            # Every entry of a long item is a hit, but after a complete overlap only a higher score can improve on it.
+            if best[row].get(item, ()) > (1.0, score):
+                continue
             start, reach = offsets[row] + (passage - first_passage[row]) * stride, len(self._words[item])
             first, end = max(start - reach, offsets[row]), min(start + 2 * stride + reach, offsets[row + 1])
             width = min(self._rule.run_words, reach)
@@ -155,10 +158,12 @@ def _shards(items: DataFrame, rule: LeakRule) -> Iterator[_Shard]:
     if not total_words:
         return
 
-    def in_entry(word: Column, at: Column) -> Column:
-        return F.struct(word.alias("word"), F.floor(at * n_entries / F.col("n_words")).alias("entry"))
+    def entry_words(entry: Column) -> Column:
+        first, end = (F.ceil((entry + step) * F.col("n_words") / n_entries).cast("int") for step in (0, 1))
+        return F.array_distinct(F.transform(F.sequence(first, end - 1), lambda at: F.col("words")[at]))
 
-    holders = items.select(F.inline(F.array_distinct(F.transform("words", in_entry)))).groupBy("word").count()
+    by_entry = F.transform(F.sequence(F.lit(0), n_entries - 1), entry_words)
+    holders = items.select(F.explode(F.flatten(by_entry)).alias("word")).groupBy("word").count()
     idf = holders.select("word", F.log1p((total_entries - F.col("count") + 0.5) / (F.col("count") + 0.5)).alias("idf"))
 
     shard_words = max(size_limit(items.sparkSession, MAX_BROADCAST_BYTES) // _BYTES_PER_WORD, 1)

@@ -99,6 +99,13 @@ def test_a_question_without_its_answer_is_reported_but_no_leak(spark):
     assert verdicts == [(1, 1.0, 1.0, True), (1, 1.0, 0.0, False), (2, 1.0, 1.0, True)]
 
 
+def test_an_item_as_long_as_a_book(spark):
+    book = prose(7, 60_000)
+    items = spark.createDataFrame([(1, book)], "item_id long, text string")
+    found = find_contamination(documents(spark, enumerate([f"{prose(1, 99)} {book}", prose(2, 999)])), items)
+    assert [row.item_ids for row in sorted(found.collect())] == [[1], []]
+
+
 def test_no_items_or_no_documents(spark, benchmark):
     assert find_contamination(documents(spark, [(1, ITEMS[0])]), benchmark.limit(0)).collect() == [(1, False, [], [])]
     assert drop_contaminated(documents(spark, [(1, ITEMS[0])]), benchmark.limit(0)).count() == 1
