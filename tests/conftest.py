@@ -1,10 +1,12 @@
 import os
+from contextlib import suppress
 from functools import cache
 from pathlib import Path
 
 import pytest
 
 from oddspend.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
+from oddspend.sources.scratch import shared_folder
 from tests import awkward
 from tests.brute_force import Data
 
@@ -94,6 +96,23 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def working_bytes(spark):
+    """Tells how much lies in the shuffle files and scratch tables that were made during this test."""
+    folders = [shared_folder(spark), *spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (Path(place, name) for top in folders for place, _, names in os.walk(top) for name in names):
+            if path.suffix in (".data", ".parquet"):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    earlier = sizes()
+    return lambda: sum(size for path, size in sizes().items() if path not in earlier)
+
+
 @pytest.fixture(params=LIMITS, ids=lambda name: name or "whole")
 def any_limits(request, configure):
     """Runs a test once for each way of handling large groups."""

@@ -10,8 +10,9 @@ from oddspend.models.judges import SoleSupplierJudge
 from oddspend.operators.detector import Detector
 from oddspend.operators.embedding import fill_missing_vectors
 from oddspend.operators.scoring import score
-from oddspend.plans import reports, scoring
+from oddspend.plans import reports, scoring, stages
 from oddspend.plans.stages import review_table
+from oddspend.session import MAX_GROUP_ROWS
 from oddspend.sources.schemas import SchemaError
 from oddspend.sources.tables import open_table
 from oddspend.sources.widths import commonest_width
@@ -50,6 +51,34 @@ def test_a_table_is_scored_reported_and_judged_without_losing_a_column(spark, en
     assert_same(spark.read.parquet(f"{tmp_path}/report"), rows_of(report))
 
 
+@pytest.mark.parametrize("in_catalog", [False, True], ids=["folder", "catalog"])
+def test_wide_vectors_are_shuffled_in_turns_and_stored_once(
+    spark, configure, monkeypatch, working_bytes, tmp_path, in_catalog
+):
+    vectors, suppliers = np.random.default_rng(1).normal(size=(220, 1024)), np.array([*"L" * 100, *"ABCDEFGHIJ" * 12])
+    configure({MAX_GROUP_ROWS: 16 * 50, "spark.oddspend.reviewTurnBytes": vectors.nbytes // 2})
+    columns = {"line_id": np.arange(220), "vendor_name": suppliers, "psg_description": suppliers, "v": vectors.tolist()}
+    source = open_table(spark, f"{tmp_path}/entries")
+    judge = SoleSupplierJudge(source.replace(spark.createDataFrame(pa.table(columns))))
+
+    def watched_score(*arguments):
+        held.append(working_bytes())
+        return score(*arguments)
+
+    held, output = [], "wide_review" if in_catalog else str(tmp_path)
+    monkeypatch.setattr(stages, "score", watched_score)
+    spark.sql("CREATE SCHEMA IF NOT EXISTS wide_review")
+    reviewed = review_table(source, output, judge, "vendor_name", "psg_description", "v")
+    assert max([*held, working_bytes()]) < vectors.nbytes / 5 and len(held) == 2
+
+    rows = rows_of(reviewed.sort("line_id"))
+    assert [row["v"] for row in rows] == vectors.tolist()
+    for supplier in set(suppliers):
+        fit, own = Fit(vectors[suppliers == supplier]), [row for row in rows if row["vendor_name"] == supplier]
+        assert [row["reconstruction_error"] for row in own] == approx(fit.errors)
+        assert [row["is_anomaly"] for row in own] == (fit.errors > fit.threshold).tolist()
+
+
 def test_scoring_again_replaces_only_the_scores(entries):
     detector = Detector("supplier", "features", 1024)
     once = score(entries, detector).checkpoint()
