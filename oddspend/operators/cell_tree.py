@@ -13,13 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddspend.functions.metrics import total
-from oddspend.functions.vectors import mean_vector
+from oddspend.functions.vectors import TOLERANCE, mean_vector
 from oddspend.operators.arrays import extended_schema, to_matrix
-from oddspend.operators.geometry import plane_distances, squared_distances
+from oddspend.operators.geometry import Screen, cells_within, squared_distances
 from oddspend.operators.grouped import group_edges, map_with_lookup
 from oddspend.operators.shards import Shards
 from oddspend.sources.scratch import checkpoint
@@ -56,7 +57,8 @@ class CellTree:
         self.lines, self._levels = lines, []
         for levels_left in range(depth, 0, -1):
             self._levels.append(self._means_around(self._seeds(levels_left)))
-            self.lines = checkpoint(self._step_down(self.lines, self._levels[-1], _nearest).drop("gap"))
+            lines = self.lines.withColumn("parent", F.col("cell"))
+            self.lines = checkpoint(self._step_down(lines, self._levels[-1], _nearest).drop("gap"))
         self._crowded_leaves = Shards(self.lines, ["cell"])
 
     def search(self, probes: DataFrame, compare: Compare, schema: str, count: int, reach_share: float = 1) -> DataFrame:
@@ -72,22 +74,30 @@ class CellTree:
             if all(reach >= level.cells for level in self._levels):
                 break
             last_needed = found[-1].withColumn("rank", rank).where(F.col("rank") == count)
-            radii = last_needed.select("line_id", (F.col("distance") * reach_share).alias("radius"))
-            measured = checkpoint(probes.join(radii, "line_id", "left"))
-            bounded.append(measured.where(F.isnotnull("radius")))
-            probes = measured.where(F.isnull("radius")).drop("radius")
+            limits = last_needed.select("line_id", F.col("distance").alias("limit"))
+            measured = checkpoint(probes.join(limits, "line_id", "left"))
+            bounded.append(measured.where(F.isnotnull("limit")).withColumn("radius", F.col("limit") * reach_share))
+            probes = measured.where(F.isnull("limit")).drop("limit")
             if not probes.count():
                 break
             reach *= _WIDENING
         if bounded:
-            found.append(self._compare(self.leaves_within(reduce(DataFrame.union, bounded)), compare, schema))
+            found.append(self._compare_within(reduce(DataFrame.union, bounded), compare, schema))
         return reduce(DataFrame.union, found).dropDuplicates(found[0].columns[:2])
 
-    def leaves_within(self, probes: DataFrame) -> DataFrame:
-        """Each stored probe once for every leaf that may hold a line within its `radius`."""
-        for level in self._levels:
+    def _compare_within(self, probes: DataFrame, compare: Compare, schema: str) -> DataFrame:
+        """What `compare` finds up to each probe's `limit`, in every leaf that may hold a line within its `radius`.
+
+        That can be most leaves, so a probe travels only as far as their parent, whose task takes the last step.
+        """
+        width, (*upper, last) = self._dimensions, self._levels
+        for level in upper:
             probes = checkpoint(self._step_down(probes, level, _within_radius).drop("gap"))
-        return probes
+        lines = self.lines.withColumnRenamed("cell", "leaf").withColumnRenamed("parent", "cell")
+        centres = last.children.select("cell", F.posexplode("centres").alias("child", "centre"))
+        by_line = Shards(lines, ["cell"], min_shards=1)
+        contents = by_line.assign(lines).unionByName(by_line.replicate(centres), allowMissingColumns=True)
+        return _in_tiles(probes, contents, by_line, lambda *tile: _visit_leaves(*tile, compare, width), schema)
 
     def _nearest_leaves(self, probes: DataFrame, reach: int) -> DataFrame:
         """Each stored probe once for each of about its `reach` nearest leaves."""
@@ -126,7 +136,10 @@ class CellTree:
         return _level(means.toDF("cell", "child", "centre", "owner"))
 
     def _step_down(self, rows: DataFrame, level: _Level, choose: _Choice) -> DataFrame:
-        """Each row once for each child of its cell that `choose` picks, with that child as its `cell`."""
+        """Each row once for each child of its cell that `choose` picks, with that child as its `cell`.
+
+        Tasks only list a row's steps. Spark then makes the copies, one at a time.
+        """
         width, keep = self._dimensions, [column for column in rows.columns if column != "cell"]
 
         def step(batch: pa.RecordBatch, entries: pa.Table, positions: np.ndarray) -> pa.RecordBatch:
@@ -138,26 +151,54 @@ class CellTree:
                     row, child, gap = choose(members, to_matrix(members["vector"], width), centres, owners.to_numpy())
                     steps.append((start + row, child, gap))
             row, child, gap = map(np.concatenate, zip(*steps))
-            # An odd factor loses nothing when the product wraps around, so the cells of different trees stay apart.
-            cell = batch["cell"].to_numpy()[row] * (2 * FAN_OUT + 1) + child
-            return pa.record_batch([*batch.select(keep).take(row).columns, cell, gap], [*keep, "cell", "gap"])
+            cell = _child_cells(batch["cell"].to_numpy()[row], child)
+            listed = pa.StructArray.from_arrays([cell, gap], ["cell", "gap"])
+            by_row = pa.ListArray.from_arrays(pa.array(row.searchsorted(np.arange(len(batch) + 1)), pa.int32()), listed)
+            return batch.select(keep).append_column("steps", by_row)
 
-        schema = extended_schema(rows, keep, "cell bigint, gap double")
+        schema = extended_schema(rows, keep, "steps array<struct<cell: bigint, gap: double>>")
         size = 8 * (width + 1) * level.cells
-        return map_with_lookup(rows, level.children, size, Shards(rows, ["cell"]), step, schema)
+        chosen = map_with_lookup(rows, level.children, size, Shards(rows, ["cell"]), step, schema)
+        return chosen.select(*keep, F.inline("steps"))
 
     def _compare(self, visits: DataFrame, compare: Compare, schema: str) -> DataFrame:
-        """Let every visit meet the lines of its leaf, in tiles of which both sides fit one task."""
-        by_visit, by_line = Shards(visits, ["cell"], name="_visit_shard"), self._crowded_leaves
-        left = by_line.replicate(by_visit.assign(visits))
-        right = by_visit.replicate(by_line.assign(self.lines))
+        """Let every visit meet the lines of its leaf."""
+        return _in_tiles(visits, self._crowded_leaves.assign(self.lines), self._crowded_leaves, compare, schema)
+
+
+def _in_tiles(visits: DataFrame, contents: DataFrame, by_line: Shards, work: Compare, schema: str) -> DataFrame:
+    """Let every visit meet its cell's contents, already cut `by_line`, in tiles of which both sides fit one task."""
+    by_visit = Shards(visits, ["cell"], name="_visit_shard", min_shards=1)
+    left, right = by_line.replicate(by_visit.assign(visits)), by_visit.replicate(contents)
+
+    def run(probes: pa.Table, lines: pa.Table) -> pa.Table:
+        return work(probes, lines) if probes and lines else pa.table({})
+
+    # Both sides stem from one table, whose columns Spark can tell apart only once they are named anew.
+    left, right = (side.toDF(*side.columns).groupBy("cell", by_visit.name, by_line.name) for side in (left, right))
+    return left.cogroup(right).applyInArrow(run, schema)
+
+
+def _visit_leaves(probes: pa.Table, contents: pa.Table, compare: Compare, width: int) -> pa.Table:
+    """Search one cell a leaf at a time. Its `contents` are lines with their `leaf`, and each `child`'s `centre`."""
+    children = contents.select(["cell", "child", "centre"]).drop_null().sort_by("child")
+    probes, lines = probes.combine_chunks(), contents.filter(contents["leaf"].is_valid()).combine_chunks()
+    vectors, leaves = to_matrix(probes["vector"], width), lines["leaf"].to_numpy()
+    visited = cells_within(vectors, to_matrix(children["centre"], width), probes["radius"].to_numpy())
+    limits = probes["limit"].to_numpy() + TOLERANCE
+    screen, found = Screen(vectors, limits), []
+    for child, leaf in enumerate(_child_cells(children["cell"].to_numpy(), children["child"].to_numpy())):
+        visitors, members = np.flatnonzero(visited[:, child]), lines.take(np.flatnonzero(leaves == leaf))
+        if len(visitors) and members and len(near := screen.passing(visitors, to_matrix(members["vector"], width))):
+            pairs = compare(probes.take(near), members)
+            limit = limits[near][pc.index_in(pairs["line_id"], probes["line_id"].take(near)).to_numpy()]
+            found.append(pairs.filter(~(pairs["distance"].to_numpy() > limit)))
+    return pa.concat_tables(found).combine_chunks() if found else pa.table({})
 
-        def run(probes: pa.Table, lines: pa.Table) -> pa.Table:
-            return compare(probes, lines) if probes and lines else pa.table({})
 
-        # Both sides stem from one table, whose columns Spark can tell apart only once they are named anew.
-        left, right = (side.toDF(*side.columns).groupBy("cell", by_visit.name, by_line.name) for side in (left, right))
-        return left.cogroup(right).applyInArrow(run, schema)
+def _child_cells(cells: np.ndarray, children: np.ndarray) -> np.ndarray:
+    # An odd factor loses nothing when the product wraps around, so the cells of different trees stay apart.
+    return cells * (2 * FAN_OUT + 1) + children
 
 
 def _level(children: DataFrame) -> _Level:
@@ -172,6 +213,5 @@ def _nearest(_: pa.RecordBatch, vectors: np.ndarray, centres: np.ndarray, __: np
 
 
 def _within_radius(rows: pa.RecordBatch, vectors: np.ndarray, centres: np.ndarray, _: np.ndarray) -> tuple:
-    bounds = plane_distances(vectors, centres)
-    row, child = np.nonzero(~(bounds > rows["radius"].to_numpy()[:, None]))
-    return row, child, bounds[row, child]
+    row, child = np.nonzero(cells_within(vectors, centres, rows["radius"].to_numpy()))
+    return row, child, np.zeros(len(row))

@@ -34,6 +34,36 @@ def plane_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (squared - squared.min(axis=1, keepdims=True) - noise) / (2 * between + TOLERANCE)
 
 
+def cells_within(vectors: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each vector and centre, whether a point whose nearest centre that is may be within the vector's radius."""
+    spans = _blocks(len(vectors), max(len(centres), vectors.shape[1]))
+    return np.concatenate([~(plane_distances(vectors[span], centres) > radii[span, None]) for span in spans])
+
+
+class Screen:
+    """Tells in single precision which probes may have a candidate within their limit. It errs only by keeping one."""
+
+    def __init__(self, probes: np.ndarray, limits: np.ndarray):
+        self._rounding = 4 * (probes.shape[1] + 3) * float(np.finfo(np.float32).eps)
+        self._probes = np.ones((len(probes), probes.shape[1] + 1), np.float32)
+        with np.errstate(all="ignore"):
+            self._probes[:, :-1] = probes
+            self._room = limits**2 - self._lowered_lengths(probes) + TOLERANCE
+
+    def passing(self, rows: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """Those of the probes at `rows` for which the candidates are worth an exact comparison."""
+        with np.errstate(all="ignore"):
+            terms = np.column_stack([-2 * candidates, self._lowered_lengths(candidates)]).astype(np.float32)
+            terms = np.unique(terms.view(f"V{terms[0].nbytes}")).view(np.float32).reshape(-1, terms.shape[1])
+            least = [(terms @ self._probes[rows[span]].T).min(axis=0) for span in _blocks(len(rows), len(terms))]
+            return rows[~(np.concatenate(least) > self._room[rows])]
+
+    def _lowered_lengths(self, vectors: np.ndarray) -> np.ndarray:
+        """Squared lengths less room for rounding, or NaN, which always passes, where products could overflow."""
+        squared = _squared_lengths(vectors)
+        return np.where(squared < 1e30, squared * (1 - self._rounding), np.nan)
+
+
 def shortlist(
     probes: np.ndarray,
     candidates: np.ndarray,

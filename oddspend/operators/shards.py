@@ -43,9 +43,16 @@ class Shards:
     those rows or any derived from them, and add no work to a plan if no key is oversized.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None, name: str = SHARD):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        max_rows: int | None = None,
+        name: str = SHARD,
+        min_shards: int = _MIN_SHARDS,
+    ):
         self.keys, self.name = list(keys), name
-        self._rows = rows
+        self._rows, self._min_shards = rows, min_shards
         self._max_rows = max_rows or size_limit(rows.sparkSession, MAX_GROUP_ROWS)
 
     @property
@@ -108,7 +115,7 @@ class Shards:
     @cached_property
     def _shard_counts(self) -> _ShardCounts:
         """The hash of every oversized key and its number of shards. Keys that share a hash are cut alike."""
-        shards = F.greatest(F.ceil(F.col("count") / self._max_rows), F.lit(_MIN_SHARDS)).cast("int")
+        shards = F.greatest(F.ceil(F.col("count") / self._max_rows), F.lit(self._min_shards)).cast("int")
         # A hash is never null, so a null key marks the rollup's total.
         sizes = self._rows.select(F.xxhash64(*self.keys).alias("_key")).rollup("_key").count()
         oversized = sizes.where(F.isnull("_key") | (F.col("count") > self._max_rows)).withColumn("_shards", shards)

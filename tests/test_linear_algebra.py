@@ -13,7 +13,7 @@ from pytest import approx
 from oddspend.operators import pca
 from oddspend.operators.arrays import scatter, to_column, to_matrix
 from oddspend.operators.detector import BY_VENDOR, Detector
-from oddspend.operators.geometry import exact_distances, plane_distances, shortlist
+from oddspend.operators.geometry import Screen, exact_distances, plane_distances, shortlist
 from oddspend.operators.grouped import whole_groups
 from tests.brute_force import Fit
 
@@ -126,3 +126,12 @@ def test_arrays_survive_the_trip_through_arrow():
     values = np.arange(24.0).reshape(4, 3, 2)
     assert (to_matrix(to_column(values)[1:], 3, 2) == values[1:]).all()
     assert scatter(np.array([1.0, 2.0]), np.array([False, True, True]), pa.int32()).to_pylist() == [None, 1, 2]
+
+
+def test_the_screen_keeps_a_probe_at_its_very_limit_whatever_the_scale():
+    vectors, rows = np.random.default_rng(0).normal(size=(300, 64)), np.arange(200)
+    for scaled in (vectors * 1e-30, vectors + 1e6, vectors * 1e18, vectors * 1e100, vectors):
+        probes, candidates = scaled[:200], scaled[200:]
+        nearest = exact_distances(probes, candidates).min(axis=1)
+        assert Screen(probes, nearest).passing(rows, candidates).tolist() == rows.tolist()
+    assert not len(Screen(probes, 0.99 * nearest).passing(rows, candidates))

@@ -161,6 +161,29 @@ def test_a_deep_index_finds_neighbours_beyond_a_large_vendor(spark, configure, m
     assert hits >= 0.9 * 2000
 
 
+def test_a_search_of_every_leaf_never_holds_a_copy_of_a_probe_for_each(spark, configure, monkeypatch):
+    configure({MAX_GROUP_ROWS: 100})
+    monkeypatch.setattr(cell_tree, "LEAF_SIZE", 10)
+    monkeypatch.setattr(cell_tree, "FAN_OUT", 8)
+    map_with_lookup, swollen = cell_tree.map_with_lookup, spark.sparkContext.accumulator(0)
+
+    def watched(rows, lookup, size, cut, work, schema):
+        def weighed(batch, *entries):
+            result = work(batch, *entries)
+            swollen.add(int(result.nbytes > 2 * batch.nbytes))
+            return result
+
+        return map_with_lookup(rows, lookup, size, cut, weighed, schema)
+
+    monkeypatch.setattr(cell_tree, "map_with_lookup", watched)
+    vendors, vectors = (np.arange(600) % 7).astype(str), np.random.default_rng(0).normal(size=(600, 64))
+    lines = lines_with(spark, vendors.tolist(), vectors)
+    found = rows_of(similar_lines(lines.where("line_id < 150"), lines, reach_share=1).sort("line_id", "match_rank"))
+    distances = np.where(vendors[:150, None] == vendors, np.inf, np.linalg.norm(vectors[:150, None] - vectors, axis=2))
+    assert [row["match_line_id"] for row in found] == distances.argsort(axis=1)[:, :5].ravel().tolist()
+    assert swollen.value == 0
+
+
 def test_a_deep_index_finds_the_exact_nearest_normal_line(spark, configure, monkeypatch):
     configure({MAX_GROUP_ROWS: 500})
     monkeypatch.setattr(cell_tree, "LEAF_SIZE", 24)
