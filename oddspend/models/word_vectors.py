@@ -2,25 +2,33 @@
 
 A text's vector is the sum of its words' vectors, scaled to length 1. All words are fitted alike, by back-fitting:
 each round shares out what a text's words leave unexplained among them. The vectors stay in a table throughout, so the
-vocabulary may be of any size.
+vocabulary may be of any size. Texts are cut into chunks that fit one task, and a word's vector travels once to each
+chunk that has the word, however many of its texts do. Sorting the texts first puts those that start alike together.
 """
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddspend.functions.text import distinct_words
-from oddspend.functions.vectors import DIMENSIONS, dot, mean_vector, sum_vector
-from oddspend.operators.shards import Shards, salted_join
-from oddspend.session import can_broadcast
+from oddspend.functions.vectors import DIMENSIONS, dot, sum_vector
+from oddspend.operators.arrays import extended_schema, to_column, to_matrix
+from oddspend.operators.grouped import Batches, whole_groups
+from oddspend.operators.ordering import CHUNK, ordered_chunks
+from oddspend.operators.shards import salted_join
 from oddspend.sources.schemas import TEXT, VECTOR
 from oddspend.sources.scratch import checkpoint
 
 # Any step below 2 converges. Near 2 it takes about half the rounds that plain averaging does.
 _STEP = 1.8
 
+_WORDS = "_words"
+
 
 @dataclass
 class WordVectorEmbedder:
@@ -34,20 +42,23 @@ class WordVectorEmbedder:
         """Learn from stored, different texts, each with a usable vector that is not all zeros.
 
         The fit ends when a round explains less than `tolerance` more of the targets' squared length.
+        A word's share of what is unexplained is its share of the targets, `wanted`, less its share of the texts'
+        present sums, `reached`. Only the latter changes, so the rounds never move a text's vector.
         """
-        # A sum of n unrelated unit vectors has about the length √n.
-        scaled = F.transform(_unit(F.col(VECTOR)), lambda value: value * F.sqrt("n_words"))
-        targets = answers.withColumn("n_words", F.size(_words())).select(TEXT, "n_words", scaled.alias("left"))
-        targets = residuals = checkpoint(targets)
-        mentions = _Mentions(targets, dimensions)
-        table, unexplained = None, math.inf
+        texts = ordered_chunks(answers.select(TEXT, VECTOR), [TEXT]).select(CHUNK, _words(), VECTOR)
+        words = checkpoint(_wanted(texts, dimensions))
+        words = words.withColumn("vector", F.transform("wanted", lambda value: value / F.col("texts")))
+        move = F.zip_with("wanted", "reached", lambda wanted, reached: (wanted - reached) * _STEP / F.col("texts"))
+        moved = F.zip_with("vector", move, lambda value, change: value + change)
+        # The mean of |target - sum|² / n, multiplied out. Every text has the empty word, which so counts them all.
+        loss = 1 + F.sum(dot("vector", "reached") - 2 * dot("vector", "wanted")) / F.max("texts")
+        unexplained = math.inf
         while True:
-            table = checkpoint(_moved(table, residuals, dimensions))
-            left = F.zip_with("left", "total", lambda wanted, reached: wanted - reached).alias("left")
-            residuals = checkpoint(targets.join(mentions.totals(table), TEXT).select(TEXT, "n_words", left))
-            before, (unexplained,) = unexplained, residuals.agg(F.avg(dot("left", "left") / F.col("n_words"))).first()
+            words = checkpoint(words.join(_reached(texts.drop(VECTOR), words, dimensions), "word"))
+            before, (unexplained,) = unexplained, words.agg(loss).first()
             if unexplained is None or before - unexplained < tolerance:
-                return cls(table, dimensions)
+                return cls(words.select("word", "vector"), dimensions)
+            words = words.withColumn("vector", moved).drop("reached")
 
     def embed(self, lines: DataFrame) -> DataFrame:
         texts = checkpoint(lines.select(TEXT).dropna().distinct())
@@ -55,51 +66,82 @@ class WordVectorEmbedder:
 
     def embed_distinct(self, texts: DataFrame) -> DataFrame:
         """As `embed`, for stored rows whose texts are all different and not null."""
-        totals = _Mentions(texts, self.dimensions).totals(self.table)
-        # A text about which nothing is known still needs a direction.
-        anywhere = F.array_repeat(F.lit(self.dimensions**-0.5), self.dimensions)
-        vector = F.when(F.exists("total", lambda value: value != 0), _unit(F.col("total"))).otherwise(anywhere)
-        return texts.join(totals, TEXT, "left").select(*texts.columns, vector.alias(VECTOR))
+        columns, dimensions = texts.columns, self.dimensions
+
+        def predict(chunk: pa.Table, known: pa.Table) -> pa.Table:
+            totals = _Mentions(chunk[_WORDS], known["word"]).totals(to_matrix(known["vector"], dimensions))
+            # A text about which nothing is known still needs a direction.
+            totals[~totals.any(axis=1)] = 1
+            return chunk.select(columns).append_column(VECTOR, to_column(_unit(totals)))
+
+        chunks = ordered_chunks(texts, [TEXT]).select("*", _words())
+        needed = chunks.select(CHUNK, F.explode(_WORDS)).toDF(CHUNK, "word").distinct().join(self.table, "word")
+        schema = extended_schema(texts, columns, f"{VECTOR} array<double>")
+        return chunks.groupBy(CHUNK).cogroup(needed.groupBy(CHUNK)).applyInArrow(predict, schema)
 
 
 class _Mentions:
-    """The words of some stored texts, ready to be joined with their vectors however common some of them are."""
+    """Which texts of a chunk have which words of a vocabulary."""
+
+    def __init__(self, words: pa.Array | pa.ChunkedArray, vocabulary: pa.Array | pa.ChunkedArray):
+        self.lengths = np.asarray(pc.list_value_length(words).fill_null(0))
+        word = np.asarray(pc.index_in(pc.list_flatten(words), vocabulary).fill_null(-1), np.intp)
+        self._text, self._word = np.arange(len(words)).repeat(self.lengths)[word >= 0], word[word >= 0]
+        self.counts = np.bincount(self._word, minlength=len(vocabulary))
+
+    def totals(self, by_word: np.ndarray) -> np.ndarray:
+        """Per text, the sum of its words' vectors."""
+        return _sums(by_word, self._word, self._text, len(self.lengths))
+
+    def shares(self, by_text: np.ndarray) -> np.ndarray:
+        """Per word, what it gets if each text's vector is shared equally among that text's words."""
+        return _sums(by_text / np.maximum(self.lengths, 1)[:, None], self._text, self._word, len(self.counts))
+
+
+def _wanted(texts: DataFrame, dimensions: int) -> DataFrame:
+    """Per word: the `chunks` and the number of `texts` that have it, and its share of their targets, `wanted`."""
+
+    def share_out(batches: Batches) -> Batches:
+        for batch in batches:
+            for number in pc.unique(batch[CHUNK]):
+                chunk = batch.filter(pc.equal(batch[CHUNK], number))
+                words = pc.unique(chunk[_WORDS].flatten())
+                mentions = _Mentions(chunk[_WORDS], words)
+                # A sum of n unrelated unit vectors has about the length √n.
+                targets = _unit(to_matrix(chunk[VECTOR], dimensions)) * np.sqrt(mentions.lengths)[:, None]
+                columns = [words, pa.repeat(number, len(words)), mentions.counts, to_column(mentions.shares(targets))]
+                yield pa.record_batch(columns, ["word", "chunk", "texts", "share"])
+
+    schema = "word string, chunk bigint, texts bigint, share array<double>"
+    by_word = texts.mapInArrow(lambda batches: share_out(whole_groups(batches, CHUNK)), schema).groupBy("word")
+    sums = by_word.agg(F.collect_set("chunk"), F.sum("texts"), sum_vector("share", dimensions))
+    return sums.toDF("word", "chunks", "texts", "wanted")
 
-    def __init__(self, texts: DataFrame, dimensions: int):
-        self._rows = texts.select(TEXT, F.explode(_words()).alias("word")).withColumn("word", F.xxhash64("word"))
-        self._shards, self._dimensions = Shards(self._rows, ["word"]), dimensions
 
-    def totals(self, table: DataFrame) -> DataFrame:
-        """Per text, the `total` of the vectors that the table has for its words."""
-        vectors = table.select(F.xxhash64("word").alias("word"), "vector")
-        if can_broadcast(table.sparkSession, table.count() * 8 * (self._dimensions + 8)):
-            joined = self._rows.join(F.broadcast(vectors), "word")
-        else:
-            joined = self._shards.join(self._rows, vectors)
-        return joined.groupBy(TEXT).agg(sum_vector("vector", self._dimensions).alias("total"))
+def _reached(texts: DataFrame, words: DataFrame, dimensions: int) -> DataFrame:
+    """Per word, its share of the sums that its texts have `reached` with the present vectors."""
 
+    def share_out(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        mentions = _Mentions(chunk[_WORDS], known["word"])
+        shares = mentions.shares(mentions.totals(to_matrix(known["vector"], dimensions)))
+        return pa.table({"word": known["word"], "share": to_column(shares)})
 
-def _moved(table: DataFrame | None, residuals: DataFrame, dimensions: int) -> DataFrame:
-    """The words' vectors, at first zero, after a step along the mean of their shares of what is `left` in texts."""
-    step = 1 if table is None else _STEP
-    shares = residuals.withColumn("share", F.transform("left", lambda value: value * step / F.col("n_words")))
-    shares = shares.select(F.explode(_words()).alias("word"), "share")
-    moves = shares.groupBy("word").agg(mean_vector("share", dimensions).alias("vector"))
-    if table is None:
-        return moves
-    return table.union(moves).groupBy("word").agg(sum_vector("vector", dimensions).alias("vector"))
+    sent = words.select(F.explode("chunks").alias(CHUNK), "word", "vector").groupBy(CHUNK)
+    parts = texts.groupBy(CHUNK).cogroup(sent).applyInArrow(share_out, "word string, share array<double>")
+    return parts.groupBy("word").agg(sum_vector("share", dimensions).alias("reached"))
 
 
 def _words() -> Column:
     """A text's words and the empty word, whose vector is what all texts have in common."""
-    return F.array_append(distinct_words(TEXT), "")
+    return F.array_append(distinct_words(TEXT), "").alias(_WORDS)
 
 
-def _unit(vector: Column) -> Column:
-    """The vector at length 1. Dividing by its largest value first keeps the squares from overflowing."""
+def _sums(vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+    """Add the vector at each source to the sum at its target. Going by dimension copies no vector."""
+    return np.stack([np.bincount(targets, values[sources], count) for values in vectors.T.copy()], axis=1, dtype=float)
 
-    def divided(values: Column, divisor: Column) -> Column:
-        return F.zip_with(values, F.array_repeat(divisor, F.size(vector)), lambda value, by: value / by)
 
-    tamed = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
-    return divided(tamed, F.sqrt(dot(tamed, tamed)))
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1. Dividing by their largest values first keeps the squares from overflowing."""
+    tamed = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return tamed / np.linalg.norm(tamed, axis=1, keepdims=True)

@@ -7,6 +7,7 @@ from urllib.error import HTTPError, URLError
 from uuid import uuid4
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from oddspend.models.word_vectors import WordVectorEmbedder
 from oddspend.operators.embedding import embed, with_text
 from oddspend.operators.judging import ask, combine_batch_verdicts, with_verdicts
 from oddspend.plans import end_to_end, evaluation
+from oddspend.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from oddspend.sources.schemas import TEXT, VECTOR
 from oddspend.sources.tables import open_table
 from tests import brute_force as brute
@@ -236,3 +238,31 @@ def test_every_word_of_a_large_vocabulary_is_learned(spark):
     embedder = WordVectorEmbedder.train(known.withColumnRenamed("answer", VECTOR), dimensions=8)
     assert embedder.table.count() == 1201
     assert embedder.embed_distinct(unseen).agg(F.avg(cosine(VECTOR, "answer"))).first()[0] > 0.95
+
+
+def test_back_fitting_shuffles_the_answers_once_and_not_in_every_round(spark, configure, monkeypatch, working_bytes):
+    configure({MAX_BROADCAST_BYTES: 1, MAX_GROUP_ROWS: 1000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    random = np.random.default_rng(0)
+    has = np.unique(random.random((6000, 40)).argsort(axis=1) < 6, axis=0)
+    texts = [" ".join(f"w{word}" for word in np.flatnonzero(row)) for row in has]
+    has = np.column_stack([has, np.ones(len(has))])
+    answers = has @ random.normal(size=(41, 64))
+    known = spark.createDataFrame(pa.table({TEXT: texts, VECTOR: answers.tolist()}))
+    stored, checkpoint = [], type(known).checkpoint
+
+    def counted_checkpoint(rows):
+        rows = checkpoint(rows)
+        stored.append(rows.count())
+        assert sum(stored) < 3 * len(texts)
+        return rows
+
+    monkeypatch.setattr(type(known), "checkpoint", counted_checkpoint)
+    predicted = dict(WordVectorEmbedder.train(known).embed_distinct(known.select(TEXT)).collect())
+    assert working_bytes() < 3 * answers.nbytes
+
+    targets = answers / np.linalg.norm(answers, axis=1, keepdims=True) * 7**0.5
+    totals, step, losses = np.zeros_like(targets), 1, [np.inf]
+    while len(losses) < 2 or losses[-2] - losses[-1] >= 0.02:
+        totals += has @ (step * has.T @ (targets - totals) / 7 / has.sum(axis=0)[:, None])
+        step, losses = 1.8, [*losses, ((targets - totals) ** 2).sum(axis=1).mean() / 7]
+    assert np.allclose([predicted[text] for text in texts], totals / np.linalg.norm(totals, axis=1, keepdims=True))
